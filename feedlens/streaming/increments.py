@@ -1,0 +1,37 @@
+"""Stream state that never expires, kept as each batch's partial aggregates in a table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.sources.shared import materialize
+from feedlens.sources.warehouse import Warehouse
+
+
+class Increment:
+    """One batch's partial aggregates, stored under their ``date`` and the batch's id.
+
+    A batch that is replayed replaces its own partitions and reads only those of earlier batches, so
+    it has the same effect however far its first attempt got.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int):
+        self.rows = materialize(rows.withColumn("batch", F.lit(batch_id).cast("long")))
+        self._batch_id = batch_id
+        self._table = warehouse.table(
+            f"{name}_increments", self.rows.schema, ["date", "batch"], large=True
+        )
+
+    def store(self) -> None:
+        """Keep this batch's rows for the batches to come."""
+        self._table.replace(self.rows)
+
+    def with_history(self) -> DataFrame:
+        """These rows and those of all earlier batches; filter by ``date`` to read fewer."""
+        return self._with_earlier(self._table.read())
+
+    def with_same_days(self) -> DataFrame:
+        """These rows and those that earlier batches had for the same days."""
+        return self._with_earlier(self._table.read_partitions_of(self.rows.select("date")))
+
+    def _with_earlier(self, stored: DataFrame) -> DataFrame:
+        return self.rows.unionByName(stored.where(F.col("batch") < self._batch_id))

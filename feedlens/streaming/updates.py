@@ -1,0 +1,101 @@
+"""What the streams do with each batch. Every function here may be replayed with the same batch."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.functions.labels import PROFILE
+from feedlens.functions.metrics import totals
+from feedlens.functions.periods import BUCKET, DAY, utc_date
+from feedlens.operators.bands import BandRule, judge
+from feedlens.operators.events import user_days
+from feedlens.operators.significance import welch_test
+from feedlens.plans.experiments.effects import complete
+from feedlens.plans.loading import activity, slices
+from feedlens.plans.monitoring import alerts
+from feedlens.plans.monitoring.buckets import SERIES_SCHEMA
+from feedlens.sources.shared import materialize
+from feedlens.sources.warehouse import Table, Warehouse
+from feedlens.streaming.increments import Increment
+
+
+def tagged_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Both logs in one stream, told apart by ``in_feed``, for ``update_slices``."""
+    return feed.withColumn("in_feed", F.lit(True)).unionByName(
+        messages.withColumn("in_feed", F.lit(False)), allowMissingColumns=True
+    )
+
+
+def update_slices(warehouse: Warehouse, name: str, batch: DataFrame, batch_id: int) -> None:
+    """Restate the slices of the days that a batch of ``tagged_logs`` touches."""
+    feed_part = activity.feed_counters(batch.where("in_feed"), per_user=False)
+    partials = feed_part.unionByName(
+        activity.message_links(batch.where("NOT in_feed")), allowMissingColumns=True
+    )
+    increment = Increment(warehouse, name, partials, batch_id)
+    days = increment.with_same_days()
+    links = (
+        days.where("messages IS NOT NULL")
+        .groupBy("date", "user_id", *PROFILE, "receiver_id")
+        .agg(*totals("messages"))
+    )
+    slices.slice_table(warehouse, name).replace(slices.roll_up(days.where("messages IS NULL"), links))
+    increment.store()
+
+
+def cross_user_table(warehouse: Warehouse, name: str) -> Table:
+    """The days on which a user used both services."""
+    return warehouse.table(name, "user_id bigint, date date", ["date"], large=True)
+
+
+def update_cross_users(warehouse: Warehouse, name: str, events: DataFrame, batch_id: int) -> None:
+    """Add the user-days that a batch of events completes, whichever service's row came first."""
+    seen = user_days(events).select("date", "user_id", "feed_rows", "messages")
+    increment = Increment(warehouse, name, seen, batch_id)
+    in_both = (
+        increment.with_same_days()
+        .groupBy("date", "user_id")
+        .agg(*totals("feed_rows", "messages"))
+        .where("feed_rows > 0 AND messages > 0")
+    )
+    cross_user_table(warehouse, name).insert_missing(materialize(in_both), ["user_id"])
+    increment.store()
+
+
+def alert_table(warehouse: Warehouse, name: str) -> Table:
+    """The figures of the alerts that a stream has raised."""
+    schema = "metric string, ts timestamp, value double, low double, up double, change double"
+    return warehouse.table(name, schema)
+
+
+def update_alerts(
+    warehouse: Warehouse, name: str, rule: BandRule, recipient: str, closed: DataFrame
+) -> None:
+    """Store newly closed buckets, judge them after the stored ones, and publish their alerts."""
+    closed = materialize(closed.withColumn("date", utc_date("ts")))
+    if closed.isEmpty():
+        return
+    history = warehouse.table(f"{name}_buckets", f"{SERIES_SCHEMA}, date date", ["date"])
+    first_new = closed.agg(F.min("ts")).scalar()
+    # Enough for the verdicts, and for charts that go back to the day before.
+    context = rule.lookback + 2 * (DAY // BUCKET)
+    earlier = history.read().where(F.col("ts") < first_new).orderBy(F.desc("ts")).limit(context)
+    series = alerts.metric_series(materialize(earlier.unionByName(closed)))
+    raised = materialize(judge(series, ["metric"], rule).where(F.col("alert") & (F.col("ts") >= first_new)))
+    alerts.publish_alerts(raised, series, rule, recipient, warehouse)
+    alert_table(warehouse, name).insert_missing(raised, ["metric", "ts"])
+    history.upsert(closed, ["ts"])
+
+
+def monitor_table(warehouse: Warehouse, name: str) -> Table:
+    """The current test of each experiment."""
+    schema = """
+        experiment string, n_control bigint, n_treatment bigint,
+        mean_control double, mean_treatment double, t double, p_value double
+    """
+    return warehouse.table(name, schema)
+
+
+def update_monitor(table: Table, experiments: DataFrame, units: DataFrame) -> None:
+    """Upsert each experiment's test of user CTR from the current counters of all its units."""
+    tests = complete(welch_test(units, ["experiment"], "ctr"), experiments.select("experiment"))
+    table.upsert(tests, ["experiment"])
