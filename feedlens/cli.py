@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,11 +43,14 @@ _READERS = {
 
 
 def _reader(annotation: type) -> tuple[Callable[[str], object], str]:
-    """How to read an option of a type, and what to call its value. Compound values are JSON."""
+    """How to read an option of a type, and what to call its value in the help."""
     if isinstance(annotation, UnionType):
         (annotation,) = set(get_args(annotation)) - {NoneType}
     if annotation in _READERS:
         return _READERS[annotation], annotation.__name__.upper()
+    if get_origin(annotation) in (Sequence, tuple) and get_args(annotation)[0] in _READERS:
+        read, name = _reader(get_args(annotation)[0])
+        return (lambda text: [read(item) for item in text.split(",")]), f"{name},..."
     if dataclasses.is_dataclass(annotation):
         return (lambda text: annotation(**json.loads(text))), "JSON"
     return json.loads, "JSON"
@@ -55,7 +58,7 @@ def _reader(annotation: type) -> tuple[Callable[[str], object], str]:
 
 def _add_options(command: argparse.ArgumentParser, job: Callable, now: datetime) -> None:
     command.add_argument("--data", required=True, metavar="DIR", help="folder of the input tables")
-    from_clock = {"run_day": now.date(), "now": now, "first_poll": None}
+    from_clock = {"run_day": now.date(), "now": now, "polls": [now]}
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if name == "warehouse":
             command.add_argument(

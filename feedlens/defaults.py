@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 
 RUN_DAY = date(2022, 4, 21)
 NOW = datetime(2022, 4, 21, 18, 50, tzinfo=UTC)
-FIRST_POLL = datetime(2022, 4, 20, 21, 20, tzinfo=UTC)
+POLLS = (datetime(2022, 4, 20, 21, 20, tzinfo=UTC), NOW)
 RECIPIENT = "analytics"
 SEED = 0
 

@@ -39,14 +39,24 @@ def slot_number(time: Column | str, length: timedelta) -> Column:
     return F.floor(F.unix_seconds(time) / (length // SECOND))
 
 
+def day_number(time: Column | str = "time") -> Column:
+    """The UTC day of a timestamp as ``F.unix_date`` numbers it; integers make faster join keys."""
+    return slot_number(time, DAY).cast("int")
+
+
 def utc_date(time: Column | str = "time") -> Column:
     """The UTC day of a timestamp."""
-    return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
+    return F.date_from_unix_date(day_number(time))
+
+
+def start_of_slot(number: Column, length: timedelta = BUCKET) -> Column:
+    """The inverse of ``slot_number``."""
+    return F.timestamp_seconds(number.cast("long") * (length // SECOND))
 
 
 def start_of_bucket(time: Column | str = "time", length: timedelta = BUCKET) -> Column:
     """The start of the half-open bucket that holds ``time``."""
-    return F.timestamp_seconds(slot_number(time, length) * (length // SECOND))
+    return start_of_slot(slot_number(time, length), length)
 
 
 def start_of_day(day: Column | str) -> Column:
@@ -72,13 +82,13 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def days_through(first: Column | str, last: Column | str) -> Column:
     """All dates from ``first`` to ``last``."""
     numbers = F.sequence(F.unix_date(first), F.unix_date(last))
-    return F.transform(numbers, lambda number: F.date_from_unix_date(number))
+    return F.transform(numbers, F.date_from_unix_date)
 
 
 def buckets_through(first: Column | str, last: Column | str) -> Column:
     """The starts of all buckets from the one holding ``first`` to the one holding ``last``."""
     numbers = F.sequence(slot_number(first, BUCKET), slot_number(last, BUCKET))
-    return F.transform(numbers, lambda number: F.timestamp_seconds(number * (BUCKET // SECOND)))
+    return F.transform(numbers, lambda number: start_of_slot(number, BUCKET))
 
 
 def is_late() -> Column:

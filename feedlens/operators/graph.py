@@ -42,8 +42,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node``, the least node of its ``component`` and the ``component_size``.
 
     Every node merges into whichever node around it hashes lowest, and the smaller graph is treated
-    likewise until no edge is left (Bögeholz et al., 2020). That takes a logarithmic number of passes
-    however long the chains are.
+    likewise until no edge is left (Bögeholz et al., 2020). That takes a logarithmic number of
+    passes, however long the chains are.
     """
     links = both_ways(edges).select("src", "dst")
     labels = nodes.withColumn("label", F.col("node"))
@@ -68,7 +68,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each ``node`` linked to a source: the fewest ``hops``, and the least ``source`` that near.
+    """For each ``node`` linked to a source: the fewest ``hops``, and the least ``source`` there.
 
     A breadth-first search from all sources at once. Links have no direction, so the neighbours of
     one level can only be known already from that level or the one before it.
@@ -96,9 +96,9 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
 def _sharded(edges: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """Prepare weighted edges for being joined many times with a table of their ``src`` nodes.
 
-    Returns ``node, shards`` for all nodes, and a function that pairs rows holding those columns with
-    the node's edges, which also get the ``out_degree`` and ``out_weight`` of their ``src``. The edges
-    of a hub are salted into shards, and its row is repeated for each of them. ``edges`` is read twice.
+    Returns ``node, shards`` for all nodes, and a function that pairs rows holding those columns
+    with the node's edges, ``out_degree`` and ``out_weight``. The edges of a hub are salted into
+    shards, and its row is repeated for each of them. ``edges`` is read twice.
     """
     ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
     nodes = materialize(
@@ -163,10 +163,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
 def label_propagation(links: DataFrame, hub_degree: int) -> DataFrame:
     """A ``label`` for each ``node`` that densely linked nodes share (Raghavan et al., 2007).
 
-    ``links`` holds each pair in both directions, with a ``weight``. Nodes keep taking the label with
-    the most weight around them until nearly none changes. A node with ``hub_degree`` neighbours has
-    half a vote, and a larger hub less, so that a hub does not pull everyone into one group. At each
-    step a quarter of the nodes sit out, which stops neighbours from swapping labels for ever.
+    ``links`` holds each pair in both directions, with a ``weight``. Nodes keep taking the label
+    with the most weight around them until nearly none changes. A node with ``hub_degree``
+    neighbours has half a vote and a larger hub less, so that none pulls everyone into one group.
+    At each step a quarter of the nodes sit out, or neighbours could swap labels for ever.
     """
     nodes, along_edges = _sharded(links)
     state = nodes.withColumn("label", F.col("node"))

@@ -3,20 +3,20 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedlens.operators.joins import lookup
 from feedlens.sources.shared import materialize
 
-_NUMBERING_BLOCKS = 4096
+Order = Sequence[Column | str]
 
 
 class Fold(NamedTuple):
     """An associative aggregate of ``value``, and how to ``merge`` two partial results of it."""
 
     aggregate: Callable[[Column | str], Column]
-    merge: Callable[[str, str], Column]
+    merge: Callable[[Column | str, Column | str], Column]
     value: Column | str
 
 
@@ -35,62 +35,77 @@ def least(value: Column | str) -> Fold:
     return Fold(F.min, F.least, value)
 
 
-def accumulate(
+def _frames(keys: Sequence[str], order: Order) -> tuple[WindowSpec, WindowSpec]:
+    """Windows over the earlier rows of a group, and over all of them."""
+    window, first = Window.partitionBy(*keys).orderBy(*order), Window.unboundedPreceding
+    return window.rowsBetween(first, -1), window.rowsBetween(first, Window.unboundedFollowing)
+
+
+def accumulate_in_blocks(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
     block: Column | None,
     earlier: Mapping[str, Fold],
     overall: Mapping[str, Fold] | None = None,
 ) -> DataFrame:
-    """Add aggregates over the ``earlier`` rows of each row's group, and over the group ``overall``.
+    """Add aggregates over the ``earlier`` rows of each row's group, and over it ``overall``.
 
-    ``block`` cuts the groups into pieces and must never fall along ``order``. Each piece is sorted
-    and folded in a task of its own, and only one summary row per piece meets the rest of its group.
-    Pass ``None`` for groups that are known to be small. ``keys`` must not be null, and ``order``
-    must tell the rows of a group apart.
+    ``block`` cuts the groups into pieces and must never fall along ``order``. Pieces are sorted and
+    folded in different tasks, and only one summary row per piece meets the rest of its group. Pass
+    ``None`` for groups that are known to be small. ``keys`` must not be null, and ``order`` must
+    tell the rows of a group apart.
     """
     overall = overall or {}
-    folds = {**earlier, **overall}
-
-    def over(partition: Sequence[str], by: Sequence[Column | str], name: str) -> Window:
-        window = Window.partitionBy(*partition).orderBy(*by)
-        last = Window.unboundedFollowing if name in overall else -1
-        return window.rowsBetween(Window.unboundedPreceding, last)
-
-    def fold_within(table: DataFrame, partition: Sequence[str], names: Sequence[str]) -> DataFrame:
-        return table.withColumns(
-            {n: folds[n].aggregate(folds[n].value).over(over(partition, order, n)) for n in names}
-        )
-
-    carries = {name: f"_carried_{name}" for name in earlier}
     if block is None:
-        nothing = {carry: F.lit(None) for carry in carries.values()}
-        folded = fold_within(rows, keys, list(folds)).withColumns(nothing)
-    else:
-        piece = [*keys, "_block"]
-        pieces = rows.withColumn("_block", block)
-        summaries = pieces.groupBy(*piece).agg(
-            *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
-        )
-        carried = summaries.select(
-            *piece,
+        before, whole = _frames(keys, order)
+        return rows.select(
+            "*",
             *(
-                fold.aggregate(name).over(over(keys, ["_block"], name)).alias(carries.get(name, name))
-                for name, fold in folds.items()
+                fold.merge(fold.aggregate(fold.value).over(before), F.lit(None)).alias(name)
+                for name, fold in earlier.items()
             ),
+            *(fold.aggregate(fold.value).over(whole).alias(name) for name, fold in overall.items()),
         )
-        folded = fold_within(pieces, piece, list(earlier)).join(carried, piece)
-    merged = (fold.merge(name, carries[name]).alias(name) for name, fold in earlier.items())
-    return folded.select(*rows.columns, *merged, *overall)
 
+    piece = [*keys, "_block"]
+    pieces = rows.withColumn("_block", block)
+    rows_before, _ = _frames(piece, order)
+    pieces_before, all_pieces = _frames(keys, ["_block"])
+    summaries = pieces.groupBy(*piece).agg(
+        *(fold.aggregate(fold.value).alias(name) for name, fold in {**earlier, **overall}.items())
+    )
+    carried = summaries.select(
+        *piece,
+        *(fold.aggregate(n).over(pieces_before).alias(f"_to_{n}") for n, fold in earlier.items()),
+        *(fold.aggregate(n).over(all_pieces).alias(n) for n, fold in overall.items()),
+    )
+    within = pieces.withColumns(
+        {name: fold.aggregate(fold.value).over(rows_before) for name, fold in earlier.items()}
+    )
+    merged = (fold.merge(name, f"_to_{name}").alias(name) for name, fold in earlier.items())
+    return within.join(carried, piece).select(*rows.columns, *merged, *overall)
 
-def magnitude_block(value: Column | str) -> Column:
-    """Blocks for ``accumulate`` that keep the order of numbers and need no look at the data.
 
-    Numbers share a block only if they differ by about half a percent or less.
+def accumulate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    earlier: Mapping[str, Fold],
+    overall: Mapping[str, Fold] | None = None,
+) -> DataFrame:
+    """``accumulate_in_blocks`` for any order: the blocks are the partitions of a global sort.
+
+    Where those partitions end differs from run to run, so they are stored before they are used.
     """
-    return F.floor(F.signum(value) * F.log1p(F.abs(value) * 1e12) * 200)
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    stored, block = materialize(ranges), F.col("_range")
+    return accumulate_in_blocks(stored, keys, order, block, earlier, overall).drop("_range")
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of each group from 0, however many there are."""
+    return accumulate(rows, keys, order, {name: total(F.lit(1))})
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -100,9 +115,8 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     (``below``), and the ``size`` of the group.
     """
     present = rows.where(F.col(value).isNotNull())
-    counts = materialize(present.groupBy(*keys, value).agg(F.count("*").alias("ties")))
-    ties = total("ties")
-    return accumulate(counts, keys, [value], magnitude_block(value), {"below": ties}, {"size": ties})
+    counts = present.groupBy(*keys, value).agg(F.count("*").alias("ties"))
+    return accumulate(counts, keys, [value], {"below": total("ties")}, {"size": total("ties")})
 
 
 def mid_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -124,35 +138,10 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, parts: int
     )
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], row_id: str, name: str) -> DataFrame:
-    """Number the rows of each group from 0 without gaps, in an order fixed by their ids alone.
-
-    ``rows`` is read twice, so pass it materialized.
-    """
-    block = F.pmod(F.xxhash64(row_id), F.lit(_NUMBERING_BLOCKS))
-    return accumulate(rows, keys, [row_id], block, {name: total(F.lit(1))})
-
-
-def positions_by_score(rows: DataFrame, keys: Sequence[str], score: str, row_id: str) -> DataFrame:
-    """Add each row's ``position`` in its group, from 0, by descending score and then ascending id.
-
-    Rows with a greater score are counted first. Any number may tie, so those are numbered apart, in
-    blocks of ids.
-    """
-    rows = materialize(rows)
-    greater = value_counts(rows, keys, score).selectExpr(*keys, score, "size - below - ties AS _greater")
-    lowest, highest = rows.agg(F.min(row_id), F.max(row_id)).first()
-    ids_per_block = ((highest or 0) - (lowest or 0)) // _NUMBERING_BLOCKS + 1
-    block = F.expr(f"`{row_id}` div {ids_per_block}")
-    tied = accumulate(rows, [*keys, score], [row_id], block, {"_tied": total(F.lit(1))})
-    placed = tied.join(lookup(greater), [*keys, score])
-    return placed.select(*rows.columns, F.expr("_greater + _tied AS position"))
-
-
-def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank``.
 
-    Spark applies the limit before the shuffle too, so each task sends ``k`` rows per group at most.
+    Spark applies the limit before the shuffle too, so a task sends at most ``k`` rows per group.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)

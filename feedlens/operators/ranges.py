@@ -6,11 +6,13 @@ log is partitioned by ``event_date``, it prunes folders as well.
 
 from collections.abc import Collection
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.periods import DAY, MICROSECOND, as_utc, open_bucket, utc_date
+from feedlens.functions.periods import DAY, MICROSECOND, as_utc, open_bucket
 
 PARTITION = "event_date"
 
@@ -42,11 +44,15 @@ def days_before(log: DataFrame, run_day: date, days: int = 1) -> DataFrame:
 
 
 def on_days(log: DataFrame, days: Collection[date]) -> DataFrame:
-    """Rows of the listed days, which need not be adjacent."""
-    if not days:
-        return log.where(F.lit(False))
-    day = F.col(PARTITION) if PARTITION in log.columns else utc_date()
-    return day_range(log, min(days), max(days)).where(day.isin(*days))
+    """Rows of the listed days, as one range of times for each run of adjacent days."""
+    days = set(days)
+    starts = sorted(day for day in days if day - DAY not in days)
+    ends = sorted(day + DAY for day in days if day + DAY not in days)
+    time = F.col("time")
+    runs = ((time >= as_utc(start)) & (time < as_utc(end)) for start, end in zip(starts, ends))
+    if PARTITION in log.columns:
+        log = log.where(F.col(PARTITION).isin(sorted(days)))
+    return log.where(reduce(or_, runs, F.lit(False)))
 
 
 def closed_buckets(log: DataFrame, now: datetime) -> DataFrame:

@@ -29,7 +29,7 @@ def draw_with_replacement(
     The units of a group are numbered in parallel; a draw hashes to a number and is joined to its
     unit. ``units`` is read more than once, so pass it materialized.
     """
-    pool = lookup(number_rows(units, [group], unit_id, "_position"))
+    pool = lookup(number_rows(units, [group], [unit_id], "_position"))
     samples = (
         units.groupBy(group)
         .agg(F.count("*").alias("_units"))
@@ -66,7 +66,8 @@ def poisson_bootstrap(
             for group, part in batch.groupby(keys):
                 sums = np.zeros((len(counters), replicates), dtype=np.int64)
                 for cell_seed, n, values in zip(part.seed, part.units, part[counters].to_numpy()):
-                    sums += np.outer(values, np.random.default_rng(cell_seed).poisson(n, replicates))
+                    weights = np.random.default_rng(cell_seed).poisson(n, replicates)
+                    sums += np.outer(values, weights)
                 numbered = {"replicate": np.arange(1, replicates + 1, dtype=np.int32)}
                 yield pd.DataFrame(dict(zip(keys, group)) | numbered | dict(zip(counters, sums)))
 

@@ -16,11 +16,13 @@ def started_runs(job_runs: DataFrame, jobs: Sequence[str]) -> DataFrame:
 def last_daily_runs(job_runs: DataFrame, jobs: Sequence[str]) -> DataFrame:
     """Per ``job`` and the ``date`` it covers: ``attempts``, and the last one's id and start.
 
-    A daily job covers the day before it was due. Attempts that started together are ordered by id.
+    A daily job covers the day before it was due; ``day`` is that date's number, to join on.
+    Attempts that started together are ordered by id.
     """
     return (
         started_runs(job_runs, jobs)
         .groupBy("job", F.date_sub(utc_date("scheduled_at"), 1).alias("date"))
         .agg(F.count("*").alias("attempts"), F.max(F.struct("started_at", "run_id")).alias("last"))
         .select("job", "date", "attempts", "last.run_id", "last.started_at")
+        .withColumn("day", F.unix_date("date"))
     )

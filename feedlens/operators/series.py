@@ -14,6 +14,7 @@ from feedlens.functions.periods import BUCKET, SECOND, as_utc
 # For each type of axis: how to turn it into an integer, and back.
 _AXES = {
     "int": (F.lit, F.lit),
+    "bigint": (F.lit, F.lit),
     "date": (F.unix_date, F.date_from_unix_date),
     "timestamp": (F.unix_seconds, F.timestamp_seconds),
 }

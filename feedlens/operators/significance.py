@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.distributions import normal_tail, student_p_value
-from feedlens.operators.ordered import accumulate, least, magnitude_block, total, value_counts
+from feedlens.operators.ordered import accumulate, least, total, value_counts
 from feedlens.sources.shared import materialize
 
 CONTROL, TREATMENT = "control", "treatment"
@@ -57,7 +57,7 @@ def side_by_side(arms: DataFrame, keys: Sequence[str]) -> DataFrame:
 def welch_from_moments(paired: DataFrame) -> DataFrame:
     """Add ``mean_diff, t, df, p_value`` to rows that hold both arms' ``moments`` side by side.
 
-    The test (Welch, 1947) is two-sided. It is null if an arm has under two values or neither varies.
+    The test (Welch, 1947) is two-sided, and null if an arm has under two values or neither varies.
     """
     errors = paired.selectExpr(
         "*",
@@ -78,7 +78,7 @@ def welch_from_moments(paired: DataFrame) -> DataFrame:
 
 
 def welch_test(units: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Compare the arms' means: both arms' ``moments``, ``mean_diff``, ``t``, ``df``, ``p_value``."""
+    """Compare the arms' means: both arms' ``moments``, and ``mean_diff, t, df, p_value``."""
     arms = units.groupBy(*keys, "role").agg(*moments(value))
     return welch_from_moments(side_by_side(arms, keys))
 
@@ -90,12 +90,12 @@ def mann_whitney_test(units: DataFrame, keys: Sequence[str], value: str) -> Data
     summed over distinct values, so units are never paired or sorted. The two-sided p-value uses the
     normal approximation with corrections for ties and continuity.
     """
-    counts = materialize(
+    counts = (
         units.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(*(F.count_if(F.col("role") == role).alias(role) for role in ROLES))
     )
-    ranked = accumulate(counts, keys, [value], magnitude_block(value), {"below": total(CONTROL)})
+    ranked = accumulate(counts, keys, [value], {"below": total(CONTROL)})
     sums = ranked.groupBy(*keys).agg(
         F.expr("zeroifnull(sum(control)) AS n_control"),
         F.expr("zeroifnull(sum(treatment)) AS n_treatment"),
@@ -112,11 +112,12 @@ def mann_whitney_test(units: DataFrame, keys: Sequence[str], value: str) -> Data
         "try_divide(abs(u - pairs / 2) - 0.5D, sigma) AS z",
     )
     both_tails = 2 * normal_tail(F.when(F.col("z") < 0, 0.0).otherwise(F.col("z")))
-    return statistics.select(*keys, "n_control", "n_treatment", "u", "z", both_tails.alias("p_value"))
+    tested = statistics.withColumn("p_value", both_tails)
+    return tested.select(*keys, "n_control", "n_treatment", "u", "z", "p_value")
 
 
 def holm(tests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``p_holm``, adjusting (Holm, 1979) the non-null p-values of each small family of tests."""
+    """Add ``p_holm``, adjusting (Holm, 1979) the non-null p-values of each small family."""
     family = Window.partitionBy(*keys)
     ascending = family.orderBy(F.asc_nulls_last("p_value"))
     remaining = F.count("p_value").over(family) - F.rank().over(ascending) + 1
@@ -132,8 +133,7 @@ def benjamini_hochberg(tests: DataFrame) -> DataFrame:
     scaled = value_counts(tests, [], "p_value").selectExpr(
         "p_value", "p_value * size / (below + ties) AS scaled"
     )
-    descending = -F.col("p_value")
-    adjusted = accumulate(
-        scaled, [], [descending], magnitude_block(descending), {"above": least("scaled")}
-    ).select("p_value", F.least("scaled", "above").alias("q_value"))
+    adjusted = accumulate(scaled, [], [F.desc("p_value")], {"above": least("scaled")}).select(
+        "p_value", F.least("scaled", "above").alias("q_value")
+    )
     return tests.join(adjusted, "p_value", "left").select(*tests.columns, "q_value")

@@ -36,7 +36,7 @@ def analyse_in_time_order(
     keys: Sequence[str],
     analyse: Callable[[DataFrame, Column | None], DataFrame],
 ) -> DataFrame:
-    """Apply ``analyse(events, block)`` to all groups, where ``block`` is meant for ``accumulate``.
+    """Apply ``analyse(events, block)`` to all groups; ``block`` is for ``accumulate_in_blocks``.
 
     Ordinary groups are shuffled once, by their keys, and every step of ``analyse`` that groups by
     those keys runs in that one stage. Heavy groups are not: ``analyse`` pre-aggregates them and

@@ -38,9 +38,9 @@ def _at_start(count: str, keys: list[str], offset: str) -> Column:
 
 def daily_retention(events: DataFrame) -> DataFrame:
     """The share of each first-day cohort that is active exactly ``day_offset`` days later."""
-    return _up_to_last_day(_since_first_day(events), ["cohort"]).selectExpr(
-        "cohort", "day_offset", "cohort_size", "active_users", "active_users / cohort_size AS retention"
-    )
+    curves = _up_to_last_day(_since_first_day(events), ["cohort"])
+    retention = (F.col("active_users") / F.col("cohort_size")).alias("retention")
+    return curves.select("cohort", "day_offset", "cohort_size", "active_users", retention)
 
 
 def retention_by_first_service(events: DataFrame) -> DataFrame:
@@ -91,5 +91,6 @@ def survival_curves(events: DataFrame, idle_days: int = 7) -> DataFrame:
         )
         .agg(sum_if(is_gone, "users").alias("churned"), sum_if(~is_gone, "users").alias("censored"))
         .withColumn("at_risk", F.sum(F.col("churned") + F.col("censored")).over(longest_first))
-        .select("cohort", "lifetime_days", "at_risk", "churned", "censored", survival.alias("survival"))
+        .withColumn("survival", survival)
+        .select("cohort", "lifetime_days", "at_risk", "churned", "censored", "survival")
     )

@@ -58,7 +58,8 @@ DAILY_RETENTION = f"""
 RETENTION_BY_FIRST_SERVICE = f"""
     WITH {LOGS},
     active AS (
-        SELECT user_id, date, if(count(DISTINCT service) = 2, 'both', min(service) || '_only') AS used
+        SELECT user_id, date,
+            if(count(DISTINCT service) = 2, 'both', min(service) || '_only') AS used
         FROM acts GROUP BY ALL
     ),
     followed AS (

@@ -20,10 +20,11 @@ _PERIOD_DAYS = {"day": 1, "week": 7}
 def activity_gaps(events: DataFrame) -> DataFrame:
     """Per ``service`` and ``date``, the ``users`` whose previous active day lies ``gap`` days back.
 
-    ``gap`` is null on a first day; gaps beyond the longest span are all reported as that span. Every
-    service has a row, if need be of 0 users, on every day on which anyone was active.
+    ``gap`` is null on a first day, and gaps beyond the longest span are all reported as that span.
+    Every service has a row, if need be of 0 users, on every day on which anyone was active.
     """
-    earlier = Window.partitionBy("user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = Window.partitionBy("user_id").orderBy("date")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
 
     def visit(is_active: Column) -> Column:
         previous = F.max(F.when(is_active, F.col("date"))).over(earlier)
@@ -46,21 +47,21 @@ def rolling_audiences(events: DataFrame) -> DataFrame:
     A user is counted in a window by their first active day inside it, which is one whose previous
     active day is outside. So user-days are shuffled once, not once for each window that holds them.
     """
-    age = F.col("age")
-    audiences = (
-        sum_if((age < span) & (F.col("gap").isNull() | (age + F.col("gap") >= span)), "users").alias(name)
-        for name, span in SPANS.items()
-    )
+
+    def audience(span: int) -> Column:
+        return sum_if(F.expr(f"ago < {span} AND (gap IS NULL OR ago + gap >= {span})"), "users")
+
     windows = (
         activity_gaps(events)
         .withColumn("last_day", F.max("date").over(Window.partitionBy("service")))
-        .withColumn("age", each_of(range(LONGEST_SPAN)))
-        .withColumn("date", F.date_add("date", age))
+        .withColumn("ago", each_of(range(LONGEST_SPAN)))
+        .withColumn("date", F.date_add("date", "ago"))
         .where(F.col("date") <= F.col("last_day"))
         .groupBy("service", "date")
-        .agg(*audiences)
+        .agg(*(audience(span).alias(name) for name, span in SPANS.items()))
     )
-    return fill_gaps(windows, "date", ["service"]).withColumn("stickiness", F.try_divide("dau", "mau"))
+    unbroken = fill_gaps(windows, "date", ["service"])
+    return unbroken.withColumn("stickiness", F.try_divide("dau", "mau"))
 
 
 def _flow_per(gaps: DataFrame, period: str) -> DataFrame:
@@ -84,5 +85,5 @@ def _flow_per(gaps: DataFrame, period: str) -> DataFrame:
 
 def audience_flow(events: DataFrame) -> DataFrame:
     """New, retained, returned and churned users of each service, per day and per week."""
-    gaps = materialize(activity_gaps(events)).where((F.col("service") != APP) & (F.col("users") > 0))
+    gaps = materialize(activity_gaps(events).where(F.col("service") != APP).where("users > 0"))
     return _flow_per(gaps, "day").unionByName(_flow_per(gaps, "week"))

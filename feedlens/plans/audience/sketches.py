@@ -36,14 +36,14 @@ def estimate_audiences(sketches: DataFrame) -> DataFrame:
     belongs = (F.col("service") == F.col("log")) | (F.col("service") == APP)
     estimates = (
         F.hll_sketch_estimate(
-            F.hll_union_agg(F.when(belongs & (F.col("age") < span), F.col("sketch")))
+            F.hll_union_agg(F.when(belongs & (F.col("ago") < span), F.col("sketch")))
         ).alias(name)
         for name, span in SPANS.items()
     )
     windows = (
         attach(sketches, sketches.agg(F.max("date").alias("last_day")))
-        .withColumn("age", each_of(range(LONGEST_SPAN)))
-        .withColumn("date", F.date_add("date", F.col("age")))
+        .withColumn("ago", each_of(range(LONGEST_SPAN)))
+        .withColumn("date", F.date_add("date", F.col("ago")))
         .where(F.col("date") <= F.col("last_day"))
         .withColumn("service", each_of([*SERVICES, APP]))
         .groupBy("service", "date")
@@ -55,14 +55,12 @@ def estimate_audiences(sketches: DataFrame) -> DataFrame:
 def estimate_overlaps(events: DataFrame) -> DataFrame:
     """For any two weekly audiences of a service each, the users in either and in both.
 
-    Each audience is one theta sketch, and looks up the sketches of the weeks after it, so the number
-    of pairs follows the calendar and not the users.
+    Each audience is one theta sketch and looks up the sketches of the weeks after it, so the number
+    of pairs follows the calendar and not the users. Sketches are too wide to be broadcast.
     """
-    audiences = materialize(
-        events.groupBy(service_of().alias("service"), F.trunc(utc_date(), "week").alias("week")).agg(
-            F.theta_sketch_agg("user_id", _THETA_LOG_ENTRIES).alias("users")
-        )
-    )
+    week = F.trunc(utc_date(), "week").alias("week")
+    users = F.theta_sketch_agg("user_id", _THETA_LOG_ENTRIES).alias("users")
+    audiences = materialize(events.groupBy(service_of().alias("service"), week).agg(users))
     first, second = (audiences.toDF(f"service_{s}", f"week_{s}", f"users_{s}") for s in "ab")
     days_later = F.explode(F.sequence(F.lit(0), F.datediff("last_week", "week_a"), F.lit(7)))
     in_either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", _THETA_LOG_ENTRIES))
@@ -116,6 +114,6 @@ def heavy_hitters(log: DataFrame, **columns: str) -> DataFrame:
     )
     return (
         summaries.unpivot("date", list(columns), "kind", "summary")
-        .select("date", "kind", F.inline("summary.top").alias("id", "est_rows"), "summary.total_rows")
+        .selectExpr("date", "kind", "inline(summary.top) AS (id, est_rows)", "summary.total_rows")
         .where(F.col("id").isNotNull() & (F.col("est_rows") >= _HEAVY_SHARE * F.col("total_rows")))
     )

@@ -1,20 +1,14 @@
 """Pieces of DuckDB SQL shared by the statements that the tests compare jobs with."""
 
-LOGS = """
-    feed AS (
-        SELECT * REPLACE (time AT TIME ZONE 'UTC' AS time, loaded_at AT TIME ZONE 'UTC' AS loaded_at),
-            (time AT TIME ZONE 'UTC')::DATE AS date,
-            time_bucket(INTERVAL 15 MINUTE, time AT TIME ZONE 'UTC') AS ts,
-            if(gender = 1, 'male', 'female') AS sex
-        FROM feed_actions
-    ),
-    sent AS (
-        SELECT * REPLACE (time AT TIME ZONE 'UTC' AS time, loaded_at AT TIME ZONE 'UTC' AS loaded_at),
-            (time AT TIME ZONE 'UTC')::DATE AS date,
-            time_bucket(INTERVAL 15 MINUTE, time AT TIME ZONE 'UTC') AS ts,
-            if(gender = 1, 'male', 'female') AS sex
-        FROM message_actions
-    ),
+_LOG_COLUMNS = """
+    * REPLACE (time AT TIME ZONE 'UTC' AS time, loaded_at AT TIME ZONE 'UTC' AS loaded_at),
+    (time AT TIME ZONE 'UTC')::DATE AS date,
+    time_bucket(INTERVAL 15 MINUTE, time AT TIME ZONE 'UTC') AS ts,
+    if(gender = 1, 'male', 'female') AS sex"""
+
+LOGS = f"""
+    feed AS (SELECT {_LOG_COLUMNS} FROM feed_actions),
+    sent AS (SELECT {_LOG_COLUMNS} FROM message_actions),
     acts AS (
         SELECT 'feed' AS service, * FROM feed
         UNION ALL BY NAME

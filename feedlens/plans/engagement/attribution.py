@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import action_counts, is_like, is_view
 from feedlens.functions.periods import seconds_between
-from feedlens.operators.ordered import accumulate, greatest
+from feedlens.operators.ordered import accumulate_in_blocks, greatest
 from feedlens.operators.skew import analyse_in_time_order
 
 _PAIR = ["user_id", "post_id"]
@@ -15,7 +15,7 @@ def _attribute(rows: DataFrame, block: Column | None) -> DataFrame:
     moments = rows.groupBy(*_PAIR, "time").agg(*action_counts())
     view_time = F.when(F.col("views") > 0, F.col("time"))
     return (
-        accumulate(moments, _PAIR, ["time"], block, {"last_view": greatest(view_time)})
+        accumulate_in_blocks(moments, _PAIR, ["time"], block, {"last_view": greatest(view_time)})
         .where("likes > 0")
         .select(
             *_PAIR,

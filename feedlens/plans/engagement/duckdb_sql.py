@@ -45,7 +45,8 @@ def numbered_sessions(rows: str) -> str:
             PARTITION BY user_id ORDER BY time
         ) AS session_number
         FROM (
-            SELECT *, time - lag(time) OVER (PARTITION BY user_id ORDER BY time) AS pause FROM {rows}
+            SELECT *, time - lag(time) OVER (PARTITION BY user_id ORDER BY time) AS pause
+            FROM {rows}
         )
     """
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.metrics import action_counts, ctr, is_view, pooled_ctr, sum_if, totals
 from feedlens.functions.periods import DAY, shifted, utc_date
 from feedlens.operators.joins import lookup
-from feedlens.operators.ordered import accumulate, least, top_k, total
+from feedlens.operators.ordered import accumulate_in_blocks, least, top_k, total
 from feedlens.operators.skew import analyse_in_time_order
 
 
@@ -29,7 +29,7 @@ def daily_top_posts(feed: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _lifetimes(rows: DataFrame, block: Column | None) -> DataFrame:
-    moments = accumulate(
+    moments = accumulate_in_blocks(
         rows.groupBy("post_id", "time", "user_id").agg(*action_counts()),
         keys=["post_id"],
         order=["time", "user_id"],

@@ -28,7 +28,8 @@ def difference_intervals(units: DataFrame, level: float, replicates: int, seed:
     arm = ["experiment", "role"]
     units = materialize(units.select(*arm, "likes", "views"))
     observed = side_by_side(units.groupBy(*arm).agg(pooled_ctr().alias("ctr")), ["experiment"])
-    replicated = side_by_side(replicate_ctr(units, arm, replicates, seed), ["experiment", "replicate"])
+    resampled = replicate_ctr(units, arm, replicates, seed)
+    replicated = side_by_side(resampled, ["experiment", "replicate"])
     tail = (1 - level) / 2
     intervals = replicated.groupBy("experiment").agg(
         F.percentile(F.expr(_DIFFERENCE), [tail, 1 - tail]).alias("ends")

@@ -23,7 +23,8 @@ def adjusted_test(units: DataFrame) -> DataFrame:
 
     Every figure follows from the first and second moments of ``x`` and ``y``, so one pass does it.
     """
-    moments = units.groupingSets([["experiment", "role"], ["experiment"]], "experiment", "role").agg(
+    arm = ["experiment", "role"]
+    moments = units.groupingSets([arm, ["experiment"]], *arm).agg(
         F.count("*").alias("n"),
         F.avg("x").alias("mean_x"),
         F.avg("y").alias("raw"),
@@ -51,7 +52,7 @@ def adjusted_test(units: DataFrame) -> DataFrame:
 
 
 def adjusted_likes_test(feed: DataFrame, experiments: DataFrame, days: int = 7) -> DataFrame:
-    """Test each experiment's likes, adjusted by the user's likes in the ``days`` before it began."""
+    """Test each experiment's likes, adjusted by the user's likes in the ``days`` before it."""
     before = experiments.select(
         "experiment",
         F.date_sub("start_date", days).alias("start_date"),
@@ -63,4 +64,5 @@ def adjusted_likes_test(feed: DataFrame, experiments: DataFrame, days: int = 7)
         .agg(F.count("*").alias("x"))
     )
     units = experiment_units(feed, experiments).withColumnRenamed("likes", "y")
-    return adjusted_test(units.join(earlier_likes, ["experiment", "user_id"], "left").fillna(0, "x"))
+    joined = units.join(earlier_likes, ["experiment", "user_id"], "left")
+    return adjusted_test(joined.fillna(0, "x"))

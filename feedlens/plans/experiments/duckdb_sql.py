@@ -57,11 +57,13 @@ def welch(values: str, keys: str = "") -> str:
             SELECT *, var_control / n_control AS a, var_treatment / n_treatment AS b,
                 mean_treatment - mean_control AS mean_diff,
                 mean_diff / sqrt(nullif(a + b, 0)) AS t,
-                pow(nullif(a + b, 0), 2) / (a * a / (n_control - 1) + b * b / (n_treatment - 1)) AS df
+                pow(nullif(a + b, 0), 2)
+                    / (a * a / (n_control - 1) + b * b / (n_treatment - 1)) AS df
             FROM (
                 SELECT {keys}
                     count(value) {_CONTROL} AS n_control, count(value) {_TREATMENT} AS n_treatment,
-                    avg(value) {_CONTROL} AS mean_control, avg(value) {_TREATMENT} AS mean_treatment,
+                    avg(value) {_CONTROL} AS mean_control,
+                    avg(value) {_TREATMENT} AS mean_treatment,
                     var_samp(value) {_CONTROL} AS var_control,
                     var_samp(value) {_TREATMENT} AS var_treatment
                 FROM {values} GROUP BY ALL
@@ -102,6 +104,8 @@ def _metric_values(*metrics: str) -> str:
     )"""
 
 
+_SCORECARD_VALUES = _metric_values("likes", "views", "ctr", "linearized_likes")
+
 EXPERIMENT_UNITS = f"WITH {UNITS} SELECT * EXCLUDE (role) FROM units"
 
 USER_CTR = f"WITH {_TEST_UNITS} SELECT * EXCLUDE (role, value) FROM compared"
@@ -186,9 +190,7 @@ SCORECARD = f"""
             count(p_value) OVER (PARTITION BY experiment)
             - row_number() OVER (PARTITION BY experiment ORDER BY p_value) + 1
         ) AS scaled
-        FROM (
-            {welch(_metric_values("likes", "views", "ctr", "linearized_likes"), "experiment, metric,")}
-        )
+        FROM ({welch(_SCORECARD_VALUES, "experiment, metric,")})
     )
     SELECT experiment, metric, n_control, n_treatment, mean_diff, t, df, p_value,
         if(p_value IS NULL, NULL, least(

@@ -104,8 +104,8 @@ def pooled_ctr_test(units: DataFrame) -> DataFrame:
 def daily_trend(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """For each day of each experiment, the test of user CTR on everything up to that day.
 
-    A unit's running CTR holds until its next active day. It is repeated for the days in between only
-    on its way into a map-side aggregation, so those repeats are never shuffled.
+    A unit's running CTR holds until its next active day. It is repeated for the days in between
+    only on its way into a map-side aggregation, so those repeats are never shuffled.
     """
     unit = ["experiment", "role", "user_id"]
     days = Window.partitionBy(*unit).orderBy("date")
@@ -124,8 +124,9 @@ def daily_trend(feed: DataFrame, experiments: DataFrame) -> DataFrame:
 
 
 def slice_effects(rows: DataFrame) -> DataFrame:
-    """The test of user CTR within each gender, OS and age slice of feed rows that have a ``role``."""
-    profiles = count_actions(rows.withColumn("gender", gender_label()), ["role", "user_id", *PROFILE])
+    """The test of user CTR within each gender, OS and age slice of feed rows with a ``role``."""
+    labelled = rows.withColumn("gender", gender_label())
+    profiles = count_actions(labelled, ["role", "user_id", *PROFILE])
     units = (
         profiles.withColumn("slice", F.explode(slice_labels()))
         .groupBy("slice", "role", "user_id")

@@ -60,7 +60,8 @@ def experiment_assignment(
     users = app_events(*read_logs(spark, data_dir)).select("user_id").distinct()
     names = (row.experiment for row in read_experiments(spark, data_dir).toLocalIterator())
     for some_names in batched(names, _EXPERIMENTS_PER_WRITE):
-        target.insert_missing(launch.assign_arms(users, some_names, arms), ["experiment", "user_id"])
+        assigned = launch.assign_arms(users, some_names, arms)
+        target.insert_missing(assigned, ["experiment", "user_id"])
     return target.read()
 
 

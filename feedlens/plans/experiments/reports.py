@@ -12,9 +12,7 @@ ALPHA = 0.05
 
 
 def _mean_ctr_per_arm(name: str, arms: Sequence[int]) -> list[Column]:
-    return [
-        F.avg(F.when(F.col("exp_group") == arm, F.col("ctr"))).alias(f"{name}_{arm}") for arm in arms
-    ]
+    return [F.expr(f"avg(if(exp_group = {arm}, ctr, NULL))").alias(f"{name}_{arm}") for arm in arms]
 
 
 def _sizes_and_means(units: DataFrame, arms: Sequence[int]) -> DataFrame:
@@ -22,15 +20,15 @@ def _sizes_and_means(units: DataFrame, arms: Sequence[int]) -> DataFrame:
     return units.agg(*sizes, *_mean_ctr_per_arm("mean_ctr", arms))
 
 
-def aa_report(pool: DataFrame, p_values: DataFrame, arms: Sequence[int], replicates: int) -> DataFrame:
+def aa_report(
+    pool: DataFrame, p_values: DataFrame, arms: Sequence[int], replicates: int
+) -> DataFrame:
     """Both arms, and the share of significant replicates, which is near 5% for a sound split.
 
     An undefined p-value is not significant; with an empty arm there is no rate.
     """
-    rate = p_values.agg(
-        F.lit(replicates).alias("replicates"),
-        F.try_divide(F.count_if(F.col("p_value") <= ALPHA), F.count("*")).alias("false_positive_rate"),
-    )
+    share = F.try_divide(F.count_if(F.col("p_value") <= ALPHA), F.count("*"))
+    rate = p_values.agg(F.lit(replicates).alias("replicates"), share.alias("false_positive_rate"))
     return attach(_sizes_and_means(pool, arms), rate)
 
 

@@ -50,7 +50,7 @@ def p_value_distribution(p_values: DataFrame, levels: int = 20) -> DataFrame:
 
 
 def audit_splits(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Per experiment: arm sizes, users seen in several arms, and a chi-square test of equal sizes."""
+    """Per experiment: arm sizes, users in several arms, and a chi-square test of equal sizes."""
     users = (
         rows_during(feed.where("exp_group IS NOT NULL"), experiments)
         .groupBy("experiment", "user_id")

@@ -14,7 +14,7 @@ CTR_BINS = 50
 
 
 def summarize_arms(units: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Users, counters, mean CTR and pooled CTR of both arms of every experiment, even empty ones."""
+    """Users, counters, mean and pooled CTR of both arms of every experiment, even empty ones."""
     figures = units.groupBy("experiment", "role", "exp_group").agg(
         F.count("*").alias("users"),
         F.count("ctr").alias("users_with_views"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import action_counts, ctr, pooled_ctr
-from feedlens.functions.periods import days_through, utc_date
+from feedlens.functions.periods import day_number, days_through
 from feedlens.operators.joins import attach, broadcast_if_small
 from feedlens.operators.ranges import day_range
 from feedlens.operators.significance import CONTROL, TREATMENT
@@ -40,18 +40,19 @@ def role_of(control: int, treatment: int) -> Column:
     return F.when(arm == control, CONTROL).when(arm == treatment, TREATMENT).alias("role")
 
 
-def compared_units(feed: DataFrame, start: date, end: date, control: int, treatment: int) -> DataFrame:
+def compared_units(
+    feed: DataFrame, start: date, end: date, control: int, treatment: int
+) -> DataFrame:
     """The units of two arms, with their ``role``."""
-    return arm_units(feed, start, end, [control, treatment]).select("*", role_of(control, treatment))
+    role = role_of(control, treatment)
+    return arm_units(feed, start, end, [control, treatment]).select("*", role)
 
 
 def experiment_arms(experiments: DataFrame) -> DataFrame:
     """Two rows per experiment, each with a ``role`` and its ``exp_group``."""
+    arms = f"stack(2, '{CONTROL}', control_group, '{TREATMENT}', treatment_group)"
     return experiments.selectExpr(
-        "experiment",
-        "start_date",
-        "end_date",
-        f"stack(2, '{CONTROL}', control_group, '{TREATMENT}', treatment_group) AS (role, exp_group)",
+        "experiment", "start_date", "end_date", f"{arms} AS (role, exp_group)"
     )
 
 
@@ -64,9 +65,10 @@ def rows_during(log: DataFrame, periods: DataFrame, on: Sequence[str] = ()) -> D
     first, last, days = periods.agg(
         F.min("start_date"), F.max("end_date"), F.sum(F.datediff("end_date", "start_date") + 1)
     ).first()
-    each_day = F.explode(days_through("start_date", "end_date"))
-    calendar = broadcast_if_small(periods.withColumn("date", each_day), days or 0)
-    return day_range(log, first, last).withColumn("date", utc_date()).join(calendar, ["date", *on])
+    calendar = periods.withColumn("date", F.explode(days_through("start_date", "end_date")))
+    calendar = broadcast_if_small(calendar.withColumn("_day", F.unix_date("date")), days or 0)
+    rows = day_range(log, first, last).withColumn("_day", day_number())
+    return rows.join(calendar, ["_day", *on]).drop("_day")
 
 
 def experiment_rows(feed: DataFrame, experiments: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import ANDROID, IOS, LIKE, VIEW, sum_if, totals
-from feedlens.functions.periods import is_late, utc_date
+from feedlens.functions.periods import day_number, is_late, utc_date
 from feedlens.operators.joins import attach
 from feedlens.operators.runs import last_daily_runs
 
@@ -35,7 +35,7 @@ def log_quality(log: DataFrame) -> DataFrame:
 
 
 def load_completeness(events: DataFrame, job_runs: DataFrame) -> DataFrame:
-    """Per event day, whether its load is ``missing``, ``stale`` or ``complete``, and by how much."""
+    """Per event day, the rows its load missed: it is ``missing``, ``stale`` or ``complete``."""
     loads = last_daily_runs(job_runs, [LOAD_JOB])
     missed = F.col("started_at").isNull() | (F.col("loaded_at") > F.col("started_at"))
     status = (
@@ -44,8 +44,8 @@ def load_completeness(events: DataFrame, job_runs: DataFrame) -> DataFrame:
         .otherwise("complete")
     )
     return (
-        attach(events.withColumn("date", utc_date()), loads, ["date"])
-        .groupBy(F.col("date").alias("event_date"), "attempts", "run_id")
+        attach(events.withColumn("day", day_number()), loads, ["day"])
+        .groupBy(F.date_from_unix_date("day").alias("event_date"), "attempts", "run_id")
         .agg(F.count("*").alias("total_rows"), F.count_if(missed).alias("missed_rows"))
         .fillna(0, ["attempts"])
         .withColumn("status", status)

@@ -85,7 +85,7 @@ ACTIVITY_WITH_RECEIVERS = f"""
     own AS (
         SELECT date, user_id, {LIKES} AS likes, {VIEWS} AS views,
             {MESSAGES} AS messages_sent, count(DISTINCT receiver_id) AS users_sent,
-            first({{'sex': sex, 'age': age, 'os': os}} ORDER BY time DESC, gender, age, os) AS latest
+            first(struct_pack(sex, age, os) ORDER BY time DESC, gender, age, os) AS latest
         FROM acts GROUP BY ALL
     ),
     inbox AS (

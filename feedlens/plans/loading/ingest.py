@@ -12,7 +12,9 @@ from feedlens.sources.schemas import ddl
 from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Warehouse
 
-_QUARANTINE = "line_id bigint, received_at timestamp, line string, status string, received_date date"
+_QUARANTINE = """
+    line_id bigint, received_at timestamp, line string, status string, received_date date
+"""
 
 
 class Ingestion:
@@ -52,7 +54,7 @@ class Ingestion:
 
     def hourly_counts(self) -> DataFrame:
         """The stored ``lines`` per ``received_hour`` and ``status``."""
-        valid = self.log.read().select(F.col("loaded_at").alias("received_at"), F.lit(OK).alias("status"))
+        valid = self.log.read().selectExpr("loaded_at AS received_at", f"'{OK}' AS status")
         return (
             valid.unionByName(self.quarantine.read().select("received_at", "status"))
             .groupBy(start_of_bucket("received_at", HOUR).alias("received_hour"), "status")

@@ -42,7 +42,7 @@ def ingest_message_lines(
     warehouse: Warehouse | None = None,
     table: str = "message_actions",
 ) -> DataFrame:
-    """Load tab-separated messages into a log, quarantine the faulty ones, and return all verdicts."""
+    """Load tab-separated messages into a log, quarantine faulty ones, and return all verdicts."""
     warehouse = warehouse or Warehouse.scratch(spark)
     ingestion = Ingestion(warehouse, table, MESSAGE_FIELDS, parse_message_lines)
     return ingestion.load(read_input(spark, data_dir, "message_lines")).drop("received_at", "line")
@@ -67,20 +67,31 @@ def slices_backfill(
     data_dir: str,
     first_day: date | None = None,
     last_day: date | None = None,
-    days_per_step: int = 28,
+    days_per_step: int = slices.DAYS_PER_STEP,
+    max_steps: int | None = None,
     warehouse: Warehouse | None = None,
     table: str = "slices",
 ) -> DataFrame:
-    """Fill the slice table for a range of days, by default all, resuming where a run stopped."""
+    """Fill the slice table for a range of days, by default all, and return it.
+
+    A run stops after ``max_steps``, if given. The next one loads only the days that are unfinished.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    target, finished = slices.slice_table(warehouse, table), Ledger(warehouse, table)
+    target = slices.slice_table(warehouse, table)
     feed, messages = (day_range(log, first_day, last_day) for log in read_logs(spark, data_dir))
-    days = slices.days_with_rows(feed, messages)
-    while slices.backfill_step(feed, messages, days, target, finished, days_per_step):
-        pass
+    slices.backfill(feed, messages, target, Ledger(warehouse, table), days_per_step, max_steps)
     return slices.read_slices(target)
 
 
+def slices_backfill_with_restart(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, table: str = "slices"
+) -> DataFrame:
+    """Rehearse a recovery: stop a backfill of all days after its first step, and then resume it."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    slices_backfill(spark, data_dir, max_steps=1, warehouse=warehouse, table=table)
+    return slices_backfill(spark, data_dir, warehouse=warehouse, table=table)
+
+
 def slices_late_merge(
     spark: SparkSession,
     data_dir: str,
@@ -112,8 +123,8 @@ def user_state_upsert(
 ) -> DataFrame:
     """Bring the user table up to date with the logs, and return it.
 
-    Rows loaded before ``daily_from`` are one batch, and each later day's are another. While the logs
-    are still growing, pass ``run_day`` so that only the days before it are applied.
+    Rows loaded before ``daily_from`` are one batch, and each later day's are another. While the
+    logs are still growing, pass ``run_day`` so that only the days before it are applied.
     """
     events = app_events(*read_logs(spark, data_dir))
     state = UserState(warehouse or Warehouse.scratch(spark), table)

@@ -4,8 +4,10 @@ The table is divided by day, and a day is always computed and replaced whole. It
 cannot be patched with late rows, and replacing makes every load safe to repeat.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Table, Warehouse
 
 KEY = ["event_date", "metrics"]
+DAYS_PER_STEP = 28
+
+logger = logging.getLogger(__name__)
 
 
 def slice_table(warehouse: Warehouse, name: str) -> Table:
@@ -36,7 +41,8 @@ def read_slices(table: Table) -> DataFrame:
 
 def roll_up(feed_part: DataFrame, links: DataFrame) -> DataFrame:
     """Slices from ``activity.feed_counters`` and ``activity.message_links``."""
-    profiles = activity.sum_counters(feed_part, activity.message_counters(links), ["date", *PROFILE])
+    message_part = activity.message_counters(links)
+    profiles = activity.sum_counters(feed_part, message_part, ["date", *PROFILE])
     return (
         profiles.withColumn("metrics", F.explode(slice_labels()))
         .groupBy(F.col("date").alias("event_date"), "metrics")
@@ -63,28 +69,24 @@ def slices_of_days(feed: DataFrame, messages: DataFrame, days: Sequence[date]) -
     return daily_slices(on_days(feed, days), on_days(messages, days))
 
 
-def backfill_step(
+def backfill(
     feed: DataFrame,
     messages: DataFrame,
-    days: Sequence[date],
     table: Table,
     finished: Ledger,
-    days_per_step: int,
-) -> int:
-    """Load the first few of ``days`` that are not ``finished``, then stop; return how many are left.
+    days_per_step: int = DAYS_PER_STEP,
+    max_steps: int | None = None,
+) -> None:
+    """Load the logs' days that are not ``finished``, a few per step, oldest first.
 
-    A step learns from the ledger alone where the last one stopped, and records its days only after
-    they are stored. So a backfill can be resumed from any point, and at worst replaces one step's
-    days with the same rows.
+    A day is recorded only after it is stored. So a backfill can be resumed wherever it stopped, and
+    at worst replaces one step's days with the same rows.
     """
-    if days_per_step < 1:
-        raise ValueError("a step must load at least one day")
-    pending = sorted(set(days) - set(finished.days()))
-    step = pending[:days_per_step]
-    if step:
-        table.replace(slices_of_days(feed, messages, step))
-        finished.record(step)
-    return len(pending) - len(step)
+    pending = sorted(set(days_with_rows(feed, messages)) - set(finished.days()))
+    for days in islice(batched(pending, days_per_step), max_steps):
+        table.replace(slices_of_days(feed, messages, days))
+        finished.record(days)
+        logger.info("%s: loaded %s to %s", table.name, days[0], days[-1])
 
 
 def merge_arrivals(

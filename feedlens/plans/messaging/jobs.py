@@ -16,7 +16,7 @@ def message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split messenger users into connected groups, within which word of an experiment can spread."""
+    """Split messenger users into connected groups, in which word of an experiment can spread."""
     return network.components(read_messages(spark, data_dir))
 
 

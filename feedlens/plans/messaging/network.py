@@ -29,10 +29,9 @@ def influence(messages: DataFrame) -> DataFrame:
     """Each user's distinct receivers and senders, and their PageRank weighted by messages."""
     pairs = _edges(messages).where("src != dst").groupBy("src", "dst")
     edges = materialize(pairs.agg(F.count("*").alias("weight")))
-    degrees = (
-        edges.selectExpr("stack(2, src, true, dst, false) AS (node, outward)")
-        .groupBy("node")
-        .agg(F.expr("count_if(outward) AS users_sent"), F.expr("count_if(NOT outward) AS users_received"))
+    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, outward)")
+    degrees = ends.groupBy("node").agg(
+        F.expr("count_if(outward) AS users_sent"), F.expr("count_if(NOT outward) AS users_received")
     )
     return degrees.join(graph.pagerank(edges), "node").withColumnRenamed("node", "user_id")
 
@@ -40,9 +39,9 @@ def influence(messages: DataFrame) -> DataFrame:
 def circles(messages: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Each user's close circle, named by its least member.
 
-    ``internal_share`` is the part of its members' messages, sent and received, that stays inside the
-    circle, and so says how well an arm made of whole circles is insulated. It is null for someone
-    who is in touch with nobody.
+    ``internal_share`` is the part of its members' messages, sent and received, that stays inside
+    the circle, and so says how well an arm made of whole circles is insulated. It is null for
+    someone who is in touch with nobody.
     """
     pairs = graph.both_ways(_edges(messages)).groupBy("src", "dst")
     links = materialize(pairs.agg(F.count("*").alias("messages")))
@@ -65,7 +64,9 @@ def circles(messages: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     return members.join(lookup(summaries.join(insulation, "label", "left")), "label").drop("label")
 
 
-def hops_to_treated(feed: DataFrame, messages: DataFrame, control: int, treatment: int) -> DataFrame:
+def hops_to_treated(
+    feed: DataFrame, messages: DataFrame, control: int, treatment: int
+) -> DataFrame:
     """For each user of the control arm, the fewest links to a treated user, and who that is."""
     controls, treated = (
         feed.where(F.col("exp_group") == arm).selectExpr("user_id AS node").distinct()

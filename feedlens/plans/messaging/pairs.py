@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import totals
 from feedlens.functions.periods import seconds_between
-from feedlens.operators.ordered import accumulate, greatest
+from feedlens.operators.ordered import accumulate_in_blocks, greatest
 from feedlens.operators.skew import analyse_in_time_order
 
 _CONVERSATION = ["lesser_id", "greater_id"]
@@ -18,8 +18,9 @@ def _summarize(rows: DataFrame, block: Column | None) -> DataFrame:
     order = ["time", "user_id"]
     gap = seconds_between("previous.time", "time")
     reply_seconds = F.when(F.col("previous.user_id") != F.col("user_id"), gap)
+    previous = {"previous": greatest(F.struct(*order))}
     return (
-        accumulate(bursts, _CONVERSATION, order, block, {"previous": greatest(F.struct(*order))})
+        accumulate_in_blocks(bursts, _CONVERSATION, order, block, previous)
         .groupBy(*direction)
         .agg(
             *totals("messages"),
@@ -37,7 +38,7 @@ def _summarize(rows: DataFrame, block: Column | None) -> DataFrame:
 
 
 def correspondence(messages: DataFrame) -> DataFrame:
-    """One row per sender and other receiver. A reply is a message that follows one of the other's."""
+    """One row per sender and other receiver. A reply follows a message from the other person."""
     rows = messages.where("user_id != receiver_id").select(
         F.least("user_id", "receiver_id").alias("lesser_id"),
         F.greatest("user_id", "receiver_id").alias("greater_id"),

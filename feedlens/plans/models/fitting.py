@@ -15,19 +15,24 @@ Statistics = Callable[[int, pd.DataFrame], np.ndarray]
 
 # Keeps a predicted probability strictly between 0 and 1.
 _MAX_LOG_ODDS = 20.0
+# Points are scaled to a spread of about 1, so centres that move less than this have settled.
+_SETTLED_CENTRES = 0.005
 
 
 def _examples(rows: DataFrame, features: Mapping[str, str], label: str) -> DataFrame:
     values = F.array(*(F.expr(f"double({formula})") for formula in features.values()))
-    return rows.select(array_to_vector(values).alias("features"), F.expr(f"double({label}) AS label"))
+    outcome = F.expr(f"double({label}) AS label")
+    return rows.select(array_to_vector(values).alias("features"), outcome)
 
 
 def _linear(features: Mapping[str, str], intercept: float, weights: np.ndarray) -> Column:
-    terms = (float(w) * F.expr(f"double({formula})") for w, formula in zip(weights, features.values()))
-    return sum(terms, F.lit(intercept))
+    values = (F.expr(f"double({formula})") for formula in features.values())
+    return sum((value * float(weight) for value, weight in zip(values, weights)), F.lit(intercept))
 
 
-def fit_probability(rows: DataFrame, features: Mapping[str, str], label: str, penalty: float) -> Column:
+def fit_probability(
+    rows: DataFrame, features: Mapping[str, str], label: str, penalty: float
+) -> Column:
     """A logistic regression of ``label`` on ``features``, as an expression that scores other rows.
 
     Features and label are SQL expressions that are never null. Without examples of both outcomes
@@ -38,7 +43,8 @@ def fit_probability(rows: DataFrame, features: Mapping[str, str], label: str, pe
         return F.lit((positives + 1) / (size + 2))
     model = LogisticRegression(regParam=penalty).fit(_examples(rows, features, label))
     log_odds = _linear(features, model.intercept, model.coefficients.toArray())
-    return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))))
+    limited = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
+    return 1 / (1 + F.exp(-limited))
 
 
 def fit_mean(rows: DataFrame, features: Mapping[str, str], label: str, penalty: float) -> Column:
@@ -57,9 +63,11 @@ def assign_clusters(rows: DataFrame, point: Column, k: int, seed: int, name: str
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("_point", array_to_vector(point))
-    model = KMeans(featuresCol="_point", predictionCol=name, k=k, seed=seed, maxIter=100, tol=0.005).fit(points)
+    k_means = KMeans(featuresCol="_point", k=k, seed=seed, maxIter=100, tol=_SETTLED_CENTRES)
+    model = k_means.fit(points)
     places = np.argsort(np.argsort([centre.sum() for centre in model.clusterCenters()]))
-    return model.transform(points).select(*rows.columns, F.get(F.lit(places.tolist()), name).alias(name))
+    place = F.get(F.lit(places.tolist()), model.getPredictionCol())
+    return model.transform(points).select(*rows.columns, place.alias(name))
 
 
 def sum_statistics(rows: DataFrame, group: str, statistics: Statistics) -> dict[int, np.ndarray]:
@@ -74,7 +82,8 @@ def sum_statistics(rows: DataFrame, group: str, statistics: Statistics) -> dict[
             for key, part in batch.groupby(group):
                 matrix = statistics(key, part)
                 row, column = np.indices(matrix.shape).reshape(2, -1)
-                yield pd.DataFrame({"key": key, "row": row, "column": column, "value": matrix.ravel()})
+                cells = {"key": key, "row": row, "column": column, "value": matrix.ravel()}
+                yield pd.DataFrame(cells)
 
     partials = rows.mapInPandas(partial_sums, "key long, row long, column long, value double")
     sums = partials.groupBy("key", "row", "column").agg(F.sum("value").alias("value"))

@@ -59,7 +59,13 @@ def forecast_week(feed: DataFrame, messages: DataFrame, week_start: date) -> Dat
         series = series.withColumn(name, F.expr(formula))
     low, middle, up = (f"greatest(0, fit + get(errors, {i}) * sqrt(fit + 1))" for i in range(3))
     return series.where("week = 0").selectExpr(
-        "metric", "ts", "value AS actual", f"{middle} AS forecast", f"{low} AS low", f"{up} AS up", "week_earlier"
+        "metric",
+        "ts",
+        "value AS actual",
+        f"{middle} AS forecast",
+        f"{low} AS low",
+        f"{up} AS up",
+        "week_earlier",
     )
 
 

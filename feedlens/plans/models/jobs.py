@@ -117,7 +117,7 @@ def treatment_uplift(
     seed: int = SEED,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Learn from an A/B test whom the treatment helps, and score all users for a targeted rollout."""
+    """Learn from an A/B test whom the treatment helps, and score every user for its rollout."""
     feed, messages = read_logs(spark, data_dir)
     units = compared_units(feed, start, end, control, treatment)
     scores = uplift.score_users(app_events(feed, messages), units, start, seed)

@@ -42,7 +42,8 @@ def score_views(feed: DataFrame, held_out_from: date) -> DataFrame:
         )
         .where(viewed_at.isNotNull())
     )
-    views, likes = pairs.where(viewed_at < cutoff).agg(F.count("*"), F.count_if(liked_at < cutoff)).first()
+    past = pairs.where(viewed_at < cutoff)
+    views, likes = past.agg(F.count("*"), F.count_if(liked_at < cutoff)).first()
     features = {party: _lift(party, (likes + 1) / (views + 2)) for party in _PARTIES}
 
     history = pairs.withColumn("as_of", each_of([training_from, cutoff])).where(viewed_at < as_of)
@@ -52,11 +53,13 @@ def score_views(feed: DataFrame, held_out_from: date) -> DataFrame:
     for party in _PARTIES:
         keys = ["as_of", f"{party}_id"]
         records = history.groupBy(*keys).agg(
-            F.count("*").alias(f"{party}_views"), F.count_if(liked_at < as_of).alias(f"{party}_likes")
+            F.count("*").alias(f"{party}_views"),
+            F.count_if(liked_at < as_of).alias(f"{party}_likes"),
         )
         examples = attach(examples, records, keys)
 
-    known = examples.where(viewed_at < cutoff).withColumn("liked", (liked_at < cutoff).eqNullSafe(True))
+    liked_in_time = F.coalesce(liked_at < cutoff, F.lit(False))
+    known = examples.where(viewed_at < cutoff).withColumn("liked", liked_in_time)
     score = fit_probability(materialize(known), features, "liked", _PENALTY)
     return examples.where(viewed_at >= cutoff).select(
         "user_id", "post_id", liked_at.isNotNull().alias("liked"), score.alias("like_score")

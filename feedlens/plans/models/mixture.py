@@ -1,8 +1,8 @@
 """Splitting each arm into a low and a high group of users: a mixture of two binomials.
 
 The likelihood has several peaks, so it is climbed from many starts at once. Each pass over the data
-tries, for every start, an EM step, which never descends, and a few damped Newton steps (Louis, 1982),
-which are far quicker near a peak. A model is the vector ``weight_low, rate_low, rate_high``.
+tries, for every start, an EM step, which never descends, and a few damped Newton steps (Louis,
+1982), which are far quicker near a peak. A model is the vector ``weight_low, rate_low, rate_high``.
 """
 
 import numpy as np
@@ -51,14 +51,15 @@ def _statistics_of(models: dict[int, np.ndarray]) -> Statistics:
     def statistics(arm: int, cells: pd.DataFrame) -> np.ndarray:
         users, likes, views = cells[["users", "likes", "views"]].to_numpy(float).T
         weight, rate_low, rate_high = models[arm].T[:, :, None]
-        as_low = np.log(weight) + likes * np.log(rate_low) + (views - likes) * np.log1p(-rate_low)
-        as_high = np.log1p(-weight) + likes * np.log(rate_high) + (views - likes) * np.log1p(-rate_high)
+        misses = views - likes
+        as_low = np.log(weight) + likes * np.log(rate_low) + misses * np.log1p(-rate_low)
+        as_high = np.log1p(-weight) + likes * np.log(rate_high) + misses * np.log1p(-rate_high)
         either = np.logaddexp(as_low, as_high)
         is_low, is_high = np.exp(as_low - either), np.exp(as_high - either)
         counts = np.column_stack([users, users * likes, users * views])
-        pull = np.stack([np.ones_like(either), likes - views * rate_low, views * rate_high - likes], 1)
-        missing = (pull * (users * is_low * is_high)[:, None]) @ pull.transpose(0, 2, 1)
-        return np.column_stack([either @ users, is_low @ counts, is_high @ counts, missing.reshape(-1, 9)])
+        pulls = [np.ones_like(either), likes - views * rate_low, views * rate_high - likes]
+        missing = [(users * is_low * is_high * a * b).sum(axis=1) for a in pulls for b in pulls]
+        return np.column_stack([either @ users, is_low @ counts, is_high @ counts, *missing])
 
     return statistics
 
@@ -106,7 +107,8 @@ def fit_mixtures(units: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"))
     )
     # Some 300 bands per arm, which are narrowest near a CTR of 0 and of 1.
-    bands = cells.groupBy("exp_group", F.expr("floor(200 * asin(sqrt(likes / views))) AS band")).agg(
+    band = F.expr("floor(200 * asin(sqrt(likes / views))) AS band")
+    bands = cells.groupBy("exp_group", band).agg(
         *(F.expr(f"sum(users * {count})") for count in ("1", "likes", "views"))
     )
     totals = {

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.metrics import is_like
 from feedlens.functions.periods import DAY, as_utc, seconds_between
 from feedlens.operators.joins import attach, lookup
-from feedlens.operators.ordered import number_rows, positions_by_score, top_k
+from feedlens.operators.ordered import number_rows, top_k
 from feedlens.operators.ranges import between
 from feedlens.operators.series import each_of
 from feedlens.operators.skew import up_to
@@ -41,15 +41,15 @@ def interactions(feed: DataFrame, day: date) -> DataFrame:
     attention = F.zeroifnull(freshness(last_like)) + _ATTENTION_OF_A_VIEW * freshness(F.max("time"))
     pairs = between(feed, end=day).where("post_id IS NOT NULL").groupBy("user_id", "post_id")
     # Whole millionths add up to the same number in any order, so rankings are repeatable.
-    millionths = F.floor(attention * 1e6) + 1
-    return materialize(pairs.agg(last_like.isNotNull().alias("liked"), millionths.alias("attention")))
+    millionths = (F.floor(attention * 1e6) + 1).alias("attention")
+    return materialize(pairs.agg(last_like.isNotNull().alias("liked"), millionths))
 
 
 def _tastes(history: DataFrame, tastes: int, seed: int) -> DataFrame:
     """The ``taste`` of each user who has liked anything."""
     likes = history.where("liked")
     users, posts = (
-        lookup(number_rows(materialize(likes.select(key).distinct()), [], key, name))
+        lookup(number_rows(likes.select(key).distinct(), [], [key], name))
         for key, name in (("user_id", "user"), ("post_id", "item"))
     )
     if users.isEmpty():
@@ -66,9 +66,8 @@ def _tastes(history: DataFrame, tastes: int, seed: int) -> DataFrame:
     )
     ratings = likes.join(users, "user_id").join(posts, "post_id").withColumn("rating", F.lit(1.0))
     factors = als.fit(ratings).userFactors
-    directions = factors.selectExpr(
-        "id AS user", "features", "sqrt(aggregate(features, 1e-30, (sum, x) -> sum + x * x)) AS length"
-    )
+    length = "sqrt(aggregate(features, 1e-30, (sum, x) -> sum + x * x)) AS length"
+    directions = factors.selectExpr("id AS user", "features", length)
     direction = F.expr("transform(features, x -> x / length)")
     clustered = assign_clusters(materialize(directions), direction, tastes, seed, "taste")
     return clustered.join(users, "user").select("user_id", "taste")
@@ -98,14 +97,15 @@ def best_unseen(members: DataFrame, scores: DataFrame, seen: DataFrame, k: int)
 
     Someone who has seen ``n`` posts finds them among the first ``k + n`` of their taste's ranking.
     """
-    ranking = lookup(positions_by_score(scores, ["taste"], "score", "post_id"))
+    ranking = lookup(number_rows(scores, ["taste"], [F.desc("score"), "post_id"], "position"))
     depths = seen.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
     candidates = (
         up_to(depths.join(members, "user_id"), "depth", "position")
         .join(ranking, ["taste", "position"])
         .join(seen, ["user_id", "post_id"], "left_anti")
     )
-    return top_k(candidates, ["user_id"], ["position"], k).select("user_id", "rank", "post_id", "score")
+    best = top_k(candidates, ["user_id"], ["position"], k)
+    return best.select("user_id", "rank", "post_id", "score")
 
 
 def recommend(history: DataFrame, k: int, tastes: int, seed: int) -> DataFrame:
@@ -133,8 +133,6 @@ def with_hits(recommended: DataFrame, feed: DataFrame, day: date) -> DataFrame:
 
 def evaluate(**rankings: DataFrame) -> DataFrame:
     """One row per ``name=ranking`` with its number of recommendations and of hits."""
-    rows = (
-        ranking.agg(F.lit(name).alias("ranking"), F.count("*").alias("recommendations"), F.count_if("hit").alias("hits"))
-        for name, ranking in rankings.items()
-    )
+    counts = F.count("*").alias("recommendations"), F.count_if("hit").alias("hits")
+    rows = (posts.agg(F.lit(name).alias("ranking"), *counts) for name, posts in rankings.items())
     return reduce(DataFrame.unionByName, rows)

@@ -12,6 +12,7 @@ from feedlens.sources.shared import materialize
 
 # The search is over the prior's log odds and the log of its strength, a + b, within these limits.
 _LIMITS = np.array([25.0, 20.0])
+_FIRST_LOG_STRENGTH = 3.0
 _FIRST_SPACING = np.array([0.4, 3.0])
 _OFFSETS = np.arange(-5, 6)
 _CONVERGED = 1e-5
@@ -51,7 +52,8 @@ def fit_prior(users: DataFrame) -> tuple[float, float]:
         .agg(F.count("*").alias("users"))
     )
     grid = np.array([(i, j) for i in _OFFSETS for j in _OFFSETS])
-    centre, spacing = np.array([math.log((rates + 0.01) / (size - rates + 0.01)), 3.0]), _FIRST_SPACING
+    mean_log_odds = math.log((rates + 0.01) / (size - rates + 0.01))
+    centre, spacing = np.array([mean_log_odds, _FIRST_LOG_STRENGTH]), _FIRST_SPACING
     for _ in range(_MAX_PASSES):
         points = np.clip(centre + grid * spacing, -_LIMITS, _LIMITS)
         terms = sum_statistics(histograms, "term", _log_rising_factorials(_shapes(points)))

@@ -74,6 +74,6 @@ def score_users(events: DataFrame, units: DataFrame, start: date, seed: int) ->
 
 
 def evaluate(scores: DataFrame) -> DataFrame:
-    """The effect measured on held-out users, among those chosen for the rollout and among the rest."""
+    """The effect measured on held-out users: on those chosen for the rollout, and on the rest."""
     tests = welch_test(scores.where("held_out"), ["roll_out"], "ctr")
     return tests.select("roll_out", "n_control", "n_treatment", "mean_diff", "t", "p_value")

@@ -32,7 +32,7 @@ def alert_message() -> Column:
 
 
 def latest_verdicts(series: DataFrame, rule: BandRule) -> DataFrame:
-    """Each metric's verdict on the last bucket of ``metric_series``, with a message if it alerts."""
+    """Each metric's verdict on the last bucket of a series, with a message if it alerts."""
     latest = top_k(judge(series, ["metric"], rule), ["metric"], [F.desc("ts")], 1).drop("rank")
     return latest.withColumn("message", F.when(F.col("alert"), alert_message()))
 
@@ -40,7 +40,7 @@ def latest_verdicts(series: DataFrame, rule: BandRule) -> DataFrame:
 def publish_alerts(
     verdicts: DataFrame, series: DataFrame, rule: BandRule, recipient: str, warehouse: Warehouse
 ) -> None:
-    """Store each alert with its chart: the metric and its band, from the day before to the alert."""
+    """Store each alert with its chart: the metric and its band, from the day before until then."""
     day = slot_number("ts", DAY)
     alerts = verdicts.where("alert").select(
         "metric",
@@ -61,7 +61,7 @@ def publish_alerts(
 
 
 def slice_series(feed: DataFrame) -> DataFrame:
-    """``slice, metric, ts, value`` for each gender, OS and age, in the buckets where it has rows."""
+    """``slice, metric, ts, value`` for each gender, OS and age, in its buckets that have rows."""
     profiles = feed.groupBy(
         start_of_bucket().alias("ts"), "user_id", gender_label().alias("gender"), "age", "os"
     ).agg(*action_counts())

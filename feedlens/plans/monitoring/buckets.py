@@ -86,7 +86,8 @@ def refresh_buckets(feed: DataFrame, messages: DataFrame, table: Table, now: dat
     since = None if table.read().isEmpty() else as_utc(now).date() - DAY
     logs = (between(log, since, open_bucket(now)) for log in (feed, messages))
     seen = app_events(*logs).where(F.col("loaded_at") <= as_utc(now))
-    rows = bucket_metrics(seen).withColumns({"polled_at": F.lit(as_utc(now)), "date": utc_date("ts")})
+    stamps = {"polled_at": F.lit(as_utc(now)), "date": utc_date("ts")}
+    rows = bucket_metrics(seen).withColumns(stamps)
     if since is None:
         table.replace(rows)
     else:

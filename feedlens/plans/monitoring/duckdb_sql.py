@@ -29,7 +29,9 @@ def metric_series(visible: str = "true") -> str:
     """``bucket_series`` as ``metric, ts, value``."""
     return f"""
         SELECT metric, ts, value::DOUBLE AS value FROM ({bucket_series(visible)})
-        UNPIVOT INCLUDE NULLS (value FOR metric IN (dau_feed, views, likes, ctr, dau_msgs, messages))
+        UNPIVOT INCLUDE NULLS (
+            value FOR metric IN (dau_feed, views, likes, ctr, dau_msgs, messages)
+        )
     """
 
 
@@ -44,7 +46,9 @@ def _banded(series: str, keys: str, rows_after: int, width: str = "3.5") -> str:
                 if(count(value) OVER past = 9, stddev_samp(value) OVER past, NULL) AS std,
                 lag(value) OVER (PARTITION BY {keys} ORDER BY ts) AS previous
             FROM ({series})
-            WINDOW past AS (PARTITION BY {keys} ORDER BY ts ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING)
+            WINDOW past AS (
+                PARTITION BY {keys} ORDER BY ts ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING
+            )
         )
         WINDOW near AS (
             PARTITION BY {keys} ORDER BY ts ROWS BETWEEN 4 PRECEDING AND {rows_after} FOLLOWING
@@ -225,6 +229,7 @@ WIDTH_SCORES = f"""
         GROUP BY candidates.service, width, noted
     )
     SELECT *,
-        row_number() OVER (PARTITION BY service ORDER BY round(f1, 12) DESC, width DESC) = 1 AS chosen
+        row_number() OVER (PARTITION BY service ORDER BY round(f1, 12) DESC, width DESC) = 1
+            AS chosen
     FROM scores
 """

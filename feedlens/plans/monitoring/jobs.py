@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.defaults import FIRST_POLL, NOW, RECIPIENT
+from feedlens.defaults import NOW, POLLS, RECIPIENT
 from feedlens.operators.bands import DEFAULT_RULE, BandRule, centred_bands, judge
 from feedlens.operators.events import app_events
 from feedlens.operators.ranges import closed_buckets
@@ -45,20 +45,18 @@ def anomaly_alert_run(
 def bucket_refresh(
     spark: SparkSession,
     data_dir: str,
-    now: datetime = NOW,
-    first_poll: datetime | None = FIRST_POLL,
+    polls: Sequence[datetime] = POLLS,
     warehouse: Warehouse | None = None,
     table: str = "buckets",
 ) -> DataFrame:
-    """Restate yesterday and today in the stored 15-minute metrics, and return the table.
+    """Keep the stored 15-minute metrics current with a poll at each given time; return the table.
 
-    An empty table is first filled with all history as it stood at ``first_poll``, or else ``now``.
+    A poll restates yesterday and today, so that late rows are repaired.
     """
     target = buckets.bucket_table(warehouse or Warehouse.scratch(spark), table)
     feed, messages = read_logs(spark, data_dir)
-    if first_poll is not None and target.read().isEmpty():
-        buckets.refresh_buckets(feed, messages, target, first_poll)
-    buckets.refresh_buckets(feed, messages, target, now)
+    for now in polls:
+        buckets.refresh_buckets(feed, messages, target, now)
     return target.read().drop("date")
 
 
@@ -88,7 +86,7 @@ def slice_anomaly_history(
 def alert_polls_replay(
     spark: SparkSession, data_dir: str, rule: BandRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Replay each scheduled poll on the rows that had arrived, to expose alerts due to late data."""
+    """Replay each scheduled poll on the rows that had arrived, exposing alerts due to late data."""
     polls = started_runs(read_input(spark, data_dir, "job_runs"), [replay.POLL_JOB])
     return replay.replay_polls(read_feed(spark, data_dir), polls, rule)
 

@@ -1,66 +1,53 @@
 """Explaining sharp moves in views by the attribute, user and post that moved most."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.labels import gender_label, value_text
 from feedlens.functions.metrics import is_view
-from feedlens.functions.periods import BUCKET, SECOND, slot_number
-from feedlens.operators.joins import attach, lookup
-from feedlens.sources.shared import materialize
+from feedlens.functions.periods import BUCKET, slot_number, start_of_slot
+from feedlens.operators.joins import lookup
+from feedlens.operators.series import fill_gaps
 
 DIMENSIONS = ("gender", "os", "age", "user_id", "post_id")
 
-# A bucket's views count toward its own change, and against the next bucket's.
-_BOTH_SIDES = "inline(array(struct(bucket AS moved, 1 AS sign), struct(bucket + 1 AS moved, -1 AS sign)))"
+_MOVE = ["moved", "total_change"]
 
 
 def _sharp_moves(views: DataFrame, min_percent: int) -> DataFrame:
-    """The buckets (``moved``) whose ``total_change`` exceeds a percentage of the one before."""
-    counts = materialize(views.groupBy("bucket").agg(F.count("*").alias("views")))
-    extent = counts.agg(F.min("bucket").alias("first"), F.max("bucket").alias("last"))
-    changes = (
-        counts.selectExpr("views", _BOTH_SIDES)
-        .groupBy("moved")
-        .agg(F.expr("sum(sign * views) AS total_change"), F.expr("sum(if(sign < 0, views, 0)) AS was"))
-    )
+    """Each bucket that ``moved`` sharply, paired with itself and with the ``bucket`` before it."""
+    series = fill_gaps(views.groupBy("bucket").agg(F.count("*").alias("views")), "bucket")
     return (
-        attach(changes, extent)
-        .where("moved > first AND moved <= last")
-        .where(100 * F.abs("total_change") > min_percent * F.col("was"))
-        .select("moved", "total_change")
+        series.withColumn("earlier", F.lag("views").over(Window.orderBy("bucket")))
+        .selectExpr("bucket AS moved", "views - earlier AS total_change", "earlier")
+        .where(100 * F.abs("total_change") > min_percent * F.col("earlier"))
+        .selectExpr(*_MOVE, "explode(array(moved - 1, moved)) AS bucket")
     )
 
 
 def top_movers(feed: DataFrame, min_percent: int = 30) -> DataFrame:
-    """Per sharp bucket and dimension, the value whose views changed most in the same direction."""
+    """Per sharp bucket and dimension, the value whose views changed most in the same direction.
+
+    The sharp buckets are found from totals first, so only their views are broken down.
+    """
     views = feed.where(is_view()).withColumns(
-        {"bucket": slot_number("time", BUCKET), "gender": gender_label()}
-    )
-    sides = _sharp_moves(views, min_percent).selectExpr(
-        "*", "explode(array(moved - 1, moved)) AS bucket"
+        {"bucket": slot_number("time", BUCKET), "gender": gender_label(), "os": value_text("os")}
     )
     is_kept = {name: F.grouping(name) == 0 for name in DIMENSIONS}
-    per_value = (
-        views.join(lookup(sides), "bucket")
-        .groupingSets(
-            [["moved", "total_change", name] for name in DIMENSIONS],
-            *("moved", "total_change", *DIMENSIONS),
-        )
+    dimension = F.coalesce(*(F.when(kept, name) for name, kept in is_kept.items()))
+    value = F.coalesce(*(F.when(kept, value_text(name)) for name, kept in is_kept.items()))
+    return (
+        views.join(lookup(_sharp_moves(views, min_percent)), "bucket")
+        .groupingSets([[*_MOVE, name] for name in DIMENSIONS], *_MOVE, *DIMENSIONS)
         .agg(
-            F.coalesce(*(F.when(is_kept[name], name) for name in DIMENSIONS)).alias("dimension"),
-            F.coalesce(*(F.when(is_kept[n], value_text(n)) for n in DIMENSIONS)).alias("value"),
+            dimension.alias("dimension"),
+            value.alias("value"),
             F.expr("sum(if(bucket = moved, 1, -1)) AS change"),
         )
-    )
-    return (
-        # A missing OS and one that reads "unknown" have the same text, and are one value.
-        per_value.groupBy("moved", "total_change", "dimension", "value")
-        .agg(F.sum("change").alias("change"))
-        .groupBy("moved", "total_change", "dimension")
+        .groupBy(*_MOVE, "dimension")
         .agg(F.expr("min(struct(if(total_change > 0, -change, change), value, change)) AS top"))
         .select(
-            F.timestamp_seconds(F.col("moved") * (BUCKET // SECOND)).alias("ts"),
+            start_of_slot(F.col("moved")).alias("ts"),
             "dimension",
             F.col("top.value").alias("driver"),
             F.col("top.change").alias("driver_change"),

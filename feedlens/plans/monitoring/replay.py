@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import action_counts, totals
-from feedlens.functions.periods import BUCKET, DAY, MICROSECOND, SECOND, slot_number
+from feedlens.functions.periods import BUCKET, DAY, MICROSECOND, slot_number, start_of_slot
 from feedlens.operators.bands import BandRule, judge
 from feedlens.operators.joins import lookup
 from feedlens.operators.ordered import top_k
@@ -27,9 +27,9 @@ def _poll_spans(polls: DataFrame) -> DataFrame:
 
 
 def _with_visible_from(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """Round ``loaded_at`` up to the next poll in its bucket, or else to that bucket's last instant.
+    """Move ``loaded_at`` up to the next poll in its bucket, or else to that bucket's last instant.
 
-    No poll can tell the rounded time from the real one, and few distinct values remain.
+    No poll can tell that time from the real one, and few distinct values remain.
     """
     slot = slot_number("loaded_at", BUCKET)
     in_span = F.expr("loaded_at <= started_at AND coalesce(loaded_at > previous_start, true)")
@@ -64,7 +64,7 @@ def replay_polls(feed: DataFrame, polls: DataFrame, rule: BandRule) -> DataFrame
         top_k(visible, ["run_id"], [F.desc("bucket")], rule.lookback + 1)
         .join(gains, "bucket")
         .where(F.col("visible_from") <= F.col("started_at"))
-        .groupBy("run_id", "rank", F.timestamp_seconds(F.col("bucket") * (BUCKET // SECOND)).alias("ts"))
+        .groupBy("run_id", "rank", start_of_slot(F.col("bucket")).alias("ts"))
         .agg(*totals(*FEED_METRICS))
     )
     series = by_metric(seen, ["run_id", "rank", "ts"], FEED_METRICS)

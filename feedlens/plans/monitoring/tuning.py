@@ -31,8 +31,9 @@ def _alerts(events: DataFrame, widths: Sequence[float], rule: BandRule) -> DataF
     counts = events.groupBy(service_of().alias("service"), start_of_bucket().alias("ts")).agg(
         F.count("*").alias("value")
     )
-    series = fill_gaps(counts, "ts", ["service"], BUCKET // SECOND).withColumn("width", each_of(widths))
-    verdicts = judge(series, ["service", "width"], rule, F.col("width"))
+    series = fill_gaps(counts, "ts", ["service"], BUCKET // SECOND)
+    trials = series.withColumn("width", each_of(widths))
+    verdicts = judge(trials, ["service", "width"], rule, F.col("width"))
     clear = ~F.col("value").between(F.col("low") - _EDGE, F.col("up") + _EDGE)
     return verdicts.where(F.col("alert") & clear).select("service", "width", "ts")
 
@@ -70,7 +71,8 @@ def score_widths(
         )
     )
     noted = incidents.agg(*(F.count_if(F.col("service") == name).alias(name) for name in SERVICES))
-    candidates = noted.unpivot([], list(SERVICES), "service", "noted").withColumn("width", each_of(widths))
+    services = noted.unpivot([], list(SERVICES), "service", "noted")
+    candidates = services.withColumn("width", each_of(widths))
     # One division of integers, so that equal scores are equal doubles.
     f1 = F.expr("zeroifnull(try_divide(2 * hits * caught, hits * noted + caught * alerts))")
     best_first = Window.partitionBy("service").orderBy(F.desc("f1"), F.desc("width"))

@@ -47,7 +47,7 @@ def feed_by_period(feed: DataFrame) -> DataFrame:
     members = (
         daily.select("*", periods.alias("period", "period_start"))
         .groupBy("period", "period_start", "user_id", "post_id")
-        .agg(*totals("views", "likes"), F.max("ios").alias("ios"), F.max("android").alias("android"))
+        .agg(*totals("views", "likes"), *(F.bool_or(os).alias(os) for os in ("ios", "android")))
     )
     is_user = F.col("user_id").isNotNull()
     views, likes = sum_if(is_user, "views"), sum_if(is_user, "likes")
@@ -108,7 +108,9 @@ def audience_cube(feed: DataFrame) -> DataFrame:
     profiles = feed.groupBy(
         utc_date().alias("date"), "user_id", gender_label().alias("gender"), "os", "age"
     ).agg(*action_counts())
-    kept = {name: F.expr(f"if(level & {bit} = 0, {name}, NULL)") for name, bit in _LEVEL_BITS.items()}
+    kept = {
+        name: F.expr(f"if(level & {bit} = 0, {name}, NULL)") for name, bit in _LEVEL_BITS.items()
+    }
     cell = ["date", "level", *_LEVEL_BITS]
     return (
         profiles.repartition("date", "user_id")

@@ -164,7 +164,9 @@ AUDIENCE_BY_SERVICE = f"""
     WITH {LOGS},
     labelled AS (
         SELECT *, if(
-            count(DISTINCT service) OVER (PARTITION BY date, user_id) = 2, 'both', service || '_only'
+            count(DISTINCT service) OVER (PARTITION BY date, user_id) = 2,
+            'both',
+            service || '_only'
         ) AS audience
         FROM acts
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.defaults import NOW, RECIPIENT, RUN_DAY
 from feedlens.functions.metrics import action_counts, ctr, round_half_even
 from feedlens.functions.periods import utc_date
-from feedlens.operators.events import app_events, feed_events, message_events
+from feedlens.operators.events import app_events, message_events
 from feedlens.operators.ranges import days_before
 from feedlens.plans.reporting import dashboards, kpis, reports
 from feedlens.sources.inputs import read_feed, read_input, read_logs, read_messages

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import ctr, round_half_even, totals
-from feedlens.functions.periods import DAY, WEEK, start_of_day, utc_date
+from feedlens.functions.periods import DAY, WEEK, day_number, start_of_day
 from feedlens.operators.events import COUNTERS, app_events, feed_events
 from feedlens.operators.joins import lookup
 from feedlens.operators.ranges import days_before
@@ -96,8 +96,8 @@ def reports_as_sent(events: DataFrame, job_runs: DataFrame) -> DataFrame:
     """
     runs = last_daily_runs(job_runs, [FEED_REPORT, APP_REPORT])
     seen = (
-        events.withColumn("date", utc_date())
-        .join(lookup(runs), "date")
+        events.withColumn("day", day_number())
+        .join(lookup(runs), "day")
         .where(F.col("loaded_at") <= F.col("started_at"))
         .groupBy("run_id", "user_id")
         .agg(*totals(*COUNTERS))

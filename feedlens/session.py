@@ -18,7 +18,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "feedlens", overrides: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "feedlens", overrides: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session; master, resources and shuffle partitions come from ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()

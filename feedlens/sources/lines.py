@@ -37,7 +37,7 @@ def _from_text(text: Column, kind: str) -> Column:
 
 
 def _from_json_value(value: Column, kind: str) -> Column:
-    """A JSON value as ``kind``, or null; ``"7"`` and ``7.0`` are not integers, nor is ``7`` text."""
+    """A JSON value as ``kind``, or null; ``"7"`` and ``7.0`` are not integers, nor ``7`` text."""
     json_type = F.schema_of_variant(value)
     if kind in ("string", "timestamp"):
         return F.when(json_type == "STRING", _from_text(value.cast("string"), kind))

@@ -39,8 +39,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize`` for loops of self-joins; also returns the number of rows.
 
-    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates, so in such a
-    loop they soon have millions of digits and planning stalls. Passing the rows through the cache
+    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates, so in such
+    a loop they soon have millions of digits and planning stalls. Passing the rows through the cache
     replaces the estimate with their measured size.
     """
     rows.persist()

@@ -80,7 +80,8 @@ def stream_trending_posts(
 ) -> DataFrame:
     """Rank the posts with the most viewers in the past hour, every 15 minutes."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    views = trending.counted_views(stream_input(spark, data_dir, "feed_actions", pace.files_per_batch))
+    feed = stream_input(spark, data_dir, "feed_actions", pace.files_per_batch)
+    views = trending.counted_views(feed)
     writer = views.writeStream.foreachBatch(partial(trending.update_rankings, warehouse, table, k))
     run(writer, warehouse, table, pace)
     return trending.ranking_table(warehouse, table).read().drop("date")
@@ -97,7 +98,8 @@ def stream_ingest_feed(
     warehouse = warehouse or Warehouse.scratch(spark)
     ingestion = Ingestion(warehouse, table, FEED_FIELDS, parse_feed_lines)
     lines = stream_input(spark, data_dir, "feed_lines", pace.files_per_batch)
-    run(lines.writeStream.foreachBatch(lambda batch, _: ingestion.load(batch)), warehouse, table, pace)
+    writer = lines.writeStream.foreachBatch(lambda batch, _: ingestion.load(batch))
+    run(writer, warehouse, table, pace)
     return ingestion.hourly_counts()
 
 

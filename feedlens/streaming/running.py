@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedlens.sources.inputs import stream_input
 from feedlens.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -69,4 +69,4 @@ def run(
         query.stop()
     operators = (state for batch in query.recentProgress for state in batch.stateOperators)
     if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-        log.warning("%s: %d groups of rows came after their window had closed", name, dropped)
+        logger.warning("%s: %d groups of rows came after their window had closed", name, dropped)

@@ -4,11 +4,11 @@ Exact viewers would take four entries in the state store for nearly every view.
 stores its views once, per bucket, post and user, and windows are ranked from those when they close.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import is_view, totals
-from feedlens.functions.periods import BUCKET, HOUR, SECOND, is_late, slot_number, utc_date
+from feedlens.functions.periods import BUCKET, HOUR, is_late, slot_number, start_of_slot, utc_date
 from feedlens.operators.ordered import top_k
 from feedlens.operators.series import each_of
 from feedlens.sources.warehouse import Table, Warehouse
@@ -20,10 +20,6 @@ _LENGTH = HOUR // BUCKET
 _DELAY = CLOSE_AFTER // BUCKET
 
 
-def _start_of(bucket: Column) -> Column:
-    return F.timestamp_seconds(bucket.cast("long") * (BUCKET // SECOND))
-
-
 def counted_views(feed: DataFrame) -> DataFrame:
     """The views of a known post that arrived on time."""
     return feed.where(is_view() & F.col("post_id").isNotNull() & ~is_late()).select(
@@ -33,8 +29,8 @@ def counted_views(feed: DataFrame) -> DataFrame:
 
 def ranking_table(warehouse: Warehouse, name: str) -> Table:
     """The rankings of the closed windows, divided by day."""
-    schema = "window_end timestamp, rank int, post_id bigint, viewers bigint, views bigint, date date"
-    return warehouse.table(name, schema, ["date"])
+    columns = "window_end timestamp, rank int, post_id bigint, viewers bigint, views bigint"
+    return warehouse.table(name, f"{columns}, date date", ["date"])
 
 
 def _rankings(views: DataFrame, first_end: int, last_end: int, k: int) -> DataFrame:
@@ -42,21 +38,24 @@ def _rankings(views: DataFrame, first_end: int, last_end: int, k: int) -> DataFr
     first, last = F.lit(first_end - _LENGTH), F.lit(last_end - 1)
     previous = F.lag("bucket").over(Window.partitionBy("post_id", "user_id").orderBy("bucket"))
     is_first = F.col("previous").isNull() | (F.col("previous") < F.col("end") - _LENGTH)
+    first_day, last_day = (utc_date(start_of_slot(bucket)) for bucket in (first, last))
     counts = (
-        views.where(F.col("date").between(utc_date(_start_of(first)), utc_date(_start_of(last))))
+        views.where(F.col("date").between(first_day, last_day))
         .where(F.col("bucket").between(first, last))
         .withColumn("previous", previous)
         .withColumn("ahead", each_of(range(1, _LENGTH + 1)))
         .withColumn("end", F.col("bucket") + F.col("ahead"))
         .where(F.col("end").between(first_end, last_end))
-        .groupBy(_start_of(F.col("end")).alias("window_end"), "post_id")
+        .groupBy(start_of_slot(F.col("end")).alias("window_end"), "post_id")
         .agg(F.count_if(is_first).alias("viewers"), *totals("views"))
     )
     ranked = top_k(counts, ["window_end"], [F.desc("viewers"), F.desc("views"), "post_id"], k)
     return ranked.withColumn("date", utc_date("window_end"))
 
 
-def update_rankings(warehouse: Warehouse, name: str, k: int, batch: DataFrame, batch_id: int) -> None:
+def update_rankings(
+    warehouse: Warehouse, name: str, k: int, batch: DataFrame, batch_id: int
+) -> None:
     """Rank the windows that a batch of ``counted_views`` closes, and the closed ones it adds to."""
     views = batch.groupBy(*batch.columns).agg(F.count("*").alias("views"))
     increment = Increment(warehouse, name, views, batch_id)

@@ -38,7 +38,8 @@ def update_slices(warehouse: Warehouse, name: str, batch: DataFrame, batch_id: i
         .groupBy("date", "user_id", *PROFILE, "receiver_id")
         .agg(*totals("messages"))
     )
-    slices.slice_table(warehouse, name).replace(slices.roll_up(days.where("messages IS NULL"), links))
+    restated = slices.roll_up(days.where("messages IS NULL"), links)
+    slices.slice_table(warehouse, name).replace(restated)
     increment.store()
 
 
@@ -80,7 +81,8 @@ def update_alerts(
     context = rule.lookback + 2 * (DAY // BUCKET)
     earlier = history.read().where(F.col("ts") < first_new).orderBy(F.desc("ts")).limit(context)
     series = alerts.metric_series(materialize(earlier.unionByName(closed)))
-    raised = materialize(judge(series, ["metric"], rule).where(F.col("alert") & (F.col("ts") >= first_new)))
+    verdicts = judge(series, ["metric"], rule)
+    raised = materialize(verdicts.where(F.col("alert") & (F.col("ts") >= first_new)))
     alerts.publish_alerts(raised, series, rule, recipient, warehouse)
     alert_table(warehouse, name).insert_missing(raised, ["metric", "ts"])
     history.upsert(closed, ["ts"])
