@@ -20,7 +20,7 @@ EDGES_PER_SHARD = 1_000_000
 
 _STEPS_PER_CHECKPOINT = 8
 _POINTER_JUMPS = 3
-_LEVELS_PER_PLAN = 32
+LEVELS_PER_PLAN = 32
 _SETTLED_SHARE = 0.01
 _MAX_VOTING_CHECKPOINTS = 5
 
@@ -88,7 +88,7 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
         )
         previous, frontier = frontier, materialize(reached.where("known IS NULL").drop("known"))
         levels.append(frontier)
-        if len(levels) == _LEVELS_PER_PLAN:
+        if len(levels) == LEVELS_PER_PLAN:
             levels = [materialize(reduce(DataFrame.union, levels))]
     return reduce(DataFrame.union, levels)
 

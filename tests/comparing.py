@@ -1,13 +1,16 @@
-"""Comparing a DataFrame with the result of a DuckDB statement."""
+"""Looking at results, and comparing them with each other and with DuckDB."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedlens.sources.schemas import SCHEMAS
+from feedlens.sources.warehouse import Table
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -53,3 +56,22 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     """``actual`` is what DuckDB computes from the same folder."""
     with connect(data_dir) as connection:
         assert_same_tables(actual.toArrow(), connection.sql(statement).to_arrow_table())
+
+
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as sorted tuples; nulls come last and timestamps are in UTC."""
+    table = (frame.select(*columns) if columns else frame).toArrow()
+    values = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(values, key=lambda row: [(value is None, value) for value in row])
+
+
+def sql_frame(statement: str, data_dir: str) -> pd.DataFrame:
+    """The result of a DuckDB statement over a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement).df()
+
+
+def stored_files(table: Table) -> set[str]:
+    """The data files of a table, relative to its folder; a rewrite gives them new names."""
+    folder = Path(urlparse(table.location).path)
+    return {str(file.relative_to(folder)) for file in folder.rglob("part-*.parquet")}
