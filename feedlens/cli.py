@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -56,20 +57,28 @@ def _reader(annotation: type) -> tuple[Callable[[str], object], str]:
     return json.loads, "JSON"
 
 
+def _read_or_explain(read: Callable[[str], object], text: str) -> object:
+    try:
+        return read(text)
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable, now: datetime) -> None:
     command.add_argument("--data", required=True, metavar="DIR", help="folder of the input tables")
     from_clock = {"run_day": now.date(), "now": now, "polls": [now]}
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        flag = f"--{name.replace('_', '-')}"
         if name == "warehouse":
-            command.add_argument(
-                "--warehouse", required=True, metavar="DIR", help="folder of the stored tables"
-            )
+            command.add_argument(flag, required=True, metavar="DIR", help="folder of stored tables")
             command.add_argument("--database", default="feedlens", help="default: %(default)s")
+        elif parameter.annotation is bool:
+            command.add_argument(flag, action="store_true")
         else:
             read, metavar = _reader(parameter.annotation)
             command.add_argument(
-                f"--{name.replace('_', '-')}",
-                type=read,
+                flag,
+                type=partial(_read_or_explain, read),
                 metavar=metavar,
                 default=from_clock.get(name, parameter.default),
                 help="default: %(default)s",

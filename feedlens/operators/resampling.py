@@ -26,22 +26,22 @@ def draw_with_replacement(
 ) -> DataFrame:
     """For each group and ``replicate``, exactly ``size`` uniform draws, numbered by ``draw``.
 
-    The units of a group are numbered in parallel; a draw hashes to a number and is joined to its
-    unit. ``units`` is read more than once, so pass it materialized.
+    Units are numbered group by group; a draw hashes to one of its group's numbers and is joined to
+    the unit that has it.
     """
-    pool = lookup(number_rows(units, [group], [unit_id], "_position"))
+    pool = lookup(number_rows(units, [], [group, unit_id], "_number"))
     samples = (
-        units.groupBy(group)
-        .agg(F.count("*").alias("_units"))
+        pool.groupBy(group)
+        .agg(F.min("_number").alias("_first"), F.count("*").alias("_units"))
         .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+        .withColumn("_seed", F.xxhash64(F.lit(seed), group, "replicate"))
     )
-    position = F.pmod(F.xxhash64(F.lit(seed), group, "replicate", "draw"), "_units")
     return (
         _spread(samples)
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(size))))
-        .withColumn("_position", position)
-        .join(pool, [group, "_position"])
-        .drop("_position", "_units")
+        .withColumn("_number", F.col("_first") + F.pmod(F.xxhash64("_seed", "draw"), "_units"))
+        .join(pool.drop(group), "_number")
+        .drop("_number", "_first", "_units", "_seed")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import action_counts, ctr, is_view, pooled_ctr, sum_if, totals
-from feedlens.functions.periods import DAY, shifted, utc_date
+from feedlens.functions.periods import DAY, day_number, shifted
 from feedlens.operators.joins import lookup
 from feedlens.operators.ordered import accumulate_in_blocks, least, top_k, total
 from feedlens.operators.skew import analyse_in_time_order
@@ -16,13 +16,13 @@ def daily_top_posts(feed: DataFrame, k: int = 10) -> DataFrame:
     The ranking needs only counts. Viewers are then told apart for the winners alone, which spares
     shuffling every pair of post and user.
     """
-    rows = feed.where("post_id IS NOT NULL").withColumn("date", utc_date())
-    counts = rows.groupBy("date", "post_id").agg(*action_counts()).where("views > 0")
-    winners = top_k(counts, ["date"], [F.desc("views"), F.desc("likes"), "post_id"], k)
+    rows = feed.where("post_id IS NOT NULL").withColumn("day", day_number())
+    counts = rows.groupBy("day", "post_id").agg(*action_counts()).where("views > 0")
+    winners = top_k(counts, ["day"], [F.desc("views"), F.desc("likes"), "post_id"], k)
     return (
         rows.where(is_view())
-        .join(lookup(winners), ["date", "post_id"])
-        .groupBy("date", "rank", "post_id", "views", "likes")
+        .join(lookup(winners), ["day", "post_id"])
+        .groupBy(F.date_from_unix_date("day").alias("date"), "rank", "post_id", "views", "likes")
         .agg(F.count_distinct("user_id").alias("viewers"))
         .withColumn("ctr", ctr())
     )

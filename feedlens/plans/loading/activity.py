@@ -16,11 +16,13 @@ from feedlens.functions.periods import utc_date
 from feedlens.operators.events import app_events
 
 COUNTERS = ("likes", "views", "messages_received", "messages_sent", "users_received", "users_sent")
+LINK = ("date", "user_id", *PROFILE, "receiver_id")
 
 _USER_DAY = ["date", "user_id"]
 
 
-def _labelled(log: DataFrame) -> DataFrame:
+def labelled(log: DataFrame) -> DataFrame:
+    """A log with its rows' ``date``, and with ``gender`` as a label."""
     return log.withColumns({"date": utc_date(), "gender": gender_label()})
 
 
@@ -35,19 +37,18 @@ def _combined(parts: Sequence[DataFrame]) -> DataFrame:
 def feed_counters(feed: DataFrame, per_user: bool = True) -> DataFrame:
     """``views`` and ``likes`` per day and profile, and by default per user."""
     keys = _USER_DAY if per_user else ["date"]
-    return _labelled(feed).groupBy(*keys, *PROFILE).agg(*action_counts())
+    return labelled(feed).groupBy(*keys, *PROFILE).agg(*action_counts())
 
 
 def message_links(messages: DataFrame) -> DataFrame:
-    """``messages`` per day, sender, sender's profile and receiver: all that the counters need."""
-    keys = [*_USER_DAY, *PROFILE, "receiver_id"]
-    return _labelled(messages).groupBy(*keys).agg(F.count("*").alias("messages"))
+    """The columns of ``LINK`` and a count of ``messages``; rows that agree may be added up."""
+    return labelled(messages).select(*LINK, F.lit(1).alias("messages"))
 
 
 def _sent(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sending counters, from links that have one row per ``keys`` and receiver."""
     return links.groupBy(*keys).agg(
-        F.sum("messages").alias("messages_sent"), F.count("receiver_id").alias("users_sent")
+        F.sum("messages").alias("messages_sent"),
+        F.count_distinct("receiver_id").alias("users_sent"),
     )
 
 
@@ -89,9 +90,7 @@ def activity_with_receivers(feed: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy(utc_date().alias("date"), "user_id", *PROFILE)
         .agg(*totals("likes", "views"), F.expr(precedence))
     )
-    links = messages.groupBy(utc_date().alias("date"), "user_id", "receiver_id").agg(
-        F.count("*").alias("messages")
-    )
+    links = message_links(messages)
     parts = [own, _sent(links, _USER_DAY), _received(links).where("user_id IS NOT NULL")]
     gender = F.when(F.col("profile").isNull(), UNKNOWN).otherwise(gender_label("profile.gender"))
     return (
@@ -104,14 +103,14 @@ def activity_with_receivers(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def reconcile_receipts(messages: DataFrame) -> DataFrame:
     """Per day, how the messages sent become the receipts that the daily load has ``credited``."""
-    labelled = _labelled(messages)
+    links = message_links(messages)
     profiles = (
-        labelled.select(*_USER_DAY, *PROFILE)
+        links.select(*_USER_DAY, *PROFILE)
         .distinct()
         .groupBy("date", F.col("user_id").alias("receiver_id"))
         .agg(F.count("*").alias("profiles"))
     )
-    inboxes = labelled.groupBy("date", "receiver_id").agg(F.count("*").alias("n"))
+    inboxes = links.groupBy("date", "receiver_id").agg(F.count("*").alias("n"))
     return (
         inboxes.join(profiles, ["date", "receiver_id"], "left")
         .groupBy("date")

@@ -54,11 +54,18 @@ def daily_slices_load(
     run_day: date = RUN_DAY,
     warehouse: Warehouse | None = None,
     table: str = "slices",
+    include_receivers: bool = False,
 ) -> DataFrame:
-    """The daily load: store yesterday's activity by gender, OS and age, and return the table."""
+    """The daily load: store yesterday's activity by gender, OS and age, and return the table.
+
+    Only users who sent something are credited with receipts, unless ``include_receivers`` is set.
+    """
     target = slices.slice_table(warehouse or Warehouse.scratch(spark), table)
-    yesterday = (days_before(log, run_day) for log in read_logs(spark, data_dir))
-    target.replace(slices.daily_slices(*yesterday))
+    feed, messages = (days_before(log, run_day) for log in read_logs(spark, data_dir))
+    if include_receivers:
+        target.replace(slices.by_slice(activity.activity_with_receivers(feed, messages)))
+    else:
+        target.replace(slices.daily_slices(feed, messages))
     return slices.read_slices(target)
 
 

@@ -39,17 +39,21 @@ def read_slices(table: Table) -> DataFrame:
     return table.read().select(*KEY, *COUNTERS)
 
 
-def roll_up(feed_part: DataFrame, links: DataFrame) -> DataFrame:
-    """Slices from ``activity.feed_counters`` and ``activity.message_links``."""
-    message_part = activity.message_counters(links)
-    profiles = activity.sum_counters(feed_part, message_part, ["date", *PROFILE])
+def by_slice(counters: DataFrame) -> DataFrame:
+    """Add up rows that have a ``date``, a profile and the six counters, once per dimension."""
     return (
-        profiles.withColumn("metrics", F.explode(slice_labels()))
+        counters.withColumn("metrics", F.explode(slice_labels()))
         .groupBy(F.col("date").alias("event_date"), "metrics")
         .agg(*(F.sum(counter).cast("double").alias(counter) for counter in COUNTERS))
     )
 
 
+def roll_up(feed_part: DataFrame, links: DataFrame) -> DataFrame:
+    """Slices from ``activity.feed_counters`` and ``activity.message_links``."""
+    message_part = activity.message_counters(links)
+    return by_slice(activity.sum_counters(feed_part, message_part, ["date", *PROFILE]))
+
+
 def daily_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The slices of every day in the logs.
 

@@ -17,8 +17,8 @@ from feedlens.functions.periods import (
     utc_date,
 )
 from feedlens.operators.events import COUNTERS, app_events
-from feedlens.operators.ranges import between
-from feedlens.operators.series import fill_gaps
+from feedlens.operators.ranges import between, closed_buckets
+from feedlens.operators.series import bucket_grid, fill_gaps
 from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Table, Warehouse
 
@@ -51,6 +51,21 @@ def bucket_metrics(events: DataFrame) -> DataFrame:
     return as_series(count_per_bucket(events, start_of_bucket()).where("dau_feed > 0"))
 
 
+def polled_metrics(
+    feed: DataFrame, messages: DataFrame, now: datetime, keep_empty: bool = False
+) -> DataFrame:
+    """The series of yesterday's and today's closed buckets.
+
+    Buckets without feed rows are normally absent, so that a full outage leaves nothing to judge.
+    With ``keep_empty`` they are there, with counts of 0.
+    """
+    events = app_events(closed_buckets(feed, now), closed_buckets(messages, now))
+    if not keep_empty:
+        return bucket_metrics(events)
+    grid = bucket_grid(feed.sparkSession, as_utc(now).date() - DAY, open_bucket(now))
+    return as_series(grid.join(count_per_bucket(events, start_of_bucket()), "ts", "left").fillna(0))
+
+
 def unbroken_counts(events: DataFrame) -> DataFrame:
     """Views, likes and messages of every bucket from the first with rows to the last."""
     counts = events.groupBy(start_of_bucket().alias("ts")).agg(*totals(*COUNTED_METRICS))
@@ -77,18 +92,20 @@ def bucket_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(name, f"{SERIES_SCHEMA}, polled_at timestamp, date date", ["date"])
 
 
-def refresh_buckets(feed: DataFrame, messages: DataFrame, table: Table, now: datetime) -> None:
+def refresh_buckets(
+    feed: DataFrame, messages: DataFrame, table: Table, now: datetime, is_first: bool
+) -> None:
     """Store what a poll at ``now`` sees: the closed buckets of the rows loaded by then.
 
     The first poll stores all history. Later ones restate yesterday and today, which repairs the
     buckets that late rows belong to at the cost of reading two days.
     """
-    since = None if table.read().isEmpty() else as_utc(now).date() - DAY
+    now = as_utc(now)
+    since = None if is_first else now.date() - DAY
     logs = (between(log, since, open_bucket(now)) for log in (feed, messages))
-    seen = app_events(*logs).where(F.col("loaded_at") <= as_utc(now))
-    stamps = {"polled_at": F.lit(as_utc(now)), "date": utc_date("ts")}
-    rows = bucket_metrics(seen).withColumns(stamps)
-    if since is None:
+    seen = app_events(*logs).where(F.col("loaded_at") <= now)
+    rows = bucket_metrics(seen).withColumns({"polled_at": F.lit(now), "date": utc_date("ts")})
+    if is_first:
         table.replace(rows)
     else:
         table.replace_where(materialize(rows), F.col("date") >= since)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.defaults import NOW, POLLS, RECIPIENT
 from feedlens.operators.bands import DEFAULT_RULE, BandRule, centred_bands, judge
 from feedlens.operators.events import app_events
-from feedlens.operators.ranges import closed_buckets
 from feedlens.operators.runs import started_runs
 from feedlens.operators.series import by_metric
 from feedlens.plans.monitoring import alerts, buckets, movers, replay, seasonal, tuning
@@ -23,8 +22,7 @@ def _whole_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_metrics(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The six monitored metrics of yesterday's and today's closed 15-minute buckets."""
-    logs = (closed_buckets(log, now) for log in read_logs(spark, data_dir))
-    return buckets.bucket_metrics(app_events(*logs))
+    return buckets.polled_metrics(*read_logs(spark, data_dir), now)
 
 
 def anomaly_alert_run(
@@ -33,10 +31,15 @@ def anomaly_alert_run(
     now: datetime = NOW,
     recipient: str = RECIPIENT,
     rule: BandRule = DEFAULT_RULE,
+    keep_empty: bool = False,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """One poll: judge the six metrics of the last closed bucket and publish the alerts."""
-    series = alerts.metric_series(materialize(bucket_metrics(spark, data_dir, now)))
+    """One poll: judge the six metrics of the last closed bucket and publish the alerts.
+
+    With ``keep_empty``, buckets without feed rows are judged too, so that a full outage alerts.
+    """
+    polled = buckets.polled_metrics(*read_logs(spark, data_dir), now, keep_empty)
+    series = alerts.metric_series(materialize(polled))
     verdicts = materialize(alerts.latest_verdicts(series, rule))
     alerts.publish_alerts(verdicts, series, rule, recipient, warehouse or Warehouse.scratch(spark))
     return verdicts
@@ -55,8 +58,9 @@ def bucket_refresh(
     """
     target = buckets.bucket_table(warehouse or Warehouse.scratch(spark), table)
     feed, messages = read_logs(spark, data_dir)
-    for now in polls:
-        buckets.refresh_buckets(feed, messages, target, now)
+    is_new = target.read().isEmpty()
+    for number, now in enumerate(polls):
+        buckets.refresh_buckets(feed, messages, target, now, is_first=is_new and number == 0)
     return target.read().drop("date")
 
 

@@ -1,7 +1,7 @@
 """Named Parquet tables, with the kinds of write that make a job safe to run again."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from feedlens.sources.folders import has_data_files, make_folder
+from feedlens.sources.schemas import ddl, require_columns
 from feedlens.sources.shared import materialize, shared_folder, unique_name
 
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
@@ -43,10 +45,11 @@ class Table:
         columns = [column for column in self.partition_by if column in rows.columns]
         if not columns:
             return self.read()
-        values = rows.agg(*(F.collect_set(column).alias(column) for column in columns)).first()
+        # As text, because very old dates do not survive the trip through Python.
+        found = rows.agg(*(F.collect_set(F.col(column).cast("string")) for column in columns))
         stored = self.read()
-        for column in columns:
-            stored = stored.where(F.col(column).isin(values[column]))
+        for column, values in zip(columns, found.first()):
+            stored = stored.where(F.col(column).isin(values))
         return stored
 
     def append(self, rows: DataFrame) -> None:
@@ -108,7 +111,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str = "feedlens"):
         self.spark = spark
         self.database = _checked(database)
-        self.location = self._make_folder(location)
+        self.location = make_folder(spark, location)
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
             args={"name": self.database, "location": self.location},
@@ -131,19 +134,17 @@ class Warehouse:
 
         Files that an earlier session left in its folder are adopted, so a warehouse works without
         a metastore. The folder is named like an input table: a warehouse is also a data folder.
+        Raises ``SchemaMismatch`` rather than hand out a table that holds something else.
         """
         location = f"{self.location}/{_checked(name)}.parquet"
         table = Table(self.spark, f"{self.database}.{name}", location, tuple(partition_by), large)
-        if not self.spark.catalog.tableExists(table.name):
-            columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-            partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table.name} ({columns}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION :location",
-                args={"location": self._make_folder(location)},
-            )
-            if partition_by:
-                self.spark.catalog.recoverPartitions(table.name)
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
+        columns = {field.name: field.dataType.simpleString() for field in schema}
+        if self.spark.catalog.tableExists(table.name):
+            require_columns(self.spark.table(table.name), table.name, columns)
+        else:
+            self._create(table, columns)
         return table
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
@@ -160,9 +161,18 @@ class Warehouse:
         """Where the stream named ``stream`` records its progress."""
         return f"{self.location}/checkpoints/{_checked(stream)}"
 
-    def _make_folder(self, location: str) -> str:
-        """Create a folder on whatever file system ``location`` names; return its full URI."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        file_system.mkdirs(path)
-        return file_system.makeQualified(path).toString()
+    def _create(self, table: Table, columns: Mapping[str, str]) -> None:
+        make_folder(self.spark, table.location)
+        has_rows = has_data_files(self.spark, table.location)
+        if has_rows:
+            in_files = {name: columns[name] for name in columns if name not in table.partition_by}
+            require_columns(self.spark.read.parquet(table.location), table.name, in_files)
+        partitions = ", ".join(table.partition_by)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table.name} ({ddl(columns)}) USING parquet "
+            "OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :location"
+            + (f" PARTITIONED BY ({partitions})" if partitions else ""),
+            args={"location": table.location},
+        )
+        if has_rows and partitions:
+            self.spark.catalog.recoverPartitions(table.name)

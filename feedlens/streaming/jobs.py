@@ -112,7 +112,7 @@ def stream_daily_slices(
 ) -> DataFrame:
     """Keep a slice table current from both streams instead of loading it once a day."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    rows = updates.tagged_logs(*stream_logs(spark, data_dir, pace))
+    rows = updates.slice_inputs(*stream_logs(spark, data_dir, pace))
     writer = rows.writeStream.foreachBatch(partial(updates.update_slices, warehouse, table))
     run(writer, warehouse, table, pace)
     return slices.read_slices(slices.slice_table(warehouse, table))
@@ -127,8 +127,8 @@ def stream_cross_users(
 ) -> DataFrame:
     """Detect each user who uses the feed and sends a message on the same day."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    events = app_events(*stream_logs(spark, data_dir, pace))
-    writer = events.writeStream.foreachBatch(partial(updates.update_cross_users, warehouse, table))
+    rows = updates.service_use(app_events(*stream_logs(spark, data_dir, pace)))
+    writer = rows.writeStream.foreachBatch(partial(updates.update_cross_users, warehouse, table))
     run(writer, warehouse, table, pace)
     return updates.cross_user_table(warehouse, table).read().select("date", "user_id")
 

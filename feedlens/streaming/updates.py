@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.labels import PROFILE
 from feedlens.functions.metrics import totals
 from feedlens.functions.periods import BUCKET, DAY, utc_date
 from feedlens.operators.bands import BandRule, judge
-from feedlens.operators.events import user_days
+from feedlens.operators.events import feed_events
 from feedlens.operators.significance import welch_test
 from feedlens.plans.experiments.effects import complete
 from feedlens.plans.loading import activity, slices
@@ -18,46 +17,44 @@ from feedlens.sources.warehouse import Table, Warehouse
 from feedlens.streaming.increments import Increment
 
 
-def tagged_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Both logs in one stream, told apart by ``in_feed``, for ``update_slices``."""
-    return feed.withColumn("in_feed", F.lit(True)).unionByName(
-        messages.withColumn("in_feed", F.lit(False)), allowMissingColumns=True
+def slice_inputs(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Both logs as one stream of what slices need. Feed rows need no user, and so add up better."""
+    nobody = F.lit(0).cast("long")
+    actions = activity.labelled(feed_events(feed)).withColumns(
+        {"user_id": nobody, "receiver_id": nobody}
     )
+    links = activity.message_links(messages).withColumns({"views": F.lit(0), "likes": F.lit(0)})
+    return links.unionByName(actions.select(*links.columns))
 
 
 def update_slices(warehouse: Warehouse, name: str, batch: DataFrame, batch_id: int) -> None:
-    """Restate the slices of the days that a batch of ``tagged_logs`` touches."""
-    feed_part = activity.feed_counters(batch.where("in_feed"), per_user=False)
-    partials = feed_part.unionByName(
-        activity.message_links(batch.where("NOT in_feed")), allowMissingColumns=True
-    )
-    increment = Increment(warehouse, name, partials, batch_id)
+    """Restate the slices of the days that a batch of ``slice_inputs`` touches."""
+    sums = batch.groupBy(*activity.LINK).agg(*totals("views", "likes", "messages"))
+    increment = Increment(warehouse, name, sums, batch_id)
     days = increment.with_same_days()
-    links = (
-        days.where("messages IS NOT NULL")
-        .groupBy("date", "user_id", *PROFILE, "receiver_id")
-        .agg(*totals("messages"))
-    )
-    restated = slices.roll_up(days.where("messages IS NULL"), links)
+    restated = slices.roll_up(feed_part=days, links=days.where("messages > 0"))
     slices.slice_table(warehouse, name).replace(restated)
     increment.store()
 
 
+def service_use(events: DataFrame) -> DataFrame:
+    """Events cut down to who used which service on which day; a sink cannot prune columns."""
+    return events.select(utc_date().alias("date"), "user_id", "feed_rows", "messages")
+
+
 def cross_user_table(warehouse: Warehouse, name: str) -> Table:
     """The days on which a user used both services."""
     return warehouse.table(name, "user_id bigint, date date", ["date"], large=True)
 
 
-def update_cross_users(warehouse: Warehouse, name: str, events: DataFrame, batch_id: int) -> None:
-    """Add the user-days that a batch of events completes, whichever service's row came first."""
-    seen = user_days(events).select("date", "user_id", "feed_rows", "messages")
-    increment = Increment(warehouse, name, seen, batch_id)
-    in_both = (
-        increment.with_same_days()
-        .groupBy("date", "user_id")
-        .agg(*totals("feed_rows", "messages"))
-        .where("feed_rows > 0 AND messages > 0")
-    )
+def update_cross_users(warehouse: Warehouse, name: str, batch: DataFrame, batch_id: int) -> None:
+    """Add the user-days that a batch of ``service_use`` completes, whichever row came first."""
+
+    def per_user_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("date", "user_id").agg(*totals("feed_rows", "messages"))
+
+    increment = Increment(warehouse, name, per_user_day(batch), batch_id)
+    in_both = per_user_day(increment.with_same_days()).where("feed_rows > 0 AND messages > 0")
     cross_user_table(warehouse, name).insert_missing(materialize(in_both), ["user_id"])
     increment.store()
 

@@ -44,10 +44,17 @@ def test_every_job_explains_itself(capsys):
     assert "The daily load" in capsys.readouterr().out
 
 
-def test_a_job_that_stores_tables_needs_a_warehouse(capsys):
+@pytest.mark.parametrize(
+    "line, reason",
+    [
+        ("daily_slices_load", "required: --warehouse"),
+        ('anomaly_history --rule {"history":3}', "min_bands must be from 1 to 2"),
+    ],
+)
+def test_mistakes_are_explained(capsys, line, reason):
     with pytest.raises(SystemExit):
-        parse("daily_slices_load --data d")
-    assert "--warehouse" in capsys.readouterr().err
+        parse(f"{line} --data d")
+    assert reason in capsys.readouterr().err
 
 
 def test_running_a_job_stores_writes_and_prints(spark, tmp_path, capsys):

@@ -106,6 +106,15 @@ def test_deliveries_add_up_to_a_log_that_other_jobs_can_read(spark, warehouse, t
     ]
 
 
+def test_placeholder_dates_are_stored_once_like_any_other(spark, warehouse, tmp_path):
+    times = ["0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59"]
+    data_dir = deliver(tmp_path, feed_lines=lines(feed_line(time=time) for time in times))
+    for _ in range(2):
+        ingest_feed_lines(spark, data_dir, warehouse)
+    days = warehouse.read("feed_actions").selectExpr("string(event_date)")
+    assert rows(days) == [(time[:10],) for time in times]
+
+
 def test_a_rerun_of_the_message_load_doubles_nothing(spark, warehouse, tmp_path):
     data_dir = deliver(tmp_path, message_lines=lines([message_line(), None]))
     for _ in range(2):

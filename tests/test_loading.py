@@ -64,6 +64,12 @@ def test_the_receipts_that_the_load_loses_are_accounted_for(spark, one_day):
         *[(1, "male", 1), (2, "female", 2), (3, "female", 1)],
         (4, "unknown", 1),
     ]
+    slices = jobs.daily_slices_load(spark, one_day, include_receivers=True)
+    assert rows(slices.where("metrics LIKE 'os%'"), "metrics", "messages_received") == [
+        ("os - Android", 2),
+        ("os - iOS", 2),
+        ("os - unknown", 1),
+    ]
 
 
 def test_a_rerun_of_the_daily_load_replaces_its_day_and_no_other(spark, warehouse, four_days):

@@ -32,6 +32,14 @@ def test_an_outage_vanishes_from_the_series_but_shows_on_the_grid(spark, tmp_pat
     assert silences == [(1, 0), (0, 1), (1, 2), (2, 3), (0, 4)]
 
 
+def test_a_full_outage_alerts_only_if_empty_buckets_are_kept(spark, tmp_path):
+    calm = [view(1, at("04-21 18:15") - timedelta(minutes=15 * n)) for n in range(20)]
+    data_dir = deliver(tmp_path, feed_actions=calm)
+    assert jobs.anomaly_alert_run(spark, data_dir).where("alert").isEmpty()
+    alerts = jobs.anomaly_alert_run(spark, data_dir, keep_empty=True).where("alert")
+    assert rows(alerts, "metric", "value") == [("dau_feed", 0), ("views", 0)]
+
+
 def test_a_refresh_repairs_only_yesterday_and_today(spark, warehouse, tmp_path):
     def poll(now):
         stored = jobs.bucket_refresh(spark, data_dir, [at(now)], warehouse)

@@ -52,6 +52,13 @@ def test_a_new_catalog_adopts_the_stored_files(spark, warehouse, table):
     assert rows(reopened.table("notes", SCHEMA, table.partition_by).read()) == rows(table.read())
 
 
+def test_a_table_that_holds_something_else_is_not_overwritten(spark, warehouse, table):
+    for opened in (warehouse, Warehouse(spark, warehouse.location, shared.unique_name())):
+        with pytest.raises(SchemaMismatch, match="other is missing"):
+            opened.store("notes", spark.range(1).toDF("other"))
+    assert table.read().count() == 3
+
+
 def test_replacing_touches_only_the_chosen_partitions(warehouse, frame):
     table = warehouse.table("notes", SCHEMA, ["day"])
     table.replace(frame((1, "a", MONDAY)))
