@@ -13,9 +13,13 @@ BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
-    """Mark ``table``, known to have at most ``rows`` rows, for broadcast if that is few enough."""
+    """Mark ``table``, which has at most ``rows`` rows, to be broadcast if that is few enough.
+
+    Otherwise it is marked for a shuffle, so that the planner does not broadcast either side on a
+    guess. The mark passes on to whatever is derived from the result: use that only to join with.
+    """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
-    return F.broadcast(table) if rows <= limit else table
+    return table.hint("broadcast" if rows <= limit else "merge")
 
 
 def lookup(table: DataFrame) -> DataFrame:

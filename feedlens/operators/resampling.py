@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import totals
-from feedlens.operators.joins import lookup
+from feedlens.operators.joins import broadcast_if_small
 from feedlens.operators.ordered import number_rows
+from feedlens.sources.shared import materialize
 
 
 def _spread(rows: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def draw_with_replacement(
     Units are numbered group by group; a draw hashes to one of its group's numbers and is joined to
     the unit that has it.
     """
-    pool = lookup(number_rows(units, [], [group, unit_id], "_number"))
+    pool = materialize(number_rows(units, [], [group, unit_id], "_number"))
     samples = (
         pool.groupBy(group)
         .agg(F.min("_number").alias("_first"), F.count("*").alias("_units"))
@@ -40,7 +41,7 @@ def draw_with_replacement(
         _spread(samples)
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(size))))
         .withColumn("_number", F.col("_first") + F.pmod(F.xxhash64("_seed", "draw"), "_units"))
-        .join(pool.drop(group), "_number")
+        .join(broadcast_if_small(pool.drop(group), pool.count()), "_number")
         .drop("_number", "_first", "_units", "_seed")
     )
 

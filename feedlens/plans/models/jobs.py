@@ -60,13 +60,12 @@ def post_recommendations(
 ) -> DataFrame:
     """Rank unseen posts for each user, and check them against a day's likes before any A/B test."""
     feed = read_feed(spark, data_dir)
-    history = recommendations.interactions(feed, day)
-    personal = recommendations.recommend(history, k, tastes, seed)
-    personal = materialize(recommendations.with_hits(personal, feed, day))
-    popular = recommendations.with_hits(recommendations.most_popular(history, k), feed, day)
-    report = recommendations.evaluate(personal=personal, popularity=popular)
+    history, liked = recommendations.interactions(feed, day), recommendations.likes_on(feed, day)
+    ranked = recommendations.recommend(history, k, tastes, seed)
+    checked = materialize(recommendations.with_hits(ranked, liked))
+    report = recommendations.evaluate(checked, history, liked, k)
     (warehouse or Warehouse.scratch(spark)).store("post_recommendations_quality", report)
-    return personal
+    return checked
 
 
 def user_segments(

@@ -7,7 +7,6 @@ ones that they have not seen: no post is ruled out, yet users are never paired w
 """
 
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
@@ -114,25 +113,24 @@ def recommend(history: DataFrame, k: int, tastes: int, seed: int) -> DataFrame:
     return best_unseen(members, _taste_scores(history, members, tastes), history, k)
 
 
-def most_popular(history: DataFrame, k: int) -> DataFrame:
-    """The baseline: for the same users, the unseen posts that the most people have liked."""
-    everyone = F.lit(0).alias("taste")
-    members = history.where("liked").select("user_id", everyone).distinct()
-    scores = history.groupBy("post_id").agg(everyone, F.count_if("liked").alias("score"))
-    return best_unseen(members, scores, history, k)
+def likes_on(feed: DataFrame, day: date) -> DataFrame:
+    """The pairs of user and post with a like on ``day``."""
+    return between(feed, day, day + DAY).where(is_like()).select("user_id", "post_id").distinct()
 
 
-def with_hits(recommended: DataFrame, feed: DataFrame, day: date) -> DataFrame:
-    """Add ``hit``: whether the user liked the post on ``day``."""
-    pair = ["user_id", "post_id"]
-    liked = between(feed, day, day + DAY).where(is_like()).select(*pair).distinct()
-    return recommended.join(liked.withColumn("hit", F.lit(True)), pair, "left").select(
-        *recommended.columns, F.col("hit").isNotNull().alias("hit")
-    )
+def with_hits(recommended: DataFrame, liked: DataFrame) -> DataFrame:
+    """Add ``hit``: whether the pair of user and post is among the ``liked`` ones."""
+    matched = recommended.join(liked.withColumn("hit", F.lit(True)), liked.columns, "left")
+    return matched.select(*recommended.columns, F.col("hit").isNotNull().alias("hit"))
 
 
-def evaluate(**rankings: DataFrame) -> DataFrame:
-    """One row per ``name=ranking`` with its number of recommendations and of hits."""
-    counts = F.count("*").alias("recommendations"), F.count_if("hit").alias("hits")
-    rows = (posts.agg(F.lit(name).alias("ranking"), *counts) for name, posts in rankings.items())
-    return reduce(DataFrame.unionByName, rows)
+def evaluate(recommended: DataFrame, history: DataFrame, liked: DataFrame, k: int) -> DataFrame:
+    """One row with the ``hits``, beside those of offering the unseen posts with the most likers."""
+    everyone = F.lit(0).alias("taste")
+    # Only users who liked something that day can give the baseline a hit.
+    own_history = history.join(lookup(liked.select("user_id").distinct()), "user_id", "left_semi")
+    members = own_history.where("liked").select("user_id", everyone).distinct()
+    scores = history.groupBy("post_id").agg(everyone, F.count_if("liked").alias("score"))
+    popular = with_hits(best_unseen(members, scores, own_history, k), liked)
+    report = recommended.selectExpr("count(*) AS recommendations", "count_if(hit) AS hits")
+    return attach(report, popular.selectExpr("count_if(hit) AS baseline_hits"))

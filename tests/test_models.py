@@ -100,10 +100,8 @@ def test_recommendations_are_unseen_and_beat_popularity(spark, warehouse, sample
     assert {pair for pair, hit in offered.items() if hit} == hits & offered.keys()
     assert all(b[3] <= a[3] for a, b in zip(result, result[1:]) if a[0] == b[0])
     assert sum(offered.values()) > popular_hits
-    assert rows(warehouse.read("post_recommendations_quality"), "ranking", "hits") == [
-        ("personal", sum(offered.values())),
-        ("popularity", popular_hits),
-    ]
+    report = rows(warehouse.read("post_recommendations_quality"))
+    assert report == [(len(result), sum(offered.values()), popular_hits)]
 
 
 def test_someone_who_has_seen_nearly_everything_gets_what_is_left(spark):
