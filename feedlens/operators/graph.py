@@ -5,9 +5,8 @@ that leave one are spread over tasks. Lineage is cut in the shared folder every
 executor costs only those steps.
 """
 
-from collections.abc import Callable
 from functools import reduce
-from itertools import count
+from itertools import batched, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +16,13 @@ from feedlens.sources.shared import materialize, materialize_measured
 
 # No task joins more edges of a single node than about this many.
 EDGES_PER_SHARD = 1_000_000
+# A search folds its levels into one table whenever it has this many.
+LEVELS_PER_PLAN = 32
 
 _STEPS_PER_CHECKPOINT = 8
 _POINTER_JUMPS = 3
-LEVELS_PER_PLAN = 32
 _SETTLED_SHARE = 0.01
-_MAX_VOTING_CHECKPOINTS = 5
+_MAX_VOTING_STEPS = 40
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -93,35 +93,47 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
-def _sharded(edges: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Prepare weighted edges for being joined many times with a table of their ``src`` nodes.
+class _Adjacency:
+    """Weighted edges, prepared for being joined many times with a table of their ``src`` nodes.
 
-    Returns ``node, shards`` for all nodes, and a function that pairs rows holding those columns
-    with the node's edges, ``out_degree`` and ``out_weight``. The edges of a hub are salted into
-    shards, and its row is repeated for each of them. ``edges`` is read twice.
+    The edges of a hub are salted into shards, and its row is repeated for each of them.
     """
-    ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
-    nodes = materialize(
-        ends.groupBy("node")
-        .agg(F.count("weight").alias("out_degree"), F.sum("weight").alias("out_weight"))
-        .withColumn("shards", F.expr(f"int(out_degree div {EDGES_PER_SHARD}) + 1"))
-    )
-    size, most_shards = nodes.agg(F.count("*"), F.max("shards")).first()
-    outgoing = materialize(
-        edges.withColumnRenamed("src", "node")
-        .join(broadcast_if_small(nodes, size), "node")
-        .withColumn("shard", F.pmod(F.hash("dst"), "shards"))
-        .drop("shards")
-    )
 
-    def along_edges(rows: DataFrame) -> DataFrame:
-        if most_shards == 1:
+    def __init__(self, edges: DataFrame):
+        ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
+        degrees = materialize(
+            ends.groupBy("node")
+            .agg(F.count("weight").alias("out_degree"), F.sum("weight").alias("out_weight"))
+            .withColumn("shards", F.expr(f"int(out_degree div {EDGES_PER_SHARD}) + 1"))
+        )
+        size, self._most_shards = degrees.agg(F.count("*"), F.max("shards")).first()
+        self.nodes = degrees.select("node", "shards")
+        self._outgoing = materialize(
+            edges.withColumnRenamed("src", "node")
+            .join(broadcast_if_small(degrees, size), "node")
+            .withColumn("shard", F.pmod(F.hash("dst"), "shards"))
+            .drop("shards")
+        )
+
+    def along_edges(self, rows: DataFrame) -> DataFrame:
+        """Pair rows of ``nodes`` with their edges, ``out_degree`` and ``out_weight``."""
+        if self._most_shards == 1:
             # Rows that were just aggregated by node are already where their edges are.
-            return outgoing.join(rows.hint("shuffle_hash"), "node")
+            return self._outgoing.join(rows.hint("shuffle_hash"), "node")
         repeated = rows.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-        return outgoing.join(repeated, ["node", "shard"])
+        return self._outgoing.join(repeated.hint("shuffle_hash"), ["node", "shard"])
 
-    return nodes.select("node", "shards"), along_edges
+
+def _walk(adjacency: _Adjacency, state: DataFrame, damping: float) -> DataFrame:
+    """Take a stretch of steps, keeping the ``visits`` from ``before`` it and of the ``first``."""
+    starts = state.selectExpr("node", "shards", "first", "visits AS before", "1D AS visits")
+    kept = [F.max(name).alias(name) for name in ("shards", "first", "before")]
+    passed_on = f"{damping}D * visits * weight / out_weight AS visits"
+    for _ in range(_STEPS_PER_CHECKPOINT):
+        arrivals = adjacency.along_edges(state).selectExpr("dst AS node", passed_on)
+        walkers = starts.unionByName(arrivals, allowMissingColumns=True)
+        state = walkers.groupBy("node").agg(*kept, F.sum("visits").alias("visits"))
+    return materialize(state.withColumn("first", F.coalesce("first", "visits")))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -136,28 +148,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")
-    nodes, along_edges = _sharded(edges)
-
-    def stretch(state: DataFrame) -> DataFrame:
-        starts = state.selectExpr("node", "shards", "first", "visits AS before", "1D AS visits")
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            arrivals = along_edges(state).selectExpr(
-                "dst AS node", f"{damping}D * visits * weight / out_weight AS visits"
-            )
-            state = (
-                starts.unionByName(arrivals, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*(F.max(name).alias(name) for name in ("shards", "first", "before")), visits)
-            )
-        return materialize(state.withColumn("first", F.coalesce("first", "visits")))
-
-    visits = F.sum("visits").alias("visits")
-    state = nodes.selectExpr("*", "double(NULL) AS first", "0D AS visits")
+    adjacency = _Adjacency(edges)
+    state = adjacency.nodes.selectExpr("*", "double(NULL) AS first", "0D AS visits")
     while True:
-        state = stretch(state)
-        share, all_visits = state.agg(F.expr("max((visits - before) / first)"), visits).first()
+        state = _walk(adjacency, state, damping)
+        share, visits = state.selectExpr("max((visits - before) / first)", "sum(visits)").first()
         if share is None or share <= tolerance / (1 + tolerance):
-            return state.select("node", (F.col("visits") / all_visits).alias("score"))
+            return state.select("node", (F.col("visits") / visits).alias("score"))
+
+
+def _vote(adjacency: _Adjacency, state: DataFrame, hub_degree: int, step: int) -> DataFrame:
+    """Each node's next ``label``, and whether that is its ``own`` from before."""
+    # Votes are whole numbers, so that their sums and ties do not depend on the order of rows.
+    votes = f"bigint(1e6 * weight / (1 + out_degree / {hub_degree}))"
+    to_neighbour = f"struct(dst AS node, label, {votes} AS votes, int(NULL) AS shards)"
+    to_itself = "struct(node, label, 0L AS votes, shards)"
+    sits_out = f"pmod(xxhash64({step}, node), 4) = 0"
+    winner = F.expr(f"max(struct(own AND {sits_out}, votes, own, label)) AS winner")
+    return (
+        adjacency.along_edges(state)
+        .selectExpr(f"inline(array({to_neighbour}, {to_itself}))")
+        .groupBy("node", "label")
+        .agg(F.sum("votes").alias("votes"), F.max("shards").alias("shards"))
+        .withColumn("own", F.col("shards").isNotNull())
+        .groupBy("node")
+        .agg(winner, F.max("shards").alias("shards"))
+        .select("node", "shards", "winner.label", "winner.own")
+    )
 
 
 def label_propagation(links: DataFrame, hub_degree: int) -> DataFrame:
@@ -168,31 +185,11 @@ def label_propagation(links: DataFrame, hub_degree: int) -> DataFrame:
     neighbours has half a vote and a larger hub less, so that none pulls everyone into one group.
     At each step a quarter of the nodes sit out, or neighbours could swap labels for ever.
     """
-    nodes, along_edges = _sharded(links)
-    state = nodes.withColumn("label", F.col("node"))
-    # Votes are whole numbers, so that their sums and ties do not depend on the order of rows.
-    vote = f"bigint(1e6 * weight / (1 + out_degree / {hub_degree})) AS votes"
-    for checkpoint in range(_MAX_VOTING_CHECKPOINTS):
-        for step in range(_STEPS_PER_CHECKPOINT):
-            sits_out = f"pmod(xxhash64({checkpoint}, {step}, node), 4) = 0"
-            state = (
-                along_edges(state)
-                .selectExpr(
-                    f"""inline(array(
-                        struct(dst AS node, label, {vote}, int(NULL) AS shards),
-                        struct(node, label, 0L AS votes, shards)
-                    ))"""
-                )
-                .groupBy("node", "label")
-                .agg(F.expr("sum(votes) AS votes"), F.expr("max(shards) AS shards"))
-                .selectExpr("*", "shards IS NOT NULL AS own")
-                .groupBy("node")
-                .agg(
-                    F.expr(f"max(struct(own AND {sits_out}, votes, own, label)) AS winner"),
-                    F.expr("max(shards) AS shards"),
-                )
-                .select("node", "shards", "winner.label", "winner.own")
-            )
+    adjacency = _Adjacency(links)
+    state = adjacency.nodes.withColumn("label", F.col("node"))
+    for steps in batched(range(_MAX_VOTING_STEPS), _STEPS_PER_CHECKPOINT):
+        for step in steps:
+            state = _vote(adjacency, state, hub_degree, step)
         state = materialize(state)
         changed = state.agg(F.expr("avg(int(NOT own))")).first()[0]
         if changed is None or changed <= _SETTLED_SHARE:

@@ -60,7 +60,7 @@ def approx_active_users(
     """
     logs = (between(log, since) for log in read_logs(spark, data_dir))
     daily = sketches.daily_user_sketches(app_events(*logs))
-    stored = (warehouse or Warehouse.scratch(spark)).table(table, daily.schema)
+    stored = (warehouse or Warehouse.scratch(spark)).table(table, daily.schema, ["month"])
     stored.upsert(daily, ["log", "date"])
     return sketches.estimate_audiences(stored.read())
 

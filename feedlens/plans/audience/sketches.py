@@ -25,10 +25,11 @@ _HEAVY_SHARE = 0.015
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
-    """A HyperLogLog ``sketch`` of the users of each ``log`` and ``date``."""
-    return events.groupBy(service_of().alias("log"), utc_date().alias("date")).agg(
+    """A HyperLogLog ``sketch`` of the users of each ``log`` and ``date``, with its ``month``."""
+    daily = events.groupBy(service_of().alias("log"), utc_date().alias("date")).agg(
         F.hll_sketch_agg("user_id", _HLL_LOG_REGISTERS).alias("sketch")
     )
+    return daily.withColumn("month", F.trunc("date", "month"))
 
 
 def estimate_audiences(sketches: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _FEATURES = {
     "is male": "male",
     "is on iOS": "ios",
     "is under 25": "zeroifnull(int(age < 25))",
-    "is over 35": "zeroifnull(int(age > 35))",
+    "age": "ln(nvl(age, 25))",
     "is new": "views + messages = 0",
     "earlier views": "log1p(views)",
     "earlier messages": "log1p(messages)",

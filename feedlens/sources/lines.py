@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import LIKE, VIEW
-from feedlens.sources.schemas import SCHEMAS
+from feedlens.sources.schemas import SCHEMAS, ddl
 
 OK = "ok"
 ENVELOPE = ("line_id", "received_at", "line")
@@ -23,8 +23,8 @@ FEED_FIELDS, MESSAGE_FIELDS = (
 
 _INTEGER = r"\A-?[0-9]+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_OBJECT_START = r"\A\s*\{"
 _NULL_FIELD = r"\N"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _from_text(text: Column, kind: str) -> Column:
@@ -36,14 +36,6 @@ def _from_text(text: Column, kind: str) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(kind))
 
 
-def _from_json_value(value: Column, kind: str) -> Column:
-    """A JSON value as ``kind``, or null; ``"7"`` and ``7.0`` are not integers, nor ``7`` text."""
-    json_type = F.schema_of_variant(value)
-    if kind in ("string", "timestamp"):
-        return F.when(json_type == "STRING", _from_text(value.cast("string"), kind))
-    return F.when(json_type == "BIGINT", value.try_cast(kind))
-
-
 def _with_status(typed: DataFrame, fields: Mapping[str, str], **further: Column) -> DataFrame:
     """Name each line's first unmet requirement, and blank the fields of lines that have one."""
     requirements = {
@@ -60,22 +52,23 @@ def _with_status(typed: DataFrame, fields: Mapping[str, str], **further: Column)
 
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
-    """Read lines that should each be one JSON object with the feed's fields.
+    """Read lines that should each be one JSON object with the feed's fields, and no key twice.
 
-    Spark's JSON reader ignores whatever follows the first value. So each line is read as the first
-    item of an array that ends with the line's own hash, which is reached only if nothing follows.
+    ``from_json`` reads the fields but forgives damage, so the strict reader judges the line. Even
+    that ignores whatever follows the first value. The line is therefore read as the first item of
+    an array, and its own hash as the second, which it is only if nothing followed.
     """
     seal = F.xxhash64("line")
-    wrapped = F.concat(F.lit("["), "line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    item = ", ".join(f"{name} variant" for name in (*FEED_FIELDS, "_seal"))
-    event, closing = F.get("items", 0), F.get("items", 1)
-    sealed = (F.array_size("items") == 2) & (closing["_seal"].try_cast("bigint") == seal)
-    typed = lines.withColumn(
-        "items", F.from_json(wrapped, f"array<struct<{item}>>", _STRICT_JSON)
-    ).select(
-        *ENVELOPE,
-        (sealed & event.isNotNull()).alias("well_formed"),
-        *(_from_json_value(event[name], kind).alias(name) for name, kind in FEED_FIELDS.items()),
+    wrapped = F.concat(F.lit("["), "line", F.lit(","), seal.cast("string"), F.lit("]"))
+    is_sealed = F.try_variant_get("items", "$[1]", "bigint") == seal
+    os_is_text = F.schema_of_variant(F.try_variant_get("items", "$[0].os", "variant")) == "STRING"
+    event = F.from_json("line", ddl({**FEED_FIELDS, "time": "string"}))
+    typed = (
+        lines.withColumns({"items": F.try_parse_json(wrapped), "event": event})
+        .select(*ENVELOPE, "items", "event.*")
+        .withColumn("well_formed", is_sealed & F.col("line").rlike(_OBJECT_START))
+        .withColumn("time", _from_text(F.col("time"), "timestamp"))
+        .withColumn("os", F.when(os_is_text, F.col("os")))
     )
     return _with_status(typed, FEED_FIELDS, bad_action=F.col("action").isin(VIEW, LIKE))
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,6 +117,9 @@ class Warehouse:
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
             args={"name": self.database, "location": self.location},
         )
+        registered = unquote(spark.catalog.getDatabase(self.database).locationUri)
+        if registered != self.location:
+            raise ValueError(f"database {database} is at {registered}; choose another name")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -136,7 +140,7 @@ class Warehouse:
         a metastore. The folder is named like an input table: a warehouse is also a data folder.
         Raises ``SchemaMismatch`` rather than hand out a table that holds something else.
         """
-        location = f"{self.location}/{_checked(name)}.parquet"
+        location = self._folder_of(name)
         table = Table(self.spark, f"{self.database}.{name}", location, tuple(partition_by), large)
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
@@ -154,13 +158,19 @@ class Warehouse:
         return table.read()
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table that the catalog knows."""
-        return self.spark.table(f"{self.database}.{_checked(name)}")
+        """The rows of a table, even one that an earlier session stored without a metastore."""
+        table = f"{self.database}.{_checked(name)}"
+        if self.spark.catalog.tableExists(table):
+            return self.spark.table(table)
+        return self.spark.read.parquet(self._folder_of(name))
 
     def checkpoint_location(self, stream: str) -> str:
         """Where the stream named ``stream`` records its progress."""
         return f"{self.location}/checkpoints/{_checked(stream)}"
 
+    def _folder_of(self, name: str) -> str:
+        return f"{self.location}/{_checked(name)}.parquet"
+
     def _create(self, table: Table, columns: Mapping[str, str]) -> None:
         make_folder(self.spark, table.location)
         has_rows = has_data_files(self.spark, table.location)

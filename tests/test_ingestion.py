@@ -1,6 +1,7 @@
 """The raw lines here are made up, and most of them are corrupted on purpose."""
 
 import json
+import random
 from datetime import date
 
 from feedlens.plans.loading.jobs import ingest_feed_lines, ingest_message_lines
@@ -26,13 +27,14 @@ FEED_VERDICTS = {
         json.dumps(json.loads(GOOD), indent=2, sort_keys=True),
         GOOD.replace('"view"', r'"\u0076iew"'),
         feed_line(extra={"user_id": "x", "deep": [True, None]}, trace="é" * 40_000),
-        feed_line(user_id=-(2**63), _seal="x", USER_ID="x"),
+        feed_line(user_id=-(2**63), USER_ID="x"),
         feed_line(time="2024-02-29 23:59:59"),
     ],
     "malformed": [
         *[None, "", "null", "7", '"text"', "upstream timed out", GOOD[:-1], f"[{GOOD}]"],
-        *[GOOD + tail for tail in ("x", ",", "]", "}", GOOD, "," + GOOD, ',{"_seal":1}]')],
+        *[GOOD + tail for tail in ("x", ",", "]", "}", GOOD, "," + GOOD, ",1]")],
         *[GOOD.replace('"', "'"), GOOD.replace("30", "NaN"), GOOD.replace("30", "030")],
+        GOOD.replace("post_id", "user_id"),
     ],
     "bad_user": [
         "{}",
@@ -51,6 +53,25 @@ def test_each_feed_line_gets_the_first_status_that_applies(table_of):
     assert set(rows(parsed.where("status != 'ok'"), *FEED_FIELDS)) == {(None,) * 8}
 
 
+def test_damaged_lines_are_malformed_exactly_when_python_cannot_read_them(table_of):
+    def damaged(text):
+        position = rng.randrange(len(text))
+        return text[:position] + rng.choice(["", *'{}[]",:\\\t0-.e']) + text[position + 1 :]
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    rng = random.Random(0)
+    originals = [GOOD, feed_line(os='a"b\\é'), feed_line(post_id=[1, {"q": 2}], other={"r": []})]
+    texts = [damaged(rng.choice(originals)) for _ in range(5000)]
+    parsed = parse_feed_lines(table_of("feed_lines", lines(texts)))
+    accepted = {text for (text,) in rows(parsed.where("status != 'malformed'"), "line")}
+    assert accepted == set(filter(is_object, texts))
+
+
 def test_optional_feed_fields_of_the_wrong_type_become_null(table_of):
     texts = [feed_line(post_id="8", gender=1.0, age=2**31, os=5, exp_group={}), feed_line(os=" é ")]
     assert rows(parse_feed_lines(table_of("feed_lines", lines(texts))), *FEED_FIELDS) == [

@@ -49,9 +49,20 @@ def test_a_failed_replacement_leaves_the_stored_rows(table, frame):
 
 def test_a_new_catalog_adopts_the_stored_files(spark, warehouse, table):
     reopened = Warehouse(spark, warehouse.location, shared.unique_name())
+    assert rows(reopened.read("notes")) == rows(table.read())
     assert rows(reopened.table("notes", SCHEMA, table.partition_by).read()) == rows(table.read())
 
 
+def test_a_database_cannot_be_opened_at_another_location(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="choose another name"):
+        Warehouse(spark, str(tmp_path), warehouse.database)
+
+
+def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/it's 100% mine/", shared.unique_name())
+    assert warehouse.store("numbers", spark.range(3)).count() == 3
+
+
 def test_a_table_that_holds_something_else_is_not_overwritten(spark, warehouse, table):
     for opened in (warehouse, Warehouse(spark, warehouse.location, shared.unique_name())):
         with pytest.raises(SchemaMismatch, match="other is missing"):
