@@ -53,8 +53,8 @@ def accumulate_in_blocks(
 
     ``block`` cuts the groups into pieces and must never fall along ``order``. Pieces are sorted and
     folded in different tasks, and only one summary row per piece meets the rest of its group. Pass
-    ``None`` for groups that are known to be small. ``keys`` must not be null, and ``order`` must
-    tell the rows of a group apart.
+    ``None`` for groups that are known to be small. ``keys`` must not be null. Rows that tie in
+    ``order`` follow each other in any order.
     """
     overall = overall or {}
     if block is None:

@@ -39,14 +39,19 @@ def analyse_in_time_order(
     """Apply ``analyse(events, block)`` to all groups; ``block`` is for ``accumulate_in_blocks``.
 
     Ordinary groups are shuffled once, by their keys, and every step of ``analyse`` that groups by
-    those keys runs in that one stage. Heavy groups are not: ``analyse`` pre-aggregates them and
-    spreads them over tasks minute by minute. Both ways give the same rows.
+    those keys runs in that one stage. In heavy groups, equal events are first merged, and the rest
+    is spread over tasks minute by minute. Either way, a row stands for some ``copies``.
     """
+
+    def analyse_ordinary(rows: DataFrame) -> DataFrame:
+        return analyse(rows.repartition(*keys).withColumn("copies", F.lit(1).cast("long")), None)
+
     is_heavy = heavy_groups(events, keys)
     if is_heavy is None:
-        return analyse(events.repartition(*keys), None)
-    ordinary = analyse(events.where(~is_heavy).repartition(*keys), None)
-    return ordinary.unionByName(analyse(events.where(is_heavy), slot_number("time", MINUTE)))
+        return analyse_ordinary(events)
+    merged = events.where(is_heavy).groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    heavy = analyse(merged, slot_number("time", MINUTE))
+    return analyse_ordinary(events.where(~is_heavy)).unionByName(heavy)
 
 
 def up_to(rows: DataFrame, limit: str, name: str) -> DataFrame:

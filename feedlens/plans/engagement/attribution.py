@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.metrics import action_counts, is_like, is_view
+from feedlens.functions.metrics import is_like, is_view
 from feedlens.functions.periods import seconds_between
 from feedlens.operators.ordered import accumulate_in_blocks, greatest
 from feedlens.operators.skew import analyse_in_time_order
@@ -12,17 +12,12 @@ _PAIR = ["user_id", "post_id"]
 
 
 def _attribute(rows: DataFrame, block: Column | None) -> DataFrame:
-    moments = rows.groupBy(*_PAIR, "time").agg(*action_counts())
-    view_time = F.when(F.col("views") > 0, F.col("time"))
+    last_view = {"viewed_at": greatest(F.when(~F.col("is_like"), F.col("time")))}
     return (
-        accumulate_in_blocks(moments, _PAIR, ["time"], block, {"last_view": greatest(view_time)})
-        .where("likes > 0")
-        .select(
-            *_PAIR,
-            F.col("time").alias("liked_at"),
-            F.col("likes").alias("like_rows"),
-            F.coalesce(view_time, "last_view").alias("viewed_at"),
-        )
+        accumulate_in_blocks(rows, _PAIR, ["time", "is_like"], block, last_view)
+        .where("is_like")
+        .groupBy(*_PAIR, F.col("time").alias("liked_at"))
+        .agg(F.sum("copies").alias("like_rows"), F.max("viewed_at").alias("viewed_at"))
         .withColumn("delay_seconds", seconds_between("viewed_at", "liked_at"))
     )
 
@@ -34,4 +29,5 @@ def attribute_likes(feed: DataFrame) -> DataFrame:
     paired with more than one view.
     """
     rows = feed.where(F.col("post_id").isNotNull() & (is_view() | is_like()))
-    return analyse_in_time_order(rows.select(*_PAIR, "time", "action"), _PAIR, _attribute)
+    events = rows.select(*_PAIR, "time", is_like().alias("is_like"))
+    return analyse_in_time_order(events, _PAIR, _attribute)

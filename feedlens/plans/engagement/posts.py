@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.metrics import action_counts, ctr, is_view, pooled_ctr, sum_if, totals
+from feedlens.functions.metrics import (
+    action_counts,
+    ctr,
+    is_like,
+    is_view,
+    pooled_ctr,
+    sum_if,
+    totals,
+)
 from feedlens.functions.periods import DAY, day_number, shifted
 from feedlens.operators.joins import lookup
 from feedlens.operators.ordered import accumulate_in_blocks, least, top_k, total
@@ -30,9 +38,9 @@ def daily_top_posts(feed: DataFrame, k: int = 10) -> DataFrame:
 
 def _lifetimes(rows: DataFrame, block: Column | None) -> DataFrame:
     moments = accumulate_in_blocks(
-        rows.groupBy("post_id", "time", "user_id").agg(*action_counts()),
+        rows.selectExpr("*", "if(viewed, copies, 0) AS views", "if(liked, copies, 0) AS likes"),
         keys=["post_id"],
-        order=["time", "user_id"],
+        order=["time"],
         block=block,
         earlier={"views_before": total("views")},
         overall={"all_views": total("views"), "first_seen": least("time")},
@@ -57,5 +65,7 @@ def _lifetimes(rows: DataFrame, block: Column | None) -> DataFrame:
 
 def post_lifetimes(feed: DataFrame) -> DataFrame:
     """Per post: its span, counts, reach, CTR, first-day views and the time of its median view."""
-    rows = feed.where("post_id IS NOT NULL").select("post_id", "time", "user_id", "action")
+    rows = feed.where("post_id IS NOT NULL").select(
+        "post_id", "time", "user_id", is_view().alias("viewed"), is_like().alias("liked")
+    )
     return analyse_in_time_order(rows, ["post_id"], _lifetimes)

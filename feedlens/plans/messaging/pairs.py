@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.metrics import totals
 from feedlens.functions.periods import seconds_between
 from feedlens.operators.ordered import accumulate_in_blocks, greatest
 from feedlens.operators.skew import analyse_in_time_order
@@ -13,17 +12,16 @@ _CONVERSATION = ["lesser_id", "greater_id"]
 
 def _summarize(rows: DataFrame, block: Column | None) -> DataFrame:
     direction = [*_CONVERSATION, "user_id", "receiver_id"]
-    # Of the messages that one person sends in the same instant, only the first can be a reply.
-    bursts = rows.groupBy(*direction, "time").agg(F.count("*").alias("messages"))
     order = ["time", "user_id"]
     gap = seconds_between("previous.time", "time")
+    # Of equal messages only the first can be a reply, so a row is one reply at most.
     reply_seconds = F.when(F.col("previous.user_id") != F.col("user_id"), gap)
     previous = {"previous": greatest(F.struct(*order))}
     return (
-        accumulate_in_blocks(bursts, _CONVERSATION, order, block, previous)
+        accumulate_in_blocks(rows, _CONVERSATION, order, block, previous)
         .groupBy(*direction)
         .agg(
-            *totals("messages"),
+            F.sum("copies").alias("messages"),
             F.min("time").alias("first_at"),
             F.max("time").alias("last_at"),
             F.count(reply_seconds).alias("replies"),

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.labels import gender_label, services_used
@@ -21,6 +21,8 @@ from feedlens.operators.series import bucket_grid, each_of
 
 PERIODS = ("day", "week", "month")
 
+_FEED_FIGURES = ("users", "views", "likes", "ctr", "ios", "android", "posts")
+
 # Column suffixes of the live dashboard, and how many days back each one looks.
 _LOOKBACKS = {"": 0, "_day_ago": 1, "_week_ago": 7}
 
@@ -31,34 +33,36 @@ _LEVEL_BITS = {"gender": 4, "os": 2, "age": 1}
 def feed_by_period(feed: DataFrame) -> DataFrame:
     """Audience, views, likes, CTR and active posts per day, week and month.
 
-    One scan reduces the log to user-days and post-days; only those are repeated for each period.
+    One scan reduces the log to user-days and post-days. Each user or post then counts in a period
+    on its first day there, which is one whose previous day lies before the period.
     """
+    is_user = F.grouping("user_id") == 0
+    counted = {
+        "users": is_user,
+        "ios": is_user & F.bool_or("on_ios"),
+        "android": is_user & F.bool_or("on_android"),
+        "posts": F.col("post_id").isNotNull(),
+    }
     daily = (
-        feed.withColumn("date", utc_date())
+        feed.withColumns({"on_ios": F.col("os") == IOS, "on_android": F.col("os") == ANDROID})
+        .withColumn("date", utc_date())
         .groupingSets([["date", "user_id"], ["date", "post_id"]], "date", "user_id", "post_id")
-        .agg(
-            *action_counts(),
-            F.bool_or(F.col("os") == IOS).alias("ios"),
-            F.bool_or(F.col("os") == ANDROID).alias("android"),
-        )
+        .agg(*action_counts(), *(counts.alias(name) for name, counts in counted.items()))
     )
-    starts = F.array(*(start_of_period("date", period) for period in PERIODS))
-    periods = F.explode(F.map_from_arrays(F.lit(list(PERIODS)), starts))
-    members = (
-        daily.select("*", periods.alias("period", "period_start"))
-        .groupBy("period", "period_start", "user_id", "post_id")
-        .agg(*totals("views", "likes"), *(F.bool_or(os).alias(os) for os in ("ios", "android")))
+    days = Window.partitionBy("user_id", "post_id").orderBy("date")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    previous = {f"last_{n}": F.expr(f"max(if({n}, date, NULL))").over(earlier) for n in counted}
+    starts = (part for name in PERIODS for part in (F.lit(name), start_of_period("date", name)))
+    firsts = (
+        F.expr(f"count_if({n} AND nvl(last_{n} < period_start, true)) AS {n}") for n in counted
     )
-    is_user = F.col("user_id").isNotNull()
-    views, likes = sum_if(is_user, "views"), sum_if(is_user, "likes")
-    return members.groupBy("period", "period_start").agg(
-        F.count("user_id").alias("users"),
-        views.alias("views"),
-        likes.alias("likes"),
-        F.try_divide(likes, views).alias("ctr"),
-        F.count_if(is_user & F.col("ios")).alias("ios"),
-        F.count_if(is_user & F.col("android")).alias("android"),
-        F.count("post_id").alias("posts"),
+    return (
+        daily.withColumns(previous)
+        .select("*", F.stack(F.lit(len(PERIODS)), *starts).alias("period", "period_start"))
+        .groupBy("period", "period_start")
+        .agg(*firsts, *(sum_if(F.col("users"), name).alias(name) for name in ("views", "likes")))
+        .withColumn("ctr", ctr())
+        .select("period", "period_start", *_FEED_FIGURES)
     )
 
 
