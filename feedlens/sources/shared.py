@@ -5,8 +5,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.session import is_local, session_settings
+
 SETTING = "spark.checkpoint.dir"
 
+_MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -17,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="feedlens-"))
     return context.getCheckpointDir()
@@ -43,7 +47,8 @@ def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
     a loop they soon have millions of digits and planning stalls. Passing the rows through the cache
     replaces the estimate with their measured size.
     """
-    rows.persist()
+    with session_settings(rows.sparkSession, _MERGE_CACHED_PARTITIONS):
+        rows.persist()
     try:
         size = rows.count()
         return materialize(rows), size

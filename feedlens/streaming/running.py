@@ -1,13 +1,13 @@
 """Starting streams and waiting for them."""
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedlens.session import is_local, session_settings
 from feedlens.sources.inputs import stream_input
 from feedlens.sources.warehouse import Warehouse
 
@@ -37,16 +37,14 @@ def stream_logs(spark: SparkSession, data_dir: str, pace: Pace) -> tuple[DataFra
     )
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def _state_partitions(spark: SparkSession) -> dict[str, int]:
+    """One partition per core on a single machine, unless a number was chosen.
+
+    Adaptive execution does not merge the partitions of a stream's state, and each has a fixed cost.
+    """
+    key = "spark.sql.shuffle.partitions"
+    is_chosen = spark.conf.get(key, None) is not None
+    return {key: spark.sparkContext.defaultParallelism} if is_local(spark) and not is_chosen else {}
 
 
 def run(
@@ -61,7 +59,8 @@ def run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
-    with _session_settings(warehouse.spark, settings or {}):
+    spark = warehouse.spark
+    with session_settings(spark, {**_state_partitions(spark), **(settings or {})}):
         query = writer.start(checkpointLocation=warehouse.checkpoint_location(name))
     try:
         query.awaitTermination()

@@ -2,11 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens import Warehouse, build_session
+from feedlens.session import session_settings
 from tests.building import arrow_table, deliver, rough_tables
 
 # Small data takes the paths of large data if nothing is broadcast and no partitions are merged.
@@ -20,7 +22,8 @@ AS_IF_LARGE = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a task that fails.
+        "spark.master": "local[4, 2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         # Half an hour off the full hour and with daylight saving: no result may depend on that.
@@ -62,19 +65,8 @@ def table_of(spark) -> Callable[[str, list[dict]], DataFrame]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change settings of the session for one test."""
-    before = {}
-
-    def apply(settings: dict) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
