@@ -1,8 +1,11 @@
 """Named Parquet tables, with the kinds of write that make a job safe to run again."""
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +19,8 @@ from feedlens.sources.shared import materialize, shared_folder, unique_name
 
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
+logger = logging.getLogger(__name__)
+
 
 def _checked(name: str) -> str:
     if not _IDENTIFIER.fullmatch(name):
@@ -41,17 +46,23 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose partition values occur in ``rows``; other files stay unread."""
-        columns = [column for column in self.partition_by if column in rows.columns]
-        if not columns:
+    def read_near(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The stored rows in the partitions of ``rows`` and the range of their integer ``keys``.
+
+        Other folders stay unread, and so do most files when a key grows with time.
+        """
+        partitions = [column for column in self.partition_by if column in rows.columns]
+        if not partitions:
             return self.read()
-        # As text, because very old dates do not survive the trip through Python.
-        found = rows.agg(*(F.collect_set(F.col(column).cast("string")) for column in columns))
-        stored = self.read()
-        for column, values in zip(columns, found.first()):
-            stored = stored.where(F.col(column).isin(values))
-        return stored
+        numbers = [column for column, kind in rows.dtypes if column in keys and kind == "bigint"]
+        found = rows.agg(
+            # As text, because very old dates do not survive the trip through Python.
+            *(F.collect_set(F.col(column).cast("string")).alias(column) for column in partitions),
+            *(F.array(F.min(column), F.max(column)).alias(column) for column in numbers),
+        ).first()
+        conditions = [F.col(column).isin(found[column]) for column in partitions]
+        conditions += [F.col(column).between(*found[column]) for column in numbers]
+        return self.read().where(reduce(and_, conditions))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Doing so twice stores them twice."""
@@ -85,13 +96,13 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of the rows with the same partition and non-null ``keys``."""
         rows = materialize(rows)
-        kept = self.read_partitions_of(rows).join(rows, [*self.partition_by, *keys], "left_anti")
+        kept = self.read_near(rows).join(rows, [*self.partition_by, *keys], "left_anti")
         merged = kept.unionByName(rows.select(*kept.columns))
         self.replace(merged if self.partition_by else materialize(merged))
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose non-null ``keys`` their partition does not hold yet."""
-        stored = self.read_partitions_of(rows).select(*self.partition_by, *keys)
+        stored = self.read_near(rows, keys).select(*self.partition_by, *keys)
         self.append(rows.join(stored, stored.columns, "left_anti"))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -104,6 +115,7 @@ class Table:
         else:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
+        logger.info("wrote to %s at %s", self.name, self.location)
 
 
 class Warehouse:

@@ -2,5 +2,6 @@
 
 Those that leave out late rows keep their windows in Spark's state store, which a watermark bounds.
 Those in which every row counts, however late, could never drop state, so they keep it in tables
-divided by day and read back only the days that a batch touches.
+divided by day and read back only the days that a batch touches. Every ``update_*`` function may be
+called again with the same batch.
 """

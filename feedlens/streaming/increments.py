@@ -31,7 +31,7 @@ class Increment:
 
     def with_same_days(self) -> DataFrame:
         """These rows and those that earlier batches had for the same days."""
-        return self._with_earlier(self._table.read_partitions_of(self.rows.select("date")))
+        return self._with_earlier(self._table.read_near(self.rows.select("date")))
 
     def _with_earlier(self, stored: DataFrame) -> DataFrame:
         return self.rows.unionByName(stored.where(F.col("batch") < self._batch_id))

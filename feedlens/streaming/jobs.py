@@ -10,12 +10,13 @@ from feedlens.operators.bands import DEFAULT_RULE, BandRule
 from feedlens.operators.events import app_events
 from feedlens.plans.engagement.sessions import GAP_MINUTES
 from feedlens.plans.experiments.units import experiment_units
-from feedlens.plans.loading import slices
 from feedlens.plans.loading.ingest import Ingestion
+from feedlens.plans.loading.slices import read_slices, slice_table
 from feedlens.sources.inputs import read_experiments, stream_input
 from feedlens.sources.lines import FEED_FIELDS, parse_feed_lines
 from feedlens.sources.warehouse import Warehouse
-from feedlens.streaming import trending, updates, windows
+from feedlens.streaming import alerts, cross_users, slices, trending, windows
+from feedlens.streaming.experiments import monitor_table, update_monitor
 from feedlens.streaming.running import CATCH_UP, Pace, run, stream_logs
 
 
@@ -47,10 +48,10 @@ def stream_anomaly_alerts(
     warehouse = warehouse or Warehouse.scratch(spark)
     buckets = windows.closed_buckets(app_events(*stream_logs(spark, data_dir, pace)))
     writer = buckets.writeStream.foreachBatch(
-        lambda closed, _: updates.update_alerts(warehouse, table, rule, recipient, closed)
+        lambda closed, _: alerts.update_alerts(warehouse, table, rule, recipient, closed)
     )
     run(writer, warehouse, table, pace)
-    return updates.alert_table(warehouse, table).read()
+    return alerts.alert_table(warehouse, table).read()
 
 
 def stream_user_sessions(
@@ -112,10 +113,10 @@ def stream_daily_slices(
 ) -> DataFrame:
     """Keep a slice table current from both streams instead of loading it once a day."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    rows = updates.slice_inputs(*stream_logs(spark, data_dir, pace))
-    writer = rows.writeStream.foreachBatch(partial(updates.update_slices, warehouse, table))
+    rows = slices.slice_inputs(*stream_logs(spark, data_dir, pace))
+    writer = rows.writeStream.foreachBatch(partial(slices.update_slices, warehouse, table))
     run(writer, warehouse, table, pace)
-    return slices.read_slices(slices.slice_table(warehouse, table))
+    return read_slices(slice_table(warehouse, table))
 
 
 def stream_cross_users(
@@ -127,10 +128,10 @@ def stream_cross_users(
 ) -> DataFrame:
     """Detect each user who uses the feed and sends a message on the same day."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    rows = updates.service_use(app_events(*stream_logs(spark, data_dir, pace)))
-    writer = rows.writeStream.foreachBatch(partial(updates.update_cross_users, warehouse, table))
-    run(writer, warehouse, table, pace)
-    return updates.cross_user_table(warehouse, table).read().select("date", "user_id")
+    rows = cross_users.service_use(app_events(*stream_logs(spark, data_dir, pace)))
+    update = partial(cross_users.update_cross_users, warehouse, table)
+    run(rows.writeStream.foreachBatch(update), warehouse, table, pace)
+    return cross_users.cross_user_table(warehouse, table).read().select("date", "user_id")
 
 
 def stream_experiment_monitor(
@@ -140,13 +141,16 @@ def stream_experiment_monitor(
     warehouse: Warehouse | None = None,
     table: str = "experiment_monitor",
 ) -> DataFrame:
-    """Follow experiments live: keep each unit's counters as state and refresh the tests of CTR."""
+    """Follow experiments live: keep each unit's counters as state and refresh the tests of CTR.
+
+    Experiments are read when a run starts, and count the rows that arrive from then on.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    target = updates.monitor_table(warehouse, table)
+    target = monitor_table(warehouse, table)
     feed = stream_input(spark, data_dir, "feed_actions", pace.files_per_batch)
     counters = experiment_units(feed, read_experiments(spark, data_dir))
     writer = counters.writeStream.outputMode("complete").foreachBatch(
-        lambda units, _: updates.update_monitor(target, read_experiments(spark, data_dir), units)
+        lambda units, _: update_monitor(target, read_experiments(spark, data_dir), units)
     )
     run(writer, warehouse, table, pace)
     return target.read()

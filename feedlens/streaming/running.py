@@ -5,12 +5,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedlens.session import is_local, session_settings
 from feedlens.sources.inputs import stream_input
 from feedlens.sources.warehouse import Warehouse
 
+_REPORT_EVERY_SECONDS = 30
+
 logger = logging.getLogger(__name__)
 
 
@@ -47,6 +49,20 @@ def _state_partitions(spark: SparkSession) -> dict[str, int]:
     return {key: spark.sparkContext.defaultParallelism} if is_local(spark) and not is_chosen else {}
 
 
+def _watch(query: StreamingQuery, name: str) -> None:
+    """Wait for a stream to stop, logging each batch and any rows that came too late for it."""
+    reported, has_stopped = -1, False
+    while not has_stopped:
+        has_stopped = query.awaitTermination(_REPORT_EVERY_SECONDS)
+        for batch in query.recentProgress:
+            if batch.batchId <= reported or not batch.numInputRows:
+                continue
+            reported = batch.batchId
+            logger.info("%s: batch %d read %d rows", name, reported, batch.numInputRows)
+            if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                logger.warning("%s: %d groups came after their window had closed", name, dropped)
+
+
 def run(
     writer: DataStreamWriter,
     warehouse: Warehouse,
@@ -63,9 +79,6 @@ def run(
     with session_settings(spark, {**_state_partitions(spark), **(settings or {})}):
         query = writer.start(checkpointLocation=warehouse.checkpoint_location(name))
     try:
-        query.awaitTermination()
+        _watch(query, name)
     finally:
         query.stop()
-    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-        logger.warning("%s: %d groups of rows came after their window had closed", name, dropped)

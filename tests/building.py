@@ -57,8 +57,9 @@ def deliver(folder: Path, **tables: Iterable[dict]) -> str:
         table = folder / f"{name}.parquet"
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
-            file = table / f"part-{len(list(table.iterdir())):04}.parquet"
-            pq.write_table(arrow_table(name, tables.get(name, ())), file)
+            file, hidden = table / f"part-{len(list(table.iterdir())):04}.parquet", table / ".next"
+            pq.write_table(arrow_table(name, tables.get(name, ())), hidden)
+            hidden.rename(file)
     return str(folder)
 
 

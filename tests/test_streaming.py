@@ -1,5 +1,6 @@
 """Each stream gets its input in arrival order, over several runs, and one run is replayed."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -94,6 +95,22 @@ def test_rows_that_miss_their_window_are_reported(spark, warehouse, tmp_path, ca
     assert "came after their window had closed" in caplog.text
 
 
+def test_a_paced_stream_keeps_running_until_it_is_stopped(spark, warehouse, tmp_path):
+    data_dir = deliver(tmp_path, feed_actions=[view(1, "04-01")])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_cross_users, spark, data_dir, Pace(1), warehouse)
+        while not spark.streams.active and not running.done():
+            wait([running], timeout=0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(tmp_path, message_actions=[message(1, 2, "04-01")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(running.result(), "user_id") == [(1,)]
+
+
 def test_rankings_are_restated_when_files_come_out_of_order(spark, warehouse, tmp_path):
     newer = [view(1, "04-01 10:50"), view(1, "04-01 18:00")]
     older = [view(1, "04-01 10:05"), view(2, "04-01 10:50", post_id=2)]
