@@ -1,4 +1,4 @@
-"""The exact audience jobs' results in DuckDB SQL, for their default parameters."""
+"""The audience jobs' results in DuckDB SQL, for their default parameters."""
 
 from feedlens.plans.duckdb_sql import CTR, LIKES, LOGS, VIEWS, days
 
@@ -105,3 +105,30 @@ SURVIVAL_CURVES = f"""
         FROM lives GROUP BY cohort, lifetime_days
     )
 """
+
+# The exact figures behind the estimates.
+
+WEEKLY_AUDIENCES = f"""
+    WITH {LOGS}
+    SELECT date_trunc('week', date) AS week, service, list(DISTINCT user_id) AS users
+    FROM acts GROUP BY ALL ORDER BY week, service
+"""
+
+DAILY_USER_COUNTS = f"""
+    WITH {LOGS}
+    SELECT date, if(service = 'feed', action || 's', 'messages_sent') AS metric, user_id,
+        count(*) AS n
+    FROM acts WHERE service = 'messages' OR action IN ('view', 'like') GROUP BY ALL
+"""
+
+DAILY_ID_COUNTS = f"""
+    WITH {LOGS},
+    ids AS (
+        SELECT date, unnest(['feed_user', 'post']) AS kind, unnest([user_id, post_id]) AS id
+        FROM feed
+        UNION ALL
+        SELECT date, unnest(['sender', 'receiver']), unnest([user_id, receiver_id]) FROM sent
+    )
+    SELECT *, count(*) AS n, sum(n) OVER (PARTITION BY date, kind) AS total
+    FROM ids WHERE id IS NOT NULL GROUP BY date, kind, id
+"""

@@ -1,6 +1,6 @@
 """The experiment jobs' results in DuckDB SQL, for their default parameters.
 
-Jobs that resample have no statement here: their tests check them against theory.
+For jobs that resample it states only the units; their tests check the rest against theory.
 """
 
 from feedlens.plans.duckdb_sql import (
@@ -14,6 +14,7 @@ from feedlens.plans.duckdb_sql import (
     student_p_value,
 )
 
+_QUIET_WEEK = "date BETWEEN DATE '2022-03-28' AND DATE '2022-04-03'"
 _TEST_WEEK = "date BETWEEN DATE '2022-04-04' AND DATE '2022-04-10'"
 _COUNTERS = f"{LIKES} AS likes, {VIEWS} AS views, {CTR} AS ctr"
 _CONTROL, _TREATMENT = "FILTER (role = 'control')", "FILTER (role = 'treatment')"
@@ -110,6 +111,12 @@ EXPERIMENT_UNITS = f"WITH {UNITS} SELECT * EXCLUDE (role) FROM units"
 
 USER_CTR = f"WITH {_TEST_UNITS} SELECT * EXCLUDE (role, value) FROM compared"
 
+DRAWABLE_UNITS = f"""
+    WITH {LOGS}
+    SELECT exp_group, user_id, {_COUNTERS} FROM feed WHERE {_QUIET_WEEK} AND exp_group IS NOT NULL
+    GROUP BY exp_group, user_id HAVING views > 0
+"""
+
 FIRST_UNITS = f"{USER_CTR} ORDER BY user_id, exp_group LIMIT 5"
 
 CTR_MID_RANKS = f"""
@@ -321,8 +328,7 @@ SPLIT_AUDIT = f"""
 REQUIRED_SIZES = f"""
     WITH {LOGS},
     per_user AS (
-        SELECT {_COUNTERS} FROM feed
-        WHERE date BETWEEN DATE '2022-03-28' AND DATE '2022-04-03' GROUP BY user_id
+        SELECT {_COUNTERS} FROM feed WHERE {_QUIET_WEEK} GROUP BY user_id
     ),
     summary AS (
         SELECT metric, unnest([1, 2, 5, 10]) AS lift_percent,

@@ -1,4 +1,4 @@
-"""The exact messaging jobs' results in DuckDB SQL, for their default parameters."""
+"""The messaging jobs' results in DuckDB SQL, for their default parameters."""
 
 from feedlens.plans.duckdb_sql import LOGS
 
@@ -52,3 +52,8 @@ HOPS_TO_TREATED = f"""
     SELECT user_id, hops, nearest_treated
     FROM members LEFT JOIN reached USING (user_id) WHERE exp_group = 1
 """
+
+WEIGHTED_EDGES = """
+    SELECT user_id, receiver_id, count(*) AS weight
+    FROM message_actions WHERE user_id <> receiver_id GROUP BY ALL
+"""

@@ -25,8 +25,9 @@ _MODEL = {
     "day_mean": "avg(if(week < 0, value, NULL)) OVER (PARTITION BY metric, day)",
     "usual_day": "median(nullif(day_mean, 0)) OVER (PARTITION BY metric)",
     "day_level": "if(day_mean > usual_day / 2, day_mean, NULL)",
-    "week_level": "median(day_level) OVER (PARTITION BY metric, week)",
-    "weekday_factor": "median(day_level / week_level) OVER (PARTITION BY metric, pmod(day, 7))",
+    "middle_day": "median(day_level) OVER (PARTITION BY metric, week)",
+    "weekday_factor": "median(day_level / middle_day) OVER (PARTITION BY metric, pmod(day, 7))",
+    "week_level": "median(day_level / weekday_factor) OVER (PARTITION BY metric, week)",
     "slot_factor": "median(value / day_level) OVER (PARTITION BY metric, slot)",
     "time_factor": """avg(slot_factor) OVER (
         PARTITION BY metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING

@@ -21,8 +21,9 @@ _SCHEMA = """
 _STARTS = 16
 _DAMPINGS = (0.5, 0.8, 0.95, 1.0)
 _EDGE = 1e-12
-_CONVERGED = 1e-6
-_MAX_PASSES = 100
+_CONVERGED = 1e-5
+# A start that would need more passes than this to catch up with the best one is not waited for.
+_PATIENCE = 200
 
 
 def _inside(models: np.ndarray) -> np.ndarray:
@@ -84,16 +85,14 @@ def _climb(
     """Each arm's best model and its mean log-likelihood."""
     peaks, tried = {}, dict(starts)
     heights = dict.fromkeys(starts, -np.inf)
-    for _ in range(_MAX_PASSES):
-        if not tried:
-            break
+    while tried:
         climbing = cells.where(F.col("exp_group").isin(*tried))
         for arm, sums in sum_statistics(climbing, "exp_group", _statistics_of(tried)).items():
             paths = len(starts[arm])
             chosen = sums[:, 0].reshape(-1, paths).argmax(axis=0) * paths + np.arange(paths)
             models, reached = tried.pop(arm)[chosen], sums[chosen, 0] / users[arm]
             peaks[arm] = models[reached.argmax()], float(reached.max())
-            if (reached - heights[arm]).max() > _CONVERGED:
+            if any(reached - heights[arm] > _CONVERGED + (reached.max() - reached) / _PATIENCE):
                 tried[arm] = _steps(models, sums[chosen])
             heights[arm] = reached
     return peaks

@@ -1,6 +1,8 @@
 """Pulling each user's CTR toward the typical one, by a beta prior fitted to all users."""
 
+import logging
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -18,6 +20,8 @@ _OFFSETS = np.arange(-5, 6)
 _CONVERGED = 1e-5
 _MAX_PASSES = 40
 
+logger = logging.getLogger(__name__)
+
 
 def _shapes(points: np.ndarray) -> np.ndarray:
     """The rows ``a``, ``b`` and ``a + b`` of points of the search."""
@@ -36,11 +40,29 @@ def _log_rising_factorials(shapes: np.ndarray) -> Statistics:
     return statistics
 
 
+def _highest_point(heights_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+    """Evaluate a grid per pass, which closes in on its best point or follows it over an edge."""
+    grid = np.array([(i, j) for i in _OFFSETS for j in _OFFSETS])
+    centre, spacing = start, _FIRST_SPACING
+    for _ in range(_MAX_PASSES):
+        points = np.clip(centre + grid * spacing, -_LIMITS, _LIMITS)
+        heights = heights_at(points)
+        best = heights.argmax()
+        centre = points[best]
+        around = np.abs(grid - grid[best]).max(axis=1) <= 1
+        if heights[best] - heights[around].min() < _CONVERGED:
+            break
+        spacing = spacing * np.where(np.abs(grid[best]) == _OFFSETS[-1], 2, 0.25)
+    else:
+        logger.warning("the prior had not settled after %d passes", _MAX_PASSES)
+    return centre
+
+
 def fit_prior(users: DataFrame) -> tuple[float, float]:
     """The beta-binomial maximum-likelihood ``a, b`` of ``hits`` in ``views``; 1, 1 without views.
 
     The likelihood is a sum of three terms, in hits, misses and views alone, so it needs only their
-    histograms. Each pass evaluates a grid, which then closes in on its best point or follows it.
+    histograms.
     """
     viewers = users.where("views > 0")
     size, rates = viewers.selectExpr("count(*)", "sum(hits / views)").first()
@@ -51,20 +73,14 @@ def fit_prior(users: DataFrame) -> tuple[float, float]:
         .groupBy("term", "n")
         .agg(F.count("*").alias("users"))
     )
-    grid = np.array([(i, j) for i in _OFFSETS for j in _OFFSETS])
-    mean_log_odds = math.log((rates + 0.01) / (size - rates + 0.01))
-    centre, spacing = np.array([mean_log_odds, _FIRST_LOG_STRENGTH]), _FIRST_SPACING
-    for _ in range(_MAX_PASSES):
-        points = np.clip(centre + grid * spacing, -_LIMITS, _LIMITS)
+
+    def mean_log_likelihoods(points: np.ndarray) -> np.ndarray:
         terms = sum_statistics(histograms, "term", _log_rising_factorials(_shapes(points)))
-        heights = (terms[0] + terms[1] - terms[2]).ravel() / size
-        best = heights.argmax()
-        centre = points[best]
-        around = np.abs(grid - grid[best]).max(axis=1) <= 1
-        if heights[best] - heights[around].min() < _CONVERGED:
-            break
-        spacing = spacing * np.where(np.abs(grid[best]) == _OFFSETS[-1], 2, 0.25)
-    a, b, _ = _shapes(centre).tolist()
+        return (terms[0] + terms[1] - terms[2]).ravel() / size
+
+    mean_log_odds = math.log((rates + 0.01) / (size - rates + 0.01))
+    best = _highest_point(mean_log_likelihoods, np.array([mean_log_odds, _FIRST_LOG_STRENGTH]))
+    a, b, _ = _shapes(best).tolist()
     return a, b
 
 

@@ -51,6 +51,17 @@ def empty_dir(tmp_path_factory) -> str:
     return deliver(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def data_dir(request, rough_dir, sample) -> str:
+    """The folder that ``on_tables`` names."""
+    return rough_dir if request.param == "odd" else sample(request.param)
+
+
+def on_tables(*names: str) -> pytest.MarkDecorator:
+    """Run a test with each of these as its ``data_dir``: the ``odd`` rows, or a sample's scale."""
+    return pytest.mark.parametrize("data_dir", names, indirect=True)
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

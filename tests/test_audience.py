@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.plans.audience import duckdb_sql, jobs, sketches
-from feedlens.plans.duckdb_sql import LOGS
 from tests.building import at, deliver, view
 from tests.comparing import rows, sql_frame
+from tests.conftest import on_tables
 
 
 def as_frame(result):
@@ -30,9 +30,10 @@ def test_rolling_audiences_run_on_through_a_long_silence(spark, tmp_path, job):
     assert rows(audiences.where("service = 'messages'"), "mau") == [(0,)] * 41
 
 
-def test_estimated_audiences_are_within_five_percent(spark, sample):
-    exact = sql_frame(duckdb_sql.ROLLING_AUDIENCES, sample("sf0.1"))
-    estimated = as_frame(jobs.approx_active_users(spark, sample("sf0.1")))
+@on_tables("odd", "sf0.1")
+def test_estimated_audiences_are_within_five_percent(spark, data_dir):
+    exact = sql_frame(duckdb_sql.ROLLING_AUDIENCES, data_dir)
+    estimated = as_frame(jobs.approx_active_users(spark, data_dir))
     exact, estimated = (frame.sort_values(["service", "date"]) for frame in (exact, estimated))
     for span in ("dau", "wau", "mau"):
         assert list(estimated[span]) == pytest.approx(list(exact[span]), rel=0.05)
@@ -47,11 +48,7 @@ def test_stored_sketches_stand_in_for_logs_that_are_gone(spark, warehouse, tmp_p
 
 
 def test_overlaps_cover_every_pair_of_audiences(spark, rough_dir):
-    audiences = sql_frame(
-        f"""WITH {LOGS} SELECT date_trunc('week', date) AS week, service, list(user_id) AS users
-        FROM acts GROUP BY ALL ORDER BY week, service""",
-        rough_dir,
-    )
+    audiences = sql_frame(duckdb_sql.WEEKLY_AUDIENCES, rough_dir)
     expected = [
         (a.service, a.week.date(), b.service, b.week.date())
         + (len({*a.users} | {*b.users}), len({*a.users} & {*b.users}))
@@ -69,14 +66,10 @@ def test_overlaps_of_audiences_that_outgrow_their_sketches(spark):
     assert overlap[4:] == pytest.approx((1_000_000, 200_000), abs=30_000)
 
 
-def test_activity_quantiles_are_within_half_a_percent_of_their_rank(spark, sample):
-    counts = sql_frame(
-        f"""WITH {LOGS} SELECT date, if(service = 'feed', action || 's', 'messages_sent') AS metric,
-            user_id, count(*) AS n
-        FROM acts WHERE service = 'messages' OR action IN ('view', 'like') GROUP BY ALL""",
-        sample("sf0.1"),
-    ).groupby(["date", "metric"])["n"]
-    quantiles = as_frame(jobs.approx_activity_quantiles(spark, sample("sf0.1")))
+@on_tables("odd", "sf0.1")
+def test_activity_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
+    counts = sql_frame(duckdb_sql.DAILY_USER_COUNTS, data_dir).groupby(["date", "metric"])["n"]
+    quantiles = as_frame(jobs.approx_activity_quantiles(spark, data_dir))
     assert len(quantiles) == 3 * counts.ngroups
     for row in quantiles.itertuples():
         population = counts.get_group((row.date, row.metric))
@@ -85,18 +78,10 @@ def test_activity_quantiles_are_within_half_a_percent_of_their_rank(spark, sampl
         assert 100 * (population <= row.value).mean() >= row.percentile - 0.5
 
 
-def test_heavy_hitters_among_odd_rows(spark, rough_dir):
-    exact = sql_frame(
-        f"""WITH {LOGS}, ids AS (
-            SELECT date, unnest(['feed_user', 'post']) AS kind, unnest([user_id, post_id]) AS id
-            FROM feed UNION ALL
-            SELECT date, unnest(['sender', 'receiver']), unnest([user_id, receiver_id]) FROM sent
-        )
-        SELECT *, count(*) AS n, sum(n) OVER (PARTITION BY date, kind) AS total
-        FROM ids WHERE id IS NOT NULL GROUP BY date, kind, id""",
-        rough_dir,
-    )
-    both = exact.merge(as_frame(jobs.approx_heavy_hitters(spark, rough_dir)), how="outer")
+@on_tables("odd", "sf0.1")
+def test_heavy_hitters_are_found_and_counted_closely(spark, data_dir):
+    exact = sql_frame(duckdb_sql.DAILY_ID_COUNTS, data_dir)
+    both = exact.merge(as_frame(jobs.approx_heavy_hitters(spark, data_dir)), how="outer")
     reported = both[both.est_rows.notna()]
     assert both[both.n >= 0.02 * both.total].est_rows.notna().all()
     assert (reported.n >= 0.01 * reported.total).all()

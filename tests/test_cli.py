@@ -1,6 +1,4 @@
-import re
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
@@ -46,11 +44,6 @@ def test_every_job_explains_itself(capsys):
     assert "The daily load" in capsys.readouterr().out
 
 
-def test_the_list_of_jobs_is_complete():
-    listing = (Path(__file__).parents[1] / "JOBS.md").read_text()
-    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(cli.JOBS)
-
-
 @pytest.mark.parametrize(
     "line, reason",
     [

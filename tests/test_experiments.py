@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 
 from feedlens.operators.resampling import poisson_bootstrap
-from feedlens.plans.duckdb_sql import CTR, LIKES, LOGS, VIEWS
+from feedlens.plans.duckdb_sql import LOGS
 from feedlens.plans.experiments import duckdb_sql, effects, jobs
 from feedlens.plans.experiments.units import linearize
-from tests.building import deliver, rough_tables, view
+from tests.building import deliver, like, rough_tables, view
 from tests.comparing import assert_same_rows, rows, sql_frame
+from tests.conftest import on_tables
 
 NORMAL = NormalDist()
 UNITS = "exp_group int, role string, likes long, views long"
@@ -19,12 +20,7 @@ UNITS = "exp_group int, role string, likes long, views long"
 
 @pytest.fixture(scope="module")
 def quiet_units(sample):
-    return sql_frame(
-        f"""WITH {LOGS} SELECT exp_group, user_id, {LIKES} AS likes, {VIEWS} AS views, {CTR} AS ctr
-        FROM feed WHERE date BETWEEN '2022-03-28' AND '2022-04-03' AND exp_group IS NOT NULL
-        GROUP BY exp_group, user_id HAVING views > 0""",
-        sample("sf0.01"),
-    )
+    return sql_frame(duckdb_sql.DRAWABLE_UNITS, sample("sf0.01"))
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +88,16 @@ def test_identical_arms_differ_in_five_percent_of_resamples(spark, tmp_path):
     assert 0.04 <= report.false_positive_rate <= 0.06
 
 
+def test_undefined_p_values_are_not_significant_and_an_empty_arm_has_no_rate(spark, tmp_path):
+    feed = [view(1, "04-01", exp_group=arm) for arm in (2, 3, None)] + [like(2, "04-01")]
+    data_dir = deliver(tmp_path, feed_actions=feed)
+    assert rows(jobs.aa_split_check(spark, data_dir, replicates=9)) == [(1, 1, 0, 0, 9, 0)]
+    without_views = jobs.aa_split_check(spark, data_dir, arms=(1, 2), replicates=9)
+    assert rows(without_views) == [(0, 1, None, 0, 9, None)]
+    shares = rows(jobs.aa_pvalue_distribution(spark, data_dir))
+    assert shares == [(2, 3, level, level == 20) for level in range(1, 21)]
+
+
 def test_the_p_value_distribution_of_every_pair_matches_theory(spark, sample, quiet_units):
     shares = rows(jobs.aa_pvalue_distribution(spark, sample("sf0.01")))
     assert len(shares) == 10 * 20
@@ -148,8 +154,8 @@ def test_bootstrap_intervals_match_those_of_one_weight_per_unit(spark, sample):
         assert [row.ci_low, row.ci_high] == pytest.approx(ends, abs=0.3 * math.hypot(*errors))
 
 
-def test_the_ab_report_joins_its_three_analyses(spark, warehouse, sample):
-    data_dir = sample("sf0.1")
+@on_tables("odd", "sf0.1")
+def test_the_ab_report_joins_its_three_analyses(spark, warehouse, data_dir):
     report = jobs.ab_test_report(spark, data_dir, warehouse=warehouse).first()
     arms = sql_frame(duckdb_sql.USER_CTR, data_dir).groupby("exp_group")
     welch = sql_frame(duckdb_sql.WELCH_TEST, data_dir).loc[0, ["t", "df", "p_value"]]

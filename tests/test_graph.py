@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 
 from feedlens.operators import graph
-from feedlens.plans.messaging import jobs, network
+from feedlens.plans.messaging import duckdb_sql, jobs, network
 from tests.building import message
 from tests.comparing import assert_same_rows, rows, sql_frame
+from tests.conftest import on_tables
 
 
 def exact_pagerank(edges):
@@ -52,13 +53,10 @@ def test_pagerank_with_a_sharded_hub_a_dead_end_and_a_closed_loop(spark, monkeyp
     assert dict(rows(scores)) == pytest.approx(exact_pagerank(edges), rel=0.01)
 
 
-def test_influence_on_the_sample_matches_the_linear_system(spark, sample):
-    edges = sql_frame(
-        """SELECT user_id, receiver_id, count(*) FROM message_actions
-        WHERE user_id <> receiver_id GROUP BY ALL""",
-        sample("sf0.01"),
-    )
-    result = jobs.message_influence(spark, sample("sf0.01")).toPandas().set_index("user_id")
+@on_tables("odd", "sf0.01")
+def test_influence_matches_the_linear_system(spark, data_dir):
+    edges = sql_frame(duckdb_sql.WEIGHTED_EDGES, data_dir)
+    result = jobs.message_influence(spark, data_dir).toPandas().set_index("user_id")
     assert dict(result.score) == pytest.approx(exact_pagerank(edges.to_numpy()), rel=0.01)
     assert result.score.sum() == pytest.approx(1)
     for column, end in (("users_sent", edges.user_id), ("users_received", edges.receiver_id)):

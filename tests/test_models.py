@@ -5,12 +5,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.plans.duckdb_sql import LOGS
-from feedlens.plans.loading.duckdb_sql import USER_STATE
-from feedlens.plans.models import jobs, mixture, recommendations, shrinkage
+from feedlens.functions.periods import BUCKET
+from feedlens.plans.models import duckdb_sql, jobs, mixture, recommendations, shrinkage
 from feedlens.plans.models.segments import ACTIVITY
 from tests.building import at, deliver, like, rough_tables, view
 from tests.comparing import assert_matches_sql, assert_same_rows, rows, sql_frame
+from tests.conftest import on_tables
+
+# For each model, the statement of what it reports as observed, and the columns that it learns.
+OBSERVED = {
+    jobs.churn_prediction: (duckdb_sql.CHURN_OUTCOMES, ["churn_score"]),
+    jobs.like_prediction: (duckdb_sql.LIKE_OUTCOMES, ["like_score"]),
+    jobs.user_segments: (duckdb_sql.USER_TOTALS, ["segment"]),
+    jobs.metric_forecast: (duckdb_sql.HELD_OUT_COUNTS, ["forecast", "low", "up"]),
+    jobs.smoothed_user_ctr: (duckdb_sql.FEED_USER_TOTALS, ["prior_a", "prior_b", "smoothed_ctr"]),
+}
 
 
 def roc_area(scores, outcomes):
@@ -47,16 +56,18 @@ def test_held_out_likes_do_not_affect_like_scores(spark, rough_dir, tmp_path):
     assert_same_rows(without, jobs.like_prediction(spark, rough_dir).drop("liked"))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_churn_scores_beat_counting_active_days(spark, warehouse, sample, scale):
-    result = jobs.churn_prediction(spark, sample(scale), warehouse=warehouse)
-    outcomes = f"""WITH {LOGS}
-        SELECT user_id, count(DISTINCT date) FILTER (date < '2022-04-18') AS active_days,
-            max(date) < '2022-04-18' AS churned
-        FROM acts WHERE date BETWEEN '2022-04-11' AND '2022-04-24'
-        GROUP BY user_id HAVING active_days > 0"""
-    assert_matches_sql(result.drop("churn_score"), outcomes, sample(scale))
-    users = result.toPandas()
+@on_tables("odd", "sf0.001")
+@pytest.mark.parametrize("job", OBSERVED)
+def test_the_observed_columns_are_exact_and_the_learned_ones_are_there(spark, data_dir, job):
+    statement, learned = OBSERVED[job]
+    result = job(spark, data_dir)
+    assert_matches_sql(result.drop(*learned), statement, data_dir)
+    assert np.isfinite(rows(result, *learned)).all()
+
+
+@on_tables("sf0.01", "sf0.1")
+def test_churn_scores_beat_counting_active_days(spark, warehouse, data_dir):
+    users = jobs.churn_prediction(spark, data_dir, warehouse=warehouse).toPandas()
     areas = [roc_area(score, users.churned) for score in (users.churn_score, -users.active_days)]
     assert areas[0] > areas[1]
     assert users.churn_score.mean() == pytest.approx(users.churned.mean(), abs=0.05)
@@ -65,13 +76,7 @@ def test_churn_scores_beat_counting_active_days(spark, warehouse, sample, scale)
 
 
 def test_like_scores_beat_the_true_share(spark, warehouse, sample):
-    result = jobs.like_prediction(spark, sample("sf0.01"), warehouse=warehouse)
-    outcomes = f"""WITH {LOGS}
-        SELECT user_id, post_id, bool_or(action = 'like') AS liked FROM feed
-        WHERE post_id IS NOT NULL GROUP BY ALL
-        HAVING min(date) FILTER (action = 'view') >= '2022-04-18'"""
-    assert_matches_sql(result.drop("like_score"), outcomes, sample("sf0.01"))
-    pairs = result.toPandas()
+    pairs = jobs.like_prediction(spark, sample("sf0.01"), warehouse=warehouse).toPandas()
     losses = [log_loss(score, pairs.liked) for score in (pairs.like_score, pairs.liked.mean())]
     assert losses[0] < losses[1]
     report = warehouse.read("like_prediction_quality").first()
@@ -79,13 +84,8 @@ def test_like_scores_beat_the_true_share(spark, warehouse, sample):
 
 
 def test_recommendations_are_unseen_and_beat_popularity(spark, warehouse, sample):
-    pairs = sql_frame(
-        f"""WITH {LOGS} SELECT user_id, post_id, min(date) < '2022-04-24' AS seen,
-            count(*) FILTER (action = 'like' AND date < '2022-04-24') > 0 AS liked,
-            count(*) FILTER (action = 'like' AND date = '2022-04-24') > 0 AS hit
-        FROM feed WHERE post_id IS NOT NULL GROUP BY ALL""",
-        sample("sf0.01"),
-    ).set_index(["user_id", "post_id"])
+    pairs = sql_frame(duckdb_sql.INTERACTIONS_AND_HITS, sample("sf0.01"))
+    pairs = pairs.set_index(["user_id", "post_id"])
     seen, liked, hits = (set(pairs.index[pairs[flag]]) for flag in ("seen", "liked", "hit"))
     users, likers = {user for user, _ in liked}, Counter(post for _, post in liked)
     by_popularity = sorted({post for _, post in seen}, key=lambda post: (-likers[post], post))
@@ -112,11 +112,9 @@ def test_someone_who_has_seen_nearly_everything_gets_what_is_left(spark):
     assert rows(best, "rank", "post_id") == [(1, 49), (2, 0), (3, 1)]
 
 
-def test_segments_are_compact_and_settled(spark, warehouse, sample):
-    result = jobs.user_segments(spark, sample("sf0.1"), warehouse=warehouse)
-    activity = f"SELECT user_id, {', '.join(ACTIVITY)} FROM ({USER_STATE})"
-    assert_matches_sql(result.drop("segment"), activity, sample("sf0.1"))
-    users = result.toPandas()
+@on_tables("odd", "sf0.1")
+def test_segments_are_compact_and_settled(spark, warehouse, data_dir):
+    users = jobs.user_segments(spark, data_dir, warehouse=warehouse).toPandas()
     logs = np.log1p(users[list(ACTIVITY)])
     points = (logs - logs.mean()) / logs.std()
     centres = points.groupby(users.segment).mean()
@@ -133,9 +131,18 @@ def test_users_who_are_all_alike_share_a_segment(spark, tmp_path):
     assert rows(jobs.user_segments(spark, data_dir), "segment") == [(0,)] * 7
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_the_forecast_beats_last_week_and_its_interval_holds(spark, warehouse, sample, scale):
-    buckets = jobs.metric_forecast(spark, sample(scale), warehouse=warehouse).toPandas()
+def test_an_outage_and_a_surge_do_not_carry_over_into_the_forecast(spark, tmp_path):
+    times = (at("03-21") + n * BUCKET for n in range(4 * 7 * 96))
+    working = [time for time in times if time.date() != at("04-12").date()]
+    feed = [view(1, time) for time in working for _ in range(4 if time.weekday() >= 5 else 2)]
+    data_dir = deliver(tmp_path, feed_actions=feed + [view(1, "04-13 12:00")] * 5000)
+    views = rows(jobs.metric_forecast(spark, data_dir).where("metric = 'views'"), "ts", "forecast")
+    assert [forecast for _, forecast in views] == pytest.approx([2] * 5 * 96 + [4] * 2 * 96)
+
+
+@on_tables("sf0.01", "sf0.1")
+def test_the_forecast_beats_last_week_and_its_interval_holds(spark, warehouse, data_dir):
+    buckets = jobs.metric_forecast(spark, data_dir, warehouse=warehouse).toPandas()
     assert len(buckets.query("0 <= low <= forecast <= up")) == len(buckets) == 2016
     errors = (buckets.actual - buckets.forecast).abs().groupby(buckets.metric).mean()
     for report in warehouse.read("metric_forecast_quality").collect():
