@@ -19,8 +19,8 @@ EDGES_PER_SHARD = 1_000_000
 # A search folds its levels into one table whenever it has this many.
 LEVELS_PER_PLAN = 32
 
-_STEPS_PER_CHECKPOINT = 8
-_POINTER_JUMPS = 3
+_STEPS_PER_CHECKPOINT = 4
+_EXTRAPOLATE_AFTER = (2, 4, 6, 8)
 _SETTLED_SHARE = 0.01
 _MAX_VOTING_STEPS = 40
 
@@ -53,10 +53,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
         lower = f"if(xxhash64({step}, dst) < xxhash64({step}, src), dst, src)"
         lowest = F.expr(f"min_by({lower}, xxhash64({step}, {lower})) AS target")
-        merges = pointers = materialize(links.groupBy("src").agg(lowest))
-        for _ in range(_POINTER_JUMPS):
-            merges = _follow(merges, "target", broadcast_if_small(pointers, size))
-        merges = broadcast_if_small(materialize(merges), size)
+        pointers = materialize(links.groupBy("src").agg(lowest))
+        two_steps_on = _follow(pointers, "target", broadcast_if_small(pointers, size))
+        merges = broadcast_if_small(materialize(two_steps_on), size)
         labels = _follow(labels, "label", merges)
         links = _follow(_follow(links, "src", merges), "dst", merges)
 
@@ -125,15 +124,25 @@ class _Adjacency:
 
 
 def _walk(adjacency: _Adjacency, state: DataFrame, damping: float) -> DataFrame:
-    """Take a stretch of steps, keeping the ``visits`` from ``before`` it and of the ``first``."""
-    starts = state.selectExpr("node", "shards", "first", "visits AS before", "1D AS visits")
-    kept = [F.max(name).alias(name) for name in ("shards", "first", "before")]
+    """Take a stretch of steps; keep its ``gain`` in ``visits``, the last one's and the first's."""
+    starts = state.selectExpr(
+        "node", "shards", "first_gain", "gain AS last_gain", "visits AS before", "1D AS visits"
+    )
+    kept = [F.max(name).alias(name) for name in ("shards", "first_gain", "last_gain", "before")]
     passed_on = f"{damping}D * visits * weight / out_weight AS visits"
     for _ in range(_STEPS_PER_CHECKPOINT):
         arrivals = adjacency.along_edges(state).selectExpr("dst AS node", passed_on)
         walkers = starts.unionByName(arrivals, allowMissingColumns=True)
         state = walkers.groupBy("node").agg(*kept, F.sum("visits").alias("visits"))
-    return materialize(state.withColumn("first", F.coalesce("first", "visits")))
+    gains = {"gain": F.expr("visits - before"), "first_gain": F.coalesce("first_gain", "visits")}
+    return materialize(state.withColumns(gains))
+
+
+def _extrapolated(state: DataFrame, damping: float) -> DataFrame:
+    """Add what each node would still gain if its gains kept shrinking at their present rate."""
+    slowest = damping**_STEPS_PER_CHECKPOINT
+    rate = F.expr(f"least(greatest(try_divide(gain, last_gain), 0), {slowest}D)")
+    return state.withColumn("visits", F.col("visits") + F.col("gain") * rate / (1 - rate))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -143,18 +152,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     walkers who start one at each node and go on with probability ``damping``, which equals sharing
     out the score of dead ends evenly.
 
-    Visits are counted in stretches of steps. If a stretch adds at most the share ``e`` of what the
-    first one gave to any node, then it and all later ones add at most ``e`` of that node's total.
+    Visits are counted in stretches of steps, with a few extrapolations to save some. If no node's
+    gain in a stretch exceeds the share ``e`` of its gain in the first, none is off by more than
+    ``e`` of its true visits, wherever the stretch started.
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")
     adjacency = _Adjacency(edges)
-    state = adjacency.nodes.selectExpr("*", "double(NULL) AS first", "0D AS visits")
-    while True:
+    state = adjacency.nodes.selectExpr("*", "double(NULL) AS first_gain", "0D gain", "0D visits")
+    spread = "greatest(max(gain / first_gain), 0) - least(min(gain / first_gain), 0)"
+    for stretch in count(1):
         state = _walk(adjacency, state, damping)
-        share, visits = state.selectExpr("max((visits - before) / first)", "sum(visits)").first()
-        if share is None or share <= tolerance / (1 + tolerance):
-            return state.select("node", (F.col("visits") / visits).alias("score"))
+        error, visits = state.selectExpr(spread, "sum(visits)").first()
+        if error <= tolerance / (1 + tolerance):
+            break
+        if stretch in _EXTRAPOLATE_AFTER:
+            state = _extrapolated(state, damping)
+    return state.select("node", (F.col("visits") / visits).alias("score"))
 
 
 def _vote(adjacency: _Adjacency, state: DataFrame, hub_degree: int, step: int) -> DataFrame:
