@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
-MINUTE = timedelta(minutes=1)
 BUCKET = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)

@@ -20,6 +20,9 @@ class Fold(NamedTuple):
     value: Column | str
 
 
+Folds = Mapping[str, Fold]
+
+
 def total(value: Column | str) -> Fold:
     """The sum; 0 over no rows."""
     return Fold(F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right), value)
@@ -41,37 +44,23 @@ def _frames(keys: Sequence[str], order: Order) -> tuple[WindowSpec, WindowSpec]:
     return window.rowsBetween(first, -1), window.rowsBetween(first, Window.unboundedFollowing)
 
 
-def accumulate_in_blocks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    block: Column | None,
-    earlier: Mapping[str, Fold],
-    overall: Mapping[str, Fold] | None = None,
+def accumulate(
+    rows: DataFrame, keys: Sequence[str], order: Order, earlier: Folds, overall: Folds | None = None
 ) -> DataFrame:
     """Add aggregates over the ``earlier`` rows of each row's group, and over it ``overall``.
 
-    ``block`` cuts the groups into pieces and must never fall along ``order``. Pieces are sorted and
-    folded in different tasks, and only one summary row per piece meets the rest of its group. Pass
-    ``None`` for groups that are known to be small. ``keys`` must not be null. Rows that tie in
-    ``order`` follow each other in any order.
+    A global sort cuts the rows into ranges of equal size, whatever their values. Each range is
+    folded in its own task, and only one summary row per range meets the rest of its group. Where
+    ranges end differs from run to run, so they are stored before they are used.
+
+    ``keys`` must not be null. Rows that tie in ``order`` stay together and follow in any order.
     """
     overall = overall or {}
-    if block is None:
-        before, whole = _frames(keys, order)
-        return rows.select(
-            "*",
-            *(
-                fold.merge(fold.aggregate(fold.value).over(before), F.lit(None)).alias(name)
-                for name, fold in earlier.items()
-            ),
-            *(fold.aggregate(fold.value).over(whole).alias(name) for name, fold in overall.items()),
-        )
-
-    piece = [*keys, "_block"]
-    pieces = rows.withColumn("_block", block)
+    piece = [*keys, "_range"]
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    pieces = materialize(ranges)
     rows_before, _ = _frames(piece, order)
-    pieces_before, all_pieces = _frames(keys, ["_block"])
+    pieces_before, all_pieces = _frames(keys, ["_range"])
     summaries = pieces.groupBy(*piece).agg(
         *(fold.aggregate(fold.value).alias(name) for name, fold in {**earlier, **overall}.items())
     )
@@ -80,6 +69,9 @@ def accumulate_in_blocks(
         *(fold.aggregate(n).over(pieces_before).alias(f"_to_{n}") for n, fold in earlier.items()),
         *(fold.aggregate(n).over(all_pieces).alias(n) for n, fold in overall.items()),
     )
+    # Hashing would put several ranges in some tasks and none in others.
+    tasks = pieces.rdd.getNumPartitions() or 1
+    pieces, carried = (side.repartitionById(tasks, "_range") for side in (pieces, carried))
     within = pieces.withColumns(
         {name: fold.aggregate(fold.value).over(rows_before) for name, fold in earlier.items()}
     )
@@ -87,20 +79,17 @@ def accumulate_in_blocks(
     return within.join(carried, piece).select(*rows.columns, *merged, *overall)
 
 
-def accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    earlier: Mapping[str, Fold],
-    overall: Mapping[str, Fold] | None = None,
+def accumulate_small(
+    rows: DataFrame, keys: Sequence[str], order: Order, earlier: Folds, overall: Folds | None = None
 ) -> DataFrame:
-    """``accumulate_in_blocks`` for any order: the blocks are the partitions of a global sort.
-
-    Where those partitions end differs from run to run, so they are stored before they are used.
-    """
-    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    stored, block = materialize(ranges), F.col("_range")
-    return accumulate_in_blocks(stored, keys, order, block, earlier, overall).drop("_range")
+    """``accumulate`` as plain windows, for groups that are known to fit in a task."""
+    before, whole = _frames(keys, order)
+    running = (
+        fold.merge(fold.aggregate(fold.value).over(before), F.lit(None)).alias(name)
+        for name, fold in earlier.items()
+    )
+    final = (fold.aggregate(fold.value).over(whole).alias(n) for n, fold in (overall or {}).items())
+    return rows.select("*", *running, *final)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

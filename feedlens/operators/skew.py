@@ -5,25 +5,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.periods import MINUTE, slot_number
 from feedlens.operators.joins import attach
+from feedlens.operators.ordered import accumulate, accumulate_small
+from feedlens.session import shuffle_tasks
+
+Accumulate = Callable[..., DataFrame]
 
 _CLASSES_PER_TASK = 16
 _HEAVY_SHARE_OF_TASK = 0.5
 _NUMBERS_PER_CHUNK = 10_000
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def heavy_groups(events: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for every group that would take half a task's fair share of rows.
 
     Rows are counted per class of key hashes, which needs no shuffle of the keys themselves. At most
     two classes per task can be heavy, whatever the data. ``None`` means that no group is.
     """
-    tasks = _shuffle_tasks(events)
+    tasks = shuffle_tasks(events.sparkSession)
     hash_class = F.pmod(F.xxhash64(*keys), F.lit(tasks * _CLASSES_PER_TASK))
     sizes = events.groupBy(hash_class.alias("hash_class")).count()
     limit = sizes.agg((F.sum("count") * _HEAVY_SHARE_OF_TASK / tasks).alias("limit"))
@@ -31,27 +30,25 @@ def heavy_groups(events: DataFrame, keys: Sequence[str]) -> Column | None:
     return hash_class.isin([row.hash_class for row in heavy]) if heavy else None
 
 
-def analyse_in_time_order(
-    events: DataFrame,
-    keys: Sequence[str],
-    analyse: Callable[[DataFrame, Column | None], DataFrame],
+def analyse_in_order(
+    events: DataFrame, keys: Sequence[str], analyse: Callable[[DataFrame, Accumulate], DataFrame]
 ) -> DataFrame:
-    """Apply ``analyse(events, block)`` to all groups; ``block`` is for ``accumulate_in_blocks``.
+    """Apply ``analyse(events, accumulate)`` to all groups, with the ``accumulate`` that suits them.
 
     Ordinary groups are shuffled once, by their keys, and every step of ``analyse`` that groups by
     those keys runs in that one stage. In heavy groups, equal events are first merged, and the rest
-    is spread over tasks minute by minute. Either way, a row stands for some ``copies``.
+    is spread over many tasks. Either way, a row stands for some ``copies`` of an event.
     """
 
     def analyse_ordinary(rows: DataFrame) -> DataFrame:
-        return analyse(rows.repartition(*keys).withColumn("copies", F.lit(1).cast("long")), None)
+        single = rows.repartition(*keys).withColumn("copies", F.lit(1).cast("long"))
+        return analyse(single, accumulate_small)
 
     is_heavy = heavy_groups(events, keys)
     if is_heavy is None:
         return analyse_ordinary(events)
     merged = events.where(is_heavy).groupBy(*events.columns).agg(F.count("*").alias("copies"))
-    heavy = analyse(merged, slot_number("time", MINUTE))
-    return analyse_ordinary(events.where(~is_heavy)).unionByName(heavy)
+    return analyse_ordinary(events.where(~is_heavy)).unionByName(analyse(merged, accumulate))
 
 
 def up_to(rows: DataFrame, limit: str, name: str) -> DataFrame:
@@ -64,6 +61,6 @@ def up_to(rows: DataFrame, limit: str, name: str) -> DataFrame:
     numbers = F.sequence("_first", F.least(F.col("_first") + (_NUMBERS_PER_CHUNK - 1), last))
     return (
         rows.withColumn("_first", chunks)
-        .repartition(_shuffle_tasks(rows))
+        .repartition(shuffle_tasks(rows.sparkSession))
         .select(*rows.columns, F.explode(numbers).alias(name))
     )

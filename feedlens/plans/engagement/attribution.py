@@ -1,20 +1,20 @@
 """Tying each like to the view that led to it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import is_like, is_view
 from feedlens.functions.periods import seconds_between
-from feedlens.operators.ordered import accumulate_in_blocks, greatest
-from feedlens.operators.skew import analyse_in_time_order
+from feedlens.operators.ordered import greatest
+from feedlens.operators.skew import Accumulate, analyse_in_order
 
 _PAIR = ["user_id", "post_id"]
 
 
-def _attribute(rows: DataFrame, block: Column | None) -> DataFrame:
+def _attribute(rows: DataFrame, accumulate: Accumulate) -> DataFrame:
     last_view = {"viewed_at": greatest(F.when(~F.col("is_like"), F.col("time")))}
     return (
-        accumulate_in_blocks(rows, _PAIR, ["time", "is_like"], block, last_view)
+        accumulate(rows, _PAIR, ["time", "is_like"], last_view)
         .where("is_like")
         .groupBy(*_PAIR, F.col("time").alias("liked_at"))
         .agg(F.sum("copies").alias("like_rows"), F.max("viewed_at").alias("viewed_at"))
@@ -30,4 +30,4 @@ def attribute_likes(feed: DataFrame) -> DataFrame:
     """
     rows = feed.where(F.col("post_id").isNotNull() & (is_view() | is_like()))
     events = rows.select(*_PAIR, "time", is_like().alias("is_like"))
-    return analyse_in_time_order(events, _PAIR, _attribute)
+    return analyse_in_order(events, _PAIR, _attribute)

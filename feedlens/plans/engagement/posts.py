@@ -1,6 +1,6 @@
 """The reach and the life of posts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import (
@@ -14,8 +14,8 @@ from feedlens.functions.metrics import (
 )
 from feedlens.functions.periods import DAY, day_number, shifted
 from feedlens.operators.joins import lookup
-from feedlens.operators.ordered import accumulate_in_blocks, least, top_k, total
-from feedlens.operators.skew import analyse_in_time_order
+from feedlens.operators.ordered import least, top_k, total
+from feedlens.operators.skew import Accumulate, analyse_in_order
 
 
 def daily_top_posts(feed: DataFrame, k: int = 10) -> DataFrame:
@@ -36,12 +36,11 @@ def daily_top_posts(feed: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _lifetimes(rows: DataFrame, block: Column | None) -> DataFrame:
-    moments = accumulate_in_blocks(
+def _lifetimes(rows: DataFrame, accumulate: Accumulate) -> DataFrame:
+    moments = accumulate(
         rows.selectExpr("*", "if(viewed, copies, 0) AS views", "if(liked, copies, 0) AS likes"),
         keys=["post_id"],
-        order=["time"],
-        block=block,
+        order=["time", "user_id"],
         earlier={"views_before": total("views")},
         overall={"all_views": total("views"), "first_seen": least("time")},
     )
@@ -68,4 +67,4 @@ def post_lifetimes(feed: DataFrame) -> DataFrame:
     rows = feed.where("post_id IS NOT NULL").select(
         "post_id", "time", "user_id", is_view().alias("viewed"), is_like().alias("liked")
     )
-    return analyse_in_time_order(rows, ["post_id"], _lifetimes)
+    return analyse_in_order(rows, ["post_id"], _lifetimes)

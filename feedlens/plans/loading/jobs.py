@@ -108,11 +108,11 @@ def slices_late_merge(
 ) -> DataFrame:
     """Merge new and late rows into the slice table, and return it with what each slice underwent.
 
-    An empty table is first filled from the rows that were loaded before ``loaded_since``.
+    A new table is first filled from the rows that were loaded before ``loaded_since``.
     """
     target = slices.slice_table(warehouse or Warehouse.scratch(spark), table)
     feed, messages = read_logs(spark, data_dir)
-    if target.read().isEmpty():
+    if target.is_new():
         is_old = F.col("loaded_at") < as_utc(loaded_since)
         target.replace(slices.daily_slices(feed.where(is_old), messages.where(is_old)))
     changes = slices.merge_arrivals(feed, messages, target, loaded_since)

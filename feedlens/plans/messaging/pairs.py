@@ -1,16 +1,16 @@
 """Volume, reciprocity and reply speed between any two people who exchange messages."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.periods import seconds_between
-from feedlens.operators.ordered import accumulate_in_blocks, greatest
-from feedlens.operators.skew import analyse_in_time_order
+from feedlens.operators.ordered import greatest
+from feedlens.operators.skew import Accumulate, analyse_in_order
 
 _CONVERSATION = ["lesser_id", "greater_id"]
 
 
-def _summarize(rows: DataFrame, block: Column | None) -> DataFrame:
+def _summarize(rows: DataFrame, accumulate: Accumulate) -> DataFrame:
     direction = [*_CONVERSATION, "user_id", "receiver_id"]
     order = ["time", "user_id"]
     gap = seconds_between("previous.time", "time")
@@ -18,7 +18,7 @@ def _summarize(rows: DataFrame, block: Column | None) -> DataFrame:
     reply_seconds = F.when(F.col("previous.user_id") != F.col("user_id"), gap)
     previous = {"previous": greatest(F.struct(*order))}
     return (
-        accumulate_in_blocks(rows, _CONVERSATION, order, block, previous)
+        accumulate(rows, _CONVERSATION, order, previous)
         .groupBy(*direction)
         .agg(
             F.sum("copies").alias("messages"),
@@ -44,4 +44,4 @@ def correspondence(messages: DataFrame) -> DataFrame:
         "receiver_id",
         "time",
     )
-    return analyse_in_time_order(rows, _CONVERSATION, _summarize)
+    return analyse_in_order(rows, _CONVERSATION, _summarize)

@@ -12,12 +12,11 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.metrics import is_like
+from feedlens.functions.metrics import is_like, sum_if
 from feedlens.functions.periods import DAY, as_utc, seconds_between
 from feedlens.operators.joins import attach, lookup
 from feedlens.operators.ordered import number_rows, top_k
 from feedlens.operators.ranges import between
-from feedlens.operators.series import each_of
 from feedlens.operators.skew import up_to
 from feedlens.plans.models.fitting import assign_clusters
 from feedlens.sources.shared import materialize
@@ -79,16 +78,14 @@ def _taste_scores(history: DataFrame, members: DataFrame, tastes: int) -> DataFr
         .groupBy("post_id", "taste")
         .agg(F.sum("attention").alias("attention"))
     )
-    own_attention = F.sum(F.when(F.col("taste") == F.col("for_taste"), F.col("attention")))
-    posts = (
-        paid.withColumn("for_taste", each_of(range(tastes)))
-        .groupBy("post_id", F.col("for_taste"))
-        .agg(own_attention.alias("own"), F.sum("attention").alias("all"))
-        .withColumnRenamed("for_taste", "taste")
+    paid_by = dict(paid.groupBy("taste").sum("attention").collect())
+    overall = _WEIGHT_OF_EVERYONE * F.sum("attention") / (sum(paid_by.values()) or 1)
+    scores = (
+        sum_if(F.col("taste") == taste, "attention") / paid_by.get(taste, 1) + overall
+        for taste in range(tastes)
     )
-    sums = posts.groupBy("taste").agg(F.sum("own").alias("own_sum"), F.sum("all").alias("all_sum"))
-    score = F.expr(f"zeroifnull(own / own_sum) + {_WEIGHT_OF_EVERYONE}D * all / all_sum")
-    return attach(posts, sums, ["taste"]).select("taste", "post_id", score.alias("score"))
+    posts = paid.groupBy("post_id").agg(F.array(*scores).alias("scores"))
+    return posts.select("post_id", F.posexplode("scores").alias("taste", "score"))
 
 
 def best_unseen(members: DataFrame, scores: DataFrame, seen: DataFrame, k: int) -> DataFrame:

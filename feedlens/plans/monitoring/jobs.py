@@ -58,7 +58,7 @@ def bucket_refresh(
     """
     target = buckets.bucket_table(warehouse or Warehouse.scratch(spark), table)
     feed, messages = read_logs(spark, data_dir)
-    is_new = target.read().isEmpty()
+    is_new = target.is_new()
     for number, now in enumerate(polls):
         buckets.refresh_buckets(feed, messages, target, now, is_first=is_new and number == 0)
     return target.read().drop("date")

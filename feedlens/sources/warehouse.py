@@ -41,6 +41,10 @@ class Table:
     partition_by: tuple[str, ...] = ()
     large: bool = False
 
+    def is_new(self) -> bool:
+        """Whether nothing has been written to it yet."""
+        return not has_data_files(self.spark, self.location)
+
     def read(self) -> DataFrame:
         """The rows that are stored now."""
         self.spark.catalog.refreshTable(self.name)
@@ -95,15 +99,18 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of the rows with the same partition and non-null ``keys``."""
-        rows = materialize(rows)
-        kept = self.read_near(rows).join(rows, [*self.partition_by, *keys], "left_anti")
-        merged = kept.unionByName(rows.select(*kept.columns))
-        self.replace(merged if self.partition_by else materialize(merged))
+        if not self.is_new():
+            rows = materialize(rows)
+            kept = self.read_near(rows).join(rows, [*self.partition_by, *keys], "left_anti")
+            rows = materialize(kept.unionByName(rows.select(*kept.columns)))
+        self.replace(rows)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose non-null ``keys`` their partition does not hold yet."""
-        stored = self.read_near(rows, keys).select(*self.partition_by, *keys)
-        self.append(rows.join(stored, stored.columns, "left_anti"))
+        if not self.is_new():
+            stored = self.read_near(rows, keys).select(*self.partition_by, *keys)
+            rows = rows.join(stored, stored.columns, "left_anti")
+        self.append(rows)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once. Nothing else may write to the table then."""
@@ -125,6 +132,7 @@ class Warehouse:
         self.spark = spark
         self.database = _checked(database)
         self.location = make_folder(spark, location)
+        self._recovered: set[str] = set()
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
             args={"name": self.database, "location": self.location},
@@ -161,6 +169,10 @@ class Warehouse:
             require_columns(self.spark.table(table.name), table.name, columns)
         else:
             self._create(table, columns)
+        if partition_by and name not in self._recovered and not table.is_new():
+            # Even a metastore misses partitions whose writer crashed before registering them.
+            self.spark.catalog.recoverPartitions(table.name)
+        self._recovered.add(name)
         return table
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
@@ -185,8 +197,7 @@ class Warehouse:
 
     def _create(self, table: Table, columns: Mapping[str, str]) -> None:
         make_folder(self.spark, table.location)
-        has_rows = has_data_files(self.spark, table.location)
-        if has_rows:
+        if not table.is_new():
             in_files = {name: columns[name] for name in columns if name not in table.partition_by}
             require_columns(self.spark.read.parquet(table.location), table.name, in_files)
         partitions = ", ".join(table.partition_by)
@@ -196,5 +207,3 @@ class Warehouse:
             + (f" PARTITIONED BY ({partitions})" if partitions else ""),
             args={"location": table.location},
         )
-        if has_rows and partitions:
-            self.spark.catalog.recoverPartitions(table.name)

@@ -26,21 +26,15 @@ def frame(spark, records):
     return spark.createDataFrame(records, "key string, step long, value long")
 
 
-@pytest.mark.parametrize("blocks", ["none", "given", "ranges"])
-def test_running_aggregates_do_not_depend_on_the_blocks(frame, records, blocks):
+@pytest.mark.parametrize("accumulate", [ordered.accumulate, ordered.accumulate_small])
+def test_running_aggregates_match_a_direct_computation(frame, records, accumulate):
     expected = []
     for key, step, value in records:
         group = [(s, v) for k, s, v in records if k == key and v is not None]
         before = [v for s, v in group if s < step]
         lowest = min(v for _, v in group)
         expected.append((key, step, value, sum(before), max(before, default=None), lowest))
-
-    if blocks == "ranges":
-        folded = ordered.accumulate(frame, ["key"], ["step"], FOLDS, OVERALL)
-    else:
-        block = F.expr("step div 7") if blocks == "given" else None
-        folded = ordered.accumulate_in_blocks(frame, ["key"], ["step"], block, FOLDS, OVERALL)
-    assert rows(folded) == sorted(expected)
+    assert rows(accumulate(frame, ["key"], ["step"], FOLDS, OVERALL)) == sorted(expected)
 
 
 def test_mid_ranks_match_pandas(frame, records):

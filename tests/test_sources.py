@@ -53,6 +53,15 @@ def test_a_new_catalog_adopts_the_stored_files(spark, warehouse, table):
     assert rows(reopened.table("notes", SCHEMA, table.partition_by).read()) == rows(table.read())
 
 
+def test_files_that_a_crash_left_unregistered_are_not_doubled(spark, warehouse, frame):
+    table = warehouse.table("notes", SCHEMA, ["day"])
+    table.append(frame((1, "a", MONDAY)))
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (day = '{MONDAY}')")
+    retried = Warehouse(spark, warehouse.location, warehouse.database)
+    retried.table("notes", SCHEMA, ["day"]).insert_missing(frame((1, "a", MONDAY)), ["id"])
+    assert rows(table.read(), "id") == [(1,)]
+
+
 def test_a_database_cannot_be_opened_at_another_location(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="choose another name"):
         Warehouse(spark, str(tmp_path), warehouse.database)
