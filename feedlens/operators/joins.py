@@ -2,15 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.session import shuffle_tasks
 from feedlens.sources.shared import materialize
 
 # Lookups have a few narrow columns, so this many rows take some tens of megabytes per executor.
 BROADCAST_SETTING = "spark.feedlens.broadcastRows"
 BROADCAST_ROWS = 500_000
 
+_CLASSES_PER_TASK = 16
+_HEAVY_SHARE_OF_TASK = 0.5
+
+
+def fits_broadcast(table: DataFrame, rows: int) -> bool:
+    """Whether ``table``, which has at most ``rows`` narrow rows, may be sent to every executor."""
+    return rows <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
+
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     """Mark ``table``, which has at most ``rows`` rows, to be broadcast if that is few enough.
@@ -18,8 +27,7 @@ def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     Otherwise it is marked for a shuffle, so that the planner does not broadcast either side on a
     guess. The mark passes on to whatever is derived from the result: use that only to join with.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
-    return table.hint("broadcast" if rows <= limit else "merge")
+    return table.hint("broadcast" if fits_broadcast(table, rows) else "merge")
 
 
 def lookup(table: DataFrame) -> DataFrame:
@@ -41,3 +49,40 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> Dat
         return rows.join(lookup(summary), list(keys), "left")
     packed = summary.select(F.struct(*summary.columns)).scalar()
     return rows.withColumn("_summary", packed).select(*rows.columns, "_summary.*")
+
+
+def heavy_classes(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, dict[int, int]]:
+    """A class for each key, and into how many parts each of the heavy classes should be cut.
+
+    A class is heavy if it would take over half a task's fair share of rows. Rows are counted per
+    class of key hashes, which needs no shuffle of the keys themselves. At most two classes per task
+    can be heavy, whatever the data.
+    """
+    tasks = shuffle_tasks(rows.sparkSession)
+    typed = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+    hash_class = F.pmod(F.xxhash64(*typed), F.lit(tasks * _CLASSES_PER_TASK))
+    sizes = rows.groupBy(hash_class.alias("hash_class")).count()
+    limit = sizes.agg((F.sum("count") * _HEAVY_SHARE_OF_TASK / tasks).alias("limit"))
+    heavy = attach(sizes, limit).where(F.col("count") > F.col("limit"))
+    return hash_class, dict(heavy.selectExpr("hash_class", "ceil(count / limit)").collect())
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, of which any key may hold a large share, with a narrow ``table`` of the keys.
+
+    A small table is broadcast. Otherwise the rows of heavy keys are salted by a hash of all their
+    columns and their table rows are repeated for each salt, which reads the keys of ``rows`` twice.
+    """
+    stored = materialize(table)
+    if fits_broadcast(stored, stored.count()):
+        return rows.join(stored.hint("broadcast"), list(keys), how)
+    hash_class, parts = heavy_classes(rows, keys)
+    if not parts:
+        return rows.join(stored.hint("merge"), list(keys), how)
+    by_class = F.expr(f"map({', '.join(f'{key}L, {count}L' for key, count in parts.items())})")
+    salts = F.coalesce(F.try_element_at(by_class, hash_class), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
+    repeated = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

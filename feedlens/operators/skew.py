@@ -5,29 +5,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.joins import attach
+from feedlens.operators.joins import heavy_classes
 from feedlens.operators.ordered import accumulate, accumulate_small
 from feedlens.session import shuffle_tasks
 
 Accumulate = Callable[..., DataFrame]
 
-_CLASSES_PER_TASK = 16
-_HEAVY_SHARE_OF_TASK = 0.5
 _NUMBERS_PER_CHUNK = 10_000
 
 
 def heavy_groups(events: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for every group that would take half a task's fair share of rows.
 
-    Rows are counted per class of key hashes, which needs no shuffle of the keys themselves. At most
-    two classes per task can be heavy, whatever the data. ``None`` means that no group is.
+    ``None`` means that no group would.
     """
-    tasks = shuffle_tasks(events.sparkSession)
-    hash_class = F.pmod(F.xxhash64(*keys), F.lit(tasks * _CLASSES_PER_TASK))
-    sizes = events.groupBy(hash_class.alias("hash_class")).count()
-    limit = sizes.agg((F.sum("count") * _HEAVY_SHARE_OF_TASK / tasks).alias("limit"))
-    heavy = attach(sizes, limit).where(F.col("count") > F.col("limit")).collect()
-    return hash_class.isin([row.hash_class for row in heavy]) if heavy else None
+    hash_class, parts = heavy_classes(events, keys)
+    return hash_class.isin(list(parts)) if parts else None
 
 
 def analyse_in_order(
