@@ -19,9 +19,9 @@ from feedlens.sources.shared import materialize
 MAX_EXAMPLES = 2000
 
 _HELD_OUT_EVERY = 4
-_VARIANTS = 12
+_VARIANTS = 6
 _ONE_WORD_LOST_IN = 10
-_PENALTY = 1e-3
+_PENALTY = 2e-4
 _TEMPERATURES = [0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8]
 _UNKNOWN_SHIFTS = [step / 2 for step in range(-6, 7)]
 

@@ -2,106 +2,94 @@
 
 UNKNOWN = "unknown"
 
-NOTICES = {
-    "agpl": (
-        "You can redistribute it and modify it under the terms of the GNU Affero General Public "
-        "License as published by the Free Software Foundation.",
-        "Licensed under the GNU Affero General Public License.",
-        "SPDX-License-Identifier: AGPL-3.0-only",
-        "The server is distributed under the Affero GPL.",
-        "Released under the AGPL.",
-        "License: AGPLv3",
+# Sentences in which a licence is named.
+_LEAD_INS = (
+    "Licensed under {}.",
+    "This work is licensed under the {}.",
+    "Released under the {}.",
+    "Distributed under the terms of the {}.",
+    "SPDX-License-Identifier: {}",
+)
+
+# The names that each family goes by. Licences of other families are unknown.
+_NAMES = {
+    "agpl": ("GNU Affero General Public License", "Affero GPL", "AGPL-3.0", "AGPLv3"),
+    "apache": ("Apache License, Version 2.0", "Apache-2.0", "Apache Software License"),
+    "bsd": ("BSD License", "BSD-3-Clause", "2-clause BSD license"),
+    "cc-by": (
+        "Creative Commons Attribution 4.0 International License",
+        "Creative Commons Attribution License",
+        "CC BY 4.0",
+        "CC-BY-3.0",
+    ),
+    "cc-by-nc": (
+        "Creative Commons Attribution-NonCommercial 4.0 International License",
+        "Creative Commons Attribution-NonCommercial-ShareAlike License",
+        "CC BY-NC 4.0",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
+    ),
+    "cc-by-nd": ("Creative Commons Attribution-NoDerivatives License", "CC BY-ND 4.0"),
+    "cc-by-sa": ("Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0"),
+    "gpl": (
+        "GNU General Public License, version 3",
+        "GNU General Public License",
+        "GNU GPL",
+        "GPL-2.0-or-later",
+        "GPLv2",
+        "GPLv3",
+    ),
+    "lgpl": (
+        "GNU Lesser General Public License, version 3",
+        "GNU Library General Public License",
+        "LGPL-2.1",
+        "LGPLv3",
     ),
-    "apache": (
-        "Licensed under the Apache License, Version 2.0; you may not use this file except in "
-        "compliance with the License.",
-        "Licensed under the Apache License, Version 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
-        "This project is available under the Apache License.",
-        "You may obtain a copy of the License at www.apache.org/licenses/LICENSE-2.0",
-        "Released under the Apache 2.0 license.",
+    "mit": ("MIT License", "MIT", "Expat license"),
+    "mpl": ("Mozilla Public License, version 2.0", "MPL-2.0"),
+    "public-domain": ("CC0 1.0 Universal", "CC0", "Unlicense"),
+    UNKNOWN: (
+        "Artistic License 2.0",
+        "Boost Software License, Version 1.0",
+        "Eclipse Public License, version 2.0",
+        "GNU Free Documentation License",
+        "Open Government Licence",
+        "Zlib",
     ),
+}
+
+# Standard clauses that name no licence, and ordinary prose, much of it with the same words.
+_SENTENCES = {
+    "agpl": ("You should have received a copy of the GNU Affero General Public License.",),
+    "apache": ("You may obtain a copy of the License at www.apache.org/licenses/LICENSE-2.0",),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met.",
-        "Licensed under the BSD License.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "Distributed under the 2-clause BSD license.",
         "Use of this source code is governed by a BSD-style license.",
     ),
-    "cc-by": (
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Licensed under CC BY 4.0.",
-        "SPDX-License-Identifier: CC-BY-3.0",
-        "Text is available under the CC BY 4.0 license.",
-        "Distributed under the terms of the Creative Commons Attribution License.",
-    ),
-    "cc-by-nc": (
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-        "License.",
-        "Licensed under CC BY-NC 4.0.",
-        "SPDX-License-Identifier: CC-BY-NC-SA-3.0",
-        "Photos are shared under the CC BY-NC license.",
-        "Creative Commons Attribution-NonCommercial-ShareAlike License.",
-        "Creative Commons Attribution-NonCommercial-NoDerivatives License.",
-        "Available under CC BY-NC-ND.",
-    ),
-    "cc-by-nd": (
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International "
-        "License.",
-        "Licensed under CC BY-ND 4.0.",
-        "Creative Commons Attribution-NoDerivs License.",
-        "Republish this under the CC BY-ND license.",
-    ),
-    "cc-by-sa": (
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
-        "License.",
-        "Licensed under CC BY-SA 4.0.",
-        "Available under the Creative Commons Attribution-Share Alike License.",
-        "User contributions are licensed under CC BY-SA.",
-    ),
     "gpl": (
-        "You can redistribute it and modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation.",
-        "Licensed under the GNU General Public License, version 3.",
-        "SPDX-License-Identifier: GPL-2.0-or-later",
-        "You should have received a copy of the GNU General Public License along with this program.",
-        "Released under the GNU GPL.",
-        "License: GPLv2",
-        "License: GPLv3",
+        "You can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation.",
+        "You should have received a copy of the GNU General Public License.",
     ),
     "lgpl": (
-        "You can redistribute it and modify it under the terms of the GNU Lesser General Public "
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
         "License as published by the Free Software Foundation.",
-        "Licensed under the GNU Library General Public License.",
-        "SPDX-License-Identifier: LGPL-2.1-only",
-        "See the GNU Lesser General Public License for more details.",
-        "Released under the GNU LGPL.",
-        "Licensed under the GNU Lesser General Public License, version 3.",
-        "License: LGPLv3",
+        "You should have received a copy of the GNU Lesser General Public License.",
     ),
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files.",
-        "Released under the MIT License.",
-        "SPDX-License-Identifier: MIT",
-        "This project is licensed under the terms of the MIT license.",
         "The above copyright notice and this permission notice shall be included in all copies or "
         "substantial portions of the Software.",
-        "Licensed under the MIT license.",
-        "License: MIT",
-    ),
-    "mpl": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License.",
-        "SPDX-License-Identifier: MPL-2.0",
-        "Distributed under the MPL 2.0 license.",
     ),
+    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License.",),
     "proprietary": (
         "All rights reserved.",
+        "Copyright the publisher, all rights reserved worldwide.",
+        "All rights reserved by the author.",
         "No part of this publication may be reproduced without prior written permission.",
         "Unauthorized copying of this file is strictly prohibited. Proprietary and confidential.",
-        "Copyright the publisher, all rights reserved worldwide.",
         "Alle Rechte vorbehalten.",
         "Tous droits réservés.",
         "Todos los derechos reservados.",
@@ -109,15 +97,12 @@ NOTICES = {
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
-        "SPDX-License-Identifier: CC0-1.0",
-        "The data is released under CC0 into the public domain.",
         "The author has waived all copyright and related or neighboring rights to this work.",
-        "Licensed under CC0 1.0 Universal.",
-        "Released under the Unlicense.",
     ),
     UNKNOWN: (
         "She renewed her driving license at the office on Monday.",
         "He studied at MIT and now teaches software design.",
+        "Researchers at MIT released a report on public transport.",
         "The Apache helicopter landed near the river.",
         "Restart the Apache server after you modify this file.",
         "The museum is open to the general public, free of charge.",
@@ -127,15 +112,7 @@ NOTICES = {
         "The House of Commons debated the creative industries.",
         "A gnu is a large antelope.",
         "Mozilla published a new version of its browser.",
-        "Researchers at MIT released a report on public transport.",
         "The restaurant is licensed under the terms of the local act.",
-        "Licensed under the Eclipse Public License, version 2.0.",
-        "Distributed under the Boost Software License, Version 1.0.",
-        "This font is licensed under the SIL Open Font License.",
-        "SPDX-License-Identifier: Zlib",
-        "This work is licensed under the Open Government Licence.",
-        "Released under the Artistic License 2.0.",
-        "SPDX-License-Identifier: EUPL-1.2",
         "The source code and the documentation are available in the project files.",
         "A domain name is registered in a public record.",
         "The attribution of this work to the painter is in doubt.",
@@ -143,8 +120,12 @@ NOTICES = {
         "See the license file for details.",
         "Copyright law protects the author of a work.",
         "It rained all day.",
-        "The cat slept on the warm stones.",
-        "Nobody came to the meeting.",
         "Prices rose again in spring.",
     ),
 }
+
+NOTICES = {
+    family: [lead_in.format(name) for name in _NAMES.get(family, ()) for lead_in in _LEAD_INS]
+    + list(_SENTENCES.get(family, ()))
+    for family in _NAMES | _SENTENCES
+}

@@ -32,6 +32,7 @@ RATIOS = {
     "capital_share": ("n_capitals", "n_letters"),
     "stop_word_share": ("n_stop_words", "n_words"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
+    "doubled_word_share": ("n_doubled_words", "n_words"),
     "repeated_line_share": ("n_dup_lines", "n_lines"),
     "bullet_line_share": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_share": ("n_ellipsis_lines", "n_lines"),
@@ -68,10 +69,11 @@ RULES = (
     Rule("n_words", least=10, most=100_000),
     Rule("mean_word_length", least=2.5, most=12),
     Rule("symbols_per_word", most=0.1),
-    Rule("letter_share", least=0.6),
+    Rule("letter_share", least=0.5, from_words=25),
     Rule("capital_share", most=0.5),
     Rule("stop_word_share", least=0.04, from_words=50),
     Rule("repeated_word_share", most=0.2),
+    Rule("doubled_word_share", most=0.3),
     Rule("repeated_line_share", most=0.4),
     Rule("bullet_line_share", most=0.9),
     Rule("ellipsis_line_share", most=0.3),
@@ -120,6 +122,7 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
             "n_capitals": characters(r"\p{Lu}"),
             "n_stop_words": F.size(F.filter(tokens, lambda w: F.lower(w).isin(list(stop_words)))),
             "n_repeat_words": _repeated_words(tokens),
+            "n_doubled_words": F.size(F.filter(tokens, lambda w, i: w == F.get(tokens, i - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s"))),

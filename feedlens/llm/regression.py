@@ -11,11 +11,11 @@ MAX_STEPS = 1000
 _ROWS_PER_TASK = 100_000
 
 
-def sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """A feature vector from ascending ``indices`` and their ``values``, built in the JVM."""
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+def sparse_vector(size: int, indices: str, values: str) -> Column:
+    """A feature vector from columns of ascending ``indices`` and their ``values``, in the JVM."""
+    parts = f"struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS `values`)"
+    described = F.expr(f"to_json(struct({parts} AS vector))")
+    return F.from_json(described, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def fit_to_convergence(regression: LogisticRegression, rows: DataFrame) -> LogisticRegressionModel:

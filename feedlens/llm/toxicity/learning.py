@@ -6,7 +6,6 @@ from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Matrices, Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +25,10 @@ MAX_NEW_ENTRIES = 2000
 
 _STEM_LETTERS = (4, 5)
 _MIN_TEXTS = 3
-_MIN_PRECISION = 0.75
-_PRIOR_VARIANCE = 4.0
+# The likelihood-ratio statistic that chance exceeds once in a thousand times.
+_MIN_EVIDENCE = 10.8
+_PRIOR_VARIANCE = 25.0
+_TOLERANCE = 1e-4
 _SLICE_BYTES = 1 << 23
 
 
@@ -51,25 +52,30 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _telling_entries(examples: DataFrame, limit: int) -> list[str]:
     """The words and stems that are found mostly in toxic texts, by their weight of evidence."""
     base_rate = examples.agg(F.avg("label")).first()[0]
-    if not base_rate:
+    if base_rate in (None, 0, 1):
         return []
-    precision = F.col("toxic") / F.col("texts")
-    counts = (
+    toxic, texts = F.col("toxic"), F.col("texts")
+    surprises = (
+        F.zeroifnull(found * F.log(found / (texts * rate)))
+        for found, rate in ((toxic, base_rate), (texts - toxic, 1 - base_rate))
+    )
+    telling = (
         examples.mapInArrow(_partial_counts, "entry string, texts long, toxic long")
         .groupBy("entry")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where((F.col("toxic") >= _MIN_TEXTS) & (precision > max(_MIN_PRECISION, base_rate)))
+        .where((toxic >= _MIN_TEXTS) & (toxic >= texts * max(0.5, base_rate)))
+        .withColumn("evidence", 2 * sum(surprises))
+        .where(F.col("evidence") > _MIN_EVIDENCE)
     )
-    evidence = F.col("toxic") * F.log(precision / base_rate)
-    return [row.entry for row in counts.orderBy(evidence.desc(), "entry").limit(limit).collect()]
+    return [row.entry for row in telling.orderBy(F.desc("evidence"), "entry").limit(limit).collect()]
 
 
 def _contradicted(matched: DataFrame) -> set[int]:
     """The entries that the labels show to be harmless more often than not."""
     votes = (
-        matched.select(F.explode("matches.entry").alias("entry"), "label", "weight")
+        matched.select(F.explode("matches.entry").alias("entry"), "label", "texts")
         .groupBy("entry")
-        .agg(F.expr("sum(weight * (1 - 2 * label))").alias("lead_of_clean"))
+        .agg(F.expr("sum(texts * (1 - 2 * label))").alias("lead_of_clean"))
     )
     return {row.entry for row in votes.where(F.col("lead_of_clean") >= _MIN_TEXTS).collect()}
 
@@ -79,9 +85,10 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend and reweigh ``start`` from all ``text, toxic`` rows, where ``toxic`` is 1 or 0.
 
-    Weights come from a logistic regression on the densities. They are never negative, and an entry
-    of ``start`` keeps at least its weight unless the labels contradict it. Rows without a label are
-    skipped, a null text is empty and repeated rows count. Without both labels nothing is learned.
+    Weights come from a logistic regression on the densities, in which both labels weigh the same.
+    They are never negative, and an entry of ``start`` keeps at least its weight unless the labels
+    contradict it. Rows without a label are skipped, a null text is empty and repeated rows count.
+    Without both labels nothing is learned.
     """
     examples = labelled.where("toxic IN (0, 1)").selectExpr(
         "coalesce(text, '') AS text", "double(toxic) AS label"
@@ -93,22 +100,29 @@ def learn_lexicon(
     matched = materialize(
         examples.select(match_densities("text", draft).alias("matches"), "label")
         .groupBy("matches", "label")
-        .agg(F.count("*").alias("weight"))
+        .agg(F.count("*").alias("texts"))
     )
-    if not draft.weights or matched.select("label").distinct().count() < 2:
+    sizes = dict(matched.groupBy("label").sum("texts").collect())
+    if not draft.weights or len(sizes) < 2:
         return start
 
-    contradicted = _contradicted(matched)
-    floors = [0.0 if n in contradicted else weight for n, weight in enumerate(draft.weights.values())]
     regression = LogisticRegression(
-        regParam=1 / (_PRIOR_VARIANCE * matched.agg(F.sum("weight")).first()[0]),
+        regParam=1 / (_PRIOR_VARIANCE * 2 * sizes[0]),
         standardization=False,
         weightCol="weight",
-        lowerBoundsOnCoefficients=Matrices.dense(1, len(floors), floors),
-        lowerBoundsOnIntercepts=Vectors.dense(start.bias),
+        tol=_TOLERANCE,
     )
-    features = sparse_vector(len(floors), F.col("matches.entry"), F.col("matches.density"))
-    model = fit_to_convergence(regression, matched.withColumn("features", features))
-    weights = (round(weight, 3) for weight in model.coefficients.toArray().tolist())
-    learned = {entry: weight for entry, weight in zip(draft.weights, weights) if weight > 0}
-    return Lexicon(learned, start.exceptions, round(model.intercept, 3))
+    columns = {
+        "features": sparse_vector(len(draft.weights), "matches.entry", "matches.density"),
+        "weight": F.col("texts") * F.when(F.col("label") == 1, sizes[0] / sizes[1]).otherwise(1),
+    }
+    model = fit_to_convergence(regression, matched.withColumns(columns))
+    contradicted, fitted = _contradicted(matched), model.coefficients.toArray().tolist()
+    # A lower bias takes greater weights to reach the same verdicts.
+    stretch = max(model.intercept / start.bias, 1) if start.bias < 0 else 1
+    weights = {
+        entry: round(max(fitted[number], 0 if number in contradicted else stretch * prior), 2)
+        for number, (entry, prior) in enumerate(draft.weights.items())
+    }
+    learned = {entry: weight for entry, weight in weights.items() if weight > 0}
+    return Lexicon(learned, start.exceptions, round(model.intercept, 2))
