@@ -5,10 +5,10 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +27,21 @@ from feedlens.streaming import jobs as streaming
 
 _SUBJECTS = (reporting, loading, monitoring, experiments, audience, engagement, messaging, models)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (*_SUBJECTS, streaming)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Job = Callable[..., DataFrame]
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' own public functions of a session and a data folder, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_of(*_SUBJECTS, streaming)
 
 _READERS = {
     str: str,
@@ -87,24 +96,24 @@ def _add_options(command: argparse.ArgumentParser, job: Callable, now: datetime)
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
 
-def build_parser(now: datetime) -> argparse.ArgumentParser:
+def build_parser(now: datetime, jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """The parser of all subcommands; scheduled jobs run as of ``now`` unless told otherwise."""
     parser = argparse.ArgumentParser(prog="feedlens", description="Run one analytics job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_options(command, job, now)
     return parser
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> None:
+def run(spark: SparkSession, options: argparse.Namespace, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the chosen job, and write or print its result."""
     arguments = dict(vars(options))
     job, data_dir, output, rows = (arguments.pop(key) for key in ("job", "data", "output", "show"))
     if "warehouse" in arguments:
         arguments["warehouse"] = Warehouse(spark, arguments["warehouse"], arguments.pop("database"))
-    result = JOBS[job](spark, data_dir, **arguments)
+    result = jobs[job](spark, data_dir, **arguments)
     if output:
         result.write.parquet(output)
         result = spark.read.parquet(output)
@@ -112,10 +121,10 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(rows, truncate=80)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job. A failure ends the process with an error, so that a scheduler can retry it."""
-    options = build_parser(datetime.now(UTC)).parse_args(arguments)
+    options = build_parser(datetime.now(UTC), jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("feedlens").setLevel(logging.INFO)
     with build_session(f"feedlens {options.job}") as spark:
-        run(spark, options)
+        run(spark, options, jobs)

@@ -67,16 +67,11 @@ def heavy_classes(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, dict[in
     return hash_class, dict(heavy.selectExpr("hash_class", "ceil(count / limit)").collect())
 
 
-def join_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_counted(
+    rows: DataFrame, stored: DataFrame, size: int, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, of which any key may hold a large share, with a narrow ``table`` of the keys.
-
-    A small table is broadcast. Otherwise the rows of heavy keys are salted by a hash of all their
-    columns and their table rows are repeated for each salt, which reads the keys of ``rows`` twice.
-    """
-    stored = materialize(table)
-    if fits_broadcast(stored, stored.count()):
+    """``join_lookup`` with a table that is materialized and known to have at most ``size`` rows."""
+    if fits_broadcast(stored, size):
         return rows.join(stored.hint("broadcast"), list(keys), how)
     hash_class, parts = heavy_classes(rows, keys)
     if not parts:
@@ -86,3 +81,15 @@ def join_lookup(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
     repeated = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, of which any key may hold a large share, with a narrow ``table`` of the keys.
+
+    A small table is broadcast. Otherwise the rows of heavy keys are salted by a hash of all their
+    columns and their table rows are repeated for each salt, which reads the keys of ``rows`` twice.
+    """
+    stored = materialize(table)
+    return join_counted(rows, stored, stored.count(), keys, how)
