@@ -111,6 +111,10 @@ class Page(HTMLParser):
             self._texts.append(Text(data, self._open[-1]))
             self._after_break &= data.isspace()
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Like a browser, read ``<![...>`` as a comment; the base class raises on most of them."""
+        return self.parse_bogus_comment(i, report)
+
     def _break_line(self) -> None:
         """One line break is white space; two in a row part paragraphs."""
         if self._after_break:

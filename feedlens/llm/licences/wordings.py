@@ -41,6 +41,7 @@ _NAMES = {
     ),
     "lgpl": (
         "GNU Lesser General Public License, version 3",
+        "GNU Lesser General Public License",
         "GNU Library General Public License",
         "LGPL-2.1",
         "LGPLv3",

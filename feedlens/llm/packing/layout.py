@@ -17,6 +17,8 @@ from feedlens.llm.packing.configurations import best_configurations
 # Pairs of a length and a number of pieces, longest first.
 Queue = deque[tuple[int, int]]
 
+_NEGLIGIBLE_WASTE = 5e-4
+
 _free = attrgetter("free")
 
 
@@ -103,3 +105,21 @@ def lay_out(histogram: Mapping[int, int], capacity: int, groups: int, small_shar
         for length, count in queue:
             rest[length] += count
     return best_fit(runs, rest, capacity)
+
+
+def tightest_layout(
+    histogram: Mapping[int, int], capacity: int, groups: int, small_shares: Iterable[float]
+) -> list[Run]:
+    """``lay_out`` with the one of ``small_shares`` that takes the fewest sequences.
+
+    A lower share lets the program combine more pieces, but rounds more of them up. The search ends
+    once a layout wastes hardly more than its last sequence.
+    """
+    least = sum(length * count for length, count in histogram.items()) / capacity
+    layouts = {}
+    for small_share in small_shares:
+        runs = lay_out(histogram, capacity, groups, small_share)
+        layouts.setdefault(sum(run.sequences for run in runs), runs)
+        if min(layouts) < least * (1 + _NEGLIGIBLE_WASTE) + 1:
+            break
+    return layouts[min(layouts)]

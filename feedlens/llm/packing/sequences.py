@@ -1,21 +1,20 @@
 """Packing pieces of documents into as few sequences as possible, without cutting any further."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.packing.layout import Run, lay_out
+from feedlens.llm.packing.layout import Run, tightest_layout
 from feedlens.operators.joins import lookup
 from feedlens.operators.ordered import number_rows
 from feedlens.operators.skew import up_to
 from feedlens.sources.shared import materialize
 
 GROUPS = 128
-# Rounding wastes room in a sequence that large pieces fill, so only pieces above a third are large.
-SMALL_SHARE = 1 / 3
+SMALL_SHARES = (1 / 3, 1 / 4, 1 / 6)
 
 _SLOT_COLUMNS = ("length", "first_rank", "pieces", "first_sequence", "copies", "first_offset")
 
@@ -34,7 +33,10 @@ def _slot_ranges(runs: Iterable[Run]) -> Iterator[dict[str, int]]:
 
 
 def pack(
-    pieces: DataFrame, capacity: int, groups: int = GROUPS, small_share: float = SMALL_SHARE
+    pieces: DataFrame,
+    capacity: int,
+    groups: int = GROUPS,
+    small_shares: Sequence[float] = SMALL_SHARES,
 ) -> DataFrame:
     """Give each ``doc_id, piece, length`` row a ``sequence_id`` and its ``offset`` there.
 
@@ -46,8 +48,8 @@ def pack(
     Only the histogram of lengths, at most ``capacity`` rows, leaves the executors. They rank the
     pieces of each length in range partitions and join them one to one with the layout's slots.
     """
-    if capacity < 1 or groups < 1 or not 0 < small_share < 1:
-        raise ValueError("capacity and groups must be positive, and small_share between 0 and 1")
+    if capacity < 1 or groups < 1 or not small_shares:
+        raise ValueError("capacity and groups must be positive, and small_shares not empty")
     stored = materialize(
         pieces.select(
             F.monotonically_increasing_id().alias("row_id"),
@@ -62,7 +64,7 @@ def pack(
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {capacity}")
 
-    layout = _slot_ranges(lay_out(histogram, capacity, groups, small_share))
+    layout = _slot_ranges(tightest_layout(histogram, capacity, groups, small_shares))
     ranges = pa.Table.from_pylist(list(layout), pa.schema((n, pa.int64()) for n in _SLOT_COLUMNS))
     slots = up_to(pieces.sparkSession.createDataFrame(ranges), "pieces", "nth").selectExpr(
         "length",

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedlens.errors import NotConverged
+
 MAX_STEPS = 1000
 
 _ROWS_PER_TASK = 100_000
@@ -24,5 +26,5 @@ def fit_to_convergence(regression: LogisticRegression, rows: DataFrame) -> Logis
     examples = rows.coalesce(rows.count() // _ROWS_PER_TASK + 1)
     model = regression.fit(examples, {regression.maxIter: MAX_STEPS})
     if model.summary.totalIterations >= MAX_STEPS:
-        raise ArithmeticError(f"the regression did not converge in {MAX_STEPS} steps")
+        raise NotConverged("the logistic regression", MAX_STEPS)
     return model
