@@ -3,7 +3,8 @@
 Removing an entity is not enough if the words that remain give it away. The corpus stands in for what
 an attacker knows. An entity c carries the information IC = -log p(c), of which a term t reveals
 PMI = log(p(c, t) / (p(c) p(t))). A term whose disclosure, PMI / IC, reaches the threshold is
-generalised in every document with that entity, or removed if its general form reveals as much.
+generalised throughout each document in which it occurs with that entity, or removed if its general
+form reveals as much.
 
 Everything is DataFrame operations. Terms are counted on the map side, so a word or an entity that
 is in every document costs a task one row.
@@ -84,24 +85,33 @@ def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
     return materialize(rows.select("row_id", "key", F.inline(found)))
 
 
+def _pairs(mentions: DataFrame) -> DataFrame:
+    """Each entity with each term around it. Joins use their hashes, which have a fixed size."""
+    pairs = mentions.select("row_id", "key", "entity", F.explode("context").alias("term"))
+    return pairs.withColumns({f"{name}_id": F.xxhash64(name) for name in ("entity", "term")})
+
+
 def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    pair = ["entity_id", "term_id", "entity", "term"]
     together = materialize(
-        mentions.select("entity", F.explode("context").alias("term"), "row_id", "key.text_hash")
-        .groupBy("entity", "term", "text_hash")
+        _pairs(mentions)
+        .groupBy(*pair, "key.text_hash")
         .agg(F.count_distinct("row_id").alias("docs"))
-        .groupBy("entity", "term")
+        .groupBy(*pair)
         .agg(F.sum("docs").alias("joint_docs"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
-        .withColumn("term_id", F.xxhash64("term"))
     )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row_id").alias("entity_docs"))
+    entities = mentions.groupBy(F.xxhash64("entity").alias("entity_id")).agg(
+        F.count_distinct("row_id").alias("entity_docs")
+    )
     terms = (
         docs.select(F.explode(policy.forms(words("text", _TERM))).alias("term"))
         .groupBy(F.xxhash64("term").alias("term_id"))
         .agg(F.count("*").alias("term_docs"))
         .join(together.select("term_id").distinct().hint("merge"), "term_id", "left_semi")
     )
-    counts = join_lookup(materialize(join_lookup(together, terms, ["term_id"])), entities, ["entity"])
+    with_terms = materialize(join_lookup(together, terms, ["term_id"]))
+    counts = join_lookup(with_terms, entities, ["entity_id"])
     information = F.log(docs.count() / F.col("entity_docs"))
     revealed = information + F.log(F.col("joint_docs") / F.col("term_docs"))
     disclosure = F.zeroifnull(F.try_divide(revealed, information)).alias("disclosure")
@@ -140,9 +150,9 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
         .where(F.col("disclosure") >= policy.max_disclosure)
         .select(F.xxhash64("entity").alias("entity_id"), F.xxhash64("term").alias("term_id"))
     )
-    holders = materialize(mentions.select("key", F.xxhash64("entity").alias("entity_id")).distinct())
+    pair = ["entity_id", "term_id"]
     by_document = materialize(
-        join_lookup(holders, too_revealing, ["entity_id"])
+        join_lookup(_pairs(mentions).select("key", *pair), too_revealing, pair)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("term_id")).alias("revealing"))
     )

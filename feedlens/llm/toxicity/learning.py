@@ -90,9 +90,8 @@ def learn_lexicon(
     contradict it. Rows without a label are skipped, a null text is empty and repeated rows count.
     Without both labels nothing is learned.
     """
-    examples = labelled.where("toxic IN (0, 1)").selectExpr(
-        "coalesce(text, '') AS text", "double(toxic) AS label"
-    )
+    judged = labelled.where("toxic IN (0, 1)")
+    examples = materialize(judged.selectExpr("nvl(text, '') AS text", "double(toxic) AS label"))
     by_pattern = {pattern_of(entry): entry for entry in start.weights}
     for entry in _telling_entries(examples, max_new_entries):
         by_pattern.setdefault(pattern_of(entry), entry)
