@@ -1,5 +1,7 @@
 """How users and their attributes are named in results."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,13 @@ PROFILE = ("gender", "age", "os")
 UNKNOWN = "unknown"
 
 
+def chosen(names: Sequence[str], offered: Collection[str], what: str) -> list[str]:
+    """A caller's choice of one or more of the ``offered`` names, each once."""
+    if not names or not set(names) <= set(offered):
+        raise ValueError(f"{what} must be among {', '.join(offered)}, not {list(names)}")
+    return list(dict.fromkeys(names))
+
+
 def gender_label(code: str = "gender") -> Column:
     """``male`` for the code 1 and ``female`` for anything else, a missing code included."""
     return F.when(F.col(code) == 1, "male").otherwise("female")
@@ -17,9 +26,10 @@ def value_text(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(UNKNOWN))
 
 
-def slice_labels() -> Column:
-    """The three slices of a row with a labelled gender, such as ``os - iOS`` and ``age - 25``."""
-    return F.array(*(F.concat(F.lit(f"{name} - "), value_text(name)) for name in PROFILE))
+def slice_labels(dims: Sequence[str] = PROFILE) -> Column:
+    """The slices of a row with a labelled gender, such as ``os - iOS`` and ``age - 25``."""
+    names = chosen(dims, PROFILE, "dims")
+    return F.array(*(F.concat(F.lit(f"{name} - "), value_text(name)) for name in names))
 
 
 def services_used() -> Column:

@@ -16,6 +16,7 @@ DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
 LATE_AFTER = HOUR
+PERIODS = ("day", "week", "month")
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -68,6 +69,16 @@ def start_of_period(day: str, period: str) -> Column:
     return F.col(day) if period == "day" else F.trunc(day, period)
 
 
+def period_number(day: Column | str, period: str) -> Column:
+    """A number for the ``day``, ``week`` or ``month`` of a date that rises by 1 to the next one."""
+    if period not in PERIODS:
+        raise ValueError(f"period must be one of {', '.join(PERIODS)}, not {period!r}")
+    if period == "month":
+        return F.year(day) * 12 + F.month(day)
+    # The epoch was a Thursday.
+    return F.unix_date(day) if period == "day" else F.floor((F.unix_date(day) + 3) / 7).cast("int")
+
+
 def shifted(time: Column | str, by: timedelta, times: Column | int = 1) -> Column:
     """``time`` plus ``times`` exact durations, whatever daylight saving does in between."""
     return F.timestamp_micros(F.unix_micros(time) + F.lit(by // MICROSECOND).cast("long") * times)

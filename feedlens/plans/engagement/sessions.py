@@ -1,5 +1,6 @@
 """Cutting each user's activity into visits."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -11,29 +12,35 @@ from feedlens.functions.periods import shifted, slot_number
 GAP_MINUTES = 30
 
 
-def sessionize(events: DataFrame, gap: timedelta = timedelta(minutes=GAP_MINUTES)) -> DataFrame:
-    """One row per visit; a new one starts after a pause of ``gap`` or more.
+def stretches(events: DataFrame, gap: timedelta, counters: Sequence[str]) -> DataFrame:
+    """``user_id, started_at, ended_at`` and counters of a user's events in each slot of time.
 
-    Such a pause cannot fall inside a time slot of that length, so events are first reduced to one
-    row per user and slot. The window over a user is then bounded by the calendar, however busy the
-    account is.
+    A slot is as long as ``gap``, so no pause that ends a visit fits inside one. However busy an
+    account is, the calendar bounds its number of stretches.
     """
-    counters = ["views", "likes", "messages"]
-    slots = events.groupBy("user_id", slot_number("time", gap)).agg(
-        F.min("time").alias("started_at"),
-        F.max("time").alias("ended_at"),
-        F.count("*").alias("events"),
-        *totals(*counters),
-    )
+    ends = F.min("time").alias("started_at"), F.max("time").alias("ended_at")
+    slot = slot_number("time", gap).alias("slot")
+    return events.groupBy("user_id", slot).agg(*ends, *totals(*counters)).drop("slot")
+
+
+def join_stretches(parts: DataFrame, gap: timedelta, counters: Sequence[str]) -> DataFrame:
+    """Merge a user's stretches, which may overlap, into visits with a ``session_number``."""
     in_order = Window.partitionBy("user_id").orderBy("started_at")
-    after_pause = F.col("started_at") >= shifted(F.lag("ended_at").over(in_order), gap)
+    active_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("after_pause", after_pause)
+        parts.withColumn("after_pause", F.col("started_at") >= shifted(active_until, gap))
         .withColumn("session_number", F.count_if("after_pause").over(in_order) + 1)
         .groupBy("user_id", "session_number")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
-            *totals("events", *counters),
+            *totals(*counters),
         )
     )
+
+
+def sessionize(events: DataFrame, gap: timedelta = timedelta(minutes=GAP_MINUTES)) -> DataFrame:
+    """One row per visit; a new one starts after a pause of ``gap`` or more."""
+    counters = ["events", "views", "likes", "messages"]
+    parts = stretches(events.withColumn("events", F.lit(1)), gap, counters)
+    return join_stretches(parts, gap, counters)

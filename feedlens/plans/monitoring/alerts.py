@@ -1,9 +1,11 @@
 """Applying the alert rule to the monitored series, and publishing its alerts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.labels import gender_label, slice_labels
+from feedlens.functions.labels import PROFILE, chosen, gender_label, slice_labels
 from feedlens.functions.metrics import action_counts, totals
 from feedlens.functions.periods import DAY, slot_number, start_of_bucket
 from feedlens.operators.bands import BandRule, centred_bands, judge
@@ -17,9 +19,10 @@ ALERT = "alert"
 FEED_METRICS = ("dau_feed", "views", "likes")
 
 
-def metric_series(buckets: DataFrame) -> DataFrame:
-    """The six metrics of each bucket as ``metric, ts, value``."""
-    return by_metric(buckets, ["ts"], METRICS).select("metric", "ts", "value")
+def metric_series(buckets: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """The chosen metrics of each bucket as ``metric, ts, value``."""
+    series = by_metric(buckets, ["ts"], chosen(metrics, METRICS, "metrics"))
+    return series.select("metric", "ts", F.col("value").cast("double"))
 
 
 def alert_message() -> Column:
@@ -60,14 +63,14 @@ def publish_alerts(
     outbox.publish(warehouse, ALERT, recipient, entries)
 
 
-def slice_series(feed: DataFrame) -> DataFrame:
-    """``slice, metric, ts, value`` for each gender, OS and age, in its buckets that have rows."""
+def slice_series(feed: DataFrame, dims: Sequence[str] = PROFILE) -> DataFrame:
+    """``slice, metric, ts, value`` for each value of ``dims``, in its buckets that have rows."""
     profiles = feed.groupBy(
         start_of_bucket().alias("ts"), "user_id", gender_label().alias("gender"), "age", "os"
     ).agg(*action_counts())
     wide = (
         profiles.repartition("ts", "user_id")
-        .withColumn("slice", F.explode(slice_labels()))
+        .withColumn("slice", F.explode(slice_labels(dims)))
         .groupBy("slice", "ts", "user_id")
         .agg(*totals("views", "likes"))
         .groupBy("slice", "ts")

@@ -32,7 +32,7 @@ SERIES_SCHEMA = """
 
 
 def count_per_bucket(events: DataFrame, bucket: Column) -> DataFrame:
-    """Exact users and counters per ``bucket``, which becomes ``ts``; for batches and streams."""
+    """Exact users and counters per ``bucket``, which becomes ``ts``."""
     per_user = events.groupBy(bucket.alias("ts"), "user_id").agg(*totals(*COUNTERS))
     return per_user.groupBy("ts").agg(
         F.count_if(F.col("feed_rows") > 0).alias("dau_feed"),

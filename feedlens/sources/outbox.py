@@ -15,6 +15,7 @@ _SCHEMA = """
     chart array<struct<metric string, ts timestamp, value double, low double, up double>>,
     kind string, period date
 """
+_KEY = ["recipient", "subject", "ts"]
 
 
 def outbox_table(warehouse: Warehouse) -> Table:
@@ -29,9 +30,17 @@ def chart(banded: bool = False) -> Column:
     return F.sort_array(F.collect_list(point)).alias("chart")
 
 
-def publish(warehouse: Warehouse, kind: str, recipient: str, entries: DataFrame) -> None:
-    """Store ``subject, ts, message, chart`` rows; one published again replaces the earlier one."""
-    addressed = entries.withColumns(
+def _addressed(entries: DataFrame, kind: str, recipient: str) -> DataFrame:
+    return entries.withColumns(
         {"recipient": F.lit(recipient), "kind": F.lit(kind), "period": utc_date("ts")}
     )
-    outbox_table(warehouse).upsert(addressed, ["recipient", "subject", "ts"])
+
+
+def publish(warehouse: Warehouse, kind: str, recipient: str, entries: DataFrame) -> None:
+    """Store ``subject, ts, message, chart`` rows; one published again replaces the earlier one."""
+    outbox_table(warehouse).upsert(_addressed(entries, kind, recipient), _KEY)
+
+
+def withdraw(warehouse: Warehouse, kind: str, recipient: str, entries: DataFrame) -> None:
+    """Take the entries with these ``subject, ts`` out again."""
+    outbox_table(warehouse).delete(_addressed(entries, kind, recipient), _KEY)

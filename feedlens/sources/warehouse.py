@@ -10,9 +10,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from feedlens.operators.joins import lookup
 from feedlens.sources.folders import has_data_files, make_folder
 from feedlens.sources.schemas import ddl, require_columns
 from feedlens.sources.shared import materialize, shared_folder, unique_name
@@ -22,7 +22,8 @@ _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 logger = logging.getLogger(__name__)
 
 
-def _checked(name: str) -> str:
+def checked_name(name: str) -> str:
+    """The name of a database, table or view, once it is known to be a plain identifier."""
     if not _IDENTIFIER.fullmatch(name):
         raise ValueError(f"{name!r} is not a valid name: use letters, digits and underscores")
     return name
@@ -33,6 +34,8 @@ class Table:
     """A table in the session's catalog. One job at a time may write to a partition.
 
     ``large`` says that its partitions grow with traffic, so that many tasks write each of them.
+    ``buckets`` is a column and a number of files to hash it into. Such a table is joined on that
+    column without a shuffle, and expects the rows that it is given to be partitioned likewise.
     """
 
     spark: SparkSession
@@ -40,6 +43,7 @@ class Table:
     location: str
     partition_by: tuple[str, ...] = ()
     large: bool = False
+    buckets: tuple[str, int] | None = None
 
     def is_new(self) -> bool:
         """Whether nothing has been written to it yet."""
@@ -50,23 +54,18 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def partition_values(self, column: str) -> DataFrame:
+        """The values of a partition column, from the catalog rather than from the files."""
+        text = F.regexp_extract("partition", f"(?:^|/){column}=([^/]*)", 1)
+        kind = self.spark.table(self.name).schema[column].dataType
+        return self.spark.sql(f"SHOW PARTITIONS {self.name}").select(text.cast(kind).alias(column))
+
     def read_near(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """The stored rows in the partitions of ``rows`` and the range of their integer ``keys``.
 
         Other folders stay unread, and so do most files when a key grows with time.
         """
-        partitions = [column for column in self.partition_by if column in rows.columns]
-        if not partitions:
-            return self.read()
-        numbers = [column for column, kind in rows.dtypes if column in keys and kind == "bigint"]
-        found = rows.agg(
-            # As text, because very old dates do not survive the trip through Python.
-            *(F.collect_set(F.col(column).cast("string")).alias(column) for column in partitions),
-            *(F.array(F.min(column), F.max(column)).alias(column) for column in numbers),
-        ).first()
-        conditions = [F.col(column).isin(found[column]) for column in partitions]
-        conditions += [F.col(column).between(*found[column]) for column in numbers]
-        return self.read().where(reduce(and_, conditions))
+        return self.read().where(self._near(rows, keys))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Doing so twice stores them twice."""
@@ -106,21 +105,44 @@ class Table:
         self.replace(rows)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those of ``rows`` whose non-null ``keys`` their partition does not hold yet."""
+        """Add those of ``rows`` whose non-null ``keys`` their partition does not hold yet.
+
+        ``rows`` is read more than once, so pass it materialized.
+        """
         if not self.is_new():
-            stored = self.read_near(rows, keys).select(*self.partition_by, *keys)
-            rows = rows.join(stored, stored.columns, "left_anti")
+            columns = [*self.partition_by, *keys]
+            stored = self.read_near(rows, keys).select(*columns)
+            present = stored.join(lookup(rows.select(*columns)), columns, "left_semi")
+            rows = rows.join(present, columns, "left_anti")
         self.append(rows)
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream exactly once. Nothing else may write to the table then."""
-        return rows.writeStream.format("parquet").outputMode("append").option("path", self.location)
+    def delete(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Drop the stored rows that have the partition and non-null ``keys`` of one of ``rows``."""
+        if self.is_new() or (rows := materialize(rows)).isEmpty():
+            return
+        partitions = self._near(rows)
+        kept = self.read().where(partitions).join(rows, [*self.partition_by, *keys], "left_anti")
+        self.replace_where(materialize(kept), partitions)
+
+    def _near(self, rows: DataFrame, keys: Sequence[str] = ()) -> Column:
+        partitions = [column for column in self.partition_by if column in rows.columns]
+        if not partitions:
+            return F.lit(True)
+        numbers = [column for column, kind in rows.dtypes if column in keys and kind == "bigint"]
+        found = rows.agg(
+            # As text, because very old dates do not survive the trip through Python.
+            *(F.collect_set(F.col(column).cast("string")).alias(column) for column in partitions),
+            *(F.array(F.min(column), F.max(column)).alias(column) for column in numbers),
+        ).first()
+        conditions = [F.col(column).isin(found[column]) for column in partitions]
+        conditions += [F.col(column).between(*found[column]) for column in numbers]
+        return reduce(and_, conditions)
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
-        if self.large or not self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        else:
+        if self.partition_by and not (self.large or self.buckets):
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        elif not self.buckets:
+            rows = rows.hint("rebalance", *self.partition_by)
         rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
         logger.info("wrote to %s at %s", self.name, self.location)
 
@@ -130,7 +152,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str, database: str = "feedlens"):
         self.spark = spark
-        self.database = _checked(database)
+        self.database = checked_name(database)
         self.location = make_folder(spark, location)
         self._recovered: set[str] = set()
         spark.sql(
@@ -153,6 +175,7 @@ class Warehouse:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         large: bool = False,
+        buckets: tuple[str, int] | None = None,
     ) -> Table:
         """The table ``name``, created if it is absent.
 
@@ -160,8 +183,8 @@ class Warehouse:
         a metastore. The folder is named like an input table: a warehouse is also a data folder.
         Raises ``SchemaMismatch`` rather than hand out a table that holds something else.
         """
-        location = self._folder_of(name)
-        table = Table(self.spark, f"{self.database}.{name}", location, tuple(partition_by), large)
+        layout = tuple(partition_by), large, buckets
+        table = Table(self.spark, f"{self.database}.{name}", self._folder_of(name), *layout)
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         columns = {field.name: field.dataType.simpleString() for field in schema}
@@ -183,17 +206,17 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table, even one that an earlier session stored without a metastore."""
-        table = f"{self.database}.{_checked(name)}"
+        table = f"{self.database}.{checked_name(name)}"
         if self.spark.catalog.tableExists(table):
             return self.spark.table(table)
         return self.spark.read.parquet(self._folder_of(name))
 
     def checkpoint_location(self, stream: str) -> str:
         """Where the stream named ``stream`` records its progress."""
-        return f"{self.location}/checkpoints/{_checked(stream)}"
+        return f"{self.location}/checkpoints/{checked_name(stream)}"
 
     def _folder_of(self, name: str) -> str:
-        return f"{self.location}/{_checked(name)}.parquet"
+        return f"{self.location}/{checked_name(name)}.parquet"
 
     def _create(self, table: Table, columns: Mapping[str, str]) -> None:
         make_folder(self.spark, table.location)
@@ -204,6 +227,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table.name} ({ddl(columns)}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :location"
-            + (f" PARTITIONED BY ({partitions})" if partitions else ""),
+            + (f" PARTITIONED BY ({partitions})" if partitions else "")
+            + (" CLUSTERED BY ({}) INTO {} BUCKETS".format(*table.buckets) if table.buckets else ""),
             args={"location": table.location},
         )

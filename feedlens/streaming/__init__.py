@@ -1,7 +1,7 @@
 """The continuous jobs, on Structured Streaming.
 
-Those that leave out late rows keep their windows in Spark's state store, which a watermark bounds.
-Those in which every row counts, however late, could never drop state, so they keep it in tables
-divided by day and read back only the days that a batch touches. Every ``update_*`` function may be
-called again with the same batch.
+A watermark would let the faster log, or one row from the future, close the windows that other rows
+still belong to. So no job has one. They keep their state in tables divided by day (``state.py``),
+read back only what a batch touches, and restate any result that a straggler changes. Every update
+may be repeated with the same batch.
 """

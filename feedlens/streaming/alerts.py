@@ -1,37 +1,59 @@
 """Judging buckets as they close. Their history is a table, so it outlives batches and restarts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.periods import BUCKET, DAY, utc_date
 from feedlens.operators.bands import BandRule, judge
-from feedlens.plans.monitoring.alerts import metric_series, publish_alerts
-from feedlens.plans.monitoring.buckets import SERIES_SCHEMA
+from feedlens.plans.monitoring.alerts import ALERT, metric_series, publish_alerts
+from feedlens.sources import outbox
 from feedlens.sources.shared import materialize
-from feedlens.sources.warehouse import Table, Warehouse
+from feedlens.sources.warehouse import Warehouse
+from feedlens.streaming.buckets import series_table, update_buckets
 
 _BUCKETS_IN_CHART = 2 * (DAY // BUCKET)
+_SCHEMA = "metric string, ts timestamp, value double, low double, up double, change double, date date"
+
+
+class Watch:
+    """Applies a rule to some metrics, and keeps the figures of its ``alerts`` in the table ``name``."""
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, rule: BandRule, metrics: Sequence[str], recipient: str
+    ):
+        self.alerts = warehouse.table(name, _SCHEMA, ["date"])
+        self._warehouse, self._series = warehouse, f"{name}_buckets"
+        self._rule, self._metrics, self._recipient = rule, metrics, recipient
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Judge the buckets that a batch of ``bucket_inputs`` closes or changes."""
+        update_buckets(self._warehouse, self._series, batch, batch_id, self._judge)
 
+    def _judge(self, stated: DataFrame) -> None:
+        """A changed bucket moves the bands of its successors, so those are judged again as well."""
+        rule, second = self._rule, F.unix_seconds("ts")
+        first, last = stated.agg(F.min(second), F.max(second)).first()
+        history = series_table(self._warehouse, self._series).read()
+        before = history.where(second < first).orderBy(F.desc("ts"))
+        after = history.where(second > last).orderBy("ts")
+        stretch = materialize(
+            history.where(second.between(first, last))
+            .union(before.limit(_BUCKETS_IN_CHART + rule.lookback))
+            .union(after.limit(rule.lookback))
+        )
+        is_judged = second.between(first, stretch.agg(F.max(second)).first()[0])
+        series = metric_series(stretch, self._metrics)
+        verdicts = judge(series, ["metric"], rule).where(F.col("alert") & is_judged)
+        raised = materialize(verdicts.withColumn("date", utc_date("ts")))
+        if not self.alerts.is_new():
+            standing = self.alerts.read_near(stretch).where(is_judged)
+            self._withdraw(materialize(standing.join(raised, ["metric", "ts"], "left_anti")))
+        publish_alerts(raised, series, rule, self._recipient, self._warehouse)
+        self.alerts.upsert(raised, ["metric", "ts"])
 
-def alert_table(warehouse: Warehouse, name: str) -> Table:
-    """The figures of the alerts that a stream has raised."""
-    schema = "metric string, ts timestamp, value double, low double, up double, change double"
-    return warehouse.table(name, schema)
-
-
-def update_alerts(
-    warehouse: Warehouse, name: str, rule: BandRule, recipient: str, closed: DataFrame
-) -> None:
-    """Judge newly closed buckets after the stored ones, publish their alerts, and store them."""
-    closed = materialize(closed.withColumn("date", utc_date("ts")))
-    if closed.isEmpty():
-        return
-    history = warehouse.table(f"{name}_buckets", f"{SERIES_SCHEMA}, date date", ["date"])
-    is_new = F.col("ts") >= closed.agg(F.min("ts")).scalar()
-    latest_first = history.read().where(~is_new).orderBy(F.desc("ts"))
-    earlier = latest_first.limit(_BUCKETS_IN_CHART + rule.lookback)
-    series = metric_series(materialize(earlier.unionByName(closed)))
-    raised = materialize(judge(series, ["metric"], rule).where(F.col("alert") & is_new))
-    publish_alerts(raised, series, rule, recipient, warehouse)
-    alert_table(warehouse, name).insert_missing(raised, ["metric", "ts"])
-    history.upsert(closed, ["ts"])
+    def _withdraw(self, mistaken: DataFrame) -> None:
+        entries = mistaken.selectExpr("metric AS subject", "ts")
+        outbox.withdraw(self._warehouse, ALERT, self._recipient, entries)
+        self.alerts.delete(mistaken, ["metric", "ts"])

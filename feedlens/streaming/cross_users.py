@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from feedlens.functions.metrics import totals
 from feedlens.functions.periods import utc_date
 from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Table, Warehouse
-from feedlens.streaming.increments import Increment
+from feedlens.streaming.state import Counters
+
+_ROWS = ["feed_rows", "messages"]
 
 
 def service_use(events: DataFrame) -> DataFrame:
     """Events cut down to who used which service on which day; a sink cannot prune columns."""
-    return events.select(utc_date().alias("date"), "user_id", "feed_rows", "messages")
+    return events.select(utc_date().alias("date"), "user_id", *_ROWS)
 
 
 def cross_user_table(warehouse: Warehouse, name: str) -> Table:
@@ -19,13 +20,11 @@ def cross_user_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(name, "user_id bigint, date date", ["date"], large=True)
 
 
-def _per_user_day(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("date", "user_id").agg(*totals("feed_rows", "messages"))
-
-
 def update_cross_users(warehouse: Warehouse, name: str, batch: DataFrame, batch_id: int) -> None:
     """Add the user-days that a batch of ``service_use`` completes, whichever row came first."""
-    increment = Increment(warehouse, name, _per_user_day(batch), batch_id)
-    in_both = _per_user_day(increment.with_same_days()).where("feed_rows > 0 AND messages > 0")
-    cross_user_table(warehouse, name).insert_missing(materialize(in_both), ["user_id"])
-    increment.store()
+    state = Counters(warehouse, f"{name}_use", "user_id bigint", _ROWS, batch_id)
+    added = materialize(state.summed(batch))
+    so_far = state.summed(added, state.matching(added.select("date", "user_id")))
+    in_both = materialize(so_far.where("feed_rows > 0 AND messages > 0"))
+    cross_user_table(warehouse, name).insert_missing(in_both, ["user_id"])
+    state.add(added)

@@ -1,23 +1,78 @@
-"""Refreshing the tests of running experiments."""
+"""Refreshing the tests of running experiments.
+
+One state holds each unit's likes and views, and another how many units of an arm have each such
+pair. A batch moves its own units between pairs, and tests are computed from the pairs alone. Both
+file an experiment under its last day, so finished ones are not read again.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedlens.operators.significance import welch_test
+from feedlens.functions.metrics import ctr, is_like, is_view
+from feedlens.operators.significance import side_by_side, welch_from_moments
 from feedlens.plans.experiments.effects import complete
+from feedlens.plans.experiments.units import experiment_rows
+from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Table, Warehouse
+from feedlens.streaming.state import Counters
 
+_ARM = "experiment string, role string"
 _SCHEMA = """
     experiment string, n_control bigint, n_treatment bigint,
     mean_control double, mean_treatment double, t double, p_value double
 """
 
 
+def unit_actions(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Each view and like, once for every experiment that it serves."""
+    return experiment_rows(feed.where(is_view() | is_like()), experiments).select(
+        F.col("end_date").alias("date"),
+        "experiment",
+        "role",
+        "user_id",
+        is_like().cast("long").alias("likes"),
+        is_view().cast("long").alias("views"),
+    )
+
+
 def monitor_table(warehouse: Warehouse, name: str) -> Table:
     """The current test of each experiment."""
     return warehouse.table(name, _SCHEMA)
 
 
-def update_monitor(table: Table, experiments: DataFrame, units: DataFrame) -> None:
-    """Upsert each experiment's test of user CTR from the current counters of all its units."""
-    tests = complete(welch_test(units, ["experiment"], "ctr"), experiments.select("experiment"))
-    table.upsert(tests, ["experiment"])
+def _tests(pairs: DataFrame) -> DataFrame:
+    """Welch's test of user CTR, from the number of ``units`` with each pair of likes and views."""
+    squares = "greatest(sum(units * ctr * ctr) - pow(sum(units * ctr), 2) / sum(units), 0)"
+    arms = (
+        pairs.where("views > 0")
+        .withColumn("ctr", ctr())
+        .groupBy("experiment", "role")
+        .agg(
+            F.expr("sum(units) AS n"),
+            F.expr("sum(units * ctr) / sum(units) AS mean"),
+            F.expr(f"try_divide({squares}, sum(units) - 1) * int(min(ctr) < max(ctr)) AS var"),
+        )
+    )
+    return welch_from_moments(side_by_side(arms, ["experiment"]))
+
+
+def update_monitor(
+    warehouse: Warehouse, name: str, experiments: DataFrame, batch: DataFrame, batch_id: int
+) -> None:
+    """Upsert the tests of the experiments that a batch of ``unit_actions`` touches, and of new ones."""
+    unit_keys, pair_keys = f"{_ARM}, user_id bigint", f"{_ARM}, likes bigint, views bigint"
+    units = Counters(warehouse, f"{name}_units", unit_keys, ["likes", "views"], batch_id)
+    pairs = Counters(warehouse, f"{name}_pairs", pair_keys, ["units"], batch_id)
+    added = materialize(units.summed(batch))
+    before = materialize(units.summed(units.matching(added.drop("likes", "views"))))
+    arriving = units.summed(added, before).withColumn("units", F.lit(1))
+    moves = materialize(pairs.summed(arriving, before.withColumn("units", F.lit(-1))))
+
+    table, days = monitor_table(warehouse, name), moves.select("date")
+    touched = experiments.join(days.toDF("end_date"), "end_date", "left_semi").select("experiment")
+    untested = experiments.select("experiment").subtract(table.read().select("experiment"))
+    tests = _tests(pairs.summed(moves, pairs.matching(days)))
+    due = touched.union(untested).distinct()
+    table.upsert(materialize(complete(tests, due)), ["experiment"])
+    units.add(added)
+    pairs.add(moves)

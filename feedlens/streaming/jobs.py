@@ -1,5 +1,6 @@
 """Entry points of the streams. Each resumes from its checkpoint and returns its stored result."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -9,14 +10,13 @@ from feedlens.defaults import RECIPIENT
 from feedlens.operators.bands import DEFAULT_RULE, BandRule
 from feedlens.operators.events import app_events
 from feedlens.plans.engagement.sessions import GAP_MINUTES
-from feedlens.plans.experiments.units import experiment_units
 from feedlens.plans.loading.ingest import Ingestion
 from feedlens.plans.loading.slices import read_slices, slice_table
+from feedlens.plans.monitoring.buckets import METRICS
 from feedlens.sources.inputs import read_experiments, stream_input
 from feedlens.sources.lines import FEED_FIELDS, parse_feed_lines
 from feedlens.sources.warehouse import Warehouse
-from feedlens.streaming import alerts, cross_users, slices, trending, windows
-from feedlens.streaming.experiments import monitor_table, update_monitor
+from feedlens.streaming import alerts, buckets, cross_users, experiments, sessions, slices, trending
 from feedlens.streaming.running import CATCH_UP, Pace, run, stream_logs
 
 
@@ -29,10 +29,9 @@ def stream_bucket_metrics(
 ) -> DataFrame:
     """Compute the six monitored metrics continuously, storing each bucket once it closes."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    buckets = windows.closed_buckets(app_events(*stream_logs(spark, data_dir, pace)))
-    target = warehouse.table(table, buckets.schema)
-    run(target.stream_writer(buckets), warehouse, table, pace)
-    return target.read()
+    rows = buckets.bucket_inputs(app_events(*stream_logs(spark, data_dir, pace)))
+    run(rows, partial(buckets.update_buckets, warehouse, table), warehouse, table, pace)
+    return buckets.series_table(warehouse, table).read().drop("date")
 
 
 def stream_anomaly_alerts(
@@ -43,15 +42,17 @@ def stream_anomaly_alerts(
     pace: Pace = CATCH_UP,
     warehouse: Warehouse | None = None,
     table: str = "alerts",
+    metrics: Sequence[str] = METRICS,
 ) -> DataFrame:
-    """Judge each bucket as it closes, and publish every alert once."""
+    """Judge each bucket as it closes, and publish every alert once.
+
+    An alert that rows from a lagging log prove wrong is withdrawn.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    buckets = windows.closed_buckets(app_events(*stream_logs(spark, data_dir, pace)))
-    writer = buckets.writeStream.foreachBatch(
-        lambda closed, _: alerts.update_alerts(warehouse, table, rule, recipient, closed)
-    )
-    run(writer, warehouse, table, pace)
-    return alerts.alert_table(warehouse, table).read()
+    rows = buckets.bucket_inputs(app_events(*stream_logs(spark, data_dir, pace)))
+    watch = alerts.Watch(warehouse, table, rule, metrics, recipient)
+    run(rows, watch.update, warehouse, table, pace)
+    return watch.alerts.read().drop("date")
 
 
 def stream_user_sessions(
@@ -64,11 +65,10 @@ def stream_user_sessions(
 ) -> DataFrame:
     """Emit each user's visits across feed and messenger as they end."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    events = app_events(*stream_logs(spark, data_dir, pace))
-    sessions = windows.closed_sessions(events, timedelta(minutes=gap_minutes))
-    target = warehouse.table(table, sessions.schema)
-    run(target.stream_writer(sessions), warehouse, table, pace, windows.SESSION_SETTINGS)
-    return target.read()
+    rows = sessions.session_inputs(app_events(*stream_logs(spark, data_dir, pace)))
+    update = partial(sessions.update_sessions, warehouse, table, timedelta(minutes=gap_minutes))
+    run(rows, update, warehouse, table, pace)
+    return sessions.session_table(warehouse, table).read().drop("date")
 
 
 def stream_trending_posts(
@@ -82,9 +82,8 @@ def stream_trending_posts(
     """Rank the posts with the most viewers in the past hour, every 15 minutes."""
     warehouse = warehouse or Warehouse.scratch(spark)
     feed = stream_input(spark, data_dir, "feed_actions", pace.files_per_batch)
-    views = trending.counted_views(feed)
-    writer = views.writeStream.foreachBatch(partial(trending.update_rankings, warehouse, table, k))
-    run(writer, warehouse, table, pace)
+    update = partial(trending.update_rankings, warehouse, table, k)
+    run(trending.counted_views(feed), update, warehouse, table, pace)
     return trending.ranking_table(warehouse, table).read().drop("date")
 
 
@@ -99,8 +98,7 @@ def stream_ingest_feed(
     warehouse = warehouse or Warehouse.scratch(spark)
     ingestion = Ingestion(warehouse, table, FEED_FIELDS, parse_feed_lines)
     lines = stream_input(spark, data_dir, "feed_lines", pace.files_per_batch)
-    writer = lines.writeStream.foreachBatch(lambda batch, _: ingestion.load(batch))
-    run(writer, warehouse, table, pace)
+    run(lines, lambda batch, _: ingestion.load(batch), warehouse, table, pace)
     return ingestion.hourly_counts()
 
 
@@ -114,8 +112,7 @@ def stream_daily_slices(
     """Keep a slice table current from both streams instead of loading it once a day."""
     warehouse = warehouse or Warehouse.scratch(spark)
     rows = slices.slice_inputs(*stream_logs(spark, data_dir, pace))
-    writer = rows.writeStream.foreachBatch(partial(slices.update_slices, warehouse, table))
-    run(writer, warehouse, table, pace)
+    run(rows, partial(slices.update_slices, warehouse, table), warehouse, table, pace)
     return read_slices(slice_table(warehouse, table))
 
 
@@ -129,8 +126,7 @@ def stream_cross_users(
     """Detect each user who uses the feed and sends a message on the same day."""
     warehouse = warehouse or Warehouse.scratch(spark)
     rows = cross_users.service_use(app_events(*stream_logs(spark, data_dir, pace)))
-    update = partial(cross_users.update_cross_users, warehouse, table)
-    run(rows.writeStream.foreachBatch(update), warehouse, table, pace)
+    run(rows, partial(cross_users.update_cross_users, warehouse, table), warehouse, table, pace)
     return cross_users.cross_user_table(warehouse, table).read().select("date", "user_id")
 
 
@@ -146,11 +142,8 @@ def stream_experiment_monitor(
     Experiments are read when a run starts, and count the rows that arrive from then on.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    target = monitor_table(warehouse, table)
     feed = stream_input(spark, data_dir, "feed_actions", pace.files_per_batch)
-    counters = experiment_units(feed, read_experiments(spark, data_dir))
-    writer = counters.writeStream.outputMode("complete").foreachBatch(
-        lambda units, _: update_monitor(target, read_experiments(spark, data_dir), units)
-    )
-    run(writer, warehouse, table, pace)
-    return target.read()
+    running = read_experiments(spark, data_dir)
+    update = partial(experiments.update_monitor, warehouse, table, running)
+    run(experiments.unit_actions(feed, running), update, warehouse, table, pace)
+    return experiments.monitor_table(warehouse, table).read()

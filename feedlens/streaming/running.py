@@ -1,13 +1,12 @@
 """Starting streams and waiting for them."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.session import is_local, session_settings
 from feedlens.sources.inputs import stream_input
 from feedlens.sources.warehouse import Warehouse
 
@@ -39,45 +38,31 @@ def stream_logs(spark: SparkSession, data_dir: str, pace: Pace) -> tuple[DataFra
     )
 
 
-def _state_partitions(spark: SparkSession) -> dict[str, int]:
-    """One partition per core on a single machine, unless a number was chosen.
-
-    Adaptive execution does not merge the partitions of a stream's state, and each has a fixed cost.
-    """
-    key = "spark.sql.shuffle.partitions"
-    is_chosen = spark.conf.get(key, None) is not None
-    return {key: spark.sparkContext.defaultParallelism} if is_local(spark) and not is_chosen else {}
-
-
 def _watch(query: StreamingQuery, name: str) -> None:
-    """Wait for a stream to stop, logging each batch and any rows that came too late for it."""
+    """Wait for a stream to stop, logging each batch."""
     reported, has_stopped = -1, False
     while not has_stopped:
         has_stopped = query.awaitTermination(_REPORT_EVERY_SECONDS)
         for batch in query.recentProgress:
-            if batch.batchId <= reported or not batch.numInputRows:
-                continue
-            reported = batch.batchId
-            logger.info("%s: batch %d read %d rows", name, reported, batch.numInputRows)
-            if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-                logger.warning("%s: %d groups came after their window had closed", name, dropped)
+            if batch.batchId > reported and batch.numInputRows:
+                reported = batch.batchId
+                logger.info("%s: batch %d read %d rows", name, reported, batch.numInputRows)
 
 
 def run(
-    writer: DataStreamWriter,
+    rows: DataFrame,
+    update: Callable[[DataFrame, int], object],
     warehouse: Warehouse,
     name: str,
     pace: Pace,
-    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Run a stream from the checkpoint ``name`` until it stops; ``settings`` apply to it alone."""
+    """Hand each batch of a stream and its id to ``update``, from the checkpoint ``name`` on."""
+    writer = rows.writeStream.foreachBatch(update)
     if pace.every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
-    spark = warehouse.spark
-    with session_settings(spark, {**_state_partitions(spark), **(settings or {})}):
-        query = writer.start(checkpointLocation=warehouse.checkpoint_location(name))
+    query = writer.start(checkpointLocation=warehouse.checkpoint_location(name))
     try:
         _watch(query, name)
     finally:

@@ -1,14 +1,27 @@
-"""Keeping the slice table current from both streams."""
+"""Keeping the slice table current from both streams.
+
+A batch's change passes through three states, of which it reads only its own keys: the links, which
+tell whether a correspondent is new; the users, whose receipts are credited to their profiles; and
+the sums of the slices.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.labels import PROFILE
 from feedlens.functions.metrics import totals
 from feedlens.operators.events import feed_events
+from feedlens.operators.series import each_of
 from feedlens.plans.loading import activity
-from feedlens.plans.loading.slices import roll_up, slice_table
+from feedlens.plans.loading.activity import COUNTERS, LINK
+from feedlens.plans.loading.slices import by_slice, slice_table
+from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Warehouse
-from feedlens.streaming.increments import Increment
+from feedlens.streaming.state import Counters
+
+_PROFILE = "gender string, age int, os string"
+_SENT = ["messages_sent", "users_sent"]
+_RECEIVED = ["messages_received", "users_received"]
 
 
 def slice_inputs(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -21,10 +34,64 @@ def slice_inputs(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return links.unionByName(actions.select(*links.columns))
 
 
+def _user_gains(links: DataFrame, known: DataFrame) -> DataFrame:
+    """What new ``links`` add to each sender's profiles, and to each inbox, which has no profile."""
+    marked = links.withColumn("is_new", F.lit(True)).unionByName(
+        known.withColumns({"messages": F.lit(0), "is_new": F.lit(False)})
+    )
+    merged = *totals("messages"), F.bool_and("is_new").alias("is_new")
+    sent = marked.groupBy(*LINK).agg(*merged).selectExpr(
+        "date",
+        "user_id",
+        *PROFILE,
+        "messages AS messages_sent",
+        "int(is_new AND receiver_id IS NOT NULL) AS users_sent",
+    )
+    pairs = marked.where("receiver_id IS NOT NULL").groupBy("date", "user_id", "receiver_id")
+    received = pairs.agg(*merged).selectExpr(
+        "date",
+        "receiver_id AS user_id",
+        "messages AS messages_received",
+        "int(is_new) AS users_received",
+    )
+    return sent.unionByName(received, allowMissingColumns=True).fillna(0, _SENT + _RECEIVED)
+
+
+def _credit_changes(gains: DataFrame, before: DataFrame) -> DataFrame:
+    """The profiles under which users sent something, with their inboxes: as they are, less as they were."""
+    versions = (
+        gains.withColumn("sign", F.lit(1))
+        .unionByName(before.withColumn("sign", each_of([1, -1])))
+        .groupBy("date", "user_id", *PROFILE, "sign")
+        .agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in _SENT + _RECEIVED))
+    )
+    owner = ["date", "user_id", "sign"]
+    inboxes = versions.where("messages_sent = 0").select(*owner, *_RECEIVED)
+    return versions.where("messages_sent != 0").drop(*_RECEIVED).join(inboxes, owner, "left")
+
+
+def _message_changes(warehouse: Warehouse, name: str, added: DataFrame, batch_id: int) -> DataFrame:
+    """Rows that add up to how some links change the message counters of each profile."""
+    sender = f"user_id bigint, {_PROFILE}"
+    links = Counters(warehouse, f"{name}_links", f"{sender}, receiver_id bigint", ["messages"], batch_id)
+    users = Counters(warehouse, f"{name}_users", sender, _SENT + _RECEIVED, batch_id)
+    known = links.matching(added.select("date", "user_id", "receiver_id"))
+    gains = materialize(users.summed(_user_gains(added, known)))
+    before = users.matching(gains.select("date", "user_id"))
+    links.add(added)
+    users.add(gains)
+    return _credit_changes(gains, before)
+
+
 def update_slices(warehouse: Warehouse, name: str, batch: DataFrame, batch_id: int) -> None:
     """Restate the slices of the days that a batch of ``slice_inputs`` touches."""
-    sums = batch.groupBy(*activity.LINK).agg(*totals("views", "likes", "messages"))
-    increment = Increment(warehouse, name, sums, batch_id)
-    days = increment.with_same_days()
-    slice_table(warehouse, name).replace(roll_up(feed_part=days, links=days.where("messages > 0")))
-    increment.store()
+    sums = materialize(batch.groupBy(*LINK).agg(*totals("views", "likes", "messages")))
+    links = sums.where("messages > 0").select(*LINK, "messages")
+    message_part = _message_changes(warehouse, name, links, batch_id)
+    changes = activity.sum_counters(sums, message_part, ["date", *PROFILE])
+    # Counting batches keeps a profile whose rows have added to no counter.
+    changes = materialize(changes.withColumn("batches", F.lit(1)))
+    profiles = Counters(warehouse, f"{name}_profiles", _PROFILE, [*COUNTERS, "batches"], batch_id)
+    whole_days = changes.unionByName(profiles.matching(changes.select("date")))
+    slice_table(warehouse, name).replace(by_slice(whole_days))
+    profiles.add(changes)

@@ -1,7 +1,7 @@
 """The posts with the most viewers in each sliding hour.
 
-Exact viewers would take four entries in the state store for nearly every view. Instead each batch
-stores its views once, per bucket, post and user, and windows are ranked from those when they close.
+Exact viewers would take four entries in Spark's state store for nearly every view. Instead views are
+counted once, per bucket, post and user, and windows are ranked from those when they close.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,19 +11,22 @@ from feedlens.functions.metrics import is_view, totals
 from feedlens.functions.periods import BUCKET, HOUR, is_late, slot_number, start_of_slot, utc_date
 from feedlens.operators.ordered import top_k
 from feedlens.operators.series import each_of
+from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Table, Warehouse
-from feedlens.streaming.increments import Increment
-from feedlens.streaming.windows import CLOSE_AFTER
+from feedlens.streaming.state import Counters
+from feedlens.streaming.windows import Due, due_windows
 
-# Times are bucket numbers here, and a window is named by the bucket at which it ends.
 _LENGTH = HOUR // BUCKET
-_DELAY = CLOSE_AFTER // BUCKET
 
 
 def counted_views(feed: DataFrame) -> DataFrame:
     """The views of a known post that arrived on time."""
     return feed.where(is_view() & F.col("post_id").isNotNull() & ~is_late()).select(
-        "post_id", "user_id", utc_date().alias("date"), slot_number("time", BUCKET).alias("bucket")
+        utc_date().alias("date"),
+        slot_number("time", BUCKET).alias("bucket"),
+        "post_id",
+        "user_id",
+        F.lit(1).alias("views"),
     )
 
 
@@ -33,19 +36,15 @@ def ranking_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(name, f"{columns}, date date", ["date"])
 
 
-def _rankings(views: DataFrame, first_end: int, last_end: int, k: int) -> DataFrame:
-    """The top posts of a range of windows; a viewer counts by their first bucket in each."""
-    first, last = F.lit(first_end - _LENGTH), F.lit(last_end - 1)
+def _rankings(due: Due, k: int) -> DataFrame:
+    """The top posts of the due windows; a viewer counts by their first bucket in each."""
     previous = F.lag("bucket").over(Window.partitionBy("post_id", "user_id").orderBy("bucket"))
     is_first = F.col("previous").isNull() | (F.col("previous") < F.col("end") - _LENGTH)
-    first_day, last_day = (utc_date(start_of_slot(bucket)) for bucket in (first, last))
     counts = (
-        views.where(F.col("date").between(first_day, last_day))
-        .where(F.col("bucket").between(first, last))
-        .withColumn("previous", previous)
+        due.partials.withColumn("previous", previous)
         .withColumn("ahead", each_of(range(1, _LENGTH + 1)))
         .withColumn("end", F.col("bucket") + F.col("ahead"))
-        .where(F.col("end").between(first_end, last_end))
+        .where(due.is_due)
         .groupBy(start_of_slot(F.col("end")).alias("window_end"), "post_id")
         .agg(F.count_if(is_first).alias("viewers"), *totals("views"))
     )
@@ -57,18 +56,9 @@ def update_rankings(
     warehouse: Warehouse, name: str, k: int, batch: DataFrame, batch_id: int
 ) -> None:
     """Rank the windows that a batch of ``counted_views`` closes, and the closed ones it adds to."""
-    views = batch.groupBy(*batch.columns).agg(F.count("*").alias("views"))
-    increment = Increment(warehouse, name, views, batch_id)
-    earliest, latest = increment.rows.agg(F.min("bucket"), F.max("bucket")).first()
-    if latest is None:
-        return
-    progress = warehouse.table(f"{name}_progress", "batch bigint, latest bigint")
-    reached = progress.read().where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
-    first_end, last_end = earliest + 1, latest - _DELAY
-    if reached is not None:
-        first_end, last_end = min(first_end, reached - _DELAY + 1), max(last_end, reached - _DELAY)
-    if first_end <= last_end:
-        ranked = _rankings(increment.with_history(), first_end, last_end, k)
-        ranking_table(warehouse, name).upsert(ranked, ["window_end", "rank"])
-    increment.store()
-    progress.append(increment.rows.groupBy("batch").agg(F.max("bucket").alias("latest")))
+    keys = "bucket bigint, post_id bigint, user_id bigint"
+    state = Counters(warehouse, f"{name}_views", keys, ["views"], batch_id)
+    added = materialize(state.summed(batch))
+    ranked = _rankings(due_windows(state, added, _LENGTH), k)
+    ranking_table(warehouse, name).upsert(ranked, ["window_end", "rank"])
+    state.add(added)

@@ -1,53 +1,51 @@
-"""Buckets and visits that are emitted once, when the watermark has passed them.
+"""Which windows of buckets a batch closes, and which closed ones it adds to.
 
-Rows that were loaded over an hour late are left out, and windows stay open for two hours of event
-time. So no row that counts meets a closed window, wherever batches are cut, as long as the logs are
-delivered in the order of loading, within an hour of each other and of their clocks.
+Times are bucket numbers here, and a window is named by the bucket before which it ends.
 """
 
-from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.metrics import totals
-from feedlens.functions.periods import BUCKET, LATE_AFTER, MICROSECOND, is_late
-from feedlens.plans.monitoring.buckets import as_series, count_per_bucket
+from feedlens.functions.periods import BUCKET, DAY, LATE_AFTER
+from feedlens.streaming.state import Counters, among
 
+# A window closes once the stream has seen a time this far past its end.
 CLOSE_AFTER = 2 * LATE_AFTER
 
-# Merging visits within each task first keeps a busy account's rows from meeting in one task.
-SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_DELAY = CLOSE_AFTER // BUCKET
+_PER_DAY = DAY // BUCKET
 
-_WATERMARK_RESOLUTION = timedelta(milliseconds=1)
 
+class Due(NamedTuple):
+    """A condition on the ``end`` of the windows to compute, and all partial sums within them."""
 
-def _interval(duration: timedelta) -> str:
-    return f"{duration // MICROSECOND} microseconds"
+    is_due: Column
+    partials: DataFrame
 
 
-def closed_buckets(events: DataFrame) -> DataFrame:
-    """The six metrics, with exact users, of each closed 15-minute bucket that has feed rows."""
-    punctual = events.where(~is_late()).withWatermark("time", _interval(CLOSE_AFTER))
-    counts = count_per_bucket(punctual, F.window("time", _interval(BUCKET)))
-    return as_series(counts.where("dau_feed > 0").withColumn("ts", F.col("ts.start")))
+def due_windows(state: Counters, added: DataFrame, length: int) -> Due:
+    """The windows of ``length`` buckets that are to be stated now that ``added`` has arrived.
 
-
-def closed_sessions(events: DataFrame, gap: timedelta) -> DataFrame:
-    """Each visit whose last row lies more than ``gap`` plus two hours behind the stream.
-
-    Spark joins windows that touch and closes one that ends exactly at the watermark. A pause of
-    exactly ``gap`` has to split, and that visit has to wait, so both limits are moved by one tick.
+    Add the batch to ``state`` only once these are stored: from then on they count as closed before.
     """
-    delay = _interval(CLOSE_AFTER + _WATERMARK_RESOLUTION)
-    return (
-        events.where(~is_late())
-        .withWatermark("time", delay)
-        .groupBy("user_id", F.session_window("time", _interval(gap - MICROSECOND)))
-        .agg(
-            F.min("time").alias("started_at"),
-            F.max("time").alias("ended_at"),
-            *totals("feed_rows", "messages"),
-        )
-        .drop("session_window")
-    )
+    end, bucket = F.col("end"), F.col("bucket")
+    newest, reached = added.agg(F.max(bucket)).first()[0], state.latest(bucket)
+    if newest is None:
+        return Due(F.lit(False), added)
+    if reached is None:
+        return Due(end <= newest - _DELAY, added.where(bucket < newest - _DELAY))
+
+    closed = reached - _DELAY
+    stragglers = added.where(bucket < closed).agg(F.collect_set(bucket)).first()[0]
+    reopened = {e for one in stragglers for e in range(one + 1, min(one + length, closed) + 1)}
+    within = {one for e in reopened for one in range(e - length, e)}
+    is_due, is_needed = among("end", reopened), among("bucket", within)
+    days = among("unix_date(date)", {one // _PER_DAY for one in within})
+    if newest > reached:
+        first, last = closed + 1 - length, newest - _DELAY - 1
+        is_due |= end.between(closed + 1, last + 1)
+        is_needed |= bucket.between(first, last)
+        days |= F.unix_date("date").between(first // _PER_DAY, last // _PER_DAY)
+    return Due(is_due, added.unionByName(state.on_days(days)).where(is_needed))

@@ -1,16 +1,30 @@
-"""Each stream gets its input in arrival order, over several runs, and one run is replayed."""
+"""Each stream gets its input in uneven pieces, over several runs, and batches are replayed."""
 
 from concurrent.futures import ThreadPoolExecutor, wait
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedlens import Warehouse
 from feedlens.plans.loading.duckdb_sql import ALL_SLICES
 from feedlens.streaming import duckdb_sql, jobs
 from feedlens.streaming.running import Pace
+from feedlens.streaming.state import Counters
 from tests.building import at, deliver, feed_line, lines, message, rough_tables, view
-from tests.comparing import assert_matches_sql, rows
+from tests.comparing import assert_matches_sql, rows, stored_files
+
+STATEMENTS = {
+    jobs.stream_anomaly_alerts: duckdb_sql.CLOSED_BUCKET_ALERTS,
+    jobs.stream_daily_slices: ALL_SLICES,
+    jobs.stream_experiment_monitor: duckdb_sql.CURRENT_CTR_TESTS,
+    jobs.stream_user_sessions: duckdb_sql.CLOSED_SESSIONS,
+    jobs.stream_bucket_metrics: duckdb_sql.CLOSED_BUCKETS,
+    jobs.stream_trending_posts: duckdb_sql.TRENDING_POSTS,
+    jobs.stream_cross_users: duckdb_sql.CROSS_USERS,
+}
 
 
 def forget_last_commit(warehouse, stream):
@@ -21,42 +35,68 @@ def forget_last_commit(warehouse, stream):
         (commits / name).unlink()
 
 
-@pytest.mark.parametrize(
-    "job, statement",
-    {
-        jobs.stream_bucket_metrics: duckdb_sql.CLOSED_BUCKETS,
-        jobs.stream_anomaly_alerts: duckdb_sql.CLOSED_BUCKET_ALERTS,
-        jobs.stream_user_sessions: duckdb_sql.CLOSED_SESSIONS,
-        jobs.stream_trending_posts: duckdb_sql.TRENDING_POSTS,
-        jobs.stream_daily_slices: ALL_SLICES,
-        jobs.stream_cross_users: duckdb_sql.CROSS_USERS,
-        jobs.stream_experiment_monitor: duckdb_sql.CURRENT_CTR_TESTS,
-    }.items(),
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_cuts_restarts_and_replays_change_nothing(spark, warehouse, tmp_path, job, statement):
-    tables = rough_tables()
-    data_dir = deliver(tmp_path, experiments=tables["experiments"])
-    cuts = [at(cut) for cut in ("01-01", "04-05 17:07", "04-05 21:00", "12-31")]
-    for start, end in zip(cuts, cuts[1:]):
-        arrived = {
-            log: [row for row in tables[log] if start <= row["loaded_at"] < end]
-            for log in ("feed_actions", "message_actions")
-        }
-        deliver(tmp_path, **arrived)
-        result = job(spark, data_dir, warehouse=warehouse, table="result")
-        if start == cuts[0]:
-            forget_last_commit(warehouse, "result")
+def uneven_deliveries(tables):
+    """First the feed lags by days and then the messages; a row from the future precedes stragglers."""
+
+    def loaded(log, start, end):
+        return [row for row in tables[log][150:] if at(start) <= row["loaded_at"] < at(end)]
+
+    feed, messages = "feed_actions", "message_actions"
+    yield {feed: loaded(feed, "01-01", "04-05 17:07"), messages: loaded(messages, "01-01", "04-11")}
+    yield {feed: [*loaded(feed, "04-05 17:07", "12-31"), view(1, "12-24", loaded="04-24")]}
+    yield {feed: tables[feed][:150], messages: tables[messages][:150] + loaded(messages, "04-11", "12-31")}
+
+
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    """The selected streams, started side by side, since each leaves most cores idle."""
+
+    def run(job, folder):
+        session, tables = spark.newSession(), rough_tables()
+        warehouse = Warehouse.scratch(session)
+        deliver(folder, experiments=tables["experiments"])
+        for number, arrived in enumerate(uneven_deliveries(tables)):
+            result = job(session, deliver(folder, **arrived), warehouse=warehouse, table="result")
+            if number == 1:
+                forget_last_commit(warehouse, "result")
+        return result, warehouse, str(folder)
+
+    items = (item for item in request.session.items if "interrupted_runs" in item.fixturenames)
+    selected = [item.callspec.params["job"] for item in items]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {job: pool.submit(run, job, tmp_path_factory.mktemp("logs")) for job in selected}
+
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_cuts_restarts_and_replays_change_nothing(interrupted_runs, job):
+    result, warehouse, data_dir = interrupted_runs[job].result()
     assert not result.isEmpty()
-    assert_matches_sql(result, statement, data_dir)
+    assert_matches_sql(result, STATEMENTS[job], data_dir)
     if job is jobs.stream_anomaly_alerts:
         published = warehouse.read("outbox").where("message IS NOT NULL AND size(chart) > 0")
         assert rows(published, "subject", "ts") == rows(result, "metric", "ts")
 
 
+def test_state_stays_in_few_partitions_and_a_batch_gets_only_its_keys(spark, warehouse):
+    day = F.lit(date(2022, 4, 1)).alias("date")
+    for batch_id in [*range(16), *range(15, 30)]:
+        state = Counters(warehouse, "state", "id bigint", ["n"], batch_id)
+        ids = spark.range(batch_id * 100, batch_id * 100 + 100).union(spark.range(-1, 0))
+        state.add(ids.select(day, "id", F.lit(1).alias("n")))
+
+    state = Counters(warehouse, "state", "id bigint", ["n"], 30)
+    touched = state.matching(spark.range(-1, 2).select(day, "id"))
+    assert rows(state.summed(touched), "id", "n") == [(-1, 30), (0, 1), (1, 1)]
+    # Thirty batches are held as segments of 16, 8, 4 and 2.
+    assert touched.count() == 4 + 2
+    table = warehouse.table("state", "id bigint", ["date", "slot"])
+    assert len({Path(file).parent for file in stored_files(table)}) <= 5
+
+
 def test_lines_count_once_whenever_they_come_again(spark, warehouse, tmp_path):
     # The last two lines are corrupted on purpose.
-    first, second, *faulty = lines([feed_line(), feed_line(), "{", feed_line(action="x")])
+    twice = feed_line(x=1, y=2).replace('"y"', '"x"')
+    first, second, *faulty = lines([feed_line(), twice, "{", feed_line(action="x")])
     deliver(tmp_path, feed_lines=[second, second, faulty[0]])
     data_dir = deliver(tmp_path, feed_lines=[first, second])
     jobs.stream_ingest_feed(spark, data_dir, Pace(files_per_batch=1), warehouse)
@@ -76,7 +116,7 @@ def test_a_bucket_closes_two_hours_after_its_end(spark, warehouse, tmp_path):
         assert rows(stored, "ts", "dau_feed") == closed
 
 
-def test_a_straggler_joins_two_visits_before_they_close(spark, warehouse, tmp_path):
+def test_stragglers_join_visits_and_reopen_closed_ones(spark, warehouse, tmp_path):
     def visits_after(*feed):
         data_dir = deliver(tmp_path, feed_actions=feed)
         stored = jobs.stream_user_sessions(spark, data_dir, warehouse=warehouse)
@@ -85,14 +125,16 @@ def test_a_straggler_joins_two_visits_before_they_close(spark, warehouse, tmp_pa
     first = (at("04-01 09:30"), 1)
     assert visits_after(*(view(1, f"04-01 {time}") for time in ("09:30", "10:00", "10:50"))) == []
     assert visits_after(view(1, "04-01 10:25", "04-01 11:25"), view(2, "04-01 13:20")) == [first]
-    assert visits_after(view(2, "04-01 13:20:00.001")) == [first, (at("04-01 10:00"), 3)]
+    assert visits_after(view(2, "04-01 13:20:00.0005")) == [first, (at("04-01 10:00"), 3)]
+    assert visits_after(view(1, "04-01 09:45")) == [(at("04-01 09:30"), 5)]
+    assert visits_after(view(1, "04-01 11:19")) == []
 
 
-def test_rows_that_miss_their_window_are_reported(spark, warehouse, tmp_path, caplog):
+def test_a_row_counts_although_its_bucket_has_closed(spark, warehouse, tmp_path):
     for time in ("04-01 18:00", "04-01 10:00"):
         data_dir = deliver(tmp_path, feed_actions=[view(1, time)])
-        jobs.stream_bucket_metrics(spark, data_dir, warehouse=warehouse)
-    assert "came after their window had closed" in caplog.text
+        stored = jobs.stream_bucket_metrics(spark, data_dir, warehouse=warehouse)
+    assert rows(stored, "ts", "views") == [(at("04-01 10:00"), 1)]
 
 
 def test_a_paced_stream_keeps_running_until_it_is_stopped(spark, warehouse, tmp_path):
