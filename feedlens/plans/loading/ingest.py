@@ -42,10 +42,12 @@ class Ingestion:
         """Store each line that is not stored yet, and return all the lines, parsed.
 
         Copies of a line always fall in the same partition, so looking for its id there makes
-        redeliveries and reruns harmless, while earlier deliveries for that day stay.
+        redeliveries and reruns harmless, while earlier deliveries for that day stay. Only faulty
+        lines keep their text, so that of the others is never shuffled.
         """
-        parsed = materialize(self._parse(lines.select(*ENVELOPE).distinct()))
         is_ok = F.col("status") == OK
+        typed = self._parse(lines.select(*ENVELOPE)).withColumn("line", F.when(~is_ok, F.col("line")))
+        parsed = materialize(typed.dropDuplicates(["line_id"]))
         valid = parsed.where(is_ok).withColumnRenamed("received_at", "loaded_at")
         refused = parsed.where(~is_ok).withColumn("received_date", utc_date("received_at"))
         self.log.insert_missing(valid.withColumn(PARTITION, utc_date()), ["line_id"])

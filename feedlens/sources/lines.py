@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import LIKE, VIEW
-from feedlens.sources.schemas import SCHEMAS, ddl
+from feedlens.sources.schemas import SCHEMAS
 
 OK = "ok"
 ENVELOPE = ("line_id", "received_at", "line")
@@ -26,6 +26,15 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _OBJECT_START = r"\A\s*\{"
 _NULL_FIELD = r"\N"
 
+# What follows the opening quote of a JSON string, and a mark to put in front of that.
+_STRING_BODY = r'(?:[^"\\]++|\\(?s:.))*+"?'
+_MARK = "~"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
+
 
 def _from_text(text: Column, kind: str) -> Column:
     """``text`` as a value of ``kind``, or null; stricter than a cast, which trims and guesses."""
@@ -51,24 +60,36 @@ def _with_status(typed: DataFrame, fields: Mapping[str, str], **further: Column)
     )
 
 
+def _marked(line: Column) -> Column:
+    """JSON with a mark at the start of every string, and no number too long for the reader."""
+    shortened = F.regexp_replace(line, f'("{_STRING_BODY})|([0-9]{{100}})[0-9]++', "$1$2")
+    readable = F.when(F.octet_length(line) < 1000, line).otherwise(shortened)
+    return F.regexp_replace(readable, f'"({_STRING_BODY})', f'"{_MARK}$1')
+
+
+def _from_json_value(value: Column, kind: str) -> Column:
+    if kind in ("string", "timestamp"):
+        value = F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+    return _from_text(value, kind)
+
+
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
-    """Read lines that should each be one JSON object with the feed's fields, and no key twice.
+    """Read lines that should each be one JSON object; of a repeated key, the last value counts.
 
-    ``from_json`` reads the fields but forgives damage, so the strict reader judges the line. Even
-    that ignores whatever follows the first value. The line is therefore read as the first item of
-    an array, and its own hash as the second, which it is only if nothing followed.
+    Every value is read as text, which no value fails, and a mark tells which were strings. The reader
+    ignores whatever follows the first value. The line is therefore read as the first item of an array
+    and its own hash as the second, which it is only if the line is sound and nothing followed.
     """
-    seal = F.xxhash64("line")
-    wrapped = F.concat(F.lit("["), "line", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_sealed = F.try_variant_get("items", "$[1]", "bigint") == seal
-    os_is_text = F.schema_of_variant(F.try_variant_get("items", "$[0].os", "variant")) == "STRING"
-    event = F.from_json("line", ddl({**FEED_FIELDS, "time": "string"}))
-    typed = (
-        lines.withColumns({"items": F.try_parse_json(wrapped), "event": event})
-        .select(*ENVELOPE, "items", "event.*")
-        .withColumn("well_formed", is_sealed & F.col("line").rlike(_OBJECT_START))
-        .withColumn("time", _from_text(F.col("time"), "timestamp"))
-        .withColumn("os", F.when(os_is_text, F.col("os")))
+    seal = F.xxhash64("line").cast("string")
+    wrapped = F.format_string('{"items":[%s,{"seal":%s}]}', _marked(F.col("line")), seal)
+    keys = ", ".join(f"`{_MARK}{name}` string" for name in FEED_FIELDS)
+    read = F.from_json(wrapped, f"items array<struct<{keys}, seal string>>, damage string", _STRICT)
+    event, following = (F.get("read.items", index) for index in (0, 1))
+    is_sound = F.col("read.damage").isNull() & (following["seal"] == seal)
+    typed = lines.withColumn("read", read).select(
+        *ENVELOPE,
+        (is_sound & F.col("line").rlike(_OBJECT_START)).alias("well_formed"),
+        *(_from_json_value(event[_MARK + n], kind).alias(n) for n, kind in FEED_FIELDS.items()),
     )
     return _with_status(typed, FEED_FIELDS, bad_action=F.col("action").isin(VIEW, LIKE))
 

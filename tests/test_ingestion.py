@@ -29,16 +29,19 @@ FEED_VERDICTS = {
         feed_line(extra={"user_id": "x", "deep": [True, None]}, trace="é" * 40_000),
         feed_line(user_id=-(2**63), USER_ID="x"),
         feed_line(time="2024-02-29 23:59:59"),
+        *(f"{{{more}, {GOOD[1:]}" for more in ('"x":1,"x":2', '"m":{"a":1,"a":2}', '"user_id":"x"')),
+        f'{{"x": {"9" * 1200}.{"9" * 1200}, "seal": 1, {GOOD[1:]}',
     ],
     "malformed": [
         *[None, "", "null", "7", '"text"', "upstream timed out", GOOD[:-1], f"[{GOOD}]"],
         *[GOOD + tail for tail in ("x", ",", "]", "}", GOOD, "," + GOOD, ",1]")],
         *[GOOD.replace('"', "'"), GOOD.replace("30", "NaN"), GOOD.replace("30", "030")],
-        GOOD.replace("post_id", "user_id"),
     ],
     "bad_user": [
         "{}",
         GOOD.replace("user_id", "USER_ID"),
+        GOOD.replace('"os"', '"user_id"'),
+        GOOD.replace("7", "7" * 1200),
         *(feed_line(user_id=bad, time="x") for bad in (None, "7", 7.0, 1e20, 2**63, True, [7])),
     ],
     "bad_time": [feed_line(time=bad, action="x") for bad in (*BAD_TIMES, None, 1650880800)],
