@@ -1,11 +1,13 @@
 """Entry points for ingestion, the slice and user tables, and their audits."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.defaults import RUN_DAY
+from feedlens.functions.labels import PROFILE
 from feedlens.functions.periods import DAY, as_utc
 from feedlens.operators.events import app_events
 from feedlens.operators.ranges import day_range, days_before
@@ -55,6 +57,7 @@ def daily_slices_load(
     warehouse: Warehouse | None = None,
     table: str = "slices",
     include_receivers: bool = False,
+    dims: Sequence[str] = PROFILE,
 ) -> DataFrame:
     """The daily load: store yesterday's activity by gender, OS and age, and return the table.
 
@@ -63,9 +66,9 @@ def daily_slices_load(
     target = slices.slice_table(warehouse or Warehouse.scratch(spark), table)
     feed, messages = (days_before(log, run_day) for log in read_logs(spark, data_dir))
     if include_receivers:
-        target.replace(slices.by_slice(activity.activity_with_receivers(feed, messages)))
+        target.replace(slices.by_slice(activity.activity_with_receivers(feed, messages), dims))
     else:
-        target.replace(slices.daily_slices(feed, messages))
+        target.replace(slices.daily_slices(feed, messages, dims))
     return slices.read_slices(target)
 
 
@@ -78,15 +81,18 @@ def slices_backfill(
     max_steps: int | None = None,
     warehouse: Warehouse | None = None,
     table: str = "slices",
+    dims: Sequence[str] = PROFILE,
 ) -> DataFrame:
     """Fill the slice table for a range of days, by default all, and return it.
 
-    A run stops after ``max_steps``, if given. The next one loads only the days that are unfinished.
+    A run stops after ``max_steps``, if given. The next one loads only the days that are unfinished
+    or have got more rows.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     target = slices.slice_table(warehouse, table)
     feed, messages = (day_range(log, first_day, last_day) for log in read_logs(spark, data_dir))
-    slices.backfill(feed, messages, target, Ledger(warehouse, table), days_per_step, max_steps)
+    finished = Ledger(warehouse, table)
+    slices.backfill(feed, messages, target, finished, days_per_step, max_steps, dims)
     return slices.read_slices(target)
 
 
@@ -105,17 +111,20 @@ def slices_late_merge(
     loaded_since: date = RUN_DAY,
     warehouse: Warehouse | None = None,
     table: str = "slices",
+    dims: Sequence[str] = PROFILE,
 ) -> DataFrame:
     """Merge new and late rows into the slice table, and return it with what each slice underwent.
 
-    A new table is first filled from the rows that were loaded before ``loaded_since``.
+    A new table is first filled from the rows that were loaded before ``loaded_since``. Only the first
+    merge starts from that day; each later one goes on from where the last has stopped.
     """
-    target = slices.slice_table(warehouse or Warehouse.scratch(spark), table)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    target, ledger = slices.slice_table(warehouse, table), Ledger(warehouse, f"{table}_merged")
     feed, messages = read_logs(spark, data_dir)
     if target.is_new():
         is_old = F.col("loaded_at") < as_utc(loaded_since)
-        target.replace(slices.daily_slices(feed.where(is_old), messages.where(is_old)))
-    changes = slices.merge_arrivals(feed, messages, target, loaded_since)
+        target.replace(slices.daily_slices(feed.where(is_old), messages.where(is_old), dims))
+    changes = slices.merge_arrivals(feed, messages, target, ledger, loaded_since, dims)
     merged = slices.read_slices(target).join(changes, slices.KEY, "left")
     return merged.fillna({"status": "unchanged"})
 
@@ -130,14 +139,14 @@ def user_state_upsert(
 ) -> DataFrame:
     """Bring the user table up to date with the logs, and return it.
 
-    Rows loaded before ``daily_from`` are one batch, and each later day's are another. While the
-    logs are still growing, pass ``run_day`` so that only the days before it are applied.
+    Rows loaded before ``daily_from`` are one batch, and each later day's are another. The last
+    batch is applied again if it has grown. With ``run_day``, only rows loaded before that day count.
     """
     events = app_events(*read_logs(spark, data_dir))
+    if run_day is not None:
+        events = events.where(F.col("loaded_at") < as_utc(run_day))
     state = UserState(warehouse or Warehouse.scratch(spark), table)
-    for day in state.pending_days(events, daily_from):
-        if run_day is None or day < run_day:
-            state.apply_arrivals(events, through=day)
+    state.apply_arrivals(events, daily_from)
     return state.read()
 
 

@@ -6,19 +6,18 @@ cannot be patched with late rows, and replacing makes every load safe to repeat.
 
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 from itertools import batched, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.labels import PROFILE, slice_labels
-from feedlens.functions.periods import as_utc, utc_date
 from feedlens.operators.events import app_events
 from feedlens.operators.ranges import on_days
 from feedlens.plans.loading import activity
 from feedlens.plans.loading.activity import COUNTERS
-from feedlens.sources.ledger import Ledger
+from feedlens.sources.ledger import Ledger, count_arrivals, loaded_since
 from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Table, Warehouse
 
@@ -39,38 +38,30 @@ def read_slices(table: Table) -> DataFrame:
     return table.read().select(*KEY, *COUNTERS)
 
 
-def by_slice(counters: DataFrame) -> DataFrame:
+def by_slice(counters: DataFrame, dims: Sequence[str] = PROFILE) -> DataFrame:
     """Add up rows that have a ``date``, a profile and the six counters, once per dimension."""
     return (
-        counters.withColumn("metrics", F.explode(slice_labels()))
+        counters.withColumn("metrics", F.explode(slice_labels(dims)))
         .groupBy(F.col("date").alias("event_date"), "metrics")
         .agg(*(F.sum(counter).cast("double").alias(counter) for counter in COUNTERS))
     )
 
 
-def roll_up(feed_part: DataFrame, links: DataFrame) -> DataFrame:
-    """Slices from ``activity.feed_counters`` and ``activity.message_links``."""
-    message_part = activity.message_counters(links)
-    return by_slice(activity.sum_counters(feed_part, message_part, ["date", *PROFILE]))
-
-
-def daily_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
+def daily_slices(feed: DataFrame, messages: DataFrame, dims: Sequence[str] = PROFILE) -> DataFrame:
     """The slices of every day in the logs.
 
     Views and likes add up, so the feed is reduced straight to profiles and never shuffled by user.
     """
-    return roll_up(activity.feed_counters(feed, per_user=False), activity.message_links(messages))
-
-
-def days_with_rows(feed: DataFrame, messages: DataFrame) -> list[date]:
-    """The event days that occur in either log, in order."""
-    days = app_events(feed, messages).select(utc_date().alias("date")).distinct()
-    return sorted(row.date for row in days.collect())
+    feed_part = activity.feed_counters(feed, per_user=False)
+    message_part = activity.message_counters(activity.message_links(messages))
+    return by_slice(activity.sum_counters(feed_part, message_part, ["date", *PROFILE]), dims)
 
 
-def slices_of_days(feed: DataFrame, messages: DataFrame, days: Sequence[date]) -> DataFrame:
+def slices_of_days(
+    feed: DataFrame, messages: DataFrame, days: Sequence[date], dims: Sequence[str] = PROFILE
+) -> DataFrame:
     """The slices of the listed days."""
-    return daily_slices(on_days(feed, days), on_days(messages, days))
+    return daily_slices(on_days(feed, days), on_days(messages, days), dims)
 
 
 def backfill(
@@ -80,29 +71,39 @@ def backfill(
     finished: Ledger,
     days_per_step: int = DAYS_PER_STEP,
     max_steps: int | None = None,
+    dims: Sequence[str] = PROFILE,
 ) -> None:
     """Load the logs' days that are not ``finished``, a few per step, oldest first.
 
     A day is recorded only after it is stored. So a backfill can be resumed wherever it stopped, and
-    at worst replaces one step's days with the same rows.
+    at worst replaces one step's days with the same rows. A day that has got more rows since it was
+    recorded is not finished.
     """
-    pending = sorted(set(days_with_rows(feed, messages)) - set(finished.days()))
+    unseen = count_arrivals(app_events(feed, messages)) - finished.entries()
+    pending = sorted({arrival.day for arrival in unseen})
     for days in islice(batched(pending, days_per_step), max_steps):
-        table.replace(slices_of_days(feed, messages, days))
-        finished.record(days)
+        table.replace(slices_of_days(feed, messages, days, dims))
+        finished.record([arrival for arrival in unseen if arrival.day in days])
         logger.info("%s: loaded %s to %s", table.name, days[0], days[-1])
 
 
 def merge_arrivals(
-    feed: DataFrame, messages: DataFrame, table: Table, loaded_since: date | datetime
+    feed: DataFrame,
+    messages: DataFrame,
+    table: Table,
+    ledger: Ledger,
+    first_day: date,
+    dims: Sequence[str] = PROFILE,
 ) -> DataFrame:
-    """Upsert the slices of the days that got rows from ``loaded_since`` on; leave the other days.
+    """Upsert the slices of the days that got rows since the last merge; leave the other days.
 
-    Returns the key of each slice of those days, and whether its ``status`` is ``inserted``,
-    ``updated`` or ``unchanged``.
+    The first merge takes the rows loaded from ``first_day`` on. Returns the key of each slice of
+    those days, and whether its ``status`` is ``inserted``, ``updated`` or ``unchanged``.
     """
-    is_new = F.col("loaded_at") >= as_utc(loaded_since)
-    days = days_with_rows(feed.where(is_new), messages.where(is_new))
+    known = ledger.entries()
+    open_day = max((arrival.loaded_on for arrival in known), default=first_day)
+    unseen = count_arrivals(loaded_since(app_events(feed, messages), open_day)) - known
+    days = sorted({arrival.day for arrival in unseen})
     stored = table.read().where(F.col("event_date").isin(days))
     counters = F.struct(*COUNTERS)
     status = (
@@ -111,9 +112,10 @@ def merge_arrivals(
         .otherwise("updated")
     )
     merged = materialize(
-        slices_of_days(feed, messages, days)
+        slices_of_days(feed, messages, days, dims)
         .join(stored.select(*KEY, counters.alias("before")), KEY, "left")
         .select(*KEY, *COUNTERS, status.alias("status"))
     )
     table.replace(merged)
+    ledger.record(unseen)
     return merged.select(*KEY, "status")

@@ -1,45 +1,60 @@
 """One row per user, kept current from each day's arrivals so that the logs need not be reread."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import totals
-from feedlens.functions.periods import DAY, as_utc, utc_date
-from feedlens.sources.ledger import Ledger
+from feedlens.functions.periods import DAY, day_number, utc_date
+from feedlens.session import shuffle_tasks
+from feedlens.sources.ledger import Arrival, Ledger, loaded_since
+from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Warehouse
 
 _COUNTERS = ("views", "likes", "messages")
 
+# ``days`` is a bitmap of the active days, 64 to an entry. ``last_*`` is what the last batch added.
 _SCHEMA = """
-    user_id bigint, first_seen timestamp, last_seen timestamp, days array<date>,
-    views bigint, likes bigint, messages bigint, latest_os struct<time timestamp, os string>,
-    copy int
+    user_id bigint, first_seen timestamp, last_seen timestamp, days map<int, bigint>,
+    views bigint, likes bigint, messages bigint,
+    last_views bigint, last_likes bigint, last_messages bigint,
+    latest_os struct<time timestamp, os string>, copy int
 """
 
 
-def _loaded_after(events: DataFrame, days: Sequence[date]) -> DataFrame:
-    return events.where(F.col("loaded_at") >= as_utc(max(days) + DAY)) if days else events
-
-
 def _summarize(events: DataFrame) -> DataFrame:
-    """The state of the users of one batch, as if it were the only one."""
-    per_day = events.groupBy("user_id", utc_date().alias("date"), "os").agg(
-        F.min("time").alias("first_seen"), F.max("time").alias("time"), *totals(*_COUNTERS)
+    """The state of the users of each ``batch``, as if it were the only one, and their ``rows``."""
+    per_word = (
+        events.withColumn("day", day_number())
+        .groupBy("batch", "user_id", F.shiftright("day", 6).alias("word"), "os")
+        .agg(
+            F.min("time").alias("first_seen"),
+            F.max("time").alias("time"),
+            F.expr("bit_or(shiftleft(1L, day & 63)) AS bits"),
+            F.count("*").alias("rows"),
+            *totals(*_COUNTERS),
+        )
     )
-    return per_day.groupBy("user_id").agg(
+    add_word = "(days, more) -> map_zip_with(days, more, (word, a, b) -> nvl(a, 0L) | nvl(b, 0L))"
+    no_days = "cast(map() AS map<int, bigint>)"
+    return per_word.groupBy("batch", "user_id").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("time").alias("last_seen"),
-        F.collect_set("date").alias("days"),
-        *totals(*_COUNTERS),
+        F.expr(f"aggregate(collect_list(map(word, bits)), {no_days}, {add_word}) AS days"),
+        *totals("rows", *_COUNTERS),
         F.expr("max(struct(time, os)) FILTER (WHERE os IS NOT NULL) AS latest_os"),
     )
 
 
-def _merge(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert by user. Every column merges in any order, so it does not matter how late rows are."""
+def merge_batch(state: DataFrame, batch: DataFrame, replaces_last: bool) -> DataFrame:
+    """Upsert by user. Every column merges in any order, so it does not matter how late rows are.
+
+    Only the counters mind meeting a row twice. So where a batch is a fuller version of the last one,
+    what that one added is taken off first.
+    """
+    either = "map_zip_with(old.days, new.days, (word, a, b) -> nvl(a, 0L) | nvl(b, 0L))"
+    kept = (f"old.{name} - {int(replaces_last)} * old.last_{name}" for name in _COUNTERS)
     return (
         state.alias("old")
         .join(batch.alias("new"), "user_id", "full")
@@ -47,54 +62,67 @@ def _merge(state: DataFrame, batch: DataFrame) -> DataFrame:
             "user_id",
             "least(old.first_seen, new.first_seen) AS first_seen",
             "greatest(old.last_seen, new.last_seen) AS last_seen",
-            "coalesce(array_union(old.days, new.days), old.days, new.days) AS days",
-            *(f"zeroifnull(old.{name}) + zeroifnull(new.{name}) AS {name}" for name in _COUNTERS),
+            f"coalesce({either}, old.days, new.days) AS days",
+            *(f"nvl({old}, 0) + nvl(new.{n}, 0) AS {n}" for old, n in zip(kept, _COUNTERS)),
+            *(f"nvl(new.{name}, 0) AS last_{name}" for name in _COUNTERS),
             "greatest(old.latest_os, new.latest_os) AS latest_os",
         )
     )
 
 
+def _bucket_count(warehouse: Warehouse, name: str) -> int:
+    """The number of shuffle partitions when the table was first opened; its files depend on it."""
+    layout = warehouse.table(f"{name}_layout", "buckets int")
+    if layout.is_new():
+        tasks = F.lit(shuffle_tasks(warehouse.spark))
+        layout.append(warehouse.spark.range(1).select(tasks.alias("buckets")))
+    return layout.read().first().buckets
+
+
 class UserState:
     """The user table and the ledger of the batches applied to it.
 
     Adding counters twice would be wrong, and Parquet has no transactions. So the table holds two
     copies: a batch is merged from the current one into the spare one, and its ledger entry is what
     makes them swap. A run that stops before that entry has changed nothing that a reader sees.
+
+    The table is bucketed by user, so a merge shuffles only the batch.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self._table = warehouse.table(name, _SCHEMA, partition_by=["copy"], large=True)
-        self._applied = Ledger(warehouse, name)
+        self._buckets = _bucket_count(warehouse, name)
+        self._table = warehouse.table(name, _SCHEMA, ["copy"], buckets=("user_id", self._buckets))
+        self._ledger = Ledger(warehouse, name)
 
-    def pending_days(self, events: DataFrame, daily_from: date) -> list[date]:
-        """The last day of each batch that is still to be applied, in order.
+    def apply_arrivals(self, events: DataFrame, daily_from: date) -> None:
+        """Merge every batch that is new, after the last one again if it has grown since.
 
         All that was loaded before ``daily_from`` is one batch, and each day from then on another.
+        One scan summarizes them all.
         """
-        batch_day = F.greatest(utc_date("loaded_at"), F.lit(daily_from - DAY)).alias("day")
-        days = _loaded_after(events, self._applied.days()).select(batch_day).distinct()
-        return sorted(row.day for row in days.collect())
-
-    def apply_arrivals(self, events: DataFrame, through: date) -> None:
-        """Merge, as one batch, the events loaded after the last batch up to the end of ``through``.
-
-        Does nothing if that day is covered already. Call it only for a day that is over.
-        """
-        applied = self._applied.days()
-        if applied and through <= applied[-1]:
-            return
-        batch = _loaded_after(events, applied).where(F.col("loaded_at") < as_utc(through + DAY))
-        merged = _merge(self._copy(len(applied)), _summarize(batch))
-        self._table.replace(merged.withColumn("copy", F.lit((len(applied) + 1) % 2)))
-        self._applied.record([through])
+        applied = self._ledger.entries()
+        days, loaded_on = sorted({arrival.day for arrival in applied}), utc_date("loaded_at")
+        batch = F.greatest(loaded_on, F.lit(daily_from - DAY))
+        if days:
+            batch = F.when(loaded_on <= days[-1], days[-1]).otherwise(batch)
+        if len(days) > 1:
+            events = loaded_since(events, days[-2] + DAY)
+        summaries = materialize(_summarize(events.withColumn("batch", batch)))
+        for day, rows in sorted(summaries.groupBy("batch").sum("rows").collect()):
+            if (arrival := Arrival(day, day, rows)) not in applied:
+                users = summaries.where(F.col("batch") == day).repartition(self._buckets, "user_id")
+                merged = merge_batch(self._copy(len(applied)), users, replaces_last=day in days)
+                self._table.replace(merged.withColumn("copy", F.lit((len(applied) + 1) % 2)))
+                self._ledger.record([arrival])
+                applied.add(arrival)
 
     def read(self) -> DataFrame:
         """Each user's first and last activity, active days, counters and latest known system."""
-        return self._copy(len(self._applied.days())).selectExpr(
+        return self._copy(len(self._ledger.entries())).selectExpr(
             "user_id",
             "first_seen",
             "last_seen",
-            "bigint(size(days)) AS active_days",
+            "aggregate(map_values(days), 0L, (n, bits) -> n + bit_count(bits)) AS active_days",
             "views",
             "likes",
             "messages AS messages_sent",

@@ -1,26 +1,56 @@
-"""A durable record of the days that a resumable job has finished."""
+"""A durable record of which rows of the logs a resumable job has dealt with."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import date
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.periods import as_utc, utc_date
 from feedlens.sources.warehouse import Warehouse
 
 
+class Arrival(NamedTuple):
+    """So many ``rows`` that belong to ``day`` were loaded on the day ``loaded_on``.
+
+    While that day lasts the number can grow, and then no longer equals the one that was recorded.
+    """
+
+    day: date
+    loaded_on: date
+    rows: int
+
+
+def loaded_since(log: DataFrame, day: date) -> DataFrame:
+    """The rows that were loaded on ``day`` or later; Parquet's statistics skip the older files."""
+    return log.where(F.col("loaded_at") >= as_utc(day))
+
+
+def count_arrivals(events: DataFrame) -> set[Arrival]:
+    """The arrivals of some events. Their number follows the calendar, not the traffic."""
+    counts = events.groupBy(utc_date(), utc_date("loaded_at")).count()
+    return set(map(Arrival._make, counts.collect()))
+
+
 class Ledger:
-    """The days that are finished for the table ``table``. Entries are only ever added."""
+    """The arrivals that are dealt with for ``name``. Entries are only ever added."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        schema = "day date, loaded_on date, rows bigint, recorded_at timestamp"
+        self._table = warehouse.table(f"{name}_arrivals", schema)
 
-    def __init__(self, warehouse: Warehouse, table: str):
-        self._table = warehouse.table(f"{table}_ledger", "day date, recorded_at timestamp")
+    def entries(self) -> set[Arrival]:
+        """All that is recorded."""
+        return set(map(Arrival._make, self._table.read().select(*Arrival._fields).collect()))
 
     def days(self) -> list[date]:
-        """The recorded days, in order."""
-        return sorted({row.day for row in self._table.read().select("day").collect()})
-
-    def record(self, days: Sequence[date]) -> None:
-        """Record ``days`` together, as one file."""
-        entries = self._table.spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(list(days))).alias("day"), F.current_timestamp().alias("recorded_at")
-        )
-        self._table.append(entries)
+        """The days that have entries, in order."""
+        return sorted({entry.day for entry in self.entries()})
+
+    def record(self, arrivals: Iterable[Arrival]) -> None:
+        """Record ``arrivals`` together, as one file."""
+        if entries := [arrival._asdict() for arrival in arrivals]:
+            rows = self._table.spark.createDataFrame(pa.Table.from_pylist(entries))
+            self._table.append(rows.withColumn("recorded_at", F.current_timestamp()))

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from feedlens.plans.loading import duckdb_sql, jobs
+from feedlens.plans.loading import duckdb_sql, jobs, user_state
 from feedlens.plans.loading.slices import slice_table
 from feedlens.sources.ledger import Ledger
 from tests.building import deliver, like, message, view
@@ -33,11 +33,11 @@ def crash_before_recording(monkeypatch):
     """Make the ledger fail once, when it is asked to record the given day."""
 
     def arm(day):
-        def record(ledger, days):
-            if day in days:
+        def record(ledger, arrivals):
+            if any(arrival.day == day for arrival in arrivals):
                 monkeypatch.undo()
                 raise ConnectionError
-            original(ledger, days)
+            original(ledger, arrivals)
 
         original = Ledger.record
         monkeypatch.setattr(Ledger, "record", record)
@@ -114,7 +114,9 @@ def test_late_rows_change_only_their_days(spark, warehouse, four_days, tmp_path)
     rewritten = files - stored_files(slice_table(warehouse, "slices"))
     assert [file.split("/")[0] for file in rewritten] == ["event_date=2022-04-18"]
 
+    files = stored_files(slice_table(warehouse, "slices"))
     repeated = jobs.slices_late_merge(spark, four_days, warehouse=warehouse)
+    assert stored_files(slice_table(warehouse, "slices")) == files
     assert set(rows(repeated, "status")) == {("unchanged",)}
     assert_matches_sql(repeated.drop("status"), duckdb_sql.ALL_SLICES, four_days)
 
@@ -135,3 +137,43 @@ def test_a_user_batch_counts_once_despite_a_crash_and_a_replay(
         state = jobs.user_state_upsert(spark, four_days, warehouse=warehouse)
         assert_matches_sql(state, duckdb_sql.USER_STATE, four_days)
     assert [day.day for day in Ledger(warehouse, "users").days()] == [21, 22, 23]
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (jobs.user_state_upsert, duckdb_sql.USER_STATE),
+        (jobs.slices_backfill, duckdb_sql.ALL_SLICES),
+        (jobs.slices_late_merge, duckdb_sql.ALL_SLICES),
+    ],
+    ids=["users", "backfill", "merge"],
+)
+def test_a_rerun_takes_in_what_the_open_day_has_gained(spark, warehouse, tmp_path, job, statement):
+    deliveries = [
+        [view(1, "01-05"), view(2, "04-22 09:00"), view(1, "04-22 10:00")],
+        [view(1, "04-22 10:00"), like(3, "04-18", loaded="04-22 23:00"), view(1, "04-23")],
+    ]
+    for feed in deliveries:
+        result = job(spark, deliver(tmp_path, feed_actions=feed), warehouse=warehouse)
+    assert_matches_sql(result.drop("status"), statement, str(tmp_path))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_user_batch_is_shuffled_but_not_the_table(spark, four_days, monkeypatch, capsys):
+    def explained(*sides, **options):
+        merged = merge_batch(*sides, **options)
+        merged.explain()
+        return merged
+
+    merge_batch = user_state.merge_batch
+    monkeypatch.setattr(user_state, "merge_batch", explained)
+    jobs.user_state_upsert(spark, four_days, daily_from=date(2022, 4, 20))
+    plans = capsys.readouterr().out
+    assert plans.count("Exchange") == plans.count("Bucketed: true") == 2
+
+
+def test_the_dimensions_can_be_chosen(spark, one_day):
+    by_age = jobs.daily_slices_load(spark, one_day, dims=["age"])
+    assert rows(by_age, "metrics", "views") == [("age - 20", 2), ("age - 30", 1)]
+    with pytest.raises(ValueError, match="dims must be among"):
+        jobs.daily_slices_load(spark, one_day, dims=["country"])
