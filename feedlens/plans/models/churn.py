@@ -2,20 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.metrics import sum_if
-from feedlens.functions.periods import DAY, WEEK
+from feedlens.functions.metrics import totals
+from feedlens.functions.periods import WEEK
 from feedlens.operators.events import app_events, user_days
 from feedlens.operators.joins import attach
 from feedlens.operators.ranges import between
-from feedlens.operators.series import each_of
 from feedlens.plans.models import quality
 from feedlens.plans.models.fitting import fit_probability
 from feedlens.sources.shared import materialize
 
-_HISTORY_DAYS = 28
 _PENALTY = 1e-3
 
 _HABIT = "history_days / (known_for + 2)"
@@ -27,45 +25,53 @@ _FEATURES = {
     "visits missed since last seen": f"{_HABIT} * (idle_for - 1)",
     "time known": "ln(known_for)",
     "is new": "known_for <= 7",
+    # In the logs' first week everyone seems to be new.
+    "logs have just begun": "week = first_week",
     "views": "log1p(views)",
     "likes": "log1p(likes)",
     "messages": "log1p(messages)",
 }
 
 
-def _snapshots(days: DataFrame, scoring_days: list[date]) -> DataFrame:
-    """Per scoring day and user active in the week before it: their past, and whether they left."""
-    ago = F.col("ago")
-    last_week, is_past = ago.between(1, 7), ago > 0
+def snapshots(days: DataFrame, scoring_day: date) -> DataFrame:
+    """Per user and active ``week``: their whole past at its end, and whether they then left.
+
+    Weeks are counted from ``scoring_day``, so the one that ends there is week -1.
+    """
+    weeks = Window.partitionBy("user_id").orderBy("week")
+    week, end = F.col("week"), (F.col("week") + 1) * 7
     return (
-        days.withColumn("scoring_day", each_of(scoring_days))
-        .withColumn("ago", F.datediff("scoring_day", "date"))
-        .where(ago.between(-6, _HISTORY_DAYS))
-        .groupBy("scoring_day", "user_id")
+        days.withColumn("day", F.datediff("date", F.lit(scoring_day)))
+        .repartition("user_id")
+        .groupBy("user_id", F.floor(F.col("day") / 7).alias("week"))
         .agg(
-            F.count_if(last_week).alias("active_days"),
-            F.count_if(is_past).alias("history_days"),
-            F.min(F.when(is_past, ago)).alias("idle_for"),
-            F.max(ago).alias("known_for"),
-            *(sum_if(last_week, name).alias(name) for name in ("views", "likes", "messages")),
-            F.bool_and(is_past).alias("churned"),
+            F.count("*").alias("active_days"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            *totals("views", "likes", "messages"),
+        )
+        .withColumns(
+            {
+                "history_days": F.sum("active_days").over(weeks),
+                "idle_for": end - F.col("last_day"),
+                "known_for": end - F.min("first_day").over(weeks),
+                "churned": ~F.lead(week).over(weeks).eqNullSafe(week + 1),
+            }
         )
-        .where("active_days > 0")
+        .where(week < 0)
     )
 
 
 def score_users(feed: DataFrame, messages: DataFrame, scoring_day: date) -> DataFrame:
     """A ``churn_score`` for each user active in the week before ``scoring_day``, and the outcome.
 
-    The model learns from the same question asked a week earlier, whose answers are known by then.
+    The model learns from the same question asked of every earlier week, whose answers are known.
     """
-    training_day = scoring_day - WEEK
-    start, end = training_day - _HISTORY_DAYS * DAY, scoring_day + WEEK
-    events = app_events(between(feed, start, end), between(messages, start, end))
-    snapshots = materialize(_snapshots(user_days(events), [training_day, scoring_day]))
-    known = snapshots.where(F.col("scoring_day") == training_day)
-    score = fit_probability(known, _FEATURES, "churned", _PENALTY)
-    return snapshots.where(F.col("scoring_day") == scoring_day).select(
+    events = app_events(*(between(log, end=scoring_day + WEEK) for log in (feed, messages)))
+    weekly = materialize(snapshots(user_days(events), scoring_day))
+    weekly = weekly.withColumn("first_week", F.lit(weekly.agg(F.min("week")).first()[0]))
+    score = fit_probability(weekly.where("week < -1"), _FEATURES, "churned", _PENALTY)
+    return weekly.where("week = -1").select(
         "user_id", "active_days", "churned", score.alias("churn_score")
     )
 

@@ -7,12 +7,16 @@ import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.errors import NotConverged
+
 Statistics = Callable[[int, pd.DataFrame], np.ndarray]
 
+# A fit runs until it settles. One that has not after this many steps is an error.
+MAX_STEPS = 1000
+
 # Keeps a predicted probability strictly between 0 and 1.
 _MAX_LOG_ODDS = 20.0
 # Points are scaled to a spread of about 1, so centres that move less than this have settled.
@@ -41,20 +45,15 @@ def fit_probability(
     size, positives = rows.selectExpr("count(*)", f"count_if({label})").first()
     if positives in (0, size):
         return F.lit((positives + 1) / (size + 2))
-    model = LogisticRegression(regParam=penalty).fit(_examples(rows, features, label))
+    regression = LogisticRegression(regParam=penalty, maxIter=MAX_STEPS)
+    model = regression.fit(_examples(rows, features, label))
+    if model.summary.totalIterations >= MAX_STEPS:
+        raise NotConverged("the logistic regression", MAX_STEPS)
     log_odds = _linear(features, model.intercept, model.coefficients.toArray())
     limited = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
     return 1 / (1 + F.exp(-limited))
 
 
-def fit_mean(rows: DataFrame, features: Mapping[str, str], label: str, penalty: float) -> Column:
-    """A ridge regression of ``label`` on ``features``, as an expression; null without examples."""
-    if rows.isEmpty():
-        return F.lit(None).cast("double")
-    model = LinearRegression(regParam=penalty).fit(_examples(rows, features, label))
-    return _linear(features, model.intercept, model.coefficients.toArray())
-
-
 def assign_clusters(rows: DataFrame, point: Column, k: int, seed: int, name: str) -> DataFrame:
     """Add the number of each row's k-means cluster, in the order of the centres' coordinate sums.
 
@@ -63,8 +62,10 @@ def assign_clusters(rows: DataFrame, point: Column, k: int, seed: int, name: str
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("_point", array_to_vector(point))
-    k_means = KMeans(featuresCol="_point", k=k, seed=seed, maxIter=100, tol=_SETTLED_CENTRES)
+    k_means = KMeans(featuresCol="_point", k=k, seed=seed, maxIter=MAX_STEPS, tol=_SETTLED_CENTRES)
     model = k_means.fit(points)
+    if model.summary.numIter >= MAX_STEPS:
+        raise NotConverged("k-means", MAX_STEPS)
     places = np.argsort(np.argsort([centre.sum() for centre in model.clusterCenters()]))
     place = F.get(F.lit(places.tolist()), model.getPredictionCol())
     return model.transform(points).select(*rows.columns, place.alias(name))

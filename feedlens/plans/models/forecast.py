@@ -12,13 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import totals
-from feedlens.functions.periods import BUCKET, DAY, WEEK, slot_number, start_of_bucket, utc_date
+from feedlens.functions.periods import (
+    BUCKET,
+    DAY,
+    WEEK,
+    buckets_through,
+    shifted,
+    slot_number,
+    start_of_bucket,
+    utc_date,
+)
 from feedlens.operators.events import app_events
 from feedlens.operators.ranges import between
 from feedlens.operators.series import bucket_grid, by_metric
 from feedlens.plans.monitoring.buckets import COUNTED_METRICS
-
-HISTORY_WEEKS = 8
+from feedlens.sources.shared import materialize
 
 # Each column may use those before it. The forecast week is week 0, and its counts are never read.
 _MODEL = {
@@ -46,12 +54,16 @@ _MODEL = {
 def forecast_week(feed: DataFrame, messages: DataFrame, week_start: date) -> DataFrame:
     """Per metric and bucket of a week: ``forecast``, its 90% interval ``low, up``, and ``actual``.
 
-    ``week_earlier`` is the count seven days before, the forecast to beat.
+    ``week_earlier`` is the count seven days before, the forecast to beat. All history counts.
     """
-    start, end = week_start - HISTORY_WEEKS * WEEK, week_start + WEEK
-    events = app_events(between(feed, start, end), between(messages, start, end))
-    counts = events.groupBy(start_of_bucket().alias("ts")).agg(*totals(*COUNTED_METRICS))
-    grid = bucket_grid(feed.sparkSession, start, end).join(counts, "ts", "left").fillna(0)
+    start, end = week_start - WEEK, week_start + WEEK
+    events = app_events(between(feed, end=end), between(messages, end=end))
+    counts = materialize(events.groupBy(start_of_bucket().alias("ts")).agg(*totals(*COUNTED_METRICS)))
+    # A day without any rows is an outage, which the model would ignore, so the grid can skip it.
+    days = counts.select(start_of_bucket("ts", DAY).alias("day")).distinct()
+    history = days.select(F.explode(buckets_through("day", shifted("day", DAY - BUCKET))))
+    buckets = bucket_grid(feed.sparkSession, start, end).union(history).distinct()
+    grid = buckets.join(counts, "ts", "left").fillna(0)
     day = F.datediff(utc_date("ts"), F.lit(week_start))
     series = by_metric(grid, ["ts"], COUNTED_METRICS).repartition("metric").withColumns(
         {"day": day, "week": F.floor(day / 7), "slot": slot_number("ts", BUCKET) % (DAY // BUCKET)}

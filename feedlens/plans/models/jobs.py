@@ -115,11 +115,12 @@ def treatment_uplift(
     treatment: int = 2,
     seed: int = SEED,
     warehouse: Warehouse | None = None,
+    confidence: float = uplift.CONFIDENCE,
 ) -> DataFrame:
     """Learn from an A/B test whom the treatment helps, and score every user for its rollout."""
     feed, messages = read_logs(spark, data_dir)
     units = compared_units(feed, start, end, control, treatment)
-    scores = uplift.score_users(app_events(feed, messages), units, start, seed)
+    scores = uplift.score_users(app_events(feed, messages), units, start, seed, confidence)
     warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.store("treatment_uplift_quality", uplift.evaluate(scores))
     return scores

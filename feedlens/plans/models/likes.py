@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.metrics import is_like, is_view
-from feedlens.functions.periods import WEEK, as_utc
-from feedlens.operators.joins import attach
-from feedlens.operators.series import each_of
+from feedlens.functions.metrics import is_like, is_view, totals
+from feedlens.functions.periods import utc_date
+from feedlens.operators.joins import join_lookup
 from feedlens.plans.models.fitting import fit_probability
 from feedlens.sources.shared import materialize
 
@@ -25,42 +24,44 @@ def _lift(party: str, overall: float) -> str:
     return f"ln({likes} / {passes})"
 
 
+def _records(pairs: DataFrame, party: str) -> DataFrame:
+    """The viewed and the liked pairs of each user or post, as they stood when each ``week`` began."""
+    key = f"{party}_id"
+    changes = "stack(2, week, 1, 0, greatest(week, liked_in), 0, int(liked_in IS NOT NULL))"
+    earlier = Window.partitionBy(key).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        pairs.selectExpr(key, f"{changes} AS (week, views, likes)")
+        .groupBy(key, "week")
+        .agg(*totals("views", "likes"))
+        .select(key, "week", *(F.sum(n).over(earlier).alias(f"{party}_{n}") for n in ("views", "likes")))
+    )
+
+
 def score_views(feed: DataFrame, held_out_from: date) -> DataFrame:
     """A ``like_score`` for each pair of user and post first viewed from ``held_out_from`` on.
 
     A pair's features are the like rates of its user and its post as they stood when its week began.
-    The model is fitted on the week before the held-out one, on the likes known at that week's end.
+    The model is fitted on all weeks before the held-out one, on the likes known when that begins.
     """
-    training_from, cutoff = as_utc(held_out_from - WEEK), as_utc(held_out_from)
-    viewed_at, liked_at, as_of = F.col("viewed_at"), F.col("liked_at"), F.col("as_of")
+
+    def first_week(happened: Column) -> Column:
+        """Weeks count back from the held-out day; all from that day on is week 0."""
+        days = F.datediff(utc_date(F.min(F.when(happened, F.col("time")))), F.lit(held_out_from))
+        return F.when(days >= 0, 0).otherwise(F.floor(days / 7))
+
     pairs = materialize(
         feed.where("post_id IS NOT NULL")
         .groupBy("user_id", "post_id")
-        .agg(
-            F.min(F.when(is_view(), F.col("time"))).alias("viewed_at"),
-            F.min(F.when(is_like(), F.col("time"))).alias("liked_at"),
-        )
-        .where(viewed_at.isNotNull())
+        .agg(first_week(is_view()).alias("week"), first_week(is_like()).alias("liked_in"))
+        .where("week IS NOT NULL")
     )
-    past = pairs.where(viewed_at < cutoff)
-    views, likes = past.agg(F.count("*"), F.count_if(liked_at < cutoff)).first()
+    views, likes = pairs.where("week < 0").selectExpr("count(*)", "count_if(liked_in < 0)").first()
     features = {party: _lift(party, (likes + 1) / (views + 2)) for party in _PARTIES}
-
-    history = pairs.withColumn("as_of", each_of([training_from, cutoff])).where(viewed_at < as_of)
-    examples = pairs.where(viewed_at >= training_from).withColumn(
-        "as_of", F.when(viewed_at < cutoff, training_from).otherwise(cutoff)
-    )
+    examples = pairs
     for party in _PARTIES:
-        keys = ["as_of", f"{party}_id"]
-        records = history.groupBy(*keys).agg(
-            F.count("*").alias(f"{party}_views"),
-            F.count_if(liked_at < as_of).alias(f"{party}_likes"),
-        )
-        examples = attach(examples, records, keys)
+        examples = materialize(join_lookup(examples, _records(pairs, party), [f"{party}_id", "week"]))
 
-    liked_in_time = F.coalesce(liked_at < cutoff, F.lit(False))
-    known = examples.where(viewed_at < cutoff).withColumn("liked", liked_in_time)
-    score = fit_probability(materialize(known), features, "liked", _PENALTY)
-    return examples.where(viewed_at >= cutoff).select(
-        "user_id", "post_id", liked_at.isNotNull().alias("liked"), score.alias("like_score")
+    score = fit_probability(examples.where("week < 0"), features, "nvl(liked_in, 0) < 0", _PENALTY)
+    return examples.where("week = 0").select(
+        "user_id", "post_id", F.expr("liked_in IS NOT NULL AS liked"), score.alias("like_score")
     )

@@ -1,6 +1,8 @@
 """Ranking unseen posts for each user.
 
-Likes are factorized (Hu, Koren and Volinsky, 2008), and users with similar factors share a taste.
+Users are embedded by passing random vectors to and fro along their likes (Chen et al., 2019), which
+takes only sums that combine on the map side. Users with similar embeddings share a taste.
+
 Posts fade within days, so a post's score for a taste is its share of that taste's recent attention,
 plus a little of its share of everyone's. Each taste ranks all posts once, and a user gets the first
 ones that they have not seen: no post is ruled out, yet users are never paired with all posts.
@@ -8,22 +10,21 @@ ones that they have not seen: no post is ruled out, yet users are never paired w
 
 from datetime import date, timedelta
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import is_like, sum_if
 from feedlens.functions.periods import DAY, as_utc, seconds_between
-from feedlens.operators.joins import attach, lookup
-from feedlens.operators.ordered import number_rows, top_k
+from feedlens.operators.joins import attach, join_lookup
+from feedlens.operators.ordered import accumulate, greatest, number_rows, total
 from feedlens.operators.ranges import between
-from feedlens.operators.skew import up_to
 from feedlens.plans.models.fitting import assign_clusters
 from feedlens.sources.shared import materialize
 
 TASTES = 10
 
-_FACTORS = 12
+_AXES = [f"axis_{number}" for number in range(16)]
+_PAST_ALL_POSTS = 1 << 62
 _HALF_LIFE = timedelta(hours=10)
 _ATTENTION_OF_A_VIEW = 0.2
 _WEIGHT_OF_EVERYONE = 0.3
@@ -43,38 +44,32 @@ def interactions(feed: DataFrame, day: date) -> DataFrame:
     return materialize(pairs.agg(last_like.isNotNull().alias("liked"), millionths))
 
 
+def _averaged(likes: DataFrame, vectors: DataFrame, source: str, target: str) -> DataFrame:
+    """For each ``target``, the mean vector of the ``source`` ids that likes tie it to."""
+    means = (F.round(F.avg(axis)).cast("long").alias(axis) for axis in _AXES)
+    return join_lookup(likes, vectors, [source]).groupBy(target).agg(*means)
+
+
 def _tastes(history: DataFrame, tastes: int, seed: int) -> DataFrame:
     """The ``taste`` of each user who has liked anything."""
-    likes = history.where("liked")
-    users, posts = (
-        lookup(number_rows(likes.select(key).distinct(), [], [key], name))
-        for key, name in (("user_id", "user"), ("post_id", "item"))
-    )
-    if users.isEmpty():
-        return users.select("user_id", F.lit(0).alias("taste"))
-    blocks = history.sparkSession.sparkContext.defaultParallelism
-    als = ALS(
-        rank=_FACTORS,
-        maxIter=5,
-        regParam=0.1,
-        implicitPrefs=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    )
-    ratings = likes.join(users, "user_id").join(posts, "post_id").withColumn("rating", F.lit(1.0))
-    factors = als.fit(ratings).userFactors
-    length = "sqrt(aggregate(features, 1e-30, (sum, x) -> sum + x * x)) AS length"
-    directions = factors.selectExpr("id AS user", "features", length)
-    direction = F.expr("transform(features, x -> x / length)")
-    clustered = assign_clusters(materialize(directions), direction, tastes, seed, "taste")
-    return clustered.join(users, "user").select("user_id", "taste")
+    likes = history.where("liked").select("user_id", "post_id")
+    # Whole numbers again, for sums that do not depend on the order of rows.
+    drawn = (f"bigint(avg(xxhash64({seed}, '{axis}', post_id) % 100000)) AS {axis}" for axis in _AXES)
+    users = likes.groupBy("user_id").agg(*map(F.expr, drawn))
+    posts = _averaged(likes, users, "user_id", "post_id")
+    users = materialize(_averaged(likes, posts, "post_id", "user_id").sortWithinPartitions("user_id"))
+    centre = users.agg(*(F.zeroifnull(F.avg(axis)) for axis in _AXES)).first()
+    offsets = [f"({axis} - {middle}D)" for axis, middle in zip(_AXES, centre)]
+    length = f"sqrt(1 + {' + '.join(f'{offset} * {offset}' for offset in offsets)})"
+    direction = F.expr(f"array({', '.join(f'{offset} / length' for offset in offsets)})")
+    measured = users.withColumn("length", F.expr(length))
+    return assign_clusters(measured, direction, tastes, seed, "taste").select("user_id", "taste")
 
 
 def _taste_scores(history: DataFrame, members: DataFrame, tastes: int) -> DataFrame:
     """The ``score`` of every post for every ``taste``."""
     paid = materialize(
-        history.join(members, "user_id", "left")
+        join_lookup(history, members, ["user_id"], "left")
         .groupBy("post_id", "taste")
         .agg(F.sum("attention").alias("attention"))
     )
@@ -91,22 +86,29 @@ def _taste_scores(history: DataFrame, members: DataFrame, tastes: int) -> DataFr
 def best_unseen(members: DataFrame, scores: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """For each member of a ``taste``, the ``k`` posts with its best scores that they have not seen.
 
-    Someone who has seen ``n`` posts finds them among the first ``k + n`` of their taste's ranking.
+    What a user has seen marks positions in their taste's ranking, and the first ``k`` gaps between
+    the marks are theirs. No candidate is ever made only to be dropped.
     """
-    ranking = lookup(number_rows(scores, ["taste"], [F.desc("score"), "post_id"], "position"))
-    depths = seen.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
-    candidates = (
-        up_to(depths.join(members, "user_id"), "depth", "position")
-        .join(ranking, ["taste", "position"])
-        .join(seen, ["user_id", "post_id"], "left_anti")
+    ranking = materialize(number_rows(scores, ["taste"], [F.desc("score"), "post_id"], "position"))
+    own = materialize(join_lookup(seen.select("user_id", "post_id"), members, ["user_id"]))
+    marks = join_lookup(own, ranking.drop("score"), ["taste", "post_id"]).drop("post_id")
+    marks = marks.unionByName(members.withColumn("position", F.lit(_PAST_ALL_POSTS)))
+    earlier = {"marks_before": total(F.lit(1)), "last_mark": greatest("position")}
+    gaps = materialize(
+        accumulate(marks, ["user_id"], ["position"], earlier)
+        .withColumn("first_rank", F.expr("nvl(last_mark, -1) - marks_before + 2"))
+        .withColumn("last_rank", F.expr(f"least(position - marks_before, {k})"))
+        .where("first_rank <= last_rank")
+        .withColumn("rank", F.expr("explode(sequence(int(first_rank), int(last_rank)))"))
+        .selectExpr("user_id", "taste", "rank", "rank + marks_before - 1 AS position")
     )
-    best = top_k(candidates, ["user_id"], ["position"], k)
+    best = join_lookup(gaps, ranking, ["taste", "position"])
     return best.select("user_id", "rank", "post_id", "score")
 
 
 def recommend(history: DataFrame, k: int, tastes: int, seed: int) -> DataFrame:
     """``k`` ranked posts for each user with a like among the ``interactions``."""
-    members = lookup(_tastes(history, tastes, seed))
+    members = materialize(_tastes(history, tastes, seed))
     return best_unseen(members, _taste_scores(history, members, tastes), history, k)
 
 
@@ -125,7 +127,7 @@ def evaluate(recommended: DataFrame, history: DataFrame, liked: DataFrame, k: in
     """One row with the ``hits``, beside those of offering the unseen posts with the most likers."""
     everyone = F.lit(0).alias("taste")
     # Only users who liked something that day can give the baseline a hit.
-    own_history = history.join(lookup(liked.select("user_id").distinct()), "user_id", "left_semi")
+    own_history = materialize(join_lookup(history, liked.select("user_id").distinct(), ["user_id"]))
     members = own_history.where("liked").select("user_id", everyone).distinct()
     scores = history.groupBy("post_id").agg(everyone, F.count_if("liked").alias("score"))
     popular = with_hits(best_unseen(members, scores, own_history, k), liked)

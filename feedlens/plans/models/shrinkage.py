@@ -1,6 +1,5 @@
 """Pulling each user's CTR toward the typical one, by a beta prior fitted to all users."""
 
-import logging
 import math
 from collections.abc import Callable
 
@@ -9,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.errors import NotConverged
 from feedlens.plans.models.fitting import Statistics, sum_statistics
 from feedlens.sources.shared import materialize
 
@@ -18,9 +18,7 @@ _FIRST_LOG_STRENGTH = 3.0
 _FIRST_SPACING = np.array([0.4, 3.0])
 _OFFSETS = np.arange(-5, 6)
 _CONVERGED = 1e-5
-_MAX_PASSES = 40
-
-logger = logging.getLogger(__name__)
+MAX_PASSES = 200
 
 
 def _shapes(points: np.ndarray) -> np.ndarray:
@@ -32,8 +30,15 @@ def _shapes(points: np.ndarray) -> np.ndarray:
 def _log_rising_factorials(shapes: np.ndarray) -> Statistics:
     """Per point, the sum over users of ``ln Γ(shape + n) - ln Γ(shape)`` for one term's shape."""
 
+    def log_gamma(x: np.ndarray) -> np.ndarray:
+        """Stirling's series, taken ten steps further on, where it is good to 12 digits."""
+        far = x + 10
+        tail = (1 / 12 - (1 / 360 - (1 / 1260 - 1 / 1680 / far**2) / far**2) / far**2) / far
+        steps = np.log(math.prod(x + step for step in range(10)))
+        return (far - 0.5) * np.log(far) - far + math.log(2 * math.pi) / 2 + tail - steps
+
     def statistics(term: int, counts: pd.DataFrame) -> np.ndarray:
-        log_gamma, shape = np.vectorize(math.lgamma), shapes[term][:, None]
+        shape = shapes[term][:, None]
         logs = log_gamma(shape + counts["n"].to_numpy()) - log_gamma(shape)
         return logs @ counts[["users"]].to_numpy()
 
@@ -44,18 +49,16 @@ def _highest_point(heights_at: Callable[[np.ndarray], np.ndarray], start: np.nda
     """Evaluate a grid per pass, which closes in on its best point or follows it over an edge."""
     grid = np.array([(i, j) for i in _OFFSETS for j in _OFFSETS])
     centre, spacing = start, _FIRST_SPACING
-    for _ in range(_MAX_PASSES):
+    for _ in range(MAX_PASSES):
         points = np.clip(centre + grid * spacing, -_LIMITS, _LIMITS)
         heights = heights_at(points)
         best = heights.argmax()
         centre = points[best]
         around = np.abs(grid - grid[best]).max(axis=1) <= 1
         if heights[best] - heights[around].min() < _CONVERGED:
-            break
+            return centre
         spacing = spacing * np.where(np.abs(grid[best]) == _OFFSETS[-1], 2, 0.25)
-    else:
-        logger.warning("the prior had not settled after %d passes", _MAX_PASSES)
-    return centre
+    raise NotConverged("the prior", MAX_PASSES)
 
 
 def fit_prior(users: DataFrame) -> tuple[float, float]:

@@ -4,22 +4,28 @@ One regression per arm predicts a user's CTR in the test from who they are and w
 it; the difference of the two is the user's uplift (the T-learner of Künzel et al., 2019).
 """
 
+from collections.abc import Iterable, Mapping
 from datetime import date
+from statistics import NormalDist
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import IOS, sum_if
 from feedlens.functions.periods import as_utc
-from feedlens.operators.significance import CONTROL, TREATMENT, welch_test
-from feedlens.plans.models.fitting import fit_mean
+from feedlens.operators.significance import ROLES, welch_test
 from feedlens.sources.shared import materialize
 
-# One tested user in this many is kept out of the fit, to judge it.
-_HELD_OUT_ONE_IN = 3
+# How sure the rollout must be that it helps a user.
+CONFIDENCE = 0.995
+
+_FOLDS = 3
 _PENALTY = 0.02
 
 _FEATURES = {
+    "constant": "1",
     "is male": "male",
     "is on iOS": "ios",
     "is under 25": "zeroifnull(int(age < 25))",
@@ -31,49 +37,99 @@ _FEATURES = {
 }
 
 
+class _Regression(NamedTuple):
+    """The weights of a ridge regression, and their covariance."""
+
+    weights: np.ndarray
+    covariance: np.ndarray
+
+
 def _traits(events: DataFrame, start: date) -> DataFrame:
-    """Each user's usual profile, and their activity before the test could affect it."""
+    """Each user's profile when they were first seen, and their activity before the test began."""
     is_before = F.col("time") < as_utc(start)
-    return events.groupBy("user_id").agg(
-        F.expr("avg(int(gender <=> 1)) AS male"),
-        F.expr(f"avg(int(os <=> '{IOS}')) AS ios"),
-        F.expr("avg(age) FILTER (WHERE age BETWEEN 5 AND 100) AS age"),
-        *(sum_if(is_before, name).alias(name) for name in ("views", "likes", "messages")),
-    )
+    profile = f"""min(struct(
+        time, int(gender <=> 1) AS male, int(os <=> '{IOS}') AS ios,
+        if(age BETWEEN 5 AND 100, age, NULL) AS age
+    )) AS first"""
+    activity = (sum_if(is_before, name).alias(name) for name in ("views", "likes", "messages"))
+    users = events.groupBy("user_id").agg(F.expr(profile), *activity).select("*", "first.*")
+    features = ", ".join(f"double({formula})" for formula in _FEATURES.values())
+    return users.selectExpr("user_id", f"array({features}) AS x")
+
+
+def _cross_products(users: DataFrame) -> dict[tuple[str, int], np.ndarray]:
+    """Per arm and fold, the sums of products of all features and the outcome: all that a fit needs."""
+    terms = [*(f"x[{i}]" for i in range(len(_FEATURES))), "least(ctr, 1)"]
+    sums = ", ".join(f"sum({one} * {other})" for one in terms for other in terms)
+    found = users.where("role IS NOT NULL").groupBy("role", "fold").agg(F.expr(f"array({sums})"))
+    return {(role, fold): np.reshape(flat, (len(terms), -1)) for role, fold, flat in found.collect()}
+
 
+def _regress(products: np.ndarray) -> _Regression:
+    gram, moments, squares, size = products[:-1, :-1], products[-1, :-1], products[-1, -1], products[0, 0]
+    spreads = gram.diagonal() - gram[0] ** 2 / size
+    inverse = np.linalg.pinv(gram + _PENALTY * np.diag(spreads), rcond=1e-10, hermitian=True)
+    weights = inverse @ moments
+    noise = max(squares - 2 * weights @ moments + weights @ gram @ weights, 0) / (size - len(weights))
+    return _Regression(weights, noise * inverse)
 
-def score_users(events: DataFrame, units: DataFrame, start: date, seed: int) -> DataFrame:
-    """Every user's expected CTR under each arm, their ``uplift``, and whether to ``roll_out``.
 
-    Those who had views in exactly one arm of ``units`` also have their ``role`` and ``ctr`` there,
-    and ``held_out`` says whether the models never saw that.
+def _dot(weights: Iterable[float | str]) -> str:
+    return " + ".join(f"double({weight}) * x[{i}]" for i, weight in enumerate(weights))
+
+
+def _prediction(products: Mapping[tuple[str, int], np.ndarray], without: int | None = None) -> Column:
+    """A struct of both arms' expected CTR, the uplift and its error, from all folds or all but one.
+
+    It is null unless each arm has more users than there are features.
+    """
+    arms = [
+        sum(sums for (role, fold), sums in sorted(products.items()) if role == arm and fold != without)
+        for arm in ROLES
+    ]
+    fields = "struct<control_ctr double, treatment_ctr double, uplift double, uplift_error double>"
+    if any(np.ravel(sums)[0] <= len(_FEATURES) for sums in arms):
+        return F.lit(None).cast(fields)
+    control, treatment = map(_regress, arms)
+    means = [_dot(f"{weight}D" for weight in arm.weights) for arm in (control, treatment)]
+    covariance = control.covariance + treatment.covariance
+    variance = _dot(_dot(f"{cell}D" for cell in row) for row in covariance)
+    figures = f"{means[0]}, {means[1]}, {means[1]} - ({means[0]}), sqrt(abs({variance}))"
+    return F.expr(f"struct({figures})").cast(fields)
+
+
+def score_users(
+    events: DataFrame, units: DataFrame, start: date, seed: int, confidence: float = CONFIDENCE
+) -> DataFrame:
+    """Every user's expected CTR under each arm, their ``uplift`` and its standard error.
+
+    ``roll_out`` says that the uplift is positive with the given ``confidence``. These come from all
+    tested users: those who had views in exactly one arm of ``units``. They also have their ``role``
+    and ``ctr`` there, and ``held_out_roll_out``, the decision of models that never saw them.
     """
     outcomes = (
         units.where("views > 0")
         .groupBy("user_id")
         .agg(F.count("*").alias("arms"), F.max("role").alias("role"), F.max("ctr").alias("ctr"))
         .where("arms = 1")
-        .withColumn("held_out", F.expr(f"pmod(xxhash64({seed}, user_id), {_HELD_OUT_ONE_IN}) = 0"))
+        .withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(_FOLDS)))
     )
     users = materialize(_traits(events, start).join(outcomes, "user_id", "left"))
-    seen = users.where("NOT held_out")
-    control, treatment = (
-        fit_mean(seen.where(F.col("role") == role), _FEATURES, "least(ctr, 1)", _PENALTY)
-        for role in (CONTROL, TREATMENT)
-    )
-    return users.withColumns({"control_ctr": control, "treatment_ctr": treatment}).selectExpr(
+    products = _cross_products(users)
+    unseen = F.coalesce(*(F.when(F.col("fold") == n, _prediction(products, n)) for n in range(_FOLDS)))
+    margin = NormalDist().inv_cdf(confidence)
+    return users.withColumns({"fit": _prediction(products), "unseen": unseen}).selectExpr(
         "user_id",
-        "control_ctr",
-        "treatment_ctr",
-        "treatment_ctr - control_ctr AS uplift",
-        "coalesce(uplift > 0, false) AS roll_out",
+        "fit.*",
+        f"nvl(fit.uplift > {margin}D * fit.uplift_error, false) AS roll_out",
         "role",
         "ctr",
-        "held_out",
+        f"unseen.uplift > {margin}D * unseen.uplift_error AS held_out_roll_out",
     )
 
 
 def evaluate(scores: DataFrame) -> DataFrame:
-    """The effect measured on held-out users: on those chosen for the rollout, and on the rest."""
-    tests = welch_test(scores.where("held_out"), ["roll_out"], "ctr")
+    """The effect measured on users whom models that never saw them would choose, and on the rest."""
+    judged = scores.selectExpr("held_out_roll_out AS roll_out", "role", "ctr").dropna()
+    tests = welch_test(judged, ["roll_out"], "ctr")
     return tests.select("roll_out", "n_control", "n_treatment", "mean_diff", "t", "p_value")

@@ -5,8 +5,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.functions.periods import BUCKET
-from feedlens.plans.models import duckdb_sql, jobs, mixture, recommendations, shrinkage
+from feedlens.defaults import HELD_OUT_WEEK
+from feedlens.errors import NotConverged
+from feedlens.functions.periods import BUCKET, WEEK
+from feedlens.operators.events import feed_events, user_days
+from feedlens.plans.models import (
+    churn,
+    duckdb_sql,
+    fitting,
+    jobs,
+    mixture,
+    recommendations,
+    shrinkage,
+)
 from feedlens.plans.models.segments import ACTIVITY
 from tests.building import at, deliver, like, rough_tables, view
 from tests.comparing import assert_matches_sql, assert_same_rows, rows, sql_frame
@@ -238,3 +249,60 @@ def test_uplift_finds_the_users_whom_the_treatment_helps(spark, warehouse, tmp_p
     assert dict(newcomers) == pytest.approx({9000: 0.2, 9001: -0.2}, abs=0.04)
     measured = rows(warehouse.read("treatment_uplift_quality"), "roll_out", "mean_diff")
     assert dict(measured) == pytest.approx({True: 0.2, False: -0.2}, abs=0.04)
+
+
+def test_uplift_picks_almost_nobody_where_there_is_no_effect(spark, tmp_path):
+    rng, feed = np.random.default_rng(0), []
+    for user in range(1000):
+        traits = {"exp_group": 1 + user % 2, "os": rng.choice(["iOS", "Android"])}
+        traits |= {"age": rng.integers(15, 60), "gender": rng.integers(2)}
+        feed += [view(user, "03-20", **traits)] * rng.integers(4)
+        feed += [view(user, "04-05", **traits)] * 10
+        feed += [like(user, "04-05", **traits)] * rng.binomial(10, 0.2)
+    chosen = rows(jobs.treatment_uplift(spark, deliver(tmp_path, feed_actions=feed)), "roll_out")
+    assert len(chosen) == 1000 and np.mean(chosen) < 0.02
+
+
+def test_someone_who_returns_after_months_is_not_new(table_of):
+    feed = table_of("feed_actions", [view(1, "01-03"), view(1, "01-04"), view(1, "04-16")])
+    weekly = churn.snapshots(user_days(feed_events(feed)), HELD_OUT_WEEK)
+    assert rows(weekly, "week", "history_days", "known_for", "idle_for", "churned") == [
+        (-15, 2, 7, 6, True),
+        (-1, 3, 105, 2, True),
+    ]
+
+
+@pytest.mark.parametrize(
+    "job, learned",
+    [
+        (jobs.churn_prediction, "churn_score"),
+        (jobs.like_prediction, "like_score"),
+        (jobs.metric_forecast, "forecast"),
+    ],
+)
+def test_the_oldest_weeks_are_learned_from(spark, tmp_path, job, learned):
+    recent = [view(n % 9, at("04-04") + n * BUCKET, post_id=n) for n in range(3 * 7 * 96)]
+    old = [{**row, "user_id": 99, "time": row["time"] - 30 * WEEK} for row in recent[:48] * 9 + recent]
+    before, after = (
+        rows(job(spark, deliver(tmp_path, feed_actions=feed)), learned)
+        for feed in (recent + recent[:48], old)
+    )
+    assert len(before) == len(after) and before != after
+
+
+@pytest.mark.parametrize("job", [jobs.user_segments, jobs.smoothed_user_ctr, jobs.churn_prediction])
+def test_a_fit_that_does_not_settle_is_an_error(spark, sample, monkeypatch, job):
+    monkeypatch.setattr(fitting, "MAX_STEPS", 1)
+    monkeypatch.setattr(shrinkage, "MAX_PASSES", 1)
+    with pytest.raises(NotConverged):
+        job(spark, sample("sf0.001"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_users_get_the_posts_of_those_who_like_what_they_like(spark, tmp_path):
+    feed = [like(user, "04-23", post_id=999) for user in range(40)]
+    for user in range(40):
+        own_side = range(user % 2 * 100, user % 2 * 100 + 20)
+        feed += [like(user, "04-23", post_id=post) for post in own_side if post % 20 != user // 2]
+    best = jobs.post_recommendations(spark, deliver(tmp_path, feed_actions=feed), k=1, tastes=2)
+    assert rows(best, "user_id", "post_id") == [(u, u % 2 * 100 + u // 2) for u in range(40)]
