@@ -11,18 +11,21 @@ from itertools import batched, count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.joins import broadcast_if_small, lookup
+from feedlens.errors import NotConverged
+from feedlens.operators.joins import broadcast_if_small, fits_broadcast, join_counted, join_lookup
+from feedlens.session import shuffle_tasks
 from feedlens.sources.shared import materialize, materialize_measured
 
 # No task joins more edges of a single node than about this many.
 EDGES_PER_SHARD = 1_000_000
 # A search folds its levels into one table whenever it has this many.
 LEVELS_PER_PLAN = 32
+# Labels have settled once no more than this share of the nodes changes in a step.
+SETTLED_SHARE = 0.01
+MAX_VOTING_STEPS = 200
 
 _STEPS_PER_CHECKPOINT = 4
 _EXTRAPOLATE_AFTER = (2, 4, 6, 8)
-_SETTLED_SHARE = 0.01
-_MAX_VOTING_STEPS = 40
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -32,10 +35,12 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.where("src != dst").selectExpr(directions, *others)
 
 
-def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its target in ``pointers``, if it has one."""
-    matched = rows.join(pointers.toDF(column, "_target"), column, "left")
-    return matched.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
+def _follow(rows: DataFrame, column: str, pointers: DataFrame, size: int) -> DataFrame:
+    """Replace each node in ``column`` by its target, if any, among at most ``size`` pointers."""
+    matched = join_counted(rows, pointers.toDF(column, "_target"), size, [column], "left")
+    moved = matched.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
+    # A join that has to look for heavy keys reads its rows twice, so the next one gets them stored.
+    return moved if fits_broadcast(pointers, size) else materialize_measured(moved)[0]
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -54,16 +59,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         lower = f"if(xxhash64({step}, dst) < xxhash64({step}, src), dst, src)"
         lowest = F.expr(f"min_by({lower}, xxhash64({step}, {lower})) AS target")
         pointers = materialize(links.groupBy("src").agg(lowest))
-        two_steps_on = _follow(pointers, "target", broadcast_if_small(pointers, size))
-        merges = broadcast_if_small(materialize(two_steps_on), size)
-        labels = _follow(labels, "label", merges)
-        links = _follow(_follow(links, "src", merges), "dst", merges)
+        merges = materialize(_follow(pointers, "target", pointers, size))
+        labels = _follow(labels, "label", merges, size)
+        links = _follow(_follow(links, "src", merges, size), "dst", merges, size)
 
     labels = materialize(labels)
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return labels.join(lookup(components), "label").drop("label")
+    return join_lookup(labels, components, ["label"]).drop("label")
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     frontier = materialize(sources.selectExpr("node", "0 AS hops", "node AS source"))
     previous, levels = frontier, [frontier]
     while size := frontier.count():
-        offers = links.join(broadcast_if_small(frontier, size), "node").selectExpr(
+        offers = join_counted(links, frontier, size, ["node"]).selectExpr(
             "dst AS node", "hops + 1 AS hops", "source"
         )
         known = frontier.union(previous).select("node", F.lit(True).alias("known"))
@@ -106,6 +110,9 @@ class _Adjacency:
             .withColumn("shards", F.expr(f"int(out_degree div {EDGES_PER_SHARD}) + 1"))
         )
         size, self._most_shards = degrees.agg(F.count("*"), F.max("shards")).first()
+        # A hash join holds a task's share of the nodes in memory; a merge join can spill.
+        is_light = fits_broadcast(degrees, size // shuffle_tasks(edges.sparkSession))
+        self._strategy = "shuffle_hash" if is_light else "merge"
         self.nodes = degrees.select("node", "shards")
         self._outgoing = materialize(
             edges.withColumnRenamed("src", "node")
@@ -118,9 +125,9 @@ class _Adjacency:
         """Pair rows of ``nodes`` with their edges, ``out_degree`` and ``out_weight``."""
         if self._most_shards == 1:
             # Rows that were just aggregated by node are already where their edges are.
-            return self._outgoing.join(rows.hint("shuffle_hash"), "node")
+            return self._outgoing.join(rows.hint(self._strategy), "node")
         repeated = rows.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-        return self._outgoing.join(repeated.hint("shuffle_hash"), ["node", "shard"])
+        return self._outgoing.join(repeated.hint(self._strategy), ["node", "shard"])
 
 
 def _walk(adjacency: _Adjacency, state: DataFrame, damping: float) -> DataFrame:
@@ -191,21 +198,24 @@ def _vote(adjacency: _Adjacency, state: DataFrame, hub_degree: int, step: int) -
     )
 
 
-def label_propagation(links: DataFrame, hub_degree: int) -> DataFrame:
+def label_propagation(
+    links: DataFrame, hub_degree: int, tolerance: float = SETTLED_SHARE
+) -> DataFrame:
     """A ``label`` for each ``node`` that densely linked nodes share (Raghavan et al., 2007).
 
     ``links`` holds each pair in both directions, with a ``weight``. Nodes keep taking the label
-    with the most weight around them until nearly none changes. A node with ``hub_degree``
-    neighbours has half a vote and a larger hub less, so that none pulls everyone into one group.
-    At each step a quarter of the nodes sit out, or neighbours could swap labels for ever.
+    with the most weight around them until at most the share ``tolerance`` of them changes, and
+    ``NotConverged`` is raised if that does not happen. A node with ``hub_degree`` neighbours has half
+    a vote and a larger hub less, so that none pulls everyone into one group. At each step a quarter
+    of the nodes sit out, or neighbours could swap labels for ever.
     """
     adjacency = _Adjacency(links)
     state = adjacency.nodes.withColumn("label", F.col("node"))
-    for steps in batched(range(_MAX_VOTING_STEPS), _STEPS_PER_CHECKPOINT):
+    for steps in batched(range(MAX_VOTING_STEPS), _STEPS_PER_CHECKPOINT):
         for step in steps:
             state = _vote(adjacency, state, hub_degree, step)
         state = materialize(state)
         changed = state.agg(F.expr("avg(int(NOT own))")).first()[0]
-        if changed is None or changed <= _SETTLED_SHARE:
-            break
-    return state.select("node", "label")
+        if changed is None or changed <= tolerance:
+            return state.select("node", "label")
+    raise NotConverged("label propagation", MAX_VOTING_STEPS)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedlens.operators.joins import lookup
+from feedlens.operators.joins import join_lookup
 from feedlens.sources.shared import materialize
 
 Order = Sequence[Column | str]
@@ -113,7 +113,7 @@ def mid_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ranks = value_counts(rows, keys, value).select(
         *keys, value, "ties", (F.col("below") + (F.col("ties") + 1) / 2).alias("mid_rank")
     )
-    return rows.join(lookup(ranks), [*keys, value])
+    return join_lookup(rows, ranks, [*keys, value])
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, parts: int) -> DataFrame:

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.defaults import TEST_END, TEST_START
+from feedlens.operators.graph import SETTLED_SHARE
 from feedlens.operators.ranges import day_range
 from feedlens.plans.messaging import network, pairs
 from feedlens.sources.inputs import read_logs, read_messages
+from feedlens.sources.warehouse import Warehouse
 
 
 def message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +23,20 @@ def message_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_communities(
-    spark: SparkSession, data_dir: str, hub_degree: int = network.HUB_DEGREE
+    spark: SparkSession,
+    data_dir: str,
+    hub_degree: int = network.HUB_DEGREE,
+    tolerance: float = SETTLED_SHARE,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Find close circles of messenger users, so that whole circles can be assigned to one arm."""
-    return network.circles(read_messages(spark, data_dir), hub_degree)
+    """Find close circles of messenger users, so that whole circles can be assigned to one arm.
+
+    Stores their modularity in the table ``message_communities_quality``.
+    """
+    members = network.circles(read_messages(spark, data_dir), hub_degree, tolerance)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse.store("message_communities_quality", network.circle_quality(members))
+    return members
 
 
 def message_influence(spark: SparkSession, data_dir: str) -> DataFrame:

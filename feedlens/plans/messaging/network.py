@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators import graph
-from feedlens.operators.joins import lookup
+from feedlens.operators.joins import attach, join_lookup
 from feedlens.sources.shared import materialize
 
 # People keep up with about this many others; accounts with far more are services or shared.
@@ -36,32 +36,52 @@ def influence(messages: DataFrame) -> DataFrame:
     return degrees.join(graph.pagerank(edges), "node").withColumnRenamed("node", "user_id")
 
 
-def circles(messages: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def circles(
+    messages: DataFrame, hub_degree: int = HUB_DEGREE, tolerance: float = graph.SETTLED_SHARE
+) -> DataFrame:
     """Each user's close circle, named by its least member.
 
     ``internal_share`` is the part of its members' messages, sent and received, that stays inside
     the circle, and so says how well an arm made of whole circles is insulated. It is null for
-    someone who is in touch with nobody.
+    someone who is in touch with nobody. ``messages`` is the whole of which it is a part.
     """
     pairs = graph.both_ways(_edges(messages)).groupBy("src", "dst")
     links = materialize(pairs.agg(F.count("*").alias("messages")))
-    labels = graph.label_propagation(links.withColumn("weight", F.log1p("messages")), hub_degree)
+    weighted = links.withColumn("weight", F.log1p("messages"))
+    labels = graph.label_propagation(weighted, hub_degree, tolerance)
     members = materialize(
         _participants(messages)
         .join(labels, "node", "left")
         .selectExpr("node AS user_id", "coalesce(label, node) AS label")
     )
-    label_of = lookup(labels)
+    outgoing = materialize(join_lookup(links, labels.toDF("src", "label"), ["src"]))
     insulation = (
-        links.join(label_of.toDF("src", "label"), "src")
-        .join(label_of.toDF("dst", "other_label"), "dst")
+        join_lookup(outgoing, labels.toDF("dst", "other_label"), ["dst"])
         .groupBy("label")
-        .agg(F.expr("sum(if(label = other_label, messages, 0)) / sum(messages) AS internal_share"))
+        .agg(
+            F.expr("sum(if(label = other_label, messages, 0)) / sum(messages) AS internal_share"),
+            F.sum("messages").alias("messages"),
+        )
     )
     summaries = members.groupBy("label").agg(
         F.min("user_id").alias("community"), F.count("*").alias("community_size")
     )
-    return members.join(lookup(summaries.join(insulation, "label", "left")), "label").drop("label")
+    described = summaries.join(insulation, "label", "left").fillna({"messages": 0})
+    return join_lookup(members, described, ["label"]).drop("label")
+
+
+def circle_quality(members: DataFrame) -> DataFrame:
+    """One row: the number of ``circles``, the ``largest`` one's size, and their ``modularity``.
+
+    That is the share of messages inside circles, less the share that chance would put there (Newman
+    and Girvan, 2004). One circle of everyone scores 0, and clear circles score above 0.3.
+    """
+    found = materialize(members.where("user_id = community"))
+    return attach(found, found.agg(F.sum("messages").alias("total"))).selectExpr(
+        "count(*) AS circles",
+        "max(community_size) AS largest",
+        "sum(try_divide(messages * (internal_share - try_divide(messages, total)), total)) modularity",
+    )
 
 
 def hops_to_treated(

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from feedlens.errors import NotConverged
 from feedlens.operators import graph
 from feedlens.plans.messaging import duckdb_sql, jobs, network
 from tests.building import message
@@ -74,5 +75,24 @@ def test_circles_stay_apart_although_everyone_writes_to_support(table_of):
     members = found.where("user_id BETWEEN 100 AND 2100")
     assert rows(members, "user_id", "community") == [(u, c[0]) for c in circles for u in c]
     assert min(rows(members, "internal_share"))[0] > 0.4
-    assert rows(found.where("user_id < 100")) == [(5, 5, 1, None), (6, 6, 1, None)]
+    assert rows(found.where("user_id < 100")) == [(5, 5, 1, None, 0), (6, 6, 1, None, 0)]
     assert_same_rows(network.circles(messages.repartition(3)), found)
+
+
+def test_the_circles_of_the_sample_have_a_high_modularity(spark, warehouse, sample):
+    found = jobs.message_communities(spark, sample("sf0.01"), warehouse=warehouse)
+    circle_of = dict(rows(found, "user_id", "community"))
+    edges = sql_frame(duckdb_sql.WEIGHTED_EDGES, sample("sf0.01"))
+    senders, receivers = edges.user_id.map(circle_of), edges.receiver_id.map(circle_of)
+    shares = edges.iloc[:, 2] / edges.iloc[:, 2].sum()
+    ends = shares.groupby(senders).sum().add(shares.groupby(receivers).sum(), fill_value=0) / 2
+    modularity = shares[senders == receivers].sum() - (ends**2).sum()
+    assert modularity > 0.6
+    assert warehouse.read("message_communities_quality").first().modularity == pytest.approx(modularity)
+
+
+def test_labels_that_do_not_settle_are_an_error(table_of, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_VOTING_STEPS", 1)
+    chain = table_of("message_actions", [message(n, n + 1, "04-01") for n in range(20)])
+    with pytest.raises(NotConverged):
+        network.circles(chain)
