@@ -1,7 +1,7 @@
 """Both logs in one shape, so that a single aggregation does the work of a join between them.
 
-An event has the columns that the logs share and four counters, each 0 or 1. The functions work on
-batch and streaming DataFrames, and Spark reads only the columns that a job goes on to use.
+An event has the columns that the logs share, its post if any, and four counters, each 0 or 1. The
+functions work on batch and streaming DataFrames, and Spark reads only the columns that a job uses.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ def feed_events(feed: DataFrame) -> DataFrame:
     """Feed rows as events. Any row shows that its user was active, whatever its action."""
     return feed.selectExpr(
         *_SHARED,
+        "post_id",
         "1L AS feed_rows",
         f"bigint(action <=> '{VIEW}') AS views",
         f"bigint(action <=> '{LIKE}') AS likes",
@@ -30,9 +31,8 @@ def feed_events(feed: DataFrame) -> DataFrame:
 
 def message_events(messages: DataFrame) -> DataFrame:
     """Messages as events of their senders; receiving one is not activity."""
-    return messages.selectExpr(
-        *_SHARED, "0L AS feed_rows", "0L AS views", "0L AS likes", "1L AS messages"
-    )
+    counters = "0L AS feed_rows", "0L AS views", "0L AS likes", "1L AS messages"
+    return messages.selectExpr(*_SHARED, "bigint(NULL) AS post_id", *counters)
 
 
 def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:

@@ -5,65 +5,73 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.labels import services_used
 from feedlens.functions.metrics import action_counts, ctr, sum_if, totals
-from feedlens.functions.periods import start_of_period, utc_date
-from feedlens.operators.events import user_days
+from feedlens.functions.periods import period_number, start_of_period, utc_date
 from feedlens.operators.joins import attach
 from feedlens.operators.series import fill_gaps
 from feedlens.sources.shared import materialize
 
 
-def _since_first_day(events: DataFrame) -> DataFrame:
-    """``active_users`` per ``cohort`` day, ``first_service`` and ``day_offset``; stored."""
-    days = Window.partitionBy("user_id").orderBy("date")
+def _since_first(events: DataFrame, period: str) -> DataFrame:
+    """``active_users`` per ``cohort``, ``first_service`` and ``offset`` in periods; stored."""
+    in_order = Window.partitionBy("user_id").orderBy("start")
     return materialize(
-        user_days(events)
-        .withColumn("cohort", F.first("date").over(days))
-        .withColumn("first_service", F.first(services_used()).over(days))
-        .groupBy("cohort", "first_service", F.datediff("date", "cohort").alias("day_offset"))
+        events.withColumn("date", utc_date())
+        .groupBy("user_id", start_of_period("date", period).alias("start"))
+        .agg(*totals("feed_rows", "messages"))
+        .withColumn("cohort", F.first("start").over(in_order))
+        .withColumn("first_service", F.first(services_used()).over(in_order))
+        .groupBy("cohort", "first_service", _offset(period))
         .agg(F.count("*").alias("active_users"))
     )
 
 
-def _up_to_last_day(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Every offset of each cohort up to the last day observed, with its ``cohort_size``."""
-    last_day = counts.agg(F.max(F.date_add("cohort", "day_offset"))).scalar()
-    active = counts.groupBy(*keys, "day_offset").agg(*totals("active_users"))
-    curves = fill_gaps(active, "day_offset", keys, through=F.datediff(last_day, "cohort"))
-    return curves.withColumn("cohort_size", _at_start("active_users", keys, "day_offset"))
+def _offset(period: str) -> Column:
+    return (period_number("start", period) - period_number("cohort", period)).alias("offset")
+
+
+def _up_to_the_end(counts: DataFrame, keys: list[str], period: str) -> DataFrame:
+    """Every offset of each cohort up to the last period observed, with its ``cohort_size``."""
+    cohort = period_number("cohort", period)
+    last = counts.agg(F.max(cohort + F.col("offset"))).scalar()
+    active = counts.groupBy(*keys, "offset").agg(*totals("active_users"))
+    curves = fill_gaps(active, "offset", keys, through=last - cohort)
+    sized = curves.withColumn("cohort_size", _at_start("active_users", keys, "offset"))
+    return sized.withColumnRenamed("offset", f"{period}_offset")
 
 
 def _at_start(count: str, keys: list[str], offset: str) -> Column:
     return F.first(count).over(Window.partitionBy(*keys).orderBy(offset))
 
 
-def daily_retention(events: DataFrame) -> DataFrame:
-    """The share of each first-day cohort that is active exactly ``day_offset`` days later."""
-    curves = _up_to_last_day(_since_first_day(events), ["cohort"])
-    retention = (F.col("active_users") / F.col("cohort_size")).alias("retention")
-    return curves.select("cohort", "day_offset", "cohort_size", "active_users", retention)
+def retention(events: DataFrame, period: str = "day") -> DataFrame:
+    """The share of each cohort that is active exactly ``day_offset`` days, or other periods, later."""
+    curves = _up_to_the_end(_since_first(events, period), ["cohort"], period)
+    share = (F.col("active_users") / F.col("cohort_size")).alias("retention")
+    return curves.select("cohort", f"{period}_offset", "cohort_size", "active_users", share)
 
 
 def retention_by_first_service(events: DataFrame) -> DataFrame:
     """Retention by the services of a user's first day, among users old enough to have got there."""
     return (
-        _up_to_last_day(_since_first_day(events), ["first_service", "cohort"])
+        _up_to_the_end(_since_first(events, "day"), ["first_service", "cohort"], "day")
         .groupBy("first_service", "day_offset")
         .agg(F.sum("cohort_size").alias("eligible"), *totals("active_users"))
         .withColumn("retention", F.col("active_users") / F.col("eligible"))
     )
 
 
-def weekly_cohort_metrics(feed: DataFrame) -> DataFrame:
-    """Users, views, likes and CTR of each first-week cohort in each week in which it has rows."""
-    user_weeks = feed.groupBy("user_id", F.trunc(utc_date(), "week").alias("week"))
-    week_offset = F.expr("int(datediff(week, cohort) div 7) AS week_offset")
+def cohort_metrics(feed: DataFrame, period: str = "week") -> DataFrame:
+    """Users, views, likes and CTR of each cohort in each period in which it has rows."""
+    offset = F.col("offset").alias(f"{period}_offset")
     return (
-        user_weeks.agg(*action_counts())
-        .withColumn("cohort", F.min("week").over(Window.partitionBy("user_id")))
-        .groupBy("cohort", week_offset)
+        feed.withColumn("date", utc_date())
+        .groupBy("user_id", start_of_period("date", period).alias("start"))
+        .agg(*action_counts())
+        .withColumn("cohort", F.min("start").over(Window.partitionBy("user_id")))
+        .groupBy("cohort", _offset(period))
         .agg(F.count("*").alias("users"), *totals("views", "likes"))
-        .withColumns({"cohort_size": _at_start("users", ["cohort"], "week_offset"), "ctr": ctr()})
-        .select("cohort", "week_offset", "cohort_size", "users", "views", "likes", "ctr")
+        .withColumns({"cohort_size": _at_start("users", ["cohort"], "offset"), "ctr": ctr()})
+        .select("cohort", offset, "cohort_size", "users", "views", "likes", "ctr")
     )
 
 

@@ -132,3 +132,40 @@ DAILY_ID_COUNTS = f"""
     SELECT *, count(*) AS n, sum(n) OVER (PARTITION BY date, kind) AS total
     FROM ids WHERE id IS NOT NULL GROUP BY date, kind, id
 """
+
+ACTIVATION_STAGES = f"""
+    WITH {LOGS},
+    placed AS (
+        SELECT *, date_trunc(period, date)::DATE AS start,
+            min(start) OVER (PARTITION BY period, user_id) AS cohort
+        FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM acts)
+    ),
+    viewed AS (
+        SELECT *, (cohort + ('1 ' || period)::INTERVAL)::DATE AS next_start,
+            min(time) FILTER (action = 'view' AND start = cohort) OVER one_user AS viewed_at
+        FROM placed WINDOW one_user AS (PARTITION BY period, user_id)
+    ),
+    liked AS (
+        SELECT *, min(time) FILTER (action = 'like' AND start = cohort AND time >= viewed_at)
+            OVER (PARTITION BY period, user_id) AS liked_at
+        FROM viewed
+    ),
+    newcomers AS (
+        SELECT period, cohort, next_start, bool_or(start = next_start) AS came_back,
+            CASE WHEN bool_or(service = 'messages' AND start = cohort AND time >= liked_at) THEN 4
+                WHEN min(liked_at) IS NOT NULL THEN 3 WHEN min(viewed_at) IS NOT NULL THEN 2
+                ELSE 1 END AS reached
+        FROM liked GROUP BY period, cohort, next_start, user_id
+    ),
+    stages AS (
+        SELECT period, cohort, stage, count(*) FILTER (reached >= stage) AS users,
+            count(*) FILTER (stage > 1 AND reached >= stage - 1) AS before,
+            if(next_start > (SELECT max(time) FROM acts), NULL,
+                count(*) FILTER (reached >= stage AND came_back)) AS retained
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS stage FROM newcomers)
+        GROUP BY period, cohort, next_start, stage
+    )
+    SELECT period, cohort, stage, users, users / nullif(before, 0) AS conversion, retained,
+        retained / nullif(users, 0) AS retention
+    FROM stages
+"""

@@ -1,12 +1,14 @@
 """Entry points for active users, churn, retention and cohorts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.functions.periods import PERIODS
 from feedlens.operators.events import app_events, feed_events
 from feedlens.operators.ranges import between
-from feedlens.plans.audience import cohorts, flow, sketches
+from feedlens.plans.audience import cohorts, flow, funnel, sketches
 from feedlens.sources.inputs import read_feed, read_logs
 from feedlens.sources.warehouse import Warehouse
 
@@ -26,15 +28,26 @@ def dashboard_retention(
     data_dir: str,
     warehouse: Warehouse | None = None,
     table: str = "dashboard_retention",
+    period: str = "day",
 ) -> DataFrame:
-    """Refresh the retention dashboard: the share of each daily cohort that is back in the feed."""
-    retention = cohorts.daily_retention(feed_events(read_feed(spark, data_dir)))
+    """Refresh the retention dashboard: the share of each cohort that is back in the feed.
+
+    ``period`` is ``day``, ``week`` or ``month``, and names the column of offsets.
+    """
+    retention = cohorts.retention(feed_events(read_feed(spark, data_dir)), period)
     return (warehouse or Warehouse.scratch(spark)).store(table, retention)
 
 
-def cohort_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each weekly cohort's audience, views, likes and CTR develop."""
-    return cohorts.weekly_cohort_metrics(read_feed(spark, data_dir))
+def cohort_metrics(spark: SparkSession, data_dir: str, period: str = "week") -> DataFrame:
+    """How the audience, views, likes and CTR of each day's, week's or month's cohort develop."""
+    return cohorts.cohort_metrics(read_feed(spark, data_dir), period)
+
+
+def activation_funnel(
+    spark: SparkSession, data_dir: str, periods: Sequence[str] = PERIODS
+) -> DataFrame:
+    """Follow each cohort of newcomers from viewing to liking to writing, and see who comes back."""
+    return funnel.activation_funnel(app_events(*read_logs(spark, data_dir)), periods)
 
 
 def retention_by_first_service(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -233,3 +233,30 @@ WIDTH_SCORES = f"""
             AS chosen
     FROM scores
 """
+
+INCIDENT_IMPACT = f"""
+    WITH {LOGS},
+    windows AS (
+        SELECT incident_id, back, (started_at AT TIME ZONE 'UTC') - to_days(back) AS since,
+            coalesce((ended_at AT TIME ZONE 'UTC') - to_days(back), since + INTERVAL 1 HOUR) AS until
+        FROM (SELECT *, unnest(range(8))::INT AS back FROM incidents)
+        WHERE back = 0 OR since >= (SELECT min(time) FROM acts)
+    ),
+    sliced AS (SELECT *, {SLICE_LABELS} AS slice FROM acts UNION ALL SELECT *, 'all' FROM acts),
+    wide AS (
+        SELECT incident_id, back, slice, {VIEWS} AS views, {LIKES} AS likes, {MESSAGES} AS messages,
+            count(DISTINCT user_id) FILTER (service = 'feed') AS dau_feed,
+            count(DISTINCT user_id) FILTER (service = 'messages') AS dau_msgs
+        FROM windows JOIN sliced ON time >= since AND time < until GROUP BY ALL
+    ),
+    seen AS (
+        FROM (UNPIVOT wide ON views, likes, messages, dau_feed, dau_msgs INTO NAME metric VALUE n)
+        WHERE n > 0
+    )
+    SELECT incident_id, slice, metric, max(coalesce(n, 0)) FILTER (back = 0) AS actual,
+        median(coalesce(n, 0)) FILTER (back > 0) AS expected,
+        (actual - expected) / nullif(expected, 0) AS change
+    FROM (SELECT DISTINCT incident_id, slice, metric FROM seen)
+    JOIN windows USING (incident_id) LEFT JOIN seen USING (incident_id, back, slice, metric)
+    GROUP BY incident_id, slice, metric
+"""

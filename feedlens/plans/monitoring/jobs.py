@@ -6,18 +6,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.defaults import NOW, POLLS, RECIPIENT
+from feedlens.functions.labels import PROFILE
 from feedlens.operators.bands import DEFAULT_RULE, BandRule, centred_bands, judge
 from feedlens.operators.events import app_events
 from feedlens.operators.runs import started_runs
 from feedlens.operators.series import by_metric
-from feedlens.plans.monitoring import alerts, buckets, movers, replay, seasonal, tuning
+from feedlens.plans.monitoring import alerts, buckets, incidents, movers, replay, seasonal, tuning
 from feedlens.sources.inputs import read_feed, read_input, read_logs
 from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Warehouse
 
 
-def _whole_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.metric_series(buckets.bucket_metrics(app_events(*read_logs(spark, data_dir))))
+def _whole_series(spark: SparkSession, data_dir: str, metrics: Sequence[str]) -> DataFrame:
+    events = app_events(*read_logs(spark, data_dir))
+    return alerts.metric_series(buckets.bucket_metrics(events), metrics)
 
 
 def bucket_metrics(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -33,13 +35,14 @@ def anomaly_alert_run(
     rule: BandRule = DEFAULT_RULE,
     keep_empty: bool = False,
     warehouse: Warehouse | None = None,
+    metrics: Sequence[str] = buckets.METRICS,
 ) -> DataFrame:
-    """One poll: judge the six metrics of the last closed bucket and publish the alerts.
+    """One poll: judge the metrics of the last closed bucket and publish the alerts.
 
     With ``keep_empty``, buckets without feed rows are judged too, so that a full outage alerts.
     """
     polled = buckets.polled_metrics(*read_logs(spark, data_dir), now, keep_empty)
-    series = alerts.metric_series(materialize(polled))
+    series = alerts.metric_series(materialize(polled), metrics)
     verdicts = materialize(alerts.latest_verdicts(series, rule))
     alerts.publish_alerts(verdicts, series, rule, recipient, warehouse or Warehouse.scratch(spark))
     return verdicts
@@ -69,21 +72,31 @@ def bucket_metrics_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.unbroken_metrics(app_events(*read_logs(spark, data_dir)))
 
 
-def anomaly_bands(spark: SparkSession, data_dir: str, rule: BandRule = DEFAULT_RULE) -> DataFrame:
+def anomaly_bands(
+    spark: SparkSession,
+    data_dir: str,
+    rule: BandRule = DEFAULT_RULE,
+    metrics: Sequence[str] = buckets.METRICS,
+) -> DataFrame:
     """The data of the alert chart: each metric with its trailing statistics and centred band."""
-    return centred_bands(_whole_series(spark, data_dir), ["metric"], rule)
+    return centred_bands(_whole_series(spark, data_dir, metrics), ["metric"], rule)
 
 
-def anomaly_history(spark: SparkSession, data_dir: str, rule: BandRule = DEFAULT_RULE) -> DataFrame:
+def anomaly_history(
+    spark: SparkSession,
+    data_dir: str,
+    rule: BandRule = DEFAULT_RULE,
+    metrics: Sequence[str] = buckets.METRICS,
+) -> DataFrame:
     """Backtest the alert rule: the verdict that every bucket got when it was the latest one."""
-    return judge(_whole_series(spark, data_dir), ["metric"], rule)
+    return judge(_whole_series(spark, data_dir, metrics), ["metric"], rule)
 
 
 def slice_anomaly_history(
-    spark: SparkSession, data_dir: str, rule: BandRule = DEFAULT_RULE
+    spark: SparkSession, data_dir: str, rule: BandRule = DEFAULT_RULE, dims: Sequence[str] = PROFILE
 ) -> DataFrame:
     """The alerts within each gender, OS and age slice of the feed, which totals can hide."""
-    series = alerts.slice_series(read_feed(spark, data_dir))
+    series = alerts.slice_series(read_feed(spark, data_dir), dims)
     return judge(series, ["slice", "metric"], rule).where("alert").drop("alert")
 
 
@@ -118,3 +131,14 @@ def alert_threshold_tuning(
     """Learn the band width for each service from the incidents that people noted."""
     events = app_events(*read_logs(spark, data_dir))
     return tuning.score_widths(events, read_input(spark, data_dir, "incidents"), rule, widths)
+
+
+def incident_impact(
+    spark: SparkSession,
+    data_dir: str,
+    metrics: Sequence[str] = incidents.IMPACT_METRICS,
+    dims: Sequence[str] = PROFILE,
+) -> DataFrame:
+    """Review each noted incident: how far it moved the metrics, overall and by slice."""
+    events, noted = app_events(*read_logs(spark, data_dir)), read_input(spark, data_dir, "incidents")
+    return incidents.incident_impact(events, noted, metrics, dims)

@@ -9,6 +9,7 @@ from feedlens.functions.labels import gender_label, services_used
 from feedlens.functions.metrics import ANDROID, IOS, action_counts, ctr, ctr_percent, sum_if, totals
 from feedlens.functions.periods import (
     DAY,
+    PERIODS,
     open_bucket,
     shifted,
     start_of_bucket,
@@ -19,7 +20,6 @@ from feedlens.operators.events import user_days
 from feedlens.operators.ranges import on_days
 from feedlens.operators.series import bucket_grid, each_of
 
-PERIODS = ("day", "week", "month")
 
 _FEED_FIGURES = ("users", "views", "likes", "ctr", "ios", "android", "posts")
 

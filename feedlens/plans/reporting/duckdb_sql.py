@@ -175,3 +175,20 @@ AUDIENCE_BY_SERVICE = f"""
         users / sum(users) OVER (PARTITION BY date) AS user_share
     FROM labelled GROUP BY date, audience
 """
+
+RECIPIENTS_IN_FEED = f"""
+    WITH {LOGS},
+    inboxes AS (
+        SELECT date, receiver_id, count(*) AS n, min(time) AS since
+        FROM sent WHERE receiver_id != user_id GROUP BY ALL
+    ),
+    days AS (SELECT date, sum(n)::BIGINT AS deliveries FROM inboxes GROUP BY date)
+    SELECT days.date, deliveries, count(DISTINCT receiver_id) AS recipients,
+        count(DISTINCT user_id) AS in_feed,
+        count(DISTINCT user_id) FILTER (time >= since) AS in_feed_after,
+        count(*) FILTER (time >= since AND action = 'view') AS views_after,
+        count(*) FILTER (time >= since AND action = 'like') AS likes_after
+    FROM days JOIN inboxes USING (date)
+    LEFT JOIN feed ON feed.date = days.date AND user_id = receiver_id
+    GROUP BY ALL
+"""

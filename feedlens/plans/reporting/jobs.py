@@ -1,5 +1,6 @@
 """Entry points for KPIs, reports and dashboards."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +10,15 @@ from feedlens.defaults import NOW, RECIPIENT, RUN_DAY
 from feedlens.functions.metrics import action_counts, ctr, round_half_even
 from feedlens.functions.periods import utc_date
 from feedlens.operators.events import app_events, message_events
+from feedlens.operators.ordered import number_rows
 from feedlens.operators.ranges import days_before
 from feedlens.plans.reporting import dashboards, kpis, reports
+from feedlens.plans.reporting.statements import RECIPIENTS_IN_FEED, WEEKLY_ACTIONS
 from feedlens.sources.inputs import read_feed, read_input, read_logs, read_messages
 from feedlens.sources.shared import materialize
-from feedlens.sources.statements import run_statement
+from feedlens.sources.statements import catalog_log, run_statement
 from feedlens.sources.warehouse import Warehouse
 
-WEEKLY_ACTIONS = """
-    WITH daily AS (
-        SELECT date_from_unix_date(int(floor(unix_seconds(time) / 86400))) AS date, action,
-            count(*) AS events
-        FROM IDENTIFIER(:source)
-        WHERE time >= timestamp_seconds(86400L * (unix_date(:run_day) - 7))
-            AND time < timestamp_seconds(86400L * unix_date(:run_day))
-        GROUP BY ALL
-    )
-    SELECT bigint(row_number() OVER (ORDER BY date DESC, action NULLS LAST)) AS position, *
-    FROM daily
-    ORDER BY position
-"""
-
 
 def feed_report(
     spark: SparkSession,
@@ -82,9 +71,45 @@ def source_query(
     source: str = "feed_actions",
     run_day: date = RUN_DAY,
     parameters: dict[str, object] | None = None,
+    number_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Run an analyst's SQL on an input table; by default, last week's events by day and action."""
-    return run_statement(spark, data_dir, statement, source, run_day=run_day, **(parameters or {}))
+    """Run an analyst's SQL on one table; by default, last week's events by day and action.
+
+    ``source`` is an input table or a ``database.table``. With ``number_by``, rows are sorted by those
+    columns, nulls last and descending after a minus sign, and get a ``position`` from 1. Unlike
+    ``row_number()`` in the statement, that does not send them all through one task.
+    """
+    values = {"run_day": run_day, **(parameters or {})}
+    rows = run_statement(spark, data_dir, statement, {"source": source}, values)
+    if number_by is None and statement == WEEKLY_ACTIONS:
+        number_by = ["-date", "action"]
+    if not number_by:
+        return rows
+    order = [F.desc(name[1:]) if name[0] == "-" else F.asc_nulls_last(name) for name in number_by]
+    numbered = number_rows(materialize(rows), [], order, "position")
+    return numbered.select((F.col("position") + 1).alias("position"), *rows.columns).sort("position")
+
+
+def catalog_statement(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = RECIPIENTS_IN_FEED,
+    sources: dict[str, str] | None = None,
+    parameters: dict[str, object] | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Keep both logs as catalog tables, and run an analyst's SQL across them.
+
+    By default it tells how many of each day's message recipients go on to the feed. The tables go
+    into the warehouse's database, and are the sources ``feed`` and ``messages``. ``sources`` may name
+    others, or more, as ``database.table``.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    logs = {
+        "feed": catalog_log(warehouse, data_dir, "feed_actions"),
+        "messages": catalog_log(warehouse, data_dir, "message_actions"),
+    }
+    return run_statement(spark, data_dir, statement, logs | (sources or {}), parameters)
 
 
 def daily_feed_kpis(

@@ -5,7 +5,7 @@ counted. Both steps combine on the map side, so neither a busy account nor a bus
 task, and several distinct counts cost no more than one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import ANDROID, IOS, ctr, totals
@@ -26,34 +26,46 @@ _AUDIENCES = {
 HEADLINE_KPIS = ("dau_feed", "dau_msg", "views", "likes", "msg_cnt")
 
 
-def daily_kpis(events: DataFrame) -> DataFrame:
-    """Per ``date``: the audiences, ``views``, ``likes``, ``msg_cnt`` and ``user_cnt``.
+def _per_user() -> list[Column]:
+    audiences = (F.expr(f"bool_or({condition}) AS {name}") for name, condition in _AUDIENCES.items())
+    return [*totals("views", "likes", "messages"), *audiences]
 
-    ``user_cnt`` is the users of both services. Someone on two systems counts in each of them.
-    """
-    per_user = events.groupBy(utc_date().alias("date"), "user_id").agg(
-        *totals("views", "likes", "messages"),
-        *(F.expr(f"bool_or({condition}) AS {name}") for name, condition in _AUDIENCES.items()),
-    )
-    return per_user.groupBy("date").agg(
+
+def _per_day() -> list[Column]:
+    return [
         *(F.count_if(name).alias(name) for name in _AUDIENCES),
         *totals("views", "likes"),
         F.sum("messages").alias("msg_cnt"),
         F.expr("count_if(dau_feed AND dau_msg) AS user_cnt"),
-    )
+    ]
 
 
-def daily_posts(feed: DataFrame) -> DataFrame:
-    """Per ``date``, the ``posts`` that anyone acted on."""
-    return feed.groupBy(utc_date().alias("date")).agg(F.count_distinct("post_id").alias("posts"))
+def daily_kpis(events: DataFrame) -> DataFrame:
+    """Per ``date``: the audiences, ``views``, ``likes``, ``msg_cnt`` and ``user_cnt``.
+
+    ``user_cnt`` is the users of both services. Someone on two systems counts in each of them.
+    """
+    per_user = events.groupBy(utc_date().alias("date"), "user_id").agg(*_per_user())
+    return per_user.groupBy("date").agg(*_per_day())
+
+
+def daily_kpis_and_posts(events: DataFrame) -> DataFrame:
+    """``daily_kpis`` and, from the same scan, the ``posts`` that anyone acted on."""
+    of_user = F.when(F.grouping("user_id") == 0, F.struct(*_per_user()))
+    return (
+        events.withColumn("date", utc_date())
+        .groupingSets([["date", "user_id"], ["date", "post_id"]], "date", "user_id", "post_id")
+        .agg(of_user.alias("user"))
+        .select("date", "post_id", "user.*")
+        .groupBy("date")
+        .agg(*_per_day(), F.count("post_id").alias("posts"))
+    )
 
 
 def feed_kpis(feed: DataFrame) -> DataFrame:
     """Per ``date`` with rows: ``dau_feed, likes, views, ctr, ios, android, posts``."""
-    return (
-        daily_kpis(feed_events(feed))
-        .join(daily_posts(feed), "date")
-        .select("date", "dau_feed", "likes", "views", ctr().alias("ctr"), "ios", "android", "posts")
+    return daily_kpis_and_posts(feed_events(feed)).select(
+        "date", "dau_feed", "likes", "views", ctr().alias("ctr"), "ios", "android", "posts"
     )
 
 

@@ -13,7 +13,7 @@ from feedlens.operators.joins import lookup
 from feedlens.operators.ranges import days_before
 from feedlens.operators.runs import last_daily_runs
 from feedlens.operators.series import by_metric, day_grid
-from feedlens.plans.reporting.kpis import daily_kpis, daily_posts
+from feedlens.plans.reporting.kpis import daily_kpis, daily_kpis_and_posts
 from feedlens.sources import outbox
 from feedlens.sources.warehouse import Warehouse
 
@@ -71,7 +71,7 @@ def feed_report(feed: DataFrame, run_day: date) -> DataFrame:
 def app_report(feed: DataFrame, messages: DataFrame, run_day: date) -> DataFrame:
     """The app's figures for each of the seven days before ``run_day``; the last has the digest."""
     feed, messages = (days_before(log, run_day, 7) for log in (feed, messages))
-    daily = daily_kpis(app_events(feed, messages)).join(daily_posts(feed), "date", "left")
+    daily = daily_kpis_and_posts(app_events(feed, messages))
     return _report(daily, run_day, "App", _APP_FIGURES)
 
 

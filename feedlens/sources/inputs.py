@@ -1,29 +1,53 @@
 """Batch and streaming readers of the input tables.
 
 A data folder holds each table as ``<name>.parquet``: one file, a folder of files, or a folder that
-is partitioned by ``event_date``.
+is partitioned by ``event_date``. In place of a folder, ``catalog:<database>`` names a database of
+the session's catalog that holds the tables, in any format.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.operators.ranges import PARTITION
 from feedlens.sources.schemas import SCHEMAS, ddl, require_columns
+from feedlens.sources.warehouse import checked_name
 
+CATALOG = "catalog:"
 
-def _path(data_dir: str, name: str) -> str:
+
+def catalog_table(spark: SparkSession, name: str) -> str:
+    """The name ``database.table``, once it is known to be just that and to exist."""
+    for part in name.split("."):
+        checked_name(part)
+    if not spark.catalog.tableExists(name):
+        raise ValueError(f"unknown source {name!r}: the catalog has no such table")
+    return name
+
+
+def _address(spark: SparkSession, data_dir: str, name: str) -> str:
     if name not in SCHEMAS:
         raise ValueError(f"unknown source {name!r}; the sources are {', '.join(SCHEMAS)}")
+    if data_dir.startswith(CATALOG):
+        return catalog_table(spark, f"{data_dir.removeprefix(CATALOG)}.{name}")
     return f"{data_dir}/{name}.parquet"
 
 
+def _declared(table: DataFrame, name: str) -> DataFrame:
+    require_columns(table, name, SCHEMAS[name])
+    return table.select(*SCHEMAS[name], *{PARTITION}.intersection(table.columns))
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, plus its partition column if it has one."""
-    path = _path(data_dir, name)
-    return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
+    address = _address(spark, data_dir, name)
+    if data_dir.startswith(CATALOG):
+        return _declared(spark.table(address), name)
+    return spark.read.schema(ddl(SCHEMAS[name])).parquet(address)
 
 
 def check_input(spark: SparkSession, data_dir: str, name: str) -> None:
     """Raise ``SchemaMismatch`` unless the stored table has its declared columns and types."""
-    require_columns(spark.read.parquet(_path(data_dir, name)), name, SCHEMAS[name])
+    read = spark.table if data_dir.startswith(CATALOG) else spark.read.parquet
+    require_columns(read(_address(spark, data_dir, name)), name, SCHEMAS[name])
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +74,12 @@ def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, oldest first."""
-    folder, _, table = _path(data_dir, name).rpartition("/")
-    reader = spark.readStream.schema(ddl(SCHEMAS[name])).option("recursiveFileLookup", True)
+    address, reader = _address(spark, data_dir, name), spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if data_dir.startswith(CATALOG):
+        return _declared(reader.table(address), name)
+    folder, _, table = address.rpartition("/")
+    reader = reader.schema(ddl(SCHEMAS[name])).option("recursiveFileLookup", True)
     # A plain path has to be a folder; as a glob pattern it may also be a single file.
     return reader.parquet(f"{folder}/{{{table}}}")

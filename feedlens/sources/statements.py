@@ -1,18 +1,54 @@
-"""Analysts' SQL statements over the input tables."""
+"""Analysts' SQL statements over the input tables and the session's catalog."""
+
+from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.sources.inputs import read_input
+from feedlens.functions.periods import utc_date
+from feedlens.operators.ranges import PARTITION
+from feedlens.sources.inputs import catalog_table, read_input
+from feedlens.sources.schemas import SCHEMAS, ddl
+from feedlens.sources.shared import unique_name
+from feedlens.sources.warehouse import Warehouse
+
+
+def _with_event_date(table: DataFrame) -> DataFrame:
+    is_undivided_log = ("time", "timestamp") in table.dtypes and PARTITION not in table.columns
+    return table.withColumn(PARTITION, utc_date()) if is_undivided_log else table
+
+
+def catalog_log(warehouse: Warehouse, data_dir: str, name: str) -> str:
+    """Copy a log into the warehouse's database, replacing its days there; return the table's name."""
+    table = warehouse.table(name, ddl({**SCHEMAS[name], PARTITION: "date"}), [PARTITION], large=True)
+    table.replace(_with_event_date(read_input(warehouse.spark, data_dir, name)))
+    return table.name
 
 
 def run_statement(
-    spark: SparkSession, data_dir: str, statement: str, source: str, **parameters: object
+    spark: SparkSession,
+    data_dir: str,
+    statement: str,
+    sources: Mapping[str, str],
+    parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Run a statement that names its table ``IDENTIFIER(:source)`` and its values ``:name``.
+    """Run a statement that names its tables ``IDENTIFIER(:source)`` and its values ``:parameter``.
 
-    ``source`` must be one of the declared input tables. Values are bound as typed literals, never
-    pasted into the text, so they cannot change what the statement does.
+    Each of the ``sources`` is a declared input table or a ``database.table`` of the catalog, and is
+    checked before use. A log always has ``event_date``, the UTC day of ``time``: filter on that to
+    skip the partitions of a divided log. Values are bound as typed literals, never pasted into the
+    text, so they cannot change what the statement does.
     """
-    view = f"feedlens_{source}"
-    read_input(spark, data_dir, source).createOrReplaceTempView(view)
-    return spark.sql(statement, args={**parameters, "source": view})
+    arguments = dict(parameters or {})
+    if twice := arguments.keys() & sources.keys():
+        raise ValueError(f"{', '.join(sorted(twice))} cannot be both a source and a parameter")
+    with ExitStack() as views:
+        for role, source in sources.items():
+            if "." in source:
+                table = spark.table(catalog_table(spark, source))
+            else:
+                table = read_input(spark, data_dir, source)
+            arguments[role] = unique_name()
+            _with_event_date(table).createTempView(arguments[role])
+            views.callback(spark.catalog.dropTempView, arguments[role])
+        return spark.sql(statement, args=arguments)

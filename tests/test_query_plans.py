@@ -4,9 +4,10 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.functions.periods import utc_date
-from feedlens.operators.joins import BROADCAST_SETTING, attach, lookup
+from feedlens.operators.joins import BROADCAST_SETTING, attach, join_lookup, lookup
 from feedlens.operators.ranges import days_before, on_days
 from feedlens.operators.resampling import draw_with_replacement
 from feedlens.plans.audience import jobs as audience
@@ -15,6 +16,7 @@ from feedlens.plans.experiments import jobs as experiments
 from feedlens.plans.loading import slices
 from feedlens.plans.monitoring import jobs as monitoring
 from feedlens.plans.reporting import dashboards, reports
+from feedlens.plans.reporting.jobs import source_query
 from feedlens.sources.inputs import read_feed, read_logs
 from tests.building import at
 from tests.comparing import assert_same_rows
@@ -63,6 +65,12 @@ def test_day_partitions_are_pruned(spark, rough_dir, tmp_path, plan_of):
     for chosen in (days_before(partitioned, RUN_DAY), on_days(partitioned, [date(2022, 4, 20)])):
         assert re.search(r"PartitionFilters: \[[^\]]*2022-04-20", plan_of(chosen))
         assert_same_rows(chosen.drop("event_date"), days_before(feed, RUN_DAY))
+    statement = source_query(spark, str(tmp_path), number_by=[])
+    assert re.search(r"PartitionFilters: \[[^\]]*2022-04-14[^\]]*2022-04-20", plan_of(statement))
+
+
+def test_the_app_report_scans_each_log_once(spark, rough_dir, plan_of):
+    assert plan_of(reports.app_report(*read_logs(spark, rough_dir), RUN_DAY)).count("FileScan") == 2
 
 
 @pytest.mark.parametrize(
@@ -109,3 +117,13 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, con
     joined = attach(events, events.groupBy("key").count(), ["key"])
     assert len(joined.toArrow()) == 100_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_is_salted_even_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False})
+    events = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(0, 30_000, 2).selectExpr("int(id) AS key", "id + 1 AS value")
+    joined = join_lookup(events, table, ["key"], "left")
+    assert_same_rows(joined, events.selectExpr("key", "id", "if(key % 2 = 0, key + 1, NULL) value"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000

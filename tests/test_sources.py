@@ -6,10 +6,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedlens import Warehouse
+from feedlens.plans.reporting.jobs import catalog_statement, daily_dau
 from feedlens.sources import shared
 from feedlens.sources.inputs import check_input, read_feed
 from feedlens.sources.schemas import SchemaMismatch
 from feedlens.sources.statements import run_statement
+from feedlens.streaming.jobs import stream_cross_users
+from tests.building import deliver, like, message, view
 from tests.comparing import rows, stored_files
 
 SCHEMA = "id long, text string, day date"
@@ -40,6 +43,11 @@ def test_insert_missing_keeps_what_is_stored(table, frame):
     assert rows(table.read(), "id", "text") == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
 
 
+def test_delete_drops_rows_even_the_last_of_a_partition(table, frame):
+    table.delete(frame((1, "any", MONDAY), (2, "any", TUESDAY), (9, "any", TUESDAY)), ["id"])
+    assert rows(table.read(), "id") == [(3,)]
+
+
 def test_a_failed_replacement_leaves_the_stored_rows(table, frame):
     failing = frame((9, "x", TUESDAY)).selectExpr("id", "string(raise_error(text)) AS text", "day")
     with pytest.raises(PySparkException):
@@ -104,13 +112,28 @@ def test_the_schema_check_names_each_problem(spark, rough_dir, tmp_path):
 
 
 def test_parameters_cannot_alter_a_statement(spark, rough_dir):
-    statement = "SELECT count(*) FROM IDENTIFIER(:source) WHERE os = :os"
-    assert run_statement(spark, rough_dir, statement, "message_actions", os="iOS").first()[0] > 0
+    def count(source, os):
+        statement = "SELECT count(*) FROM IDENTIFIER(:source) WHERE os = :os"
+        return run_statement(spark, rough_dir, statement, {"source": source}, {"os": os}).first()[0]
+
+    assert count("message_actions", "iOS") > 0
     # Made-up injection attempts.
-    injected = run_statement(spark, rough_dir, statement, "feed_actions", os="' OR ''='")
-    assert injected.first()[0] == 0
-    with pytest.raises(ValueError, match="unknown source"):
-        run_statement(spark, rough_dir, statement, "feed_actions; SELECT 1", os="iOS")
+    assert count("feed_actions", "' OR ''='") == 0
+    for source in ("feed_actions; SELECT 1", "default.absent", "parquet.`/etc`"):
+        with pytest.raises(ValueError, match="unknown source|not a valid name"):
+            count(source, "iOS")
+
+
+def test_statements_jobs_and_streams_read_the_logs_from_the_catalog(spark, warehouse, tmp_path):
+    feed = [view(2, "04-18 09:00"), like(2, "04-18 10:00"), view(3, "04-18 09:00"), view(1, "04-18")]
+    sent = [message(1, to, "04-18 10:00") for to in (2, 2, 3, 4, 1, None)]
+    data_dir = deliver(tmp_path, feed_actions=feed, message_actions=sent)
+    for _ in range(2):
+        found = catalog_statement(spark, data_dir, warehouse=warehouse)
+        assert rows(found) == [(MONDAY, 4, 3, 2, 1, 0, 1)]
+    database = f"catalog:{warehouse.database}"
+    assert rows(daily_dau(spark, database)) == [(MONDAY, 3)]
+    assert rows(stream_cross_users(spark, database)) == [(MONDAY, 1)]
 
 
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])

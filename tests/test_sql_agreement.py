@@ -29,6 +29,7 @@ STATEMENTS = {
     reporting.app_report: reporting_sql.APP_REPORT,
     reporting.report_outbox_replay: reporting_sql.REPORTS_AS_SENT,
     reporting.source_query: reporting_sql.NUMBERED_DAILY_ACTIONS,
+    reporting.catalog_statement: reporting_sql.RECIPIENTS_IN_FEED,
     reporting.daily_feed_kpis: reporting_sql.DAILY_FEED_KPIS,
     reporting.daily_message_kpis: reporting_sql.DAILY_MESSAGE_KPIS,
     reporting.daily_cross_users: reporting_sql.DAILY_CROSS_USERS,
@@ -64,6 +65,7 @@ STATEMENTS = {
     monitoring.metric_change_drivers: monitoring_sql.TOP_MOVERS,
     monitoring.seasonal_anomalies: monitoring_sql.SEASONAL_VERDICTS,
     monitoring.alert_threshold_tuning: monitoring_sql.WIDTH_SCORES,
+    monitoring.incident_impact: monitoring_sql.INCIDENT_IMPACT,
     experiments.experiment_power_plan: experiments_sql.REQUIRED_SIZES,
     experiments.experiment_split_audit: experiments_sql.SPLIT_AUDIT,
     experiments.user_ctr: experiments_sql.USER_CTR,
@@ -87,6 +89,7 @@ STATEMENTS = {
     audience.user_churn: audience_sql.AUDIENCE_FLOW,
     audience.dashboard_retention: audience_sql.DAILY_RETENTION,
     audience.cohort_metrics: audience_sql.WEEKLY_COHORT_METRICS,
+    audience.activation_funnel: audience_sql.ACTIVATION_STAGES,
     audience.retention_by_first_service: audience_sql.RETENTION_BY_FIRST_SERVICE,
     audience.user_survival: audience_sql.SURVIVAL_CURVES,
     engagement.top_posts_daily: engagement_sql.DAILY_TOP_POSTS,
