@@ -46,6 +46,16 @@ def message(
     return _log_row(user, time, loaded, {"receiver_id": to, **columns})
 
 
+def attempt(run_id: int, job: str, due: str, started: str | None) -> dict:
+    times = {"scheduled_at": at(due), "started_at": started and at(started)}
+    return {"run_id": run_id, "job": job, "attempt": 1, **times}
+
+
+def incident(number: int, started: str, ended: str | None = None) -> dict:
+    times = {"started_at": at(started), "ended_at": ended and at(ended)}
+    return {"incident_id": number, "service": "feed", **times}
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in SCHEMAS[name].items())
     return pa.Table.from_pylist(list(rows), schema)
@@ -134,10 +144,10 @@ def _rough_runs(rng: random.Random) -> list[dict]:
             "run_id": run_id,
             "job": job,
             "scheduled_at": time,
-            "attempt": attempt,
-            "started_at": rng.choice([None, time, time, time + timedelta(seconds=20 * attempt)]),
+            "attempt": number,
+            "started_at": rng.choice([None, time, time, time + timedelta(seconds=20 * number)]),
         }
-        for run_id, (job, time, attempt) in enumerate(attempts)
+        for run_id, (job, time, number) in enumerate(attempts)
     ]
 
 

@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from feedlens.sources.schemas import SCHEMAS
@@ -65,6 +66,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is None, value) for value in row])
 
 
+def roughly(*expected: tuple) -> list[tuple]:
+    """Rows to compare ``rows`` with, whose floating-point numbers may differ by rounding."""
+    return [tuple(pytest.approx(v) if isinstance(v, float) else v for v in row) for row in expected]
+
+
 def sql_frame(statement: str, data_dir: str) -> pd.DataFrame:
     """The result of a DuckDB statement over a data folder."""
     with connect(data_dir) as connection:

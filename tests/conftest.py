@@ -38,7 +38,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample() -> Callable[[str], str]:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
-    return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return lambda scale: os.path.join(folder, scale)
 
 
 @pytest.fixture(scope="session")
