@@ -55,7 +55,7 @@ def count_below(ascending: Column, limit: Column) -> Column:
 
 def holds(ascending: Column, value: Column) -> Column:
     """Whether a sorted, plain or bound array holds a non-null ``value``."""
-    return bind(value, lambda sought: F.get(ascending, count_below(ascending, sought)).eqNullSafe(sought))
+    return bind(value, lambda one: F.get(ascending, count_below(ascending, one)).eqNullSafe(one))
 
 
 def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:

@@ -40,7 +40,8 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_majority_bits(one, shingle_words) for one in one_by_one(texts)], pa.int64())
+        found = (_majority_bits(one, shingle_words) for one in one_by_one(texts))
+        return pa.array(found, pa.int64())
 
     return fingerprints(or_empty(text).cast("binary"))
 

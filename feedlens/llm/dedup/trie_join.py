@@ -41,7 +41,7 @@ def _prefix(depth: int) -> Column:
 
 
 def _paired(members: DataFrame, depth: int, partner: Column) -> DataFrame:
-    """File each fingerprint under the pair of its own node at ``depth`` and the node ``partner``."""
+    """File each fingerprint under the pair of its own node at ``depth`` and ``partner``."""
     own = _prefix(depth)
     low, high = F.least(own, partner).alias("low"), F.greatest(own, partner).alias("high")
     return members.select("rotation", low, high, "path", "node")
@@ -70,8 +70,8 @@ def near_links(nodes: DataFrame, max_distance: int, task_rows: int = TASK_ROWS)
     """Edges ``src, dst`` that connect what chains of near fingerprints connect, and nothing else.
 
     ``nodes`` holds distinct fingerprints as ``node``; two are near if at most ``max_distance`` bits
-    differ. Each task reduces the pairs that it finds to a forest, so a dense cluster yields edges in
-    proportion to its size, not to its square.
+    differ. Each task reduces the pairs that it finds to a forest, so a dense cluster yields edges
+    in proportion to its size, not to its square.
     """
     if not 0 <= max_distance < BITS or task_rows < 2:
         raise ValueError(f"max_distance must lie from 0 to {BITS - 1}, and task_rows be at least 2")

@@ -7,7 +7,7 @@ _WORDS = f"regexp_extract_all(coalesce(text, ''), '{WORD}')"
 TEXT_COUNTS = rf"""
     WITH parts AS (
         SELECT doc_id, coalesce(text, '') AS body, {_WORDS} AS words,
-            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+            [one FOR one IN string_split(body, chr(10)) IF regexp_matches(one, '{WORD}')] AS lines
         FROM documents
     ),
     windows AS (

@@ -14,7 +14,8 @@ _NAMES = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
     breadcrumbs comment comments consent cookie cookies disqus foot footer gdpr header masthead menu
     modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    """.split()
 )
 # Words with which a class describes its element's layout or topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("and category has no tag with without".split())
@@ -48,7 +49,8 @@ def _wrappers(elements: Sequence[Element]) -> set[Element]:
 def find_clutter(elements: Sequence[Element]) -> set[Element]:
     """Menus, headers, footers, sidebars, notices, adverts, forms and comments, with all they hold.
 
-    The header of an article is part of it, and a wrapper of the article is spared whatever its name.
+    The header of an article is part of it, and a wrapper of the article is spared whatever its
+    name.
     """
     wrappers, in_article, clutter = _wrappers(elements), set(), set()
     for element in elements:

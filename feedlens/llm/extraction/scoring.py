@@ -104,7 +104,7 @@ class _ScoredPage:
         return (self._points[element] + bonus) * (1 - self._link_density(element))
 
     def _widened(self, best: Element) -> Element:
-        """The whole of which ``best`` is a part: its article, or else its outermost mere wrapper."""
+        """The whole of which ``best`` is a part: its article, or else its outermost wrapper."""
         if article := next((e for e in _lineage(best) if e.tag == "article"), None):
             return article
         for element in _lineage(best):
@@ -115,7 +115,7 @@ class _ScoredPage:
         return element
 
     def _continues(self, sibling: Element, top: Element, bar: float) -> bool:
-        """Whether it scores well, is a heading or loose prose, or is marked up just like ``top``."""
+        """Whether it scores well, is a heading or loose prose, or is marked up like ``top``."""
         if self._score(sibling) >= bar:
             return True
         classes = top.attributes.get("class")

@@ -33,7 +33,7 @@ def _halves_swapped(packed: Column) -> Column:
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """A family of fingerprints of ``hashes`` values, each over ``tuple_size`` k-mers of ``k`` tokens.
+    """Fingerprints of ``hashes`` values, each over ``tuple_size`` k-mers of ``k`` tokens.
 
     Tokens are the matches of ``token``: words by default, characters with ``(?s).``.
     """
@@ -51,8 +51,9 @@ class OrderMinHash:
     def fingerprint(self, text: Column | str) -> Column:
         """The fingerprint of a whole text of any length, as an array of integers.
 
-        Every token ends one k-mer, so a text shorter than ``k`` tokens has shorter ones. Null, empty
-        and blank texts share one fingerprint. Equal texts always do, and no other column matters.
+        Every token ends one k-mer, so a text shorter than ``k`` tokens has shorter ones. Null,
+        empty and blank texts share one fingerprint. Equal texts always do, and no other column
+        matters.
         """
         tokens = F.transform(words(text, self.token), lambda token: F.xxhash64(token))
         return bind(bind(bind(tokens, self._sorted_kmers), self._ring), self._signature)
@@ -76,7 +77,7 @@ class OrderMinHash:
         return F.sort_array(F.transform(kmers, numbered))
 
     def _signature(self, ring: Column) -> Column:
-        """Hash function j is the distance along the ring from anchor j: one sort serves them all."""
+        """Hash function j is the distance along the ring from anchor j: one sort serves all."""
         size = F.size(ring)
         spacing = (1 << _HALF) // self.hashes
         anchors = F.transform(

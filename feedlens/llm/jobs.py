@@ -58,7 +58,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", fingerprint.alias("fingerprint"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     docs = read_documents(spark, data_dir)
     pieces = cut_pieces(docs, word_vocabulary(tokenizer_dir), SEQUENCE_TOKENS)
@@ -128,7 +130,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``base_failed`` marks the worst cases: under ten words, or over a fifth in repeated windows.
     """
-    reports = read_documents(spark, data_dir).select("doc_id", quality_report("text").alias("report"))
+    report = quality_report("text").alias("report")
+    reports = read_documents(spark, data_dir).select("doc_id", report)
     return reports.select("doc_id", "report.*").selectExpr(
         "doc_id",
         "n_words",
@@ -143,7 +146,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the standard mix takes, beside its source's size and target."""
+    """How many words of each document the standard mix takes, beside its source's target."""
     documents = standard_mix(read_documents(spark, data_dir)).documents
     return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 

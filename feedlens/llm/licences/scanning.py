@@ -51,8 +51,8 @@ def licence_findings(
     Each is a struct of its ``paragraph`` number from 0, ``family``, calibrated ``probability``,
     ``similarity`` to that family's nearest template, and whether that has ``confirmed`` it. A
     paragraph is of the unknown class, and no finding, if that class is likeliest or ties, if no
-    family reaches ``min_probability``, or if the model knows none of its words. A null or empty text
-    has no findings. No other column or row matters.
+    family reaches ``min_probability``, or if the model knows none of its words. A null or empty
+    text has no findings. No other column or row matters.
     """
     cues = sorted({word for ngram in model.weights for word in ngram.split() if is_feature(word)})
 
@@ -73,7 +73,7 @@ def licence_findings(
 
     def classify(paragraph: Column, number: Column) -> Column:
         def judged(found: Column) -> Column:
-            return bind(_probabilities(found, model), lambda chances: finding(number, found, chances))
+            return bind(_probabilities(found, model), lambda each: finding(number, found, each))
 
         def if_cued(own: Column) -> Column:
             return F.when(F.exists(own, lambda token: token.isin(cues)), bind(ngrams(own), judged))

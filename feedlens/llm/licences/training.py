@@ -58,7 +58,7 @@ def _variants(wordings: DataFrame) -> DataFrame:
 
 
 def _calibration(model: LogisticRegressionModel, held_out: DataFrame) -> tuple[float, float]:
-    """The temperature, and the shift of the unknown class, with the least log loss on unseen text."""
+    """The temperature and the shift of the unknown class with the least held-out log loss."""
     logits = F.transform(
         vector_to_array(F.col("rawPrediction")),
         lambda raw, i: (raw + F.when(i == 0, F.col("shift")).otherwise(0)) / F.col("temperature"),
@@ -101,7 +101,11 @@ def train_licence_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -
     label = F.array_position(constant(families), F.col("family")) - 1
     examples = materialize(encoder.transform(_variants(wordings)).withColumn("label", label))
     regression = LogisticRegression(
-        family="multinomial", regParam=_PENALTY, elasticNetParam=0.5, standardization=False, tol=1e-3
+        family="multinomial",
+        regParam=_PENALTY,
+        elasticNetParam=0.5,
+        standardization=False,
+        tol=1e-3,
     )
     trial = fit_to_convergence(regression, examples.where("NOT held_out"))
     temperature, shift = _calibration(trial, examples.where("held_out"))

@@ -65,7 +65,7 @@ def _source_id(source: Column | str) -> Column:
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source, weight``: the sources by code point, null last, weighing ``cycle`` over and over."""
+    """``source, weight``: the sources by code point, null last, weighing ``cycle`` in turn."""
     sources = materialize(docs.select("source").distinct())
     numbered = number_rows(sources, [], [F.asc_nulls_last("source")], "number")
     weights = F.lit([float(weight) for weight in cycle])
@@ -118,8 +118,9 @@ def _block_layout(targets: DataFrame, recipe: Recipe) -> tuple[int, int]:
 def apportion(targets: DataFrame, blocks: int, blocks_per_shard: int) -> DataFrame:
     """Deal out ``blocks`` among rows of ``source, target`` by highest Sainte-Laguë quotients.
 
-    Returns each ``shard``'s quota of ``blocks`` for a ``source``, and the ``blocks_before`` that the
-    source has in earlier shards. Equal quotients go to the first source by code point, null last.
+    Returns each ``shard``'s quota of ``blocks`` for a ``source``, and the ``blocks_before`` that
+    the source has in earlier shards. Equal quotients go to the first source by code point, null
+    last.
     """
     rivals = targets.where("target > 0").select("source", "target")
     votes, count = rivals.agg(F.sum("target"), F.count("*")).first()

@@ -70,7 +70,7 @@ def _substitute(slots: Iterable[Queue], sequences: int, capacity: int) -> list[R
 
 
 def best_fit(runs: Iterable[Run], histogram: Mapping[int, int], capacity: int) -> list[Run]:
-    """Add pieces, longest first, each to the fullest sequence that has room or else to a new one."""
+    """Add pieces, longest first, each to the fullest sequence that has room or to a new one."""
     runs = sorted(runs, key=_free)
     for length, count in sorted(histogram.items(), reverse=True):
         while count:
@@ -86,7 +86,9 @@ def best_fit(runs: Iterable[Run], histogram: Mapping[int, int], capacity: int) -
     return runs
 
 
-def lay_out(histogram: Mapping[int, int], capacity: int, groups: int, small_share: float) -> list[Run]:
+def lay_out(
+    histogram: Mapping[int, int], capacity: int, groups: int, small_share: float
+) -> list[Run]:
     """Sequences that hold exactly the pieces of a histogram of lengths.
 
     Pieces of over ``small_share`` of the capacity are rounded up within ``groups`` groups, and the

@@ -26,7 +26,8 @@ def _slot_ranges(runs: Iterable[Run]) -> Iterator[dict[str, int]]:
         offset = 0
         for length, copies in run.content:
             pieces = run.sequences * copies
-            yield dict(zip(_SLOT_COLUMNS, (length, placed[length], pieces, sequence, copies, offset)))
+            values = length, placed[length], pieces, sequence, copies, offset
+            yield dict(zip(_SLOT_COLUMNS, values))
             placed[length] += pieces
             offset += length * copies
         sequence += run.sequences
@@ -77,19 +78,21 @@ def pack(
         .join(slots.hint("merge"), ["length", "rank"])
         .select("row_id", "sequence_id", "offset")
     )
-    row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    row = F.col("row")
+    for name in ("sequence_id", "offset"):
+        row = row.withField(name, F.col(name))
     return stored.join(lookup(places), "row_id").select(row.alias("row")).select("row.*")
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids``, and the ``doc_ids`` at its ``offsets``."""
+    """One row per sequence of packed pieces: its ``ids``, and ``doc_ids`` at their ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         placed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.expr("aggregate(pieces.ids, X'', (ids, more) -> concat(ids, more)) AS ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

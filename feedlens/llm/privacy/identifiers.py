@@ -22,7 +22,7 @@ class Identifier(NamedTuple):
     canonical: Callable[[Column], Column] = F.lower
 
     def spans(self, text: Column) -> Column:
-        """Its spans in a text, with ``kind`` and ``entity``. An invalid match is not tried again."""
+        """Its spans in a text, with ``kind`` and ``entity``. An invalid match is not retried."""
         found = F.filter(locate(text, self.pattern), lambda match: self.valid(match["value"]))
         return F.transform(
             found,
@@ -61,11 +61,12 @@ def _is_phone(value: Column) -> Column:
 
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_LABEL = "[A-Za-z0-9-]++"
 
-# Look-behinds and possessive repeats change no match. They keep a long run of letters or digits from
-# taking quadratic time or overflowing the stack.
+# Look-behinds and possessive repeats change no match. They keep a long run of letters or digits
+# from taking quadratic time or overflowing the stack.
 IDENTIFIERS = (
-    Identifier("email", rf"(?:(?<!{_MAILBOX})|\G){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    Identifier("email", rf"(?:(?<!{_MAILBOX})|\G){_MAILBOX}++@{_LABEL}(?:\.{_LABEL})++"),
     Identifier("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
     Identifier("card", r"[0-9](?:[ -]?[0-9]){15,}+", _is_card, _digits),
     Identifier("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits),

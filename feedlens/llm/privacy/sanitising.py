@@ -1,10 +1,10 @@
 """Information-theoretic sanitisation (Sánchez and Batet, 2016).
 
-Removing an entity is not enough if the words that remain give it away. The corpus stands in for what
-an attacker knows. An entity c carries the information IC = -log p(c), of which a term t reveals
-PMI = log(p(c, t) / (p(c) p(t))). A term whose disclosure, PMI / IC, reaches the threshold is
-generalised throughout each document in which it occurs with that entity, or removed if its general
-form reveals as much.
+Removing an entity is not enough if the words that remain give it away. The corpus stands in for
+what an attacker knows. An entity c carries the information IC = -log p(c), of which a term t
+reveals PMI = log(p(c, t) / (p(c) p(t))). A term whose disclosure, PMI / IC, reaches the threshold
+is generalised throughout each document in which it occurs with that entity, or removed if its
+general form reveals as much.
 
 Everything is DataFrame operations. Terms are counted on the map side, so a word or an entity that
 is in every document costs a task one row.
@@ -38,9 +38,9 @@ def first_letters(term: Column) -> Column:
 class Policy:
     """What is protected, and how much of it a term may disclose.
 
-    A term occurs with an entity if it is within ``context_terms`` terms of it. The two must do so in
-    ``min_texts`` different texts, or any word that the corpus holds once would seem to reveal all.
-    ``generalise`` maps a lower-case term to a broader one, for example through a taxonomy.
+    A term occurs with an entity if it is within ``context_terms`` terms of it. The two must do so
+    in ``min_texts`` different texts, or any word that the corpus holds once would seem to reveal
+    all. ``generalise`` maps a lower-case term to a broader one, for example through a taxonomy.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
@@ -58,7 +58,7 @@ class Policy:
 
 
 def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """``key, entity, context``: each mention of an entity, with the forms of the terms around it."""
+    """``key, entity, context``: each mention of an entity, with the forms of the nearby terms."""
     text = F.col("text")
 
     def with_contexts(spans: Column) -> Column:
@@ -133,7 +133,10 @@ def _term_spans(text: Column, revealing: Column, policy: Policy) -> Column:
         is_safe = general.isNotNull() & ~holds(revealing, F.xxhash64(general))
         return _span(match, F.lit(TERM_KIND), F.when(is_safe, general).otherwise(REMOVED))
 
-    found = F.filter(locate(text, _TERM), lambda m: holds(revealing, F.xxhash64(F.lower(m["value"]))))
+    def reveals(match: Column) -> Column:
+        return holds(revealing, F.xxhash64(F.lower(match["value"])))
+
+    found = F.filter(locate(text, _TERM), reveals)
     return F.transform(found, described)
 
 
@@ -161,7 +164,7 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
 
     def with_terms(direct: Column) -> Column:
         masks = F.transform(
-            direct, lambda one: _span(one, one["kind"], F.upper(F.format_string("[%s]", one["kind"])))
+            direct, lambda s: _span(s, s["kind"], F.upper(F.format_string("[%s]", s["kind"])))
         )
         both = F.sort_array(F.concat(masks, clear_of(_term_spans(text, revealing, policy), direct)))
         return F.when(revealing.isNull(), masks).otherwise(both)

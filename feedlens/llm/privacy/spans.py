@@ -22,7 +22,8 @@ def locate(text: Column, pattern: str) -> Column:
 
     def with_positions(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        ends = running(F.zip_with(gaps, values, lambda gap, one: F.length(gap) + F.length(one)), add)
+        steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
+        ends = running(steps, add)
         spans = F.zip_with(
             values,
             ends,

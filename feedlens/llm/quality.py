@@ -139,10 +139,10 @@ def quality_report(
 ) -> Column:
     """A struct of a whole text's counts, the measures of its ``broken`` rules, and ``kept``.
 
-    Lines are split at ``\\n`` and count if they hold a word. ``n_dup_lines`` are equal to an earlier
-    one; ``n_repeat_words`` lie in a window of five words that the text holds more than once. A value
-    on a threshold passes. A null text is an empty one, with all counts 0. No other column or row
-    matters, and the work is n log n in the length of the text.
+    Lines are split at ``\\n`` and count if they hold a word. ``n_dup_lines`` are equal to an
+    earlier one; ``n_repeat_words`` lie in a window of five words that the text holds more than
+    once. A value on a threshold passes. A null text is an empty one, with all counts 0. No other
+    column or row matters, and the work is n log n in the length of the text.
     """
 
     def judge(counts: Column) -> Column:

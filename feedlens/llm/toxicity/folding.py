@@ -19,7 +19,7 @@ _HAS_LETTER = re.compile(r"[^\W\d]")
 
 
 class _PlainLetters(dict):
-    """A translation table that works out the plain form of each character when it first meets it."""
+    """A translation table that works out a character's plain form when it first meets it."""
 
     def __missing__(self, code_point: int) -> str:
         plain = ""
@@ -46,8 +46,8 @@ def _spelled_out(word: str) -> str:
 def folded_words(text: str) -> list[str]:
     """The words of a text in plain lower-case letters.
 
-    Accents and invisible characters vanish. Look-alikes from other scripts, styled and wide letters,
-    and digits or symbols within a word become the letters that they stand for.
+    Accents and invisible characters vanish. Look-alikes from other scripts, styled and wide
+    letters, and digits or symbols within a word become the letters that they stand for.
     """
     plain = text.translate(_PLAIN_LETTERS)
     if not _HAS_SUBSTITUTE.search(plain):

@@ -67,7 +67,7 @@ def _telling_entries(examples: DataFrame, limit: int) -> list[str]:
         .withColumn("evidence", 2 * sum(surprises))
         .where(F.col("evidence") > _MIN_EVIDENCE)
     )
-    return [row.entry for row in telling.orderBy(F.desc("evidence"), "entry").limit(limit).collect()]
+    return [row.entry for row in telling.orderBy(F.desc("evidence"), "entry").take(limit)]
 
 
 def _contradicted(matched: DataFrame) -> set[int]:

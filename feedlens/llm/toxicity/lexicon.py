@@ -43,7 +43,7 @@ _INSULTS = (
 )
 # Harmless phrases that hold one of those words.
 _EXCEPTIONS = (
-    "circus clown", "clown fish", "dumb luck", "dumb terminal", "garbage collect*", "garbage truck*",
+    "circus clown", "clown fish", "dumb luck", "dumb terminal", "garbage can", "garbage collect*",
     "idiot proof", "jerk chicken", "keep it simple stupid", "knee jerk", "pathetic fallacy",
     "pond scum", "soap scum", "take out the trash", "trash bag*", "trash can", "ugly duckling",
 )
@@ -52,7 +52,7 @@ BASIC_LEXICON = Lexicon(dict.fromkeys(_ABUSE, 6.0) | dict.fromkeys(_INSULTS, 3.5
 
 
 def _skeleton(words: Sequence[str]) -> str:
-    """Words between spaces. As 1 and | may stand for either i or l, those two are not told apart."""
+    """Words between spaces. As 1 and | may stand for i or for l, those two are not told apart."""
     return f" {' '.join(words)} ".replace("l", "i")
 
 
@@ -67,7 +67,8 @@ class Matcher:
 
     def __init__(self, lexicon: Lexicon):
         self._automaton = Automaton()
-        for number, entry in [*enumerate(lexicon.weights), *((None, e) for e in lexicon.exceptions)]:
+        exceptions = ((None, phrase) for phrase in lexicon.exceptions)
+        for number, entry in [*enumerate(lexicon.weights), *exceptions]:
             if (pattern := pattern_of(entry)).strip():
                 self._automaton.add_word(pattern, (number, len(pattern), len(pattern.strip())))
         self._automaton.make_automaton()

@@ -60,7 +60,7 @@ def odd_documents() -> list[dict]:
 
 def write_corpus(folder: Path, documents=(), labels=(), pages=()) -> str:
     """A data folder with the three corpus tables."""
-    tables = {"documents": (documents, DOCUMENTS), "labels": (labels, LABELS), "pages": (pages, PAGES)}
+    tables = dict(documents=(documents, DOCUMENTS), labels=(labels, LABELS), pages=(pages, PAGES))
     for name, (records, schema) in tables.items():
         pq.write_table(pa.Table.from_pylist(list(records), schema), folder / f"{name}.parquet")
     return str(folder)

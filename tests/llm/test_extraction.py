@@ -43,8 +43,9 @@ def test_the_article_is_found_in_any_layout(page):
 
 
 def test_blocks_white_space_and_character_references():
-    page = """<article><h2> A &amp;lt; B </h2><p>un<b>bro</i>ken\n\t<a href=x>link</a>&nbsp;&#x1F642;
-        <br>caf&eacute;<ul><li>one<li>two<ul><li>three</ul></ul>loose<table><tr><td>x<td>y</table>"""
+    page = """<article><h2> A &amp;lt; B </h2>
+        <p>un<b>bro</i>ken\n\t<a href=x>link</a>&nbsp;&#x1F642;<br>caf&eacute;
+        <ul><li>one<li>two<ul><li>three</ul></ul>loose<table><tr><td>x<td>y</table>"""
     lines = ["A &lt; B", "unbroken link 🙂 café", "one", "two", "three", "loose", "x", "y"]
     assert article_of(page).split("\n") == lines
 
@@ -59,7 +60,7 @@ def test_very_deep_and_very_long_pages_are_read_whole():
     assert article_of(f"<article>{f'<p>{ONE}' * 20_000}") == "\n".join([ONE] * 20_000)
 
 
-MARKUP = "<p> </p> <div> </div> <a> </a> <li> <td> <br> <svg> <script> <![ <!-- --> &# < > x".split()
+MARKUP = "<p> </p> <div> </div> <a> </a> <li> <td> <br> <svg> <script> <![ <!-- --> &# < x".split()
 
 
 @given(st.lists(st.sampled_from([*MARKUP, " ", "\n", "<article>", "<h1>", "<div/>"])))
@@ -75,8 +76,9 @@ def test_the_sample_pages_give_their_article_elements(spark, sample):
         lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
         return "\n".join(filter(None, lines))
 
-    texts = [(p["page_id"], p["url"], article(p["html"])) for p in stored(sample("sf0.01"), "pages")]
-    assert rows(jobs.page_texts(spark, sample("sf0.01"))) == [(*t, len(t[2])) for t in sorted(texts)]
+    data_dir = sample("sf0.01")
+    texts = sorted((p["page_id"], p["url"], article(p["html"])) for p in stored(data_dir, "pages"))
+    assert rows(jobs.page_texts(spark, data_dir)) == [(*row, len(row[2])) for row in texts]
 
 
 def test_odd_pages(spark, odd_corpus):

@@ -26,7 +26,7 @@ def chosen_tuples(text, family):
     seen, values = Counter(), []
     for end in range(len(tokens)):
         kmer = chained_hash(*reversed(tokens[max(end + 1 - family.k, 0) : end + 1])) >> 32 << 32
-        parts = struct.pack("<Q", kmer), struct.pack("<i", seen[kmer]), struct.pack("<i", family.seed)
+        parts = struct.pack("<Q", kmer), *(struct.pack("<i", n) for n in (seen[kmer], family.seed))
         values.append(chained_hash(*parts) >> 32)
         seen[kmer] += 1
     for anchor in range(0, 2**32, 2**32 // family.hashes):
@@ -56,7 +56,7 @@ def test_likeness_is_that_of_the_definition(likenesses, family):
 
 def test_likeness_falls_as_edits_pile_up(likenesses):
     words = prose(0, 2000).split()
-    edits = [["x" if n % every == 1 else w for n, w in enumerate(words)] for every in (1, 100, 20, 4)]
+    edits = [["x" if n % gap == 1 else w for n, w in enumerate(words)] for gap in (1, 100, 20, 4)]
     same, few, many, unlike = likenesses([(" ".join(words), " ".join(edit)) for edit in edits])
     assert same == 1 > few > many > unlike == 0
 
@@ -77,7 +77,8 @@ def test_characters_can_be_the_tokens(likenesses):
 def test_odd_rows_get_fingerprints_without_python(spark, odd_corpus, capsys):
     result = jobs.document_fingerprints(spark, odd_corpus)
     prints = dict(rows(result))
-    assert prints[0] == prints[1] == prints[2] != prints[3] and prints[10] == prints[11] != prints[12]
+    assert prints[0] == prints[1] == prints[2] != prints[3]
+    assert prints[10] == prints[11] != prints[12]
     assert result.where(~F.col("fingerprint").rlike("^[0-9a-f]{512}$")).isEmpty()
     result.explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)

@@ -56,4 +56,5 @@ def test_only_texts_without_letters_are_undetermined(spark, odd_corpus):
 
 def test_without_examples_every_text_is_undetermined(corpus):
     docs = corpus([document(0, "some words", lang=None)])
-    assert tuple(docs.select(identify_language("text", learn_profiles(docs))).first()[0]) == ("und", 0)
+    verdict = identify_language("text", learn_profiles(docs))
+    assert tuple(docs.select(verdict).first()[0]) == ("und", 0)

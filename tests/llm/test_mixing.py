@@ -61,12 +61,14 @@ def test_blocks_are_equal_fill_the_quotas_and_follow_the_seed(corpus, spark):
     recipe = Recipe(scale=0.5, block_words=32, blocks_per_shard=100)
     mix = plan_mix(docs, weights, recipe)
 
-    assert rows(mix.quotas) == [(n, *quota) for n in range(5) for quota in (("big", 75), ("small", 25))]
+    quotas = [("big", 75), ("small", 25)]
+    assert rows(mix.quotas) == [(shard, *quota) for shard in range(5) for quota in quotas]
     blocks = rows(mix.spans.groupBy("shard", "source", "block").sum("words"))
     assert len(blocks) == 500 and {block[-1] for block in blocks} == {mix.block_words} == {32}
     mixed = mixed_documents(docs, mix)
     copies = Counter(rows(mixed, "source", "doc_id"))
-    assert Counter((source, n) for (source, _), n in copies.items()) == {("big", 1): 30, ("small", 2): 5}
+    documents = Counter((source, n) for (source, _), n in copies.items())
+    assert documents == {("big", 1): 30, ("small", 2): 5}
     assert mixed.dtypes == docs.dtypes
 
     assert_same_rows(mix.spans, plan_mix(docs.repartition(3), weights, recipe).spans)

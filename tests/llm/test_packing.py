@@ -54,7 +54,8 @@ def test_every_token_is_packed_once_and_tightly(spark, any_corpus, ids_of):
     assert len(filled) <= ceil(sum(filled.values()) / 4096) + 1
 
 
-FRAGMENTS = [*"aZéÉßíàÿ×.,!?-'<|>19 \t\n\x0b\x1c\x85\xa0́Σİ猫🙂", "'s", "'LL", "<|endoftext|>", "word"]
+FRAGMENTS = [*"aZéÉßíàÿ×.,!?-'<|>19 \t\n\x0b\x1c\x85\xa0\N{COMBINING ACUTE ACCENT}Σİ猫🙂"]
+FRAGMENTS += ["'s", "'LL", "<|endoftext|>", "word"]
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
@@ -70,7 +71,8 @@ def test_sequences_decode_to_their_documents(corpus):
     with pytest.raises(ValueError, match="word by word"):
         Vocabulary(path, 50256, by_word=True).encoder_factory()
     texts = [prose(seed, seed) for seed in range(20)]
-    sequences = assemble(pack(cut_pieces(corpus(numbered(texts)), Vocabulary(path, 50256), 128), 128))
+    pieces = cut_pieces(corpus(numbered(texts)), Vocabulary(path, 50256), 128)
+    sequences = assemble(pack(pieces, 128))
     tokenizer, decoded = Tokenizer.from_file(path), {}
     for _, ids, doc_ids, offsets in rows(sequences):
         parts = np.split(np.frombuffer(ids, "<u4"), offsets[1:])
@@ -80,7 +82,7 @@ def test_sequences_decode_to_their_documents(corpus):
 
 def test_a_length_that_most_pieces_share_and_clashing_columns(spark):
     pieces = spark.range(3000).selectExpr(
-        "id AS doc_id", "0 AS piece", "if(id % 3 = 0, 40, 30) AS length", "'x' AS offset", "7 AS rank"
+        "id AS doc_id", "0 AS piece", "if(id % 3 = 0, 40, 30) AS length", "'' offset", "7 rank"
     )
     placed = pack(pieces, 100)
     assert len(assert_gapless(placed, 100)) == 1000 and set(rows(placed, "rank")) == {(7,)}

@@ -68,7 +68,8 @@ LETTERS = [
 
 def test_disclosure_is_mutual_information_over_information_content(corpus):
     found = disclosures(corpus(numbered(LETTERS)))
-    assert set(rows(found, "entity", "entity_docs", "joint_docs")) == {("email:q@example.org", 2, 2)}
+    counts = set(rows(found, "entity", "entity_docs", "joint_docs"))
+    assert counts == {("email:q@example.org", 2, 2)}
     by_term = dict(rows(found, "term", "disclosure"))
     assert (by_term["quillfeather"], by_term["zan*"], by_term["the"]) == pytest.approx((1, 1, 0))
     assert by_term["qui*"] == pytest.approx(log((2 / 16) / (2 / 16 * 15 / 16)) / -log(2 / 16))
