@@ -36,7 +36,7 @@ def jobs_of(*modules: ModuleType) -> dict[str, Job]:
         name: job
         for module in modules
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
         if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
     }
 

@@ -205,9 +205,9 @@ def label_propagation(
 
     ``links`` holds each pair in both directions, with a ``weight``. Nodes keep taking the label
     with the most weight around them until at most the share ``tolerance`` of them changes, and
-    ``NotConverged`` is raised if that does not happen. A node with ``hub_degree`` neighbours has half
-    a vote and a larger hub less, so that none pulls everyone into one group. At each step a quarter
-    of the nodes sit out, or neighbours could swap labels for ever.
+    ``NotConverged`` is raised if that does not happen. A node with ``hub_degree`` neighbours has
+    half a vote and a larger hub less, so that none pulls everyone into one group. At each step a
+    quarter of the nodes sit out, or neighbours could swap labels for ever.
     """
     adjacency = _Adjacency(links)
     state = adjacency.nodes.withColumn("label", F.col("node"))

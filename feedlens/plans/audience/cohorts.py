@@ -44,7 +44,7 @@ def _at_start(count: str, keys: list[str], offset: str) -> Column:
 
 
 def retention(events: DataFrame, period: str = "day") -> DataFrame:
-    """The share of each cohort that is active exactly ``day_offset`` days, or other periods, later."""
+    """The share of each cohort that is active exactly ``<period>_offset`` periods later."""
     curves = _up_to_the_end(_since_first(events, period), ["cohort"], period)
     share = (F.col("active_users") / F.col("cohort_size")).alias("retention")
     return curves.select("cohort", f"{period}_offset", "cohort_size", "active_users", share)

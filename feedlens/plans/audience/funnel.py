@@ -15,7 +15,7 @@ _STAGES = (1, 2, 3, 4)
 
 
 def _first_periods(events: DataFrame, periods: Sequence[str]) -> DataFrame:
-    """Per user and kind of ``period``: their first one, and whether they ``came_back`` in the next."""
+    """Per user and kind of ``period``: their first, and whether they ``came_back`` in the next."""
     days = events.groupBy("user_id", utc_date().alias("date")).agg(
         F.expr("min(time) FILTER (WHERE views > 0) AS first_view"),
         F.expr("max(time) FILTER (WHERE messages > 0) AS last_message"),
@@ -49,8 +49,8 @@ def activation_funnel(events: DataFrame, periods: Sequence[str] = PERIODS) -> Da
     """Per ``period``, ``cohort`` and ``stage``: the users who reach it, and those who come back.
 
     Stage 1 is any activity. Within the first period, stage 2 takes a view, stage 3 a like from the
-    first view on, and stage 4 a message from the first such like on. ``retained`` counts those active
-    in the next period, and is null if the logs end before that begins.
+    first view on, and stage 4 a message from the first such like on. ``retained`` counts those
+    active in the next period, and is null if the logs end before that begins.
 
     Each step is a minimum or a maximum, so no user's events are ever put in order.
     """

@@ -46,7 +46,8 @@ class Ingestion:
         lines keep their text, so that of the others is never shuffled.
         """
         is_ok = F.col("status") == OK
-        typed = self._parse(lines.select(*ENVELOPE)).withColumn("line", F.when(~is_ok, F.col("line")))
+        kept_text = F.when(~is_ok, F.col("line"))
+        typed = self._parse(lines.select(*ENVELOPE)).withColumn("line", kept_text)
         parsed = materialize(typed.dropDuplicates(["line_id"]))
         valid = parsed.where(is_ok).withColumnRenamed("received_at", "loaded_at")
         refused = parsed.where(~is_ok).withColumn("received_date", utc_date("received_at"))

@@ -115,8 +115,8 @@ def slices_late_merge(
 ) -> DataFrame:
     """Merge new and late rows into the slice table, and return it with what each slice underwent.
 
-    A new table is first filled from the rows that were loaded before ``loaded_since``. Only the first
-    merge starts from that day; each later one goes on from where the last has stopped.
+    A new table is first filled from the rows that were loaded before ``loaded_since``. Only the
+    first merge starts from that day; each later one goes on from where the last has stopped.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     target, ledger = slices.slice_table(warehouse, table), Ledger(warehouse, f"{table}_merged")
@@ -140,7 +140,8 @@ def user_state_upsert(
     """Bring the user table up to date with the logs, and return it.
 
     Rows loaded before ``daily_from`` are one batch, and each later day's are another. The last
-    batch is applied again if it has grown. With ``run_day``, only rows loaded before that day count.
+    batch is applied again if it has grown. With ``run_day``, only rows loaded before that day
+    count.
     """
     events = app_events(*read_logs(spark, data_dir))
     if run_day is not None:

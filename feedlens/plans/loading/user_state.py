@@ -50,8 +50,8 @@ def _summarize(events: DataFrame) -> DataFrame:
 def merge_batch(state: DataFrame, batch: DataFrame, replaces_last: bool) -> DataFrame:
     """Upsert by user. Every column merges in any order, so it does not matter how late rows are.
 
-    Only the counters mind meeting a row twice. So where a batch is a fuller version of the last one,
-    what that one added is taken off first.
+    Only the counters mind meeting a row twice. So where a batch is a fuller version of the last
+    one, what that one added is taken off first.
     """
     either = "map_zip_with(old.days, new.days, (word, a, b) -> nvl(a, 0L) | nvl(b, 0L))"
     kept = (f"old.{name} - {int(replaces_last)} * old.last_{name}" for name in _COUNTERS)

@@ -77,10 +77,10 @@ def circle_quality(members: DataFrame) -> DataFrame:
     and Girvan, 2004). One circle of everyone scores 0, and clear circles score above 0.3.
     """
     found = materialize(members.where("user_id = community"))
-    return attach(found, found.agg(F.sum("messages").alias("total"))).selectExpr(
+    return attach(found, found.selectExpr("nullif(sum(messages), 0) AS total")).selectExpr(
         "count(*) AS circles",
         "max(community_size) AS largest",
-        "sum(try_divide(messages * (internal_share - try_divide(messages, total)), total)) modularity",
+        "sum(messages / total * (internal_share - messages / total)) AS modularity",
     )
 
 

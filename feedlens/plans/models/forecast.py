@@ -58,7 +58,8 @@ def forecast_week(feed: DataFrame, messages: DataFrame, week_start: date) -> Dat
     """
     start, end = week_start - WEEK, week_start + WEEK
     events = app_events(between(feed, end=end), between(messages, end=end))
-    counts = materialize(events.groupBy(start_of_bucket().alias("ts")).agg(*totals(*COUNTED_METRICS)))
+    by_bucket = events.groupBy(start_of_bucket().alias("ts"))
+    counts = materialize(by_bucket.agg(*totals(*COUNTED_METRICS)))
     # A day without any rows is an outage, which the model would ignore, so the grid can skip it.
     days = counts.select(start_of_bucket("ts", DAY).alias("day")).distinct()
     history = days.select(F.explode(buckets_through("day", shifted("day", DAY - BUCKET))))

@@ -25,7 +25,7 @@ def _lift(party: str, overall: float) -> str:
 
 
 def _records(pairs: DataFrame, party: str) -> DataFrame:
-    """The viewed and the liked pairs of each user or post, as they stood when each ``week`` began."""
+    """The viewed and the liked pairs of each user or post, as they stood when a ``week`` began."""
     key = f"{party}_id"
     changes = "stack(2, week, 1, 0, greatest(week, liked_in), 0, int(liked_in IS NOT NULL))"
     earlier = Window.partitionBy(key).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
@@ -33,7 +33,8 @@ def _records(pairs: DataFrame, party: str) -> DataFrame:
         pairs.selectExpr(key, f"{changes} AS (week, views, likes)")
         .groupBy(key, "week")
         .agg(*totals("views", "likes"))
-        .select(key, "week", *(F.sum(n).over(earlier).alias(f"{party}_{n}") for n in ("views", "likes")))
+        .withColumns({f"{party}_{name}": F.sum(name).over(earlier) for name in ("views", "likes")})
+        .drop("views", "likes")
     )
 
 
@@ -59,7 +60,8 @@ def score_views(feed: DataFrame, held_out_from: date) -> DataFrame:
     features = {party: _lift(party, (likes + 1) / (views + 2)) for party in _PARTIES}
     examples = pairs
     for party in _PARTIES:
-        examples = materialize(join_lookup(examples, _records(pairs, party), [f"{party}_id", "week"]))
+        keys = [f"{party}_id", "week"]
+        examples = materialize(join_lookup(examples, _records(pairs, party), keys))
 
     score = fit_probability(examples.where("week < 0"), features, "nvl(liked_in, 0) < 0", _PENALTY)
     return examples.where("week = 0").select(

@@ -54,10 +54,11 @@ def _tastes(history: DataFrame, tastes: int, seed: int) -> DataFrame:
     """The ``taste`` of each user who has liked anything."""
     likes = history.where("liked").select("user_id", "post_id")
     # Whole numbers again, for sums that do not depend on the order of rows.
-    drawn = (f"bigint(avg(xxhash64({seed}, '{axis}', post_id) % 100000)) AS {axis}" for axis in _AXES)
+    drawn = (f"bigint(avg(xxhash64({seed}, '{n}', post_id) % 100000)) AS {n}" for n in _AXES)
     users = likes.groupBy("user_id").agg(*map(F.expr, drawn))
     posts = _averaged(likes, users, "user_id", "post_id")
-    users = materialize(_averaged(likes, posts, "post_id", "user_id").sortWithinPartitions("user_id"))
+    users = _averaged(likes, posts, "post_id", "user_id")
+    users = materialize(users.sortWithinPartitions("user_id"))
     centre = users.agg(*(F.zeroifnull(F.avg(axis)) for axis in _AXES)).first()
     offsets = [f"({axis} - {middle}D)" for axis, middle in zip(_AXES, centre)]
     length = f"sqrt(1 + {' + '.join(f'{offset} * {offset}' for offset in offsets)})"

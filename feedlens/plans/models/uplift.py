@@ -58,19 +58,20 @@ def _traits(events: DataFrame, start: date) -> DataFrame:
 
 
 def _cross_products(users: DataFrame) -> dict[tuple[str, int], np.ndarray]:
-    """Per arm and fold, the sums of products of all features and the outcome: all that a fit needs."""
+    """Per arm and fold, the sums of products of the features and the outcome: all a fit needs."""
     terms = [*(f"x[{i}]" for i in range(len(_FEATURES))), "least(ctr, 1)"]
     sums = ", ".join(f"sum({one} * {other})" for one in terms for other in terms)
     found = users.where("role IS NOT NULL").groupBy("role", "fold").agg(F.expr(f"array({sums})"))
-    return {(role, fold): np.reshape(flat, (len(terms), -1)) for role, fold, flat in found.collect()}
+    return {(arm, fold): np.reshape(flat, (len(terms), -1)) for arm, fold, flat in found.collect()}
 
 
 def _regress(products: np.ndarray) -> _Regression:
-    gram, moments, squares, size = products[:-1, :-1], products[-1, :-1], products[-1, -1], products[0, 0]
+    gram, moments, size = products[:-1, :-1], products[-1, :-1], products[0, 0]
     spreads = gram.diagonal() - gram[0] ** 2 / size
     inverse = np.linalg.pinv(gram + _PENALTY * np.diag(spreads), rcond=1e-10, hermitian=True)
     weights = inverse @ moments
-    noise = max(squares - 2 * weights @ moments + weights @ gram @ weights, 0) / (size - len(weights))
+    squared_error = products[-1, -1] - 2 * weights @ moments + weights @ gram @ weights
+    noise = max(squared_error, 0) / (size - len(weights))
     return _Regression(weights, noise * inverse)
 
 
@@ -78,13 +79,15 @@ def _dot(weights: Iterable[float | str]) -> str:
     return " + ".join(f"double({weight}) * x[{i}]" for i, weight in enumerate(weights))
 
 
-def _prediction(products: Mapping[tuple[str, int], np.ndarray], without: int | None = None) -> Column:
+def _prediction(
+    products: Mapping[tuple[str, int], np.ndarray], without: int | None = None
+) -> Column:
     """A struct of both arms' expected CTR, the uplift and its error, from all folds or all but one.
 
     It is null unless each arm has more users than there are features.
     """
     arms = [
-        sum(sums for (role, fold), sums in sorted(products.items()) if role == arm and fold != without)
+        sum(products.get((arm, fold), 0) for fold in range(_FOLDS) if fold != without)
         for arm in ROLES
     ]
     fields = "struct<control_ctr double, treatment_ctr double, uplift double, uplift_error double>"
@@ -116,7 +119,8 @@ def score_users(
     )
     users = materialize(_traits(events, start).join(outcomes, "user_id", "left"))
     products = _cross_products(users)
-    unseen = F.coalesce(*(F.when(F.col("fold") == n, _prediction(products, n)) for n in range(_FOLDS)))
+    by_fold = (F.when(F.col("fold") == fold, _prediction(products, fold)) for fold in range(_FOLDS))
+    unseen = F.coalesce(*by_fold)
     margin = NormalDist().inv_cdf(confidence)
     return users.withColumns({"fit": _prediction(products), "unseen": unseen}).selectExpr(
         "user_id",
@@ -129,7 +133,7 @@ def score_users(
 
 
 def evaluate(scores: DataFrame) -> DataFrame:
-    """The effect measured on users whom models that never saw them would choose, and on the rest."""
+    """The effect measured on users whom models that never saw them choose, and on the rest."""
     judged = scores.selectExpr("held_out_roll_out AS roll_out", "role", "ctr").dropna()
     tests = welch_test(judged, ["roll_out"], "ctr")
     return tests.select("roll_out", "n_control", "n_treatment", "mean_diff", "t", "p_value")

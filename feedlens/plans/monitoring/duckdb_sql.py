@@ -238,7 +238,7 @@ INCIDENT_IMPACT = f"""
     WITH {LOGS},
     windows AS (
         SELECT incident_id, back, (started_at AT TIME ZONE 'UTC') - to_days(back) AS since,
-            coalesce((ended_at AT TIME ZONE 'UTC') - to_days(back), since + INTERVAL 1 HOUR) AS until
+            ifnull((ended_at AT TIME ZONE 'UTC') - to_days(back), since + INTERVAL 1 HOUR) AS until
         FROM (SELECT *, unnest(range(8))::INT AS back FROM incidents)
         WHERE back = 0 OR since >= (SELECT min(time) FROM acts)
     ),

@@ -29,7 +29,8 @@ def _window_days(incidents: DataFrame, logs_start: int, logs_end: int) -> DataFr
             "incident_id",
             "unix_micros(started_at) AS began",
             f"nvl(unix_micros(ended_at) - began, {_DAY // 24}) AS length",
-            f"int(greatest(least((began - {logs_start}) div {_DAY}, {BASELINE_DAYS}), 0)) baselines",
+            f"(began - {logs_start}) div {_DAY} AS days_logged",
+            f"int(greatest(least(days_logged, {BASELINE_DAYS}), 0)) AS baselines",
         )
         .withColumn("days_back", each_of(range(BASELINE_DAYS + 1)))
         .where("days_back <= baselines")
@@ -41,7 +42,7 @@ def _window_days(incidents: DataFrame, logs_start: int, logs_end: int) -> DataFr
             f"least(began - days_back * {_DAY} + length - 1, {logs_end}) AS last",
         )
         .where("first <= last")
-        .withColumn("day", F.expr(f"explode(sequence(floor(first / {_DAY}), floor(last / {_DAY})))"))
+        .selectExpr("*", f"explode(sequence(floor(first / {_DAY}), floor(last / {_DAY}))) AS day")
     )
 
 
@@ -51,11 +52,11 @@ def incident_impact(
     metrics: Sequence[str] = IMPACT_METRICS,
     dims: Sequence[str] = PROFILE,
 ) -> DataFrame:
-    """Per incident, ``slice`` and ``metric``: the ``actual`` value, the ``expected``, the ``change``.
+    """Per incident, ``slice`` and ``metric``: ``actual`` and ``expected`` value, and ``change``.
 
     An incident that nobody closed lasts an hour. The expected value is the median over the same
-    window on each of the seven days before, as far as the logs reach back. The slices are ``all`` and
-    those of ``dims``, which may be empty. A metric that is 0 in all these windows has no row.
+    window on each of the seven days before, as far as the logs reach back. The slices are ``all``
+    and those of ``dims``, which may be empty. A metric that is 0 in all these windows has no row.
     """
     metrics = chosen(metrics, IMPACT_METRICS, "metrics")
     slices = F.array_append(slice_labels(dims), EVERYONE) if dims else F.lit([EVERYONE])

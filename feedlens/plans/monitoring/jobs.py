@@ -140,5 +140,6 @@ def incident_impact(
     dims: Sequence[str] = PROFILE,
 ) -> DataFrame:
     """Review each noted incident: how far it moved the metrics, overall and by slice."""
-    events, noted = app_events(*read_logs(spark, data_dir)), read_input(spark, data_dir, "incidents")
+    events = app_events(*read_logs(spark, data_dir))
+    noted = read_input(spark, data_dir, "incidents")
     return incidents.incident_impact(events, noted, metrics, dims)

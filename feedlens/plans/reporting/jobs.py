@@ -75,9 +75,9 @@ def source_query(
 ) -> DataFrame:
     """Run an analyst's SQL on one table; by default, last week's events by day and action.
 
-    ``source`` is an input table or a ``database.table``. With ``number_by``, rows are sorted by those
-    columns, nulls last and descending after a minus sign, and get a ``position`` from 1. Unlike
-    ``row_number()`` in the statement, that does not send them all through one task.
+    ``source`` is an input table or a ``database.table``. With ``number_by``, rows are sorted by
+    those columns, nulls last and descending after a minus sign, and get a ``position`` from 1.
+    Unlike ``row_number()`` in the statement, that does not send them all through one task.
     """
     values = {"run_day": run_day, **(parameters or {})}
     rows = run_statement(spark, data_dir, statement, {"source": source}, values)
@@ -87,7 +87,8 @@ def source_query(
         return rows
     order = [F.desc(name[1:]) if name[0] == "-" else F.asc_nulls_last(name) for name in number_by]
     numbered = number_rows(materialize(rows), [], order, "position")
-    return numbered.select((F.col("position") + 1).alias("position"), *rows.columns).sort("position")
+    position = (F.col("position") + 1).alias("position")
+    return numbered.select(position, *rows.columns).orderBy("position")
 
 
 def catalog_statement(
@@ -101,8 +102,8 @@ def catalog_statement(
     """Keep both logs as catalog tables, and run an analyst's SQL across them.
 
     By default it tells how many of each day's message recipients go on to the feed. The tables go
-    into the warehouse's database, and are the sources ``feed`` and ``messages``. ``sources`` may name
-    others, or more, as ``database.table``.
+    into the warehouse's database, and are the sources ``feed`` and ``messages``. ``sources`` may
+    name others, or more, as ``database.table``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     logs = {

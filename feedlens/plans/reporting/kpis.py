@@ -27,7 +27,7 @@ HEADLINE_KPIS = ("dau_feed", "dau_msg", "views", "likes", "msg_cnt")
 
 
 def _per_user() -> list[Column]:
-    audiences = (F.expr(f"bool_or({condition}) AS {name}") for name, condition in _AUDIENCES.items())
+    audiences = (F.expr(f"bool_or({test}) AS {name}") for name, test in _AUDIENCES.items())
     return [*totals("views", "likes", "messages"), *audiences]
 
 

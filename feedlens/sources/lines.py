@@ -76,9 +76,10 @@ def _from_json_value(value: Column, kind: str) -> Column:
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Read lines that should each be one JSON object; of a repeated key, the last value counts.
 
-    Every value is read as text, which no value fails, and a mark tells which were strings. The reader
-    ignores whatever follows the first value. The line is therefore read as the first item of an array
-    and its own hash as the second, which it is only if the line is sound and nothing followed.
+    Every value is read as text, which no value fails, and a mark tells which were strings. The
+    reader ignores whatever follows the first value. The line is therefore read as the first item of
+    an array and its own hash as the second, which it is only if the line is sound and nothing
+    followed.
     """
     seal = F.xxhash64("line").cast("string")
     wrapped = F.format_string('{"items":[%s,{"seal":%s}]}', _marked(F.col("line")), seal)

@@ -19,8 +19,9 @@ def _with_event_date(table: DataFrame) -> DataFrame:
 
 
 def catalog_log(warehouse: Warehouse, data_dir: str, name: str) -> str:
-    """Copy a log into the warehouse's database, replacing its days there; return the table's name."""
-    table = warehouse.table(name, ddl({**SCHEMAS[name], PARTITION: "date"}), [PARTITION], large=True)
+    """Copy a log into the warehouse's database, replacing its days; return the table's name."""
+    schema = ddl({**SCHEMAS[name], PARTITION: "date"})
+    table = warehouse.table(name, schema, [PARTITION], large=True)
     table.replace(_with_event_date(read_input(warehouse.spark, data_dir, name)))
     return table.name
 

@@ -228,6 +228,6 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {table.name} ({ddl(columns)}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :location"
             + (f" PARTITIONED BY ({partitions})" if partitions else "")
-            + (" CLUSTERED BY ({}) INTO {} BUCKETS".format(*table.buckets) if table.buckets else ""),
+            + (" CLUSTERED BY (%s) INTO %d BUCKETS" % table.buckets if table.buckets else ""),
             args={"location": table.location},
         )

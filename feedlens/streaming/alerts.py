@@ -14,14 +14,21 @@ from feedlens.sources.warehouse import Warehouse
 from feedlens.streaming.buckets import series_table, update_buckets
 
 _BUCKETS_IN_CHART = 2 * (DAY // BUCKET)
-_SCHEMA = "metric string, ts timestamp, value double, low double, up double, change double, date date"
+_SCHEMA = """
+    metric string, ts timestamp, value double, low double, up double, change double, date date
+"""
 
 
 class Watch:
-    """Applies a rule to some metrics, and keeps the figures of its ``alerts`` in the table ``name``."""
+    """Applies a rule to some metrics, and keeps its ``alerts`` in the table ``name``."""
 
     def __init__(
-        self, warehouse: Warehouse, name: str, rule: BandRule, metrics: Sequence[str], recipient: str
+        self,
+        warehouse: Warehouse,
+        name: str,
+        rule: BandRule,
+        metrics: Sequence[str],
+        recipient: str,
     ):
         self.alerts = warehouse.table(name, _SCHEMA, ["date"])
         self._warehouse, self._series = warehouse, f"{name}_buckets"

@@ -34,9 +34,10 @@ def update_buckets(
 ) -> None:
     """Store the buckets that a batch of ``bucket_inputs`` closes, and the closed ones it adds to.
 
-    ``on_stored`` gets those buckets before the batch counts as done, so a failure there repeats them.
+    ``on_stored`` gets those buckets before the batch counts as done, so a failure repeats them.
     """
-    state = Counters(warehouse, f"{name}_users", "bucket bigint, user_id bigint", COUNTERS, batch_id)
+    keys = "bucket bigint, user_id bigint"
+    state = Counters(warehouse, f"{name}_users", keys, COUNTERS, batch_id)
     added = materialize(state.summed(batch))
     counts = count_per_bucket(due_windows(state, added, 1).partials, start_of_slot(F.col("bucket")))
     closed = materialize(as_series(counts.where("dau_feed > 0")).withColumn("date", utc_date("ts")))

@@ -59,7 +59,7 @@ def _tests(pairs: DataFrame) -> DataFrame:
 def update_monitor(
     warehouse: Warehouse, name: str, experiments: DataFrame, batch: DataFrame, batch_id: int
 ) -> None:
-    """Upsert the tests of the experiments that a batch of ``unit_actions`` touches, and of new ones."""
+    """Upsert the tests of new experiments, and of those that some ``unit_actions`` touch."""
     unit_keys, pair_keys = f"{_ARM}, user_id bigint", f"{_ARM}, likes bigint, views bigint"
     units = Counters(warehouse, f"{name}_units", unit_keys, ["likes", "views"], batch_id)
     pairs = Counters(warehouse, f"{name}_pairs", pair_keys, ["units"], batch_id)

@@ -19,7 +19,9 @@ from feedlens.streaming.windows import CLOSE_AFTER
 
 _ROWS = ["feed_rows", "messages"]
 _COLUMNS = ["user_id", "started_at", "ended_at", *_ROWS]
-_VISIT = "user_id bigint, started_at timestamp, ended_at timestamp, feed_rows bigint, messages bigint"
+_VISIT = """
+    user_id bigint, started_at timestamp, ended_at timestamp, feed_rows bigint, messages bigint
+"""
 _MICROS_PER_DAY = DAY // MICROSECOND
 
 

@@ -58,7 +58,7 @@ def _user_gains(links: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _credit_changes(gains: DataFrame, before: DataFrame) -> DataFrame:
-    """The profiles under which users sent something, with their inboxes: as they are, less as they were."""
+    """Senders' profiles with the receipts of their inboxes: as they are now, less as they were."""
     versions = (
         gains.withColumn("sign", F.lit(1))
         .unionByName(before.withColumn("sign", each_of([1, -1])))
@@ -73,7 +73,8 @@ def _credit_changes(gains: DataFrame, before: DataFrame) -> DataFrame:
 def _message_changes(warehouse: Warehouse, name: str, added: DataFrame, batch_id: int) -> DataFrame:
     """Rows that add up to how some links change the message counters of each profile."""
     sender = f"user_id bigint, {_PROFILE}"
-    links = Counters(warehouse, f"{name}_links", f"{sender}, receiver_id bigint", ["messages"], batch_id)
+    link = f"{sender}, receiver_id bigint"
+    links = Counters(warehouse, f"{name}_links", link, ["messages"], batch_id)
     users = Counters(warehouse, f"{name}_users", sender, _SENT + _RECEIVED, batch_id)
     known = links.matching(added.select("date", "user_id", "receiver_id"))
     gains = materialize(users.summed(_user_gains(added, known)))

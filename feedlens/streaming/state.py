@@ -49,7 +49,8 @@ class Counters:
     """Sums of ``counters`` per ``date`` and ``keys``, as the batch ``batch_id`` finds them.
 
     A batch adds one segment to each day that it touches. Segments merge like the digits of a binary
-    counter, so a day that n batches touched has about log n of them, and a row is rewritten as often.
+    counter, so a day that n batches touched has about log n of them, and a row is rewritten as
+    often.
 
     A new segment overwrites only a slot that earlier batches have made obsolete, and a batch does
     not see its own segments. So a replay has the same effect, however far the first attempt got.
@@ -101,9 +102,10 @@ class Counters:
         new = [_next_segment(day, live[day]) for day in days]
         if swallowed := [old for one in new for old in live[one.day] if old.first >= one.first]:
             rows = materialize(self.summed(rows, self._read(swallowed)))
-        places = ", ".join(f"{day}, array({slot}, {first}, {last})" for day, slot, first, last in new)
+        places = ", ".join("{}, array({}, {}, {})".format(*segment) for segment in new)
         place = F.expr(f"map({places})[{_DAY}]")
-        marks = {"batch": F.lit(self._batch_id), "slot": place[0], "first": place[1], "last": place[2]}
+        marks = {name: place[n] for n, name in enumerate(_Segment._fields[1:])}
+        marks["batch"] = F.lit(self._batch_id)
         self._table.replace(rows.withColumns(marks))
 
     def _days_of(self, rows: DataFrame) -> list[int]:

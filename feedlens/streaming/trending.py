@@ -1,7 +1,7 @@
 """The posts with the most viewers in each sliding hour.
 
-Exact viewers would take four entries in Spark's state store for nearly every view. Instead views are
-counted once, per bucket, post and user, and windows are ranked from those when they close.
+Exact viewers would take four entries in Spark's state store for nearly every view. Instead views
+are counted once, per bucket, post and user, and windows are ranked from those when they close.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -88,7 +88,8 @@ def test_the_circles_of_the_sample_have_a_high_modularity(spark, warehouse, samp
     ends = shares.groupby(senders).sum().add(shares.groupby(receivers).sum(), fill_value=0) / 2
     modularity = shares[senders == receivers].sum() - (ends**2).sum()
     assert modularity > 0.6
-    assert warehouse.read("message_communities_quality").first().modularity == pytest.approx(modularity)
+    report = warehouse.read("message_communities_quality").first()
+    assert report.modularity == pytest.approx(modularity)
 
 
 def test_labels_that_do_not_settle_are_an_error(table_of, monkeypatch):

@@ -29,7 +29,7 @@ FEED_VERDICTS = {
         feed_line(extra={"user_id": "x", "deep": [True, None]}, trace="é" * 40_000),
         feed_line(user_id=-(2**63), USER_ID="x"),
         feed_line(time="2024-02-29 23:59:59"),
-        *(f"{{{more}, {GOOD[1:]}" for more in ('"x":1,"x":2', '"m":{"a":1,"a":2}', '"user_id":"x"')),
+        *(f"{{{x}, {GOOD[1:]}" for x in ('"x":1,"x":2', '"m":{"a":1,"a":2}', '"user_id":"x"')),
         f'{{"x": {"9" * 1200}.{"9" * 1200}, "seal": 1, {GOOD[1:]}',
     ],
     "malformed": [

@@ -282,10 +282,11 @@ def test_someone_who_returns_after_months_is_not_new(table_of):
 )
 def test_the_oldest_weeks_are_learned_from(spark, tmp_path, job, learned):
     recent = [view(n % 9, at("04-04") + n * BUCKET, post_id=n) for n in range(3 * 7 * 96)]
-    old = [{**row, "user_id": 99, "time": row["time"] - 30 * WEEK} for row in recent[:48] * 9 + recent]
+    old = [{**row, "user_id": 99, "time": row["time"] - 30 * WEEK} for row in recent]
+    old += [row for row in old if row["time"].hour < 6] * 3
     before, after = (
         rows(job(spark, deliver(tmp_path, feed_actions=feed)), learned)
-        for feed in (recent + recent[:48], old)
+        for feed in (recent, old)
     )
     assert len(before) == len(after) and before != after
 

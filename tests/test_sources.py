@@ -125,7 +125,7 @@ def test_parameters_cannot_alter_a_statement(spark, rough_dir):
 
 
 def test_statements_jobs_and_streams_read_the_logs_from_the_catalog(spark, warehouse, tmp_path):
-    feed = [view(2, "04-18 09:00"), like(2, "04-18 10:00"), view(3, "04-18 09:00"), view(1, "04-18")]
+    feed = [view(2, "04-18 09:00"), like(2, "04-18 10:00"), view(3, "04-18"), view(1, "04-18")]
     sent = [message(1, to, "04-18 10:00") for to in (2, 2, 3, 4, 1, None)]
     data_dir = deliver(tmp_path, feed_actions=feed, message_actions=sent)
     for _ in range(2):

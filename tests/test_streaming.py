@@ -36,7 +36,7 @@ def forget_last_commit(warehouse, stream):
 
 
 def uneven_deliveries(tables):
-    """First the feed lags by days and then the messages; a row from the future precedes stragglers."""
+    """The feed lags by days, and then the messages; a row from the future precedes stragglers."""
 
     def loaded(log, start, end):
         return [row for row in tables[log][150:] if at(start) <= row["loaded_at"] < at(end)]
@@ -44,7 +44,8 @@ def uneven_deliveries(tables):
     feed, messages = "feed_actions", "message_actions"
     yield {feed: loaded(feed, "01-01", "04-05 17:07"), messages: loaded(messages, "01-01", "04-11")}
     yield {feed: [*loaded(feed, "04-05 17:07", "12-31"), view(1, "12-24", loaded="04-24")]}
-    yield {feed: tables[feed][:150], messages: tables[messages][:150] + loaded(messages, "04-11", "12-31")}
+    overdue = tables[messages][:150] + loaded(messages, "04-11", "12-31")
+    yield {feed: tables[feed][:150], messages: overdue}
 
 
 @pytest.fixture(scope="module")

@@ -31,7 +31,7 @@ def student_p_with_two_degrees(t):
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    """Everyone has 10 views. Likes are 1 and 3 against 4 and 6, and the week before 0, 2, 0 and 2."""
+    """Everyone has 10 views in the experiment, and likes are 1 and 3 against 4 and 6."""
     feed = [*acts(1, 1, "04-04", 1, 10), *acts(2, 1, "04-04", 3, 5), *acts(2, 1, "04-05", 0, 5)]
     feed += [*acts(3, 2, "04-04", 4, 10), *acts(4, 2, "04-05 23:59:59", 6, 10)]
     feed += [*acts(2, None, "03-28", 2, 4), *acts(4, 0, "04-03", 2, 8), *acts(1, 1, "03-27", 9, 0)]
@@ -42,7 +42,8 @@ def data_dir(tmp_path_factory):
 
 def test_a_unit_without_views_counts_in_the_pooled_ctr_only(spark, tmp_path):
     feed = [*acts(1, 1, "04-04", 1, 2), *acts(2, 1, "04-04", 1, 10), *acts(3, 1, "04-04", 1, 0)]
-    summary = jobs.arm_summary(spark, deliver(tmp_path, feed_actions=feed, experiments=[EXPERIMENT]))
+    data_dir = deliver(tmp_path, feed_actions=feed, experiments=[EXPERIMENT])
+    summary = jobs.arm_summary(spark, data_dir)
     assert rows(summary.drop("experiment")) == roughly(
         ("control", 1, 3, 2, 3, 12, 0.3, sqrt(0.08), 0.25),
         ("treatment", 2, 0, 0, 0, 0, None, None, None),

@@ -12,7 +12,8 @@ AFTER_CALM = START + 13 * BUCKET
 
 
 def series(counts, start=START, step=BUCKET, **columns):
-    return [view(1, start + n * step, **columns) for n, size in enumerate(counts) for _ in range(size)]
+    times = (start + n * step for n, size in enumerate(counts) for _ in range(size))
+    return [view(1, time, **columns) for time in times]
 
 
 def test_a_slice_alerts_although_the_total_is_steady(spark, tmp_path):
@@ -27,7 +28,8 @@ def test_a_slice_alerts_although_the_total_is_steady(spark, tmp_path):
 
 def test_the_judged_metrics_can_be_chosen(spark, tmp_path):
     data_dir = deliver(tmp_path, feed_actions=series([*CALM, 14]))
-    verdicts = jobs.anomaly_alert_run(spark, data_dir, AFTER_CALM + BUCKET, metrics=["views", "likes"])
+    now = AFTER_CALM + BUCKET
+    verdicts = jobs.anomaly_alert_run(spark, data_dir, now, metrics=["views", "likes"])
     assert rows(verdicts, "metric", "value", "alert") == [("likes", 0, False), ("views", 14, True)]
 
 

@@ -107,7 +107,8 @@ def test_a_day_is_stale_if_rows_came_after_its_last_load_began(spark, tmp_path):
 def test_the_audit_counts_each_kind_of_flaw(spark, tmp_path):
     feed = [view(1, "04-01 10:00", f"04-01 {loaded}") for loaded in ("11:00", "11:00:01", "09:59")]
     feed += [view(2, "04-01", action="View", os="iOS "), *[view(3, "04-01", action=None)] * 2]
-    data_dir = deliver(tmp_path, feed_actions=feed, message_actions=[message(1, None, "04-01", os="")])
+    sent = [message(1, None, "04-01", os="")]
+    data_dir = deliver(tmp_path, feed_actions=feed, message_actions=sent)
     assert rows(loading.log_quality_audit(spark, data_dir).drop("date")) == [
         ("feed", 6, 3, 2, 1, 1, 1, 1),
         ("messages", 1, 0, 1, 0, 1, 0, 0),
@@ -152,7 +153,8 @@ def test_users_idle_for_under_a_week_are_censored(spark, tmp_path):
     feed = [view(user, f"04-{day}") for user, span in enumerate(spans) for day in span]
     curve = audience.user_survival(spark, deliver(tmp_path, feed_actions=feed))
     assert rows(curve.drop("cohort")) == roughly(
-        (0, 5, 1, 0, 0.8), (2, 4, 1, 0, 0.6), (4, 3, 0, 1, 0.6), (9, 2, 1, 0, 0.3), (16, 1, 0, 1, 0.3)
+        *[(0, 5, 1, 0, 0.8), (2, 4, 1, 0, 0.6), (4, 3, 0, 1, 0.6)],
+        *[(9, 2, 1, 0, 0.3), (16, 1, 0, 1, 0.3)],
     )
 
 
