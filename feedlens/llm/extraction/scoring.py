@@ -23,10 +23,11 @@ _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _LISTS = frozenset("blockquote dl figure ol table ul".split())
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+_BOX_BONUS = 5
 _ARTICLE_BONUS = 25
 _FULL_PARAGRAPH = 25
 _SIBLING_SHARE = 0.2
-_SIBLING_POINTS = 10
+_SIBLING_POINTS = 15
 _PROSE_LINK_DENSITY = 0.33
 _MENU_LINK_DENSITY = 0.8
 
@@ -65,19 +66,21 @@ class _ScoredPage:
         self._elements = page.elements
         self._paragraphs = list(_paragraphs(page))
         self._points, self._length, self._linked = Counter(), Counter(), Counter()
-        self._prose, self._children = Counter(), defaultdict(list)
+        self._prose, self._headlines, self._children = Counter(), Counter(), defaultdict(list)
         for paragraph in self._paragraphs:
             owner, points = paragraph.owner, paragraph.points()
             self._length[owner] += len(paragraph.text)
             self._linked[owner] += paragraph.linked
             self._prose[owner] += owner.tag not in HEADINGS
+            self._headlines[owner] += owner.tag == "h1"
             containers = islice(_lineage(owner), owner.tag in PARAGRAPHS, None)
             for container, share in zip(containers, _ANCESTOR_SHARES):
                 self._points[container] += points * share
+        # Going backwards adds up each subtree before its parent, and lists children last first.
         for element in reversed(self._elements[1:]):
             if element in self._length:
                 self._children[element.parent].append(element)
-                for totals in (self._length, self._linked, self._prose):
+                for totals in (self._length, self._linked, self._prose, self._headlines):
                     totals[element.parent] += totals[element]
 
     def article(self) -> list[str]:
@@ -89,7 +92,7 @@ class _ScoredPage:
         kept = {top}
         if top.tag not in ("article", "main"):
             bar = max(_SIBLING_POINTS, self._score(best) * _SIBLING_SHARE)
-            kept.update(e for e in self._children[top.parent] if self._continues(e, top, bar))
+            kept.update(self._siblings(top, bar))
         for element in self._elements:
             if element.parent in kept and not self._is_menu(element):
                 kept.add(element)
@@ -99,9 +102,12 @@ class _ScoredPage:
         return self._linked[element] / max(self._length[element], 1)
 
     def _score(self, element: Element) -> float:
-        is_marked = not _ARTICLE_NAMES.isdisjoint({element.tag, *name_words(element)})
-        bonus = _ARTICLE_BONUS if is_marked and self._prose[element] else 0
-        return (self._points[element] + bonus) * (1 - self._link_density(element))
+        """Its points, with a head start if it holds prose and its markup speaks for it."""
+        is_named = not _ARTICLE_NAMES.isdisjoint({element.tag, *name_words(element)})
+        is_titled = element.tag == "article" and self._headlines[element] > 0
+        bonus = _BOX_BONUS * (element.parent is not None) + _ARTICLE_BONUS * (is_named + is_titled)
+        points = self._points[element] + (bonus if self._prose[element] else 0)
+        return points * (1 - self._link_density(element))
 
     def _widened(self, best: Element) -> Element:
         """The whole of which ``best`` is a part: its article, or else its outermost wrapper."""
@@ -114,15 +120,19 @@ class _ScoredPage:
                 break
         return element
 
-    def _continues(self, sibling: Element, top: Element, bar: float) -> bool:
-        """Whether it scores well, is a heading or loose prose, or is marked up like ``top``."""
-        if self._score(sibling) >= bar:
-            return True
-        classes = top.attributes.get("class")
-        is_alike = (sibling.tag, sibling.attributes.get("class")) == (top.tag, classes)
-        is_twin = is_alike and (bool(classes) or top.tag == "section")
-        is_text = sibling.tag in PARAGRAPHS or sibling.tag in _LISTS or not self._prose[sibling]
-        return (is_twin or is_text) and self._link_density(sibling) < _PROSE_LINK_DENSITY
+    def _siblings(self, top: Element, bar: float) -> Iterator[Element]:
+        """Those that score well, are loose prose or look like ``top``, and their headings."""
+        classes, follower_stays = top.attributes.get("class"), False
+        for sibling in self._children[top.parent]:
+            if self._prose[sibling]:
+                is_alike = (sibling.tag, sibling.attributes.get("class")) == (top.tag, classes)
+                is_twin = is_alike and (bool(classes) or top.tag == "section")
+                fits = is_twin or sibling.tag in PARAGRAPHS or sibling.tag in _LISTS
+            else:
+                fits = follower_stays and not (self._headlines[sibling] and self._headlines[top])
+            is_prose = fits and self._link_density(sibling) < _PROSE_LINK_DENSITY
+            if follower_stays := sibling is top or is_prose or self._score(sibling) >= bar:
+                yield sibling
 
     def _is_menu(self, element: Element) -> bool:
         is_box = element.tag in ("div", "ol", "section", "table", "ul") and self._prose[element]

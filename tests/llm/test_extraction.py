@@ -25,6 +25,8 @@ STORY = f"<h1>Flood</h1><p>{ONE}<p>{TWO}</p>"
         STORY,
         f"<header><h1>Site</h1></header><nav>{ASIDE}</nav><main>{STORY}</main><footer>{ASIDE}",
         f"<div><ul>{LINKS}</ul></div><div>Buy now</div><div>{STORY}</div><div>© Example</div>",
+        f"<div><h1>Site</h1></div><div>{STORY}</div><h3>Say more</h3><div><p>Me first!</p></div>",
+        f"<main><article>{STORY}</article><div><p>{ASIDE}</p></div></main>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td>Weather</table>",
         f"<div class='post has-comments'>{STORY}</div><div id='userComments'><p>{ASIDE}</div>",
         f"<article>{STORY}<section class='comments'><article><p>{ASIDE}</article></section>",
