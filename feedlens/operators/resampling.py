@@ -22,15 +22,19 @@ def _spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def numbered_pool(units: DataFrame, group: str, unit_id: str) -> DataFrame:
+    """The units, numbered group by group and stored, for ``draw_with_replacement``."""
+    return materialize(number_rows(units, [], [group, unit_id], "_number"))
+
+
 def draw_with_replacement(
-    units: DataFrame, group: str, unit_id: str, size: int, replicates: int, seed: int
+    pool: DataFrame, group: str, size: int, replicates: int, seed: int
 ) -> DataFrame:
     """For each group and ``replicate``, exactly ``size`` uniform draws, numbered by ``draw``.
 
-    Units are numbered group by group; a draw hashes to one of its group's numbers and is joined to
-    the unit that has it.
+    A draw hashes to one of its group's numbers in the ``numbered_pool``, and is joined to that
+    unit.
     """
-    pool = materialize(number_rows(units, [], [group, unit_id], "_number"))
     samples = (
         pool.groupBy(group)
         .agg(F.min("_number").alias("_first"), F.count("*").alias("_units"))

@@ -165,7 +165,8 @@ def ctr_mid_ranks(
     arms: Sequence[int] = (1, 2),
 ) -> DataFrame:
     """Rank a test's users by CTR across its arms, with ties sharing their mean rank."""
-    ranked = mid_ranks(splits.drawable(user_ctr(spark, data_dir, start, end, arms)), [], "ctr")
+    pool = materialize(splits.with_ctr(user_ctr(spark, data_dir, start, end, arms)))
+    ranked = mid_ranks(pool, [], "ctr")
     return ranked.select("exp_group", "user_id", "ctr", "ties", "mid_rank")
 
 

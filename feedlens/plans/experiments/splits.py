@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.distributions import normal_p_value
-from feedlens.operators.resampling import draw_with_replacement
+from feedlens.operators.resampling import draw_with_replacement, numbered_pool
 from feedlens.operators.series import each_of
 from feedlens.operators.significance import CONTROL, TREATMENT, moments, welch_from_moments
 from feedlens.plans.experiments.units import rows_during
@@ -14,14 +14,19 @@ REPLICATES = 10_000
 SAMPLE_SIZE = 500
 
 
+def with_ctr(units: DataFrame) -> DataFrame:
+    """The units that have a CTR."""
+    return units.where("views > 0").select("exp_group", "user_id", "ctr")
+
+
 def drawable(units: DataFrame) -> DataFrame:
-    """The units that have a CTR, stored for repeated use."""
-    return materialize(units.where("views > 0").select("exp_group", "user_id", "ctr"))
+    """The units that have a CTR, numbered and stored for repeated use."""
+    return numbered_pool(with_ctr(units), "exp_group", "user_id")
 
 
 def resample(pool: DataFrame, size: int, replicates: int, seed: int) -> DataFrame:
     """``size`` draws with replacement from each arm's ``drawable`` units, per replicate."""
-    return draw_with_replacement(pool, "exp_group", "user_id", size, replicates, seed)
+    return draw_with_replacement(pool, "exp_group", size, replicates, seed)
 
 
 def aa_p_values(pool: DataFrame, size: int, replicates: int, seed: int) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import totals
 from feedlens.functions.periods import DAY, day_number, utc_date
-from feedlens.session import shuffle_tasks
 from feedlens.sources.ledger import Arrival, Ledger, loaded_since
 from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Warehouse
@@ -71,11 +70,12 @@ def merge_batch(state: DataFrame, batch: DataFrame, replaces_last: bool) -> Data
 
 
 def _bucket_count(warehouse: Warehouse, name: str) -> int:
-    """The number of shuffle partitions when the table was first opened; its files depend on it."""
-    layout = warehouse.table(f"{name}_layout", "buckets int")
+    """The shuffle partitions, if set, or else the cores of the session that made the table."""
+    spark, layout = warehouse.spark, warehouse.table(f"{name}_layout", "buckets int")
     if layout.is_new():
-        tasks = F.lit(shuffle_tasks(warehouse.spark))
-        layout.append(warehouse.spark.range(1).select(tasks.alias("buckets")))
+        chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+        buckets = F.lit(int(chosen or spark.sparkContext.defaultParallelism))
+        layout.append(spark.range(1).select(buckets.alias("buckets")))
     return layout.read().first().buckets
 
 

@@ -85,7 +85,7 @@ class Table:
         """
         columns = list(self.partition_by)
         chosen = self.read().where(partitions).select(*columns).distinct()
-        left_over = chosen.join(rows, columns, "left_anti").collect()
+        left_over = chosen.join(rows, columns, "left_anti").collect() if columns else []
         self.replace(rows)
         for partition in left_over:
             self.spark.sql(

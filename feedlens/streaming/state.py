@@ -91,8 +91,11 @@ class Counters:
         """The greatest ``time`` that is stored, if it is a number that ``date`` follows."""
         if self._table.is_new():
             return None
-        day = self._table.partition_values("date").selectExpr(f"max({_DAY})").first()[0]
-        return self._table.read().where(F.expr(_DAY) == day).agg(F.max(time)).first()[0]
+        for day in sorted(self._days_of(self._table.partition_values("date")), reverse=True):
+            found = self._table.read().where(among(_DAY, [day])).agg(F.max(time)).first()[0]
+            if found is not None:
+                return found
+        return None
 
     def add(self, rows: DataFrame) -> None:
         """Keep this batch's materialized sums for the batches to come; negative ones subtract."""

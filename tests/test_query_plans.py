@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.periods import utc_date
 from feedlens.operators.joins import BROADCAST_SETTING, attach, join_lookup, lookup
 from feedlens.operators.ranges import days_before, on_days
-from feedlens.operators.resampling import draw_with_replacement
+from feedlens.operators.resampling import draw_with_replacement, numbered_pool
 from feedlens.plans.audience import jobs as audience
 from feedlens.plans.engagement import jobs as engagement
 from feedlens.plans.experiments import jobs as experiments
@@ -99,7 +99,7 @@ def test_a_lookup_is_broadcast_only_if_small(spark, configure, plan_of, limit, i
 def test_draws_are_never_the_side_that_is_broadcast(spark, configure, plan_of, limit):
     configure({BROADCAST_SETTING: limit})
     units = spark.range(100).selectExpr("id", "id % 2 AS arm")
-    draws = draw_with_replacement(units, "arm", "id", size=50, replicates=20, seed=0)
+    draws = draw_with_replacement(numbered_pool(units, "arm", "id"), "arm", 50, 20, seed=0)
     assert len(draws.toArrow()) == 2000
     assert not re.search(r"BroadcastHashJoin \[_number.*BuildLeft", plan_of(draws))
 

@@ -36,7 +36,7 @@ def test_a_load_stores_every_row_once(spark, warehouse, rough_dir):
 @pytest.mark.parametrize(
     "analyse",
     [
-        pytest.param(lambda units: splits.resample(units, 20, 5, seed=1), id="draws"),
+        pytest.param(lambda units: splits.resample(splits.drawable(units), 20, 5, 1), id="draws"),
         pytest.param(lambda units: bootstrap.replicate_ctr(units, ["exp_group"], 9, 1), id="sums"),
         pytest.param(lambda units: mid_ranks(units, [], "ctr"), id="ranks"),
     ],
