@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 
 _REMEMBERED_WORDS = 650_000
+_LONGEST_REMEMBERED = 40
 # Latin letters and the punctuation after them, which cannot start a contraction or a special token.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?]*)")
 # Byte-level vocabularies spell the bytes that Latin-1 cannot print with the code points from 256.
@@ -65,7 +66,9 @@ class WordEncoder(TextEncoder):
 
     def _recall(self, word: str) -> bytes:
         if (ids := self._known.get(word)) is None:
-            ids = self._known[word] = self._encode_word(word)
+            ids = self._encode_word(word)
+            if len(word) <= _LONGEST_REMEMBERED:
+                self._known[word] = ids
         return ids
 
     def _encode_word(self, word: str) -> bytes:
