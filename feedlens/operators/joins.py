@@ -14,6 +14,8 @@ BROADCAST_ROWS = 500_000
 
 _CLASSES_PER_TASK = 16
 _HEAVY_SHARE_OF_TASK = 0.5
+# A sieve has at most this many rows of this many longs: 32 MB of bits.
+_SIEVE_ROWS, _SIEVE_WORDS = 250_000, 16
 
 
 def fits_broadcast(table: DataFrame, rows: int) -> bool:
@@ -51,6 +53,11 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> Dat
     return rows.withColumn("_summary", packed).select(*rows.columns, "_summary.*")
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that ``rows`` has, so that both sides of a join agree."""
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+
 def heavy_classes(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, dict[int, int]]:
     """A class for each key, and into how many parts each of the heavy classes should be cut.
 
@@ -59,8 +66,7 @@ def heavy_classes(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, dict[in
     can be heavy, whatever the data.
     """
     tasks = shuffle_tasks(rows.sparkSession)
-    typed = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
-    hash_class = F.pmod(F.xxhash64(*typed), F.lit(tasks * _CLASSES_PER_TASK))
+    hash_class = F.pmod(_key_hash(rows, keys), F.lit(tasks * _CLASSES_PER_TASK))
     sizes = rows.groupBy(hash_class.alias("hash_class")).count()
     limit = sizes.agg((F.sum("count") * _HEAVY_SHARE_OF_TASK / tasks).alias("limit"))
     heavy = attach(sizes, limit).where(F.col("count") > F.col("limit"))
@@ -93,3 +99,35 @@ def join_lookup(
     """
     stored = materialize(table)
     return join_counted(rows, stored, stored.count(), keys, how)
+
+
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose keys ``table`` lacks, and no others.
+
+    The table's keys set bits in a sieve of bounded size, which is broadcast. With 25 million keys,
+    a tenth of the strangers get through.
+    """
+    hashed = _key_hash(rows, keys)
+    places = {
+        "_mesh": F.pmod(F.shiftright(hashed, 16), F.lit(_SIEVE_ROWS)),
+        "_word": F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS)),
+        "_bit": F.pmod(hashed, F.lit(64)).cast("int"),
+    }
+    words = (f"bit_or(if(_word = {word}, shiftleft(1L, _bit), 0))" for word in range(_SIEVE_WORDS))
+    bits = F.array(*map(F.expr, words)).alias("_bits")
+    sieve = table.withColumns(places).groupBy("_mesh").agg(bits)
+    placed = rows.withColumns(places).join(sieve.hint("broadcast"), "_mesh")
+    return placed.where("getbit(_bits[_word], _bit) = 1").select(*rows.columns)
+
+
+def join_selective(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """A semi or inner join with a narrow ``table`` that holds the keys of only a few ``rows``.
+
+    A small table is broadcast. A larger one first sifts the rows, so that few of them are shuffled.
+    """
+    stored = materialize(table)
+    if fits_broadcast(stored, stored.count()):
+        return rows.join(stored.hint("broadcast"), list(keys), how)
+    return sift(rows, stored, keys).join(stored.hint("merge"), list(keys), how)

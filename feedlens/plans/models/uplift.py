@@ -18,8 +18,8 @@ from feedlens.functions.periods import as_utc
 from feedlens.operators.significance import ROLES, welch_test
 from feedlens.sources.shared import materialize
 
-# How sure the rollout must be that it helps a user.
-CONFIDENCE = 0.995
+# How sure the rollout must be that it helps everyone it picks.
+CONFIDENCE = 0.95
 
 _FOLDS = 3
 _PENALTY = 0.02
@@ -101,14 +101,25 @@ def _prediction(
     return F.expr(f"struct({figures})").cast(fields)
 
 
+def _margin(confidence: float) -> float:
+    """How many standard errors bound all users' uplifts at once (Scheffé, 1953).
+
+    That is the root of a chi-square quantile, here by the approximation of Wilson and Hilferty.
+    """
+    spread = 2 / (9 * len(_FEATURES))
+    cube_root = 1 - spread + NormalDist().inv_cdf(confidence) * spread**0.5
+    return (len(_FEATURES) * cube_root**3) ** 0.5
+
+
 def score_users(
     events: DataFrame, units: DataFrame, start: date, seed: int, confidence: float = CONFIDENCE
 ) -> DataFrame:
     """Every user's expected CTR under each arm, their ``uplift`` and its standard error.
 
-    ``roll_out`` says that the uplift is positive with the given ``confidence``. These come from all
-    tested users: those who had views in exactly one arm of ``units``. They also have their ``role``
-    and ``ctr`` there, and ``held_out_roll_out``, the decision of models that never saw them.
+    ``roll_out`` says that the uplift's lower bound, at ``confidence``, is positive. These come from
+    all tested users: those who had views in exactly one arm of ``units``. They also have their
+    ``role`` and ``ctr`` there, and ``held_out_roll_out``, the decision of models that never saw
+    them.
     """
     outcomes = (
         units.where("views > 0")
@@ -121,7 +132,7 @@ def score_users(
     products = _cross_products(users)
     by_fold = (F.when(F.col("fold") == fold, _prediction(products, fold)) for fold in range(_FOLDS))
     unseen = F.coalesce(*by_fold)
-    margin = NormalDist().inv_cdf(confidence)
+    margin = _margin(confidence)
     return users.withColumns({"fit": _prediction(products), "unseen": unseen}).selectExpr(
         "user_id",
         "fit.*",

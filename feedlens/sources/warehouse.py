@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlens.operators.joins import lookup
+from feedlens.operators.joins import join_selective
 from feedlens.sources.folders import has_data_files, make_folder
 from feedlens.sources.schemas import ddl, require_columns
 from feedlens.sources.shared import materialize, shared_folder, unique_name
@@ -112,7 +112,7 @@ class Table:
         if not self.is_new():
             columns = [*self.partition_by, *keys]
             stored = self.read_near(rows, keys).select(*columns)
-            present = stored.join(lookup(rows.select(*columns)), columns, "left_semi")
+            present = join_selective(stored, rows.select(*columns), columns)
             rows = rows.join(present, columns, "left_anti")
         self.append(rows)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.periods import DAY, MICROSECOND, is_late, shifted, utc_date
-from feedlens.operators.joins import lookup
+from feedlens.operators.joins import join_selective
 from feedlens.plans.engagement.sessions import join_stretches, stretches
 from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Table, Warehouse
@@ -42,8 +42,8 @@ def _within_reach(state: Counters, parts: DataFrame, since: int, gap: timedelta)
         shifted(F.max("ended_at"), gap).alias("before"),
     )
     recent = state.on_days(F.unix_date("date") >= (since - gap // MICROSECOND) // _MICROS_PER_DAY)
-    near = recent.join(lookup(reach), "user_id").where("ended_at > after AND started_at < before")
-    return materialize(state.summed(near))
+    own = join_selective(recent, reach, ["user_id"], "inner")
+    return materialize(state.summed(own.where("ended_at > after AND started_at < before")))
 
 
 def update_sessions(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import totals
-from feedlens.operators.joins import lookup
+from feedlens.operators.joins import join_selective
 from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Warehouse
 
@@ -83,9 +83,10 @@ class Counters:
         """
         if self._table.is_new():
             return self._read([])
-        keys = lookup(wanted.distinct())
-        stored = self.on_days(among(_DAY, self._days_of(keys)))
-        return stored.join(keys, wanted.columns, "left_semi")
+        stored = self.on_days(among(_DAY, self._days_of(wanted)))
+        if wanted.columns == ["date"]:
+            return stored
+        return join_selective(stored, wanted, wanted.columns)
 
     def latest(self, time: Column | str) -> int | None:
         """The greatest ``time`` that is stored, if it is a number that ``date`` follows."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.functions.periods import utc_date
-from feedlens.operators.joins import BROADCAST_SETTING, attach, join_lookup, lookup
+from feedlens.operators.joins import BROADCAST_SETTING, attach, join_lookup, lookup, sift
 from feedlens.operators.ranges import days_before, on_days
 from feedlens.operators.resampling import draw_with_replacement, numbered_pool
 from feedlens.plans.audience import jobs as audience
@@ -127,3 +127,10 @@ def test_a_hot_key_is_salted_even_without_adaptive_execution(spark, configure):
     joined = join_lookup(events, table, ["key"], "left")
     assert_same_rows(joined, events.selectExpr("key", "id", "if(key % 2 = 0, key + 1, NULL) value"))
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
+
+
+def test_sifting_keeps_every_match_and_hardly_anything_else(spark):
+    wanted = spark.range(0, 1_000_000, 50).selectExpr("int(id) AS id")
+    passed = sift(spark.range(1_000_000), wanted, ["id"])
+    matches, strangers = passed.selectExpr("count_if(id % 50 = 0)", "count_if(id % 50 > 0)").first()
+    assert matches == 20_000 and strangers < 200

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens import Warehouse
+from feedlens.operators.joins import BROADCAST_SETTING
 from feedlens.plans.loading.duckdb_sql import ALL_SLICES
 from feedlens.streaming import duckdb_sql, jobs
 from feedlens.streaming.running import Pace
@@ -60,6 +61,7 @@ def interrupted_runs(request, spark, tmp_path_factory):
             result = job(session, deliver(folder, **arrived), warehouse=warehouse, table="result")
             if number == 1:
                 forget_last_commit(warehouse, "result")
+                session.conf.set(BROADCAST_SETTING, 0)
         return result, warehouse, str(folder)
 
     items = (item for item in request.session.items if "interrupted_runs" in item.fixturenames)
