@@ -46,8 +46,13 @@ def _take(queue: Queue, wanted: int) -> Iterator[tuple[int, int]]:
 
 
 def round_up_in_groups(histogram: Mapping[int, int], groups: int) -> dict[int, Queue]:
-    """Cut the pieces, by length, into groups of equal number; file each under its longest."""
+    """Cut the pieces, by length, into groups of equal number; file each under its longest.
+
+    Lengths that are few enough already need no rounding.
+    """
     queue = deque(sorted(histogram.items(), reverse=True))
+    if len(queue) <= groups:
+        return {length: deque([(length, count)]) for length, count in queue}
     cardinality = -(-sum(histogram.values()) // groups)
     rounded: dict[int, Queue] = {}
     while queue:
