@@ -13,19 +13,21 @@ from feedlens.llm.privacy.spans import locate
 class Identifier(NamedTuple):
     """A ``kind`` of protected entity: the matches of a Java ``pattern`` that are ``valid``.
 
-    Matches with the same ``canonical`` form are the same entity.
+    Matches with the same ``canonical`` form are the same entity. If every match holds some
+    ``cue``, texts without it are not searched.
     """
 
     kind: str
     pattern: str
     valid: Callable[[Column], Column] = F.isnotnull
     canonical: Callable[[Column], Column] = F.lower
+    cue: str = ""
 
     def spans(self, text: Column) -> Column:
         """Its spans in a text, with ``kind`` and ``entity``. An invalid match is not retried."""
         found = F.filter(locate(text, self.pattern), lambda match: self.valid(match["value"]))
         return F.transform(
-            found,
+            F.when(text.contains(self.cue), found).otherwise(F.array()),
             lambda match: F.struct(
                 match["start"].alias("start"),
                 match["end"].alias("end"),
@@ -66,10 +68,10 @@ _LABEL = "[A-Za-z0-9-]++"
 # Look-behinds and possessive repeats change no match. They keep a long run of letters or digits
 # from taking quadratic time or overflowing the stack.
 IDENTIFIERS = (
-    Identifier("email", rf"(?:(?<!{_MAILBOX})|\G){_MAILBOX}++@{_LABEL}(?:\.{_LABEL})++"),
+    Identifier("email", rf"(?:(?<!{_MAILBOX})|\G){_MAILBOX}++@{_LABEL}(?:\.{_LABEL})++", cue="@"),
     Identifier("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
     Identifier("card", r"[0-9](?:[ -]?[0-9]){15,}+", _is_card, _digits),
-    Identifier("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits),
+    Identifier("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits, cue="+"),
 )
 
 
