@@ -17,7 +17,7 @@ from feedlens.llm.mixing import Mix, cycled_weights, plan_mix
 from feedlens.llm.packing.pieces import cut_pieces
 from feedlens.llm.packing.sequences import pack
 from feedlens.llm.packing.tokens import Vocabulary
-from feedlens.llm.privacy.identifiers import IDENTIFIERS
+from feedlens.llm.privacy.identifiers import NUMBER_KIND, WELL_FORMED
 from feedlens.llm.privacy.sanitising import TERM_KIND, find_personal_data
 from feedlens.llm.quality import quality_report
 from feedlens.llm.toxicity.learning import learn_lexicon
@@ -77,19 +77,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's identifiers, counted by kind, and the spans that sanitising would replace.
 
     ``spans`` reads ``kind:start:end,...`` by kind and start. ``base_sha256`` is the digest of its
-    identifiers alone, without the terms that would reveal them.
+    well-formed identifiers alone, without run-together numbers and revealing terms.
     """
 
     def of_kind(kind: str) -> Column:
         found = F.filter("spans", lambda span: span["kind"] == kind)
         return F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
 
-    direct = {identifier.kind: of_kind(identifier.kind) for identifier in IDENTIFIERS}
+    direct = {identifier.kind: of_kind(identifier.kind) for identifier in WELL_FORMED}
+    added = of_kind(NUMBER_KIND), of_kind(TERM_KIND)
     return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(spans).cast("long").alias(f"n_{kind}") for kind, spans in direct.items()),
         F.sha2(F.concat_ws(",", *direct.values()), 256).alias("base_sha256"),
-        F.concat_ws(",", *direct.values(), of_kind(TERM_KIND)).alias("spans"),
+        F.concat_ws(",", *direct.values(), *added).alias("spans"),
     )
 
 

@@ -62,16 +62,33 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(8, 15)
 
 
-_MAILBOX = "[A-Za-z0-9._%+-]"
+def _is_overrun_phone(value: Column) -> Column:
+    return F.length(_digits(value)) > 15
+
+
+def _hides_card(value: Column) -> Column:
+    usual_forms = r"\b(?:[0-9]{16,19}|[0-9]{4}(?:[ -][0-9]{4}){3})\b"
+    return ~_is_card(value) & F.exists(F.regexp_extract_all(value, F.lit(usual_forms), 0), _is_card)
+
+
+_LOCAL = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]++"
 
 # Look-behinds and possessive repeats change no match. They keep a long run of letters or digits
 # from taking quadratic time or overflowing the stack.
+EMAIL = Identifier("email", rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++", cue="@")
+IP = Identifier("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address)
+CARD = Identifier("card", r"[0-9](?:[ -]?[0-9]){15,}+", _is_card, _digits)
+PHONE = Identifier("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits, cue="+")
+WELL_FORMED = (EMAIL, IP, CARD, PHONE)
+
+# A card or phone number that runs into the next number makes an invalid match, but is no less
+# private.
+NUMBER_KIND = "number"
 IDENTIFIERS = (
-    Identifier("email", rf"(?:(?<!{_MAILBOX})|\G){_MAILBOX}++@{_LABEL}(?:\.{_LABEL})++", cue="@"),
-    Identifier("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
-    Identifier("card", r"[0-9](?:[ -]?[0-9]){15,}+", _is_card, _digits),
-    Identifier("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits, cue="+"),
+    *WELL_FORMED,
+    CARD._replace(kind=NUMBER_KIND, valid=_hides_card),
+    PHONE._replace(kind=NUMBER_KIND, valid=_is_overrun_phone),
 )
 
 

@@ -55,7 +55,8 @@ def test_identifiers_are_those_of_the_plain_patterns(spark, sample, tmp_path):
         counts = (spans.count(kind) for kind in PLAIN_PATTERNS)
         expected[doc["doc_id"], *counts, sha256(spans.encode()).hexdigest(), spans] += 1
     found = rows(jobs.personal_data(spark, write_corpus(tmp_path, docs)))
-    assert Counter((*row[:-1], row[-1].partition(",term")[0]) for row in found) == expected
+    well_formed = ((*row[:-1], re.sub(",?(number|term):.*", "", row[-1])) for row in found)
+    assert Counter(well_formed) == expected
 
 
 LETTERS = [
@@ -110,6 +111,9 @@ def test_overlaps_copies_and_very_long_texts(corpus):
         "": "",
         "a 1.2.3.4@b.cd.9.9.9.9 z": "a [IP] z",
         "+1 202 555 0100,4111111111111111": "[PHONE],[CARD]",
+        "at +1 (202) 555-0101 4111111111111111 or": "at [NUMBER] or",
+        "+1 (202) 555-0102 10.0.0.1 up": "[NUMBER] up",
+        "no 2024 4111111111111111 4111111111111111.": "no [NUMBER].",
         "Quillfeather is 9.8.7.6": "Quillfeather is [IP]",
         "".join(f"{filler}u{n}@example.com " for n in range(200)): f"{filler}[EMAIL] " * 200,
         "7" * 200_000 + " a" + ".b" * 50_000: "7" * 200_000 + " a" + ".b" * 50_000,
