@@ -19,3 +19,5 @@ def in_slices(batch: pa.RecordBatch, text_bytes: int) -> Iterator[pa.RecordBatch
     _, firsts = np.unique((sizes.cumsum() - sizes) // text_bytes, return_index=True)
     for first, stop in pairwise([*firsts.tolist(), len(batch)]):
         yield batch.slice(first, stop - first)
+        # A worker outlives its task, and Arrow would keep all that it ever allocated.
+        pa.default_memory_pool().release_unused()

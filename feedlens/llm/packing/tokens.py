@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 650_000
+# The first words that a task meets include the frequent ones. This many take about 50 MB.
+_REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED = 40
 # Latin letters and the punctuation after them, which cannot start a contraction or a special token.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?]*)")
@@ -56,8 +57,6 @@ class WordEncoder(TextEncoder):
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
         split = pc.ascii_split_whitespace(texts)
         coded = split.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
@@ -67,7 +66,7 @@ class WordEncoder(TextEncoder):
     def _recall(self, word: str) -> bytes:
         if (ids := self._known.get(word)) is None:
             ids = self._encode_word(word)
-            if len(word) <= _LONGEST_REMEMBERED:
+            if len(self._known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
                 self._known[word] = ids
         return ids
 

@@ -29,7 +29,7 @@ _MIN_TEXTS = 3
 _MIN_EVIDENCE = 10.8
 _PRIOR_VARIANCE = 25.0
 _TOLERANCE = 1e-4
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES = 1 << 22
 
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
