@@ -17,15 +17,28 @@ from feedlens.llm.privacy.sanitising import sanitise
 from feedlens.llm.toxicity.lexicon import toxicity
 from feedlens.sources.shared import shared_folder, unique_name
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    By default a batch holds 10,000 documents, and both sides keep buffers of that size for good.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.7 or more. Null and empty texts and repeated rows stay."""
+    _use_small_batches(spark)
     lexicon = jobs.trained_lexicon(docs, read_labels(spark, sf_dir))
     return docs.where(toxicity("text", lexicon) < jobs.TOXIC_FROM)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each SimHash group. Texts without words are one group."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -50,6 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one piece that holds only the end id.
     """
+    _use_small_batches(spark)
     pieces = cut_pieces(docs, jobs.word_vocabulary(), jobs.SEQUENCE_TOKENS)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), jobs.SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
