@@ -16,6 +16,7 @@ _CLASSES_PER_TASK = 16
 _HEAVY_SHARE_OF_TASK = 0.5
 # A sieve has at most this many rows of this many longs: 32 MB of bits.
 _SIEVE_ROWS, _SIEVE_WORDS = 250_000, 16
+_SIEVE_BITS = _SIEVE_ROWS * _SIEVE_WORDS * 64
 
 
 def fits_broadcast(table: DataFrame, rows: int) -> bool:
@@ -101,12 +102,8 @@ def join_lookup(
     return join_counted(rows, stored, stored.count(), keys, how)
 
 
-def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, most of the rows whose keys ``table`` lacks, and no others.
-
-    The table's keys set bits in a sieve of bounded size, which is broadcast. With 25 million keys,
-    a tenth of the strangers get through.
-    """
+def _sieved(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys ``table`` may have, and those whose keys it certainly lacks."""
     hashed = _key_hash(rows, keys)
     places = {
         "_mesh": F.pmod(F.shiftright(hashed, 16), F.lit(_SIEVE_ROWS)),
@@ -116,8 +113,29 @@ def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     words = (f"bit_or(if(_word = {word}, shiftleft(1L, _bit), 0))" for word in range(_SIEVE_WORDS))
     bits = F.array(*map(F.expr, words)).alias("_bits")
     sieve = table.withColumns(places).groupBy("_mesh").agg(bits)
-    placed = rows.withColumns(places).join(sieve.hint("broadcast"), "_mesh")
-    return placed.where("getbit(_bits[_word], _bit) = 1").select(*rows.columns)
+    placed = rows.withColumns(places).join(sieve.hint("broadcast"), "_mesh", "left")
+    is_set = F.expr("getbit(_bits[_word], _bit) = 1")
+    candidates, strangers = placed.where(is_set), placed.where(~is_set.eqNullSafe(True))
+    return candidates.select(*rows.columns), strangers.select(*rows.columns)
+
+
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose keys ``table`` lacks, and no others.
+
+    The table's keys set bits in a sieve of bounded size, which is broadcast. With 25 million keys,
+    a tenth of the strangers get through.
+    """
+    return _sieved(rows, table, keys)[0]
+
+
+def _join_sifted(sifted: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A merge join that follows the sieve. Spark would move a semi or anti join ahead of it."""
+    if how == "left_semi":
+        return sifted.join(materialize(stored.select(*keys).distinct()).hint("merge"), list(keys))
+    if how == "left_anti":
+        marks = stored.select(*keys, F.lit(True).alias("_found")).hint("merge")
+        return sifted.join(marks, list(keys), "left").where("_found IS NULL").drop("_found")
+    return sifted.join(stored.hint("merge"), list(keys), how)
 
 
 def join_selective(
@@ -130,4 +148,22 @@ def join_selective(
     stored = materialize(table)
     if fits_broadcast(stored, stored.count()):
         return rows.join(stored.hint("broadcast"), list(keys), how)
-    return sift(rows, stored, keys).join(stored.hint("merge"), list(keys), how)
+    return _join_sifted(sift(rows, stored, keys), stored, keys, how)
+
+
+def join_sparse(
+    rows: DataFrame, stored: DataFrame, size: int, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A left or anti join of wide ``rows`` with a narrow table that most of them do not match.
+
+    The table is materialized and has at most ``size`` rows. A small one is broadcast. With a larger
+    one ``rows`` is read twice, and those that a sieve shows to have no match bypass the shuffle. A
+    table that would fill the sieve is joined plainly.
+    """
+    if how not in ("left", "left_anti"):
+        raise ValueError(f"how must be left or left_anti, not {how!r}")
+    if fits_broadcast(stored, size) or size > _SIEVE_BITS:
+        return rows.join(broadcast_if_small(stored, size), list(keys), how)
+    candidates, strangers = _sieved(rows, stored, keys)
+    joined = _join_sifted(candidates, stored, keys, how)
+    return joined.unionByName(strangers, allowMissingColumns=True)

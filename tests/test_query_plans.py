@@ -1,13 +1,22 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedlens.functions.periods import utc_date
-from feedlens.operators.joins import BROADCAST_SETTING, attach, join_lookup, lookup, sift
+from feedlens.operators.joins import (
+    BROADCAST_SETTING,
+    attach,
+    join_lookup,
+    join_selective,
+    join_sparse,
+    lookup,
+    sift,
+)
 from feedlens.operators.ranges import days_before, on_days
 from feedlens.operators.resampling import draw_with_replacement, numbered_pool
 from feedlens.plans.audience import jobs as audience
@@ -134,3 +143,29 @@ def test_sifting_keeps_every_match_and_hardly_anything_else(spark):
     passed = sift(spark.range(1_000_000), wanted, ["id"])
     matches, strangers = passed.selectExpr("count_if(id % 50 = 0)", "count_if(id % 50 > 0)").first()
     assert matches == 20_000 and strangers < 200
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize("size", [10**3, 10**6, 10**9], ids=["broadcast", "sieved", "plain"])
+def test_a_sparse_join_gives_the_rows_of_a_plain_one(spark, monkeypatch, how, size):
+    # A sieve this small lets many strangers through.
+    monkeypatch.setattr("feedlens.operators.joins._SIEVE_ROWS", 1)
+    wide = spark.range(3000).selectExpr("id AS payload", "nullif(id % 1500, 7) AS id")
+    table = spark.range(0, 2000, 7).selectExpr("nullif(id % 1750, 14) AS id", "id AS value")
+    joined = join_sparse(wide, table, size, ["id"], how)
+    assert Counter(joined.collect()) == Counter(wide.join(table, "id", how).collect())
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left", "left_anti"])
+def test_rows_meet_the_sieve_before_they_are_shuffled(spark, capsys, how):
+    wide = spark.range(100).selectExpr("id", "-id AS payload")
+    table = spark.range(6).selectExpr("id % 3 AS id", "id AS value")
+    if how in ("inner", "left_semi"):
+        joined = join_selective(wide, table, ["id"], how)
+    else:
+        joined = join_sparse(wide, table, 6, ["id"], how)
+    joined.explain()
+    from_last_to_first = re.findall("SortMergeJoin|BroadcastHashJoin", capsys.readouterr().out)
+    assert from_last_to_first[:2] == ["SortMergeJoin", "BroadcastHashJoin"]
+    assert Counter(joined.collect()) == Counter(wide.join(table, "id", how).collect())
