@@ -1,9 +1,9 @@
 """The parts of a page that its markup declares not to be the article."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from feedlens.llm.extraction.tree import Element
+from feedlens.llm.extraction.tree import HEADINGS, Element, Page
 
 # Tags, ARIA roles, and words in a class or id that mark what surrounds an article.
 _TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -17,18 +17,24 @@ _NAMES = frozenset(
     share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
+# Those of the words that a title may well hold, as in "Side effects".
+_EVERYDAY_NAMES = frozenset("foot header navigation related side social".split())
 # Words with which a class describes its element's layout or topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("and category has no tag with without".split())
 
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 
 
+def _name_parts(name: str) -> set[str]:
+    return {part.lower() for part in _NAME_PART.findall(name)}
+
+
 def name_words(element: Element) -> set[str]:
     """The lower-case words by which an element's classes and id say what it is."""
     found = set()
     for attribute in ("class", "id"):
         for name in (element.attributes.get(attribute) or "").split():
-            parts = {part.lower() for part in _NAME_PART.findall(name)}
+            parts = _name_parts(name)
             if parts.isdisjoint(_QUALIFIERS):
                 found |= parts
     return found
@@ -46,19 +52,37 @@ def _wrappers(elements: Sequence[Element]) -> set[Element]:
     return wrappers
 
 
-def find_clutter(elements: Sequence[Element]) -> set[Element]:
+def _anchors(page: Page) -> Iterator[Element]:
+    """The headings and sections whose id only spells out a title, for links to point at."""
+    for heading, texts in page.blocks:
+        if heading.tag not in HEADINGS:
+            continue
+        title = _name_parts("".join(text.characters for text in texts))
+        if title - _NAMES:
+            nearby = {heading, heading.parent, *(text.element for text in texts)}
+            yield from (e for e in nearby if _name_parts(e.attributes.get("id") or "") == title)
+
+
+def find_clutter(page: Page) -> set[Element]:
     """Menus, headers, footers, sidebars, notices, adverts, forms and comments, with all they hold.
 
-    The header of an article is part of it, and a wrapper of the article is spared whatever its
-    name.
+    The header of an article or a table is part of it, and a wrapper of the article is spared
+    whatever its name. Within source code, names only colour the syntax.
     """
-    wrappers, in_article, clutter = _wrappers(elements), set(), set()
-    for element in elements:
+    wrappers, anchors = _wrappers(page.elements), set(_anchors(page))
+    table_heads = {element for element in page.elements if element.tag == "thead"}
+    in_article, in_code, clutter = set(), set(), set()
+    for element in page.elements:
         marks = {element.tag} & _TAGS
-        if element.attributes:
-            marks |= name_words(element) & _NAMES | {element.attributes.get("role")} & _ROLES
+        if element.tag in ("code", "pre") or (element.tag == "span" and element.parent in in_code):
+            in_code.add(element)
+        elif element.attributes:
+            names = name_words(element) & _NAMES
+            marks |= names - _EVERYDAY_NAMES if element in anchors else names
+            marks |= {element.attributes.get("role")} & _ROLES
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
+        if element in in_article or element.tag == "th" or element.parent in table_heads:
             marks.discard("header")
         if element.parent in clutter or (marks and element not in wrappers):
             clutter.add(element)

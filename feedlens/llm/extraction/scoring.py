@@ -50,7 +50,7 @@ def _lineage(element: Element | None) -> Iterator[Element]:
 
 
 def _paragraphs(page: Page) -> Iterator[_Paragraph]:
-    clutter = find_clutter(page.elements)
+    clutter = find_clutter(page)
     for owner, texts in page.blocks:
         kept = [text for text in texts if text.element not in clutter]
         if words := "".join(text.characters for text in kept).split():

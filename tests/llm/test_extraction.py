@@ -52,6 +52,24 @@ def test_blocks_white_space_and_character_references():
     assert article_of(page).split("\n") == lines
 
 
+@pytest.mark.parametrize(
+    "part, lines",
+    [
+        ("<h2 id='related-work'>Related work</h2>", ["Related work"]),
+        ("<h2><span id='Social_impact'>Social impact</span></h2>", ["Social impact"]),
+        ("<section id='side-effects'><h2>Side effects</h2>Few</section>", ["Side effects", "Few"]),
+        ("<pre><code>x = 1 <span class='comment'># one</span></code></pre>", ["x = 1 # one"]),
+        ("<table><thead><tr class='header'><th>Year</thead><tr><td>1910</table>", ["Year", "1910"]),
+        (f"<section id='reader-comments'><h2>Reader comments</h2><p>{ASIDE}</section>", []),
+        (f"<section id='related'><h2>Related</h2><p>{ASIDE}</section>", []),
+        (f"<div id='side-box'><h2>Weather</h2><p>{ASIDE}</div>", []),
+    ],
+)
+def test_names_that_only_sound_like_clutter_drop_nothing(part, lines):
+    page = f"<div><p>{ONE}</p>{part}<p>{TWO}</p></div>"
+    assert article_of(page).split("\n") == [ONE, *lines, TWO]
+
+
 def test_link_density_outweighs_length():
     teasers = "".join(f"<p><a href='/{n}'>{ASIDE}</a></p>" for n in range(5))
     assert article_of(f"<div>{teasers}</div><div><p>{ONE}</p></div>") == ONE
