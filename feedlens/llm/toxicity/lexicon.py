@@ -1,5 +1,6 @@
 """A weighted lexicon, matched against folded text in one pass (Aho and Corasick, 1975)."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,13 +19,15 @@ from feedlens.llm.toxicity.folding import folded_words
 PIVOT_WORDS = 100
 STEM_MARK = "*"
 
+_SENTENCE_END = re.compile(r"[.!?…]\s")
+
 
 @dataclass(frozen=True)
 class Lexicon:
     """The log-odds of toxicity are ``bias`` plus each entry's weight times its density in the text.
 
     An entry is a word, a phrase, or a stem that ends in ``*``. A match that lies within one of the
-    ``exceptions`` does not count.
+    ``exceptions`` does not count. No phrase or exception reaches across the end of a sentence.
     """
 
     weights: Mapping[str, float]
@@ -75,9 +78,11 @@ class Matcher:
 
     def densities(self, text: str) -> list[tuple[int, float]]:
         """The number of each entry that a text holds, ascending, with its normalised count."""
-        words = folded_words(text)
+        sentences = list(map(folded_words, _SENTENCE_END.split(text)))
+        # Two spaces part the sentences, and no pattern holds two in a row.
+        skeleton = "".join(map(_skeleton, sentences))
         matches, excused = [], set()
-        found = self._automaton.iter(_skeleton(words)) if len(self._automaton) else ()
+        found = self._automaton.iter(skeleton) if len(self._automaton) else ()
         for last, (number, length, letters) in found:
             first = last - length + 2
             if number is None:
@@ -85,7 +90,7 @@ class Matcher:
             else:
                 matches.append((number, range(first, first + letters)))
         counts = Counter(number for number, extent in matches if not excused.issuperset(extent))
-        scale = PIVOT_WORDS / (len(words) + PIVOT_WORDS)
+        scale = PIVOT_WORDS / (sum(map(len, sentences)) + PIVOT_WORDS)
         return [(number, count * scale) for number, count in sorted(counts.items())]
 
 

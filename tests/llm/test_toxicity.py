@@ -36,6 +36,8 @@ def test_disguises_are_undone(disguise):
         ("an oxymoron about a dumbbell and a scumble", []),
         ("an idiot-proof trash can", []),
         ("a knee-jerk answer, jerk", ["jerk"]),
+        ("You are trash. Can you leave, idiot? Proof enough", ["idiot*", "trash"]),
+        ("The gate was shut. Up the hill we went", []),
     ],
 )
 def test_entries_match_words_stems_and_phrases_outside_exceptions(text, entries):
