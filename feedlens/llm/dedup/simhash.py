@@ -12,7 +12,7 @@ from feedlens.llm.batches import one_by_one
 from feedlens.llm.corpus import keyed, or_empty
 from feedlens.llm.dedup.trie_join import TASK_ROWS, near_links
 from feedlens.operators.graph import connected_components
-from feedlens.operators.joins import join_lookup, lookup
+from feedlens.operators.joins import join_lookup, join_selective, join_sparse
 from feedlens.sources.shared import materialize
 
 SHINGLE_WORDS = 4
@@ -93,9 +93,9 @@ def drop_near_duplicates(
         .where("NOT stays OR count > 1")
     )
     once_of_repeated = (
-        rows.join(lookup(contested.where("stays").select("key")), "key", "left_semi")
+        join_selective(rows, contested.where("stays").select("key"), ["key"])
         .groupBy("key")
         .agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     )
-    uncontested = rows.join(lookup(contested.select("key")), "key", "left_anti")
-    return uncontested.union(once_of_repeated).select("row.*")
+    others = join_sparse(rows, contested.select("key"), contested.count(), ["key"], "left_anti")
+    return others.union(once_of_repeated).select("row.*")
