@@ -20,7 +20,7 @@ from feedlens.llm.arrays import bind, count_below, holds
 from feedlens.llm.corpus import document_key, keyed, or_empty, words
 from feedlens.llm.privacy.identifiers import IDENTIFIERS, Identifier, identifier_spans
 from feedlens.llm.privacy.spans import clear_of, locate, replace
-from feedlens.operators.joins import broadcast_if_small, join_lookup
+from feedlens.operators.joins import join_lookup, join_sparse
 from feedlens.sources.shared import materialize
 
 TERM_KIND = "term"
@@ -170,7 +170,7 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
         return F.when(revealing.isNull(), masks).otherwise(both)
 
     spans = bind(identifier_spans(text, policy.identifiers), with_terms)
-    joined = keyed(docs).join(broadcast_if_small(by_document, entries), "key", "left")
+    joined = join_sparse(keyed(docs), by_document, entries, ["key"])
     return joined.select("row", spans.alias("spans"))
 
 
