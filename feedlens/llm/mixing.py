@@ -4,8 +4,9 @@ The mix is a row of blocks, cut into shards. Each next block goes to the source
 quotient ``target / (2 * blocks won + 1)``, so every run of shards holds the sources in proportion.
 A source fills its quotas with blocks cut from its documents, shuffled by a seed.
 
-Texts are read to count their words and are not shuffled for the plan. All ranks and offsets come
-from range partitions, so neither a huge source nor a huge number of sources meets in one task.
+Texts are read to count their words and again to be repeated, by one rule per source. All ranks and
+offsets come from range partitions, so neither a huge source nor a huge number of sources meets in
+one task.
 """
 
 from collections.abc import Sequence
@@ -16,8 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.corpus import document_key, keyed, words
-from feedlens.operators.joins import attach, join_lookup, lookup
+from feedlens.llm.corpus import WORD, document_key, keyed, words
+from feedlens.operators.joins import attach, join_lookup
 from feedlens.operators.ordered import accumulate, number_rows, total
 from feedlens.operators.skew import up_to
 from feedlens.sources.shared import materialize
@@ -57,6 +58,7 @@ class Mix(NamedTuple):
     quotas: DataFrame
     spans: DataFrame
     documents: DataFrame
+    seed: int
 
 
 def _source_id(source: Column | str) -> Column:
@@ -64,6 +66,11 @@ def _source_id(source: Column | str) -> Column:
     return F.coalesce(F.unhex(F.md5(source)), F.lit(b""))
 
 
+def _lot(seed: int) -> Column:
+    """The number by which a document's ``key`` takes its place in the order of its source."""
+    return F.xxhash64(F.lit(seed), "key")
+
+
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``: the sources by code point, null last, weighing ``cycle`` in turn."""
     sources = materialize(docs.select("source").distinct())
@@ -139,7 +146,7 @@ def apportion(targets: DataFrame, blocks: int, blocks_per_shard: int) -> DataFra
 
 def _cut_into_blocks(sizes: DataFrame, block_words: int, recipe: Recipe) -> DataFrame:
     """Lay each source's documents end to end in seeded order, once per epoch, and cut them up."""
-    shuffled = [F.xxhash64(F.lit(recipe.seed), "key"), "key", "row_id"]
+    shuffled = [_lot(recipe.seed), "key", "row_id"]
     laid_out = accumulate(
         sizes.where("size > 0").drop("source"),
         ["source_id"],
@@ -204,24 +211,31 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
         quotas.select("shard", "source", "blocks"),
         spans.select("shard", "source", "block", "doc_id", "first_word", "words"),
         documents.select("key", "key.doc_id", "source", "size", "source_size", "target", "taken"),
+        recipe.seed,
     )
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, with all their columns, as often as their ``mix`` takes them.
+    """The rows that ``mix`` was planned from, with all their columns, as often as it takes them.
 
     Documents stay whole: one that is taken in part is rounded to the nearest number of copies.
+
+    A source is read in seeded order, so its documents up to some place get one copy more than the
+    rest. Each text looks up that place, and is not shuffled while the sources fit a broadcast.
     """
-    copies = (
+    place = F.struct(_lot(mix.seed).alias("lot"), "key")
+    cuts = (
         mix.documents.where("size > 0")
         .groupBy("key", _source_id("source").alias("source_id"))
         .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
         .where("copies > 0")
+        .groupBy("source_id")
+        .agg(F.max(F.struct("copies", place.alias("place"))).alias("cut"))
     )
+    worded = keyed(docs.where(F.col("text").rlike(WORD)))
+    copies = F.col("cut.copies") - (place > F.col("cut.place")).cast("int")
     return (
-        keyed(docs)
-        .withColumn("source_id", _source_id("row.source"))
-        .join(lookup(copies), ["key", "source_id"])
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        join_lookup(worded.withColumn("source_id", _source_id("row.source")), cuts, ["source_id"])
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies)))
         .select("row.*")
     )

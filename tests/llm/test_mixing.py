@@ -7,7 +7,7 @@ from feedlens.llm import duckdb_sql, jobs
 from feedlens.llm.corpus import WORD
 from feedlens.llm.mixing import Recipe, apportion, mixed_documents, plan_mix
 from tests.comparing import assert_same_rows, rows
-from tests.llm.building import assert_matches_sql, document, prose, stored
+from tests.llm.building import assert_matches_sql, document, odd_documents, prose, stored
 
 
 def reshared_targets(sizes):
@@ -74,3 +74,20 @@ def test_blocks_are_equal_fill_the_quotas_and_follow_the_seed(corpus, spark):
     assert_same_rows(mix.spans, plan_mix(docs.repartition(3), weights, recipe).spans)
     reseeded = plan_mix(docs, weights, Recipe(scale=0.5, seed=1))
     assert set(rows(reseeded.spans, "source", "doc_id")) != set(copies)
+
+
+@pytest.mark.parametrize("recipe", [Recipe(scale=0.4, seed=3), Recipe(scale=2.2, max_epochs=3)])
+def test_texts_are_repeated_as_planned_without_a_shuffle(corpus, spark, configure, capsys, recipe):
+    configure({"spark.feedlens.broadcastRows": 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+    sources = ["web", "books", None]
+    usual = [document(100 + n, prose(n, 900 + n), source=sources[n % 3]) for n in range(90)]
+    docs = corpus(odd_documents() + usual)
+    weights = spark.createDataFrame(zip(sources, (5, 2, 1)), "source string, weight int")
+    mix = plan_mix(docs, weights, recipe)
+    planned = Counter()
+    for doc_id, source, size, taken in rows(mix.documents, "doc_id", "source", "size", "taken"):
+        planned[doc_id, source] += size and int(taken / size + 0.5)
+    mixed = mixed_documents(docs, mix)
+    assert Counter(rows(mixed, "doc_id", "source")) == +planned
+    mixed.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
