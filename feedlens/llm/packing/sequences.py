@@ -1,7 +1,10 @@
 """Packing pieces of documents into as few sequences as possible, without cutting any further."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import count
+from math import gcd
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,18 +19,40 @@ from feedlens.sources.shared import materialize
 GROUPS = 128
 SMALL_SHARES = (1 / 3, 1 / 4, 1 / 6)
 
-_SLOT_COLUMNS = ("length", "first_rank", "pieces", "first_sequence", "copies", "first_offset")
+_GOLDEN_SECTION = 0.381966
 
 
-def _slot_ranges(runs: Iterable[Run]) -> Iterator[dict[str, int]]:
+class _Slots(NamedTuple):
+    """Room for ``pieces`` of one ``length``, ``copies`` to a sequence.
+
+    Of all the ``ranks`` of that length, slot s takes the rank ``s * rank_step % ranks``.
+    """
+
+    length: int
+    ranks: int
+    rank_step: int
+    first_slot: int
+    pieces: int
+    first_sequence: int
+    copies: int
+    first_offset: int
+
+
+def _rank_step(ranks: int) -> int:
+    """The step through all ranks that puts neighbouring ones into slots far apart."""
+    apart = next(n for n in count(round(ranks * _GOLDEN_SECTION)) if gcd(n, ranks) == 1)
+    return pow(apart, -1, ranks)
+
+
+def _slot_ranges(runs: Iterable[Run], histogram: Mapping[int, int]) -> Iterator[_Slots]:
     """Where each next range of the pieces of one length goes."""
+    dealing = {length: (ranks, _rank_step(ranks)) for length, ranks in histogram.items()}
     placed, sequence = Counter(), 0
     for run in runs:
         offset = 0
         for length, copies in run.content:
             pieces = run.sequences * copies
-            values = length, placed[length], pieces, sequence, copies, offset
-            yield dict(zip(_SLOT_COLUMNS, values))
+            yield _Slots(length, *dealing[length], placed[length], pieces, sequence, copies, offset)
             placed[length] += pieces
             offset += length * copies
         sequence += run.sequences
@@ -43,8 +68,9 @@ def pack(
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Other columns
     pass through, unless they have one of the two new names. Repeated rows and rows without an id
-    each get a place; no rows give no rows. Pieces of equal length fill their slots in the order of
-    a hash of their ids, so reruns agree.
+    each get a place; no rows give no rows. Pieces of equal length are ranked by a hash of their
+    ids, so reruns agree. Copies of a piece go to slots far apart, since a model learns nothing from
+    a text that it has just read; they can share a sequence if few others hold their length.
 
     Only the histogram of lengths, at most ``capacity`` rows, leaves the executors. They rank the
     pieces of each length in range partitions and join them one to one with the layout's slots.
@@ -65,11 +91,12 @@ def pack(
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {capacity}")
 
-    layout = _slot_ranges(tightest_layout(histogram, capacity, groups, small_shares))
-    ranges = pa.Table.from_pylist(list(layout), pa.schema((n, pa.int64()) for n in _SLOT_COLUMNS))
+    runs = tightest_layout(histogram, capacity, groups, small_shares)
+    layout = [slots._asdict() for slots in _slot_ranges(runs, histogram)]
+    ranges = pa.Table.from_pylist(layout, pa.schema((name, pa.int64()) for name in _Slots._fields))
     slots = up_to(pieces.sparkSession.createDataFrame(ranges), "pieces", "nth").selectExpr(
         "length",
-        "first_rank + nth AS rank",
+        "bigint(cast(first_slot + nth AS decimal(18, 0)) * rank_step % ranks) AS rank",
         "first_sequence + nth div copies AS sequence_id",
         "first_offset + nth % copies * length AS offset",
     )

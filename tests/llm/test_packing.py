@@ -91,6 +91,14 @@ def test_a_length_that_most_pieces_share_and_clashing_columns(spark):
         pack(pieces, 39)
 
 
+@pytest.mark.parametrize("copies", [2, 5])
+def test_copies_of_a_piece_go_to_different_sequences(spark, copies):
+    pieces = spark.range(600).selectExpr(f"id div {copies} AS doc_id", "0 AS piece", "10 AS length")
+    placed = pack(pieces, 100)
+    assert len(assert_gapless(placed, 100)) == 60
+    assert len(set(rows(placed, "doc_id", "sequence_id"))) == 600
+
+
 def test_groups_have_equal_numbers_and_round_up():
     groups = layout.round_up_in_groups({90: 1, 80: 3, 60: 1, 50: 1}, groups=3)
     assert {size: list(queue) for size, queue in groups.items()} == {
