@@ -20,7 +20,7 @@ from feedlens.llm.arrays import bind, count_below, holds
 from feedlens.llm.corpus import document_key, keyed, or_empty, words
 from feedlens.llm.privacy.identifiers import IDENTIFIERS, Identifier, identifier_spans
 from feedlens.llm.privacy.spans import clear_of, locate, replace
-from feedlens.operators.joins import join_lookup, join_sparse
+from feedlens.operators.joins import join_lookup, join_sparse, sift
 from feedlens.sources.shared import materialize
 
 TERM_KIND = "term"
@@ -57,58 +57,78 @@ class Policy:
         )
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """``key, entity, context``: each mention of an entity, with the forms of the nearby terms."""
+def _in_enough_texts(per_text: DataFrame, keys: Sequence[str], policy: Policy) -> DataFrame:
+    """The ``keys`` that enough different texts hold, with the ``docs`` of all those texts."""
+    totals = per_text.groupBy(*keys).agg(F.sum("docs").alias("docs"), F.count("*").alias("texts"))
+    return materialize(totals.where(F.col("texts") >= policy.min_texts).drop("texts"))
+
+
+def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
+    """``key, nth, entity, context``: each mention in a text, with the forms of the nearby terms."""
     text = F.col("text")
 
-    def with_contexts(spans: Column) -> Column:
-        def around(terms: Column, span: Column) -> Column:
+    def described(terms: Column, spans: Column) -> Column:
+        def mention(span: Column, nth: Column) -> Column:
             first = count_below(terms["starts"], span["start"]) - policy.context_terms
             first = F.greatest(first, F.lit(0))
             stop = count_below(terms["starts"], span["end"]) + policy.context_terms
             context = policy.forms(F.slice(terms["values"], first + 1, stop - first))
-            return F.struct(span["entity"].alias("entity"), context.alias("context"))
+            entity = span["entity"].alias("entity")
+            return F.struct(nth.alias("nth"), entity, context.alias("context"))
+
+        return F.transform(spans, mention)
 
+    def with_contexts(spans: Column) -> Column:
         columns = bind(
             locate(text, _TERM),
             lambda found: F.struct(found["start"].alias("starts"), found["value"].alias("values")),
         )
-        described = bind(columns, lambda terms: F.transform(spans, lambda one: around(terms, one)))
-        return F.when(F.size(spans) > 0, described)
+        return F.when(F.size(spans) > 0, bind(columns, lambda terms: described(terms, spans)))
 
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        document_key().alias("key"),
-        or_empty("text").alias("text"),
-    )
     found = bind(identifier_spans(text, policy.identifiers), with_contexts)
-    return materialize(rows.select("row_id", "key", F.inline(found)))
+    return _with_id(texts.select("key", F.inline(found)), "entity")
+
+
+def _with_id(rows: DataFrame, name: str) -> DataFrame:
+    """Add the hash of an entity or a term. Joins use that, as it has a fixed size."""
+    return rows.withColumn(f"{name}_id", F.xxhash64(name))
+
+
+def _recurring_entities(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The entities that enough texts hold for any term to reveal them, and all their mentions.
+
+    Most entities are in one text. The sieves spare those the search for terms and all shuffles; the
+    few mentions that slip through cannot make a pair recur.
+    """
+    texts = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
+    named = F.array_distinct(identifier_spans(F.col("text"), policy.identifiers)["entity"])
+    held = _with_id(texts.select("key", F.explode(named).alias("entity")), "entity")
+    holders = materialize(held.drop("entity"))
+    per_text = holders.groupBy("entity_id", "key.text_hash").agg(F.count("*").alias("docs"))
+    entities = _in_enough_texts(per_text, ["entity_id"], policy)
+    telling = sift(texts, sift(holders, entities, ["entity_id"]), ["key"])
+    mentions = materialize(sift(_mentions(telling, policy), entities, ["entity_id"]))
+    return entities.withColumnRenamed("docs", "entity_docs"), mentions
 
 
 def _pairs(mentions: DataFrame) -> DataFrame:
-    """Each entity with each term around it. Joins use their hashes, which have a fixed size."""
-    pairs = mentions.select("row_id", "key", "entity", F.explode("context").alias("term"))
-    return pairs.withColumns({f"{name}_id": F.xxhash64(name) for name in ("entity", "term")})
+    """Each mention with each ``term`` around it."""
+    return _with_id(mentions.withColumn("term", F.explode("context")).drop("context"), "term")
 
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+def _disclosures(
+    docs: DataFrame, entities: DataFrame, mentions: DataFrame, policy: Policy
+) -> DataFrame:
     pair = ["entity_id", "term_id", "entity", "term"]
-    together = materialize(
-        _pairs(mentions)
-        .groupBy(*pair, "key.text_hash")
-        .agg(F.count_distinct("row_id").alias("docs"))
-        .groupBy(*pair)
-        .agg(F.sum("docs").alias("joint_docs"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-    )
-    entities = mentions.groupBy(F.xxhash64("entity").alias("entity_id")).agg(
-        F.count_distinct("row_id").alias("entity_docs")
-    )
+    # Copies of a text have the same mentions, so they are merged before their terms are listed.
+    merged = mentions.groupBy("key.text_hash", "nth", "entity_id", "entity", "context").count()
+    per_text = _pairs(merged).groupBy(*pair, "text_hash").agg(F.max("count").alias("docs"))
+    together = _in_enough_texts(per_text, pair, policy).withColumnRenamed("docs", "joint_docs")
+    used = docs.select(F.explode(policy.forms(words("text", _TERM))).alias("term"))
     terms = (
-        docs.select(F.explode(policy.forms(words("text", _TERM))).alias("term"))
-        .groupBy(F.xxhash64("term").alias("term_id"))
+        sift(_with_id(used, "term"), together, ["term_id"])
+        .groupBy("term_id")
         .agg(F.count("*").alias("term_docs"))
-        .join(together.select("term_id").distinct().hint("merge"), "term_id", "left_semi")
     )
     with_terms = materialize(join_lookup(together, terms, ["term_id"]))
     counts = join_lookup(with_terms, entities, ["entity_id"])
@@ -124,7 +144,7 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     The counts cover all documents. ``disclosure`` is 1 if the term occurs only with the entity, and
     0 if they are independent or the entity is in every document.
     """
-    return _disclosures(docs, _mentions(docs, policy), policy)
+    return _disclosures(docs, *_recurring_entities(docs, policy), policy)
 
 
 def _term_spans(text: Column, revealing: Column, policy: Policy) -> Column:
@@ -147,9 +167,9 @@ def _span(extent: Column, kind: Column, replacement: Column) -> Column:
 
 def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     """Each document as its ``row`` and its ``spans``."""
-    mentions = _mentions(docs, policy)
+    entities, mentions = _recurring_entities(docs, policy)
     too_revealing = (
-        _disclosures(docs, mentions, policy)
+        _disclosures(docs, entities, mentions, policy)
         .where(F.col("disclosure") >= policy.max_disclosure)
         .select(F.xxhash64("entity").alias("entity_id"), F.xxhash64("term").alias("term_id"))
     )

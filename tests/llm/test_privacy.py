@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 from math import log
 
@@ -14,6 +14,7 @@ from feedlens.llm.privacy.identifiers import Identifier
 from feedlens.llm.privacy.sanitising import Policy, disclosures, sanitise
 from tests.comparing import rows
 from tests.llm.building import numbered, odd_documents, prose, stored, write_corpus
+from tests.measuring import shuffled_rows
 
 
 def digits(text):
@@ -77,6 +78,36 @@ def test_disclosure_is_mutual_information_over_information_content(corpus):
     assert "office" not in by_term
 
 
+@pytest.mark.parametrize("min_texts", [1, 3])
+def test_counts_are_those_of_a_brute_force_search(corpus, min_texts):
+    rng = random.Random(min_texts)
+    terms = [*(f"id{n}" for n in range(60)), *[f"w{n}" for n in range(12)] * 10]
+    texts = rng.choices([tuple(rng.choices(terms, k=rng.randrange(12))) for _ in range(80)], k=200)
+    docs, joint = Counter(term for text in texts for term in set(text)), defaultdict(set)
+    for text in texts:
+        for place, entity in enumerate(text):
+            for term in text[max(place - 2, 0) : place + 3] if entity.startswith("id") else ():
+                joint[entity, term].add(text)
+    expected = sorted(
+        (f"code:{entity}", term, docs[entity], docs[term], sum(map(texts.count, holders)))
+        for (entity, term), holders in joint.items()
+        if len(holders) >= min_texts
+    )
+    codes = [Identifier("code", "id[0-9]+")]
+    policy = Policy(codes, context_terms=2, min_texts=min_texts, generalise=F.lower)
+    found = disclosures(corpus(numbered(map(" ".join, texts))), policy)
+    assert expected and rows(found.drop("disclosure")) == expected
+
+
+def test_copies_and_entities_of_one_text_shuffle_no_terms(spark, corpus, tmp_path):
+    texts = [f"{prose(n)} u{n}@example.com {prose(n + 1)}" for n in range(300)]
+    texts += [f"{prose(0)} q@example.org"] * 300 + ["q@example.org"]
+    with shuffled_rows(spark, tmp_path) as shuffled:
+        found = rows(disclosures(corpus(numbered(texts))), "entity", "joint_docs")
+    assert set(found) == {("email:q@example.org", 301)}
+    assert 0 < shuffled.total() < 2 * len(texts)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_revealing_terms_are_generalised_or_else_removed(corpus, capsys):
     docs = corpus(numbered(LETTERS))
