@@ -22,7 +22,7 @@ from feedlens.llm.privacy.sanitising import TERM_KIND, find_personal_data
 from feedlens.llm.quality import quality_report
 from feedlens.llm.toxicity.learning import learn_lexicon
 from feedlens.llm.toxicity.lexicon import Lexicon, toxicity
-from feedlens.operators.joins import lookup
+from feedlens.operators.joins import join_selective
 
 SEQUENCE_TOKENS = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -44,7 +44,7 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 def trained_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """The toxicity lexicon, learned from the labelled documents outside the test fold."""
     known = labels.where(~in_fold(*_TOXICITY_TEST_FOLD)).select("doc_id", "toxic").distinct()
-    return learn_lexicon(docs.select("doc_id", "text").join(lookup(known), "doc_id"))
+    return learn_lexicon(join_selective(docs.select("doc_id", "text"), known, ["doc_id"], "inner"))
 
 
 def standard_mix(docs: DataFrame) -> Mix:

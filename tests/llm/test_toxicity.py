@@ -11,6 +11,7 @@ from feedlens.llm.toxicity.learning import learn_lexicon
 from feedlens.llm.toxicity.lexicon import BASIC_LEXICON, Lexicon, Matcher, toxicity
 from tests.comparing import rows
 from tests.llm.building import numbered, prose, stored, write_corpus
+from tests.measuring import shuffled_rows
 
 
 def matched(text):
@@ -75,6 +76,15 @@ def test_held_out_documents_are_judged_well_without_their_labels(spark, sample,
     assert caught >= 0.9 * max(sum(labels[n] for n in held_out), sum(predicted.values()))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_texts_without_labels_are_not_shuffled_for_training(spark, tmp_path):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 4 = 0, 'blork', 'calm') AS text")
+    labels = spark.range(100).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    with shuffled_rows(spark, tmp_path) as shuffled:
+        assert "blork" in jobs.trained_lexicon(docs, labels).weights
+    assert 0 < shuffled.total() < 2000
+
+
 def test_odd_rows_and_labels_give_low_scores(spark, odd_corpus):
     found = rows(jobs.toxicity_scores(spark, odd_corpus), "held_out", "score")
     assert len(found) == len(stored(odd_corpus))
