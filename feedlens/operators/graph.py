@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.errors import NotConverged
-from feedlens.operators.joins import broadcast_if_small, fits_broadcast, join_counted, join_lookup
+from feedlens.operators.joins import fits_broadcast, join_counted, join_lookup
 from feedlens.session import shuffle_tasks
 from feedlens.sources.shared import materialize, materialize_measured
 
@@ -115,8 +115,7 @@ class _Adjacency:
         self._strategy = "shuffle_hash" if is_light else "merge"
         self.nodes = degrees.select("node", "shards")
         self._outgoing = materialize(
-            edges.withColumnRenamed("src", "node")
-            .join(broadcast_if_small(degrees, size), "node")
+            join_counted(edges.withColumnRenamed("src", "node"), degrees, size, ["node"])
             .withColumn("shard", F.pmod(F.hash("dst"), "shards"))
             .drop("shards")
         )
