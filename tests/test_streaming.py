@@ -16,6 +16,7 @@ from feedlens.streaming.running import Pace
 from feedlens.streaming.state import Counters
 from tests.building import at, deliver, feed_line, lines, message, rough_tables, view
 from tests.comparing import assert_matches_sql, rows, stored_files
+from tests.measuring import shuffled_rows
 
 STATEMENTS = {
     jobs.stream_anomaly_alerts: duckdb_sql.CLOSED_BUCKET_ALERTS,
@@ -96,6 +97,22 @@ def test_state_stays_in_few_partitions_and_a_batch_gets_only_its_keys(spark, war
     assert len({Path(file).parent for file in stored_files(table)}) <= 5
 
 
+def test_the_shuffles_of_thirty_batches_follow_the_batch_not_the_day(spark, warehouse, tmp_path):
+    for batch in range(30):
+        users = range(batch * 500, batch * 500 + 500)
+        feed = [view(user, "04-01") for user in users]
+        messages = [message(user - 500, 1, "04-01") for user in users]
+        data_dir = deliver(tmp_path, feed_actions=feed, message_actions=messages)
+    with shuffled_rows(spark, tmp_path) as by_batch:
+        found = jobs.stream_cross_users(spark, data_dir, Pace(files_per_batch=1), warehouse)
+    assert rows(found, "user_id") == [(user,) for user in range(29 * 500)]
+    # Only batches with odd numbers merge segments, and all of that less than doubles the work.
+    assert 0 < by_batch[28] < 1.1 * by_batch[2]
+    assert by_batch.total() < 2 * 30 * by_batch[2]
+    state = warehouse.table("cross_users_use", "user_id bigint", ["date", "slot"])
+    assert len({Path(file).parent for file in stored_files(state)}) <= 5
+
+
 def test_lines_count_once_whenever_they_come_again(spark, warehouse, tmp_path):
     # The last two lines are corrupted on purpose.
     twice = feed_line(x=1, y=2).replace('"y"', '"x"')
