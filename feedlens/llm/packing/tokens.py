@@ -59,8 +59,10 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
         coded = split.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(map(self._recall, distinct), pa.binary()).take(coded.indices)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self._known.get, distinct))
+        by_word = [found or self._recall(word) for word, found in zip(distinct, known)]
+        ids = pa.array(by_word, pa.binary()).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").tolist()
 
     def _recall(self, word: str) -> bytes:
@@ -71,11 +73,15 @@ class WordEncoder(TextEncoder):
         return ids
 
     def _encode_word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha() and word.islower():
+            return self._merge(word)
         if not (plain := _PLAIN_WORD.fullmatch(word)):
             return self._encode_one(word)
         if (letters := plain[1].lower()) != word:
             return self._recall(letters) + self._recall(plain[2])
-        spelled = word.encode().decode("latin-1").translate(_UNPRINTABLE)
+        return self._merge(word.encode().decode("latin-1").translate(_UNPRINTABLE))
+
+    def _merge(self, spelled: str) -> bytes:
         return packed_ids([token.id for token in self._model.tokenize(spelled)])
 
 
