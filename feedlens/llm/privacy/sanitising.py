@@ -168,14 +168,17 @@ def _span(extent: Column, kind: Column, replacement: Column) -> Column:
 def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     """Each document as its ``row`` and its ``spans``."""
     entities, mentions = _recurring_entities(docs, policy)
-    too_revealing = (
+    too_revealing = materialize(
         _disclosures(docs, entities, mentions, policy)
         .where(F.col("disclosure") >= policy.max_disclosure)
         .select(F.xxhash64("entity").alias("entity_id"), F.xxhash64("term").alias("term_id"))
     )
-    pair = ["entity_id", "term_id"]
+    telling = sift(docs.select(document_key().alias("key"), "text"), mentions, ["key"])
+    used = telling.select("key", F.explode(policy.forms(words("text", _TERM))).alias("term"))
+    suspects = sift(_with_id(used, "term").drop("term"), too_revealing, ["term_id"])
+    held = mentions.select("key", "entity_id").distinct()
     by_document = materialize(
-        join_lookup(_pairs(mentions).select("key", *pair), too_revealing, pair)
+        join_lookup(join_lookup(suspects, too_revealing, ["term_id"]), held, held.columns)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("term_id")).alias("revealing"))
     )

@@ -122,6 +122,14 @@ def test_revealing_terms_are_generalised_or_else_removed(corpus, capsys):
     assert not re.search("Python|Arrow", capsys.readouterr().out)
 
 
+def test_a_revealing_term_goes_however_far_it_is_from_the_entity(corpus):
+    texts = [f"Quillfeather q@example.org {prose(n)}" for n in range(6)]
+    texts += [f"Quillfeather {prose(n, 30)} q@example.org" for n in range(6, 10)]
+    cleaned = sanitise(corpus(numbered(texts + ["the quiet desk and the door"] * 2000)))
+    found = [text for _, text in rows(cleaned.where("doc_id < 10"), "doc_id", "text")]
+    assert [text.split()[0] for text in found] == ["qui*"] * 10
+
+
 def test_other_entities_and_a_taxonomy_can_be_given(corpus):
     policy = Policy(
         [Identifier("illness", r"(?i)\bdragonpox\b")],
