@@ -16,17 +16,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.arrays import bind, count_below, holds
+from feedlens.llm.arrays import bind, holds
 from feedlens.llm.corpus import document_key, keyed, or_empty, words
 from feedlens.llm.privacy.identifiers import IDENTIFIERS, Identifier, identifier_spans
 from feedlens.llm.privacy.spans import clear_of, locate, replace
-from feedlens.operators.joins import join_lookup, join_sparse, sift
+from feedlens.operators.joins import join_counted, join_lookup, join_sparse, sift
 from feedlens.sources.shared import materialize
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
+_PAIR = ["entity_id", "term_id"]
+_SHINGLE_TERMS = 3
+_SKETCH_SIZE = 256
 
 
 def first_letters(term: Column) -> Column:
@@ -38,16 +41,18 @@ def first_letters(term: Column) -> Column:
 class Policy:
     """What is protected, and how much of it a term may disclose.
 
-    A term occurs with an entity if it is within ``context_terms`` terms of it. The two must do so
-    in ``min_texts`` different texts, or any word that the corpus holds once would seem to reveal
-    all. ``generalise`` maps a lower-case term to a broader one, for example through a taxonomy.
+    A term occurs with an entity if a document holds both, however far apart. The two must do so in
+    ``min_texts`` different texts, or any word that the corpus holds once would seem to reveal all.
+    Near copies are one text: those that share ``copies_from`` or more of all their runs of three
+    terms. Above 1, only equal texts are. ``generalise`` maps a lower-case term to a broader one,
+    for example through a taxonomy.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
     max_disclosure: float = 0.9
-    context_terms: int = 20
     min_texts: int = 2
     generalise: Callable[[Column], Column] = first_letters
+    copies_from: float = 0.5
 
     def forms(self, terms: Column) -> Column:
         """The distinct lower-case and general forms of some terms."""
@@ -57,100 +62,171 @@ class Policy:
         )
 
 
-def _in_enough_texts(per_text: DataFrame, keys: Sequence[str], policy: Policy) -> DataFrame:
-    """The ``keys`` that enough different texts hold, with the ``docs`` of all those texts."""
-    totals = per_text.groupBy(*keys).agg(F.sum("docs").alias("docs"), F.count("*").alias("texts"))
-    return materialize(totals.where(F.col("texts") >= policy.min_texts).drop("texts"))
-
-
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """``key, nth, entity, context``: each mention in a text, with the forms of the nearby terms."""
-    text = F.col("text")
-
-    def described(terms: Column, spans: Column) -> Column:
-        def mention(span: Column, nth: Column) -> Column:
-            first = count_below(terms["starts"], span["start"]) - policy.context_terms
-            first = F.greatest(first, F.lit(0))
-            stop = count_below(terms["starts"], span["end"]) + policy.context_terms
-            context = policy.forms(F.slice(terms["values"], first + 1, stop - first))
-            entity = span["entity"].alias("entity")
-            return F.struct(nth.alias("nth"), entity, context.alias("context"))
+def _with_id(rows: DataFrame, name: str) -> DataFrame:
+    """Add the hash of an entity or a term. Joins use that, as it has a fixed size."""
+    return rows.withColumn(f"{name}_id", F.xxhash64(name))
 
-        return F.transform(spans, mention)
 
-    def with_contexts(spans: Column) -> Column:
-        columns = bind(
-            locate(text, _TERM),
-            lambda found: F.struct(found["start"].alias("starts"), found["value"].alias("values")),
-        )
-        return F.when(F.size(spans) > 0, bind(columns, lambda terms: described(terms, spans)))
+def _entities_of(texts: DataFrame, policy: Policy, *kept: str) -> DataFrame:
+    """The ``kept`` columns of each text, with each distinct ``entity`` in it."""
+    named = F.array_distinct(identifier_spans(F.col("text"), policy.identifiers)["entity"])
+    return _with_id(texts.select(*kept, F.explode(named).alias("entity")), "entity")
 
-    found = bind(identifier_spans(text, policy.identifiers), with_contexts)
-    return _with_id(texts.select("key", F.inline(found)), "entity")
 
+def _terms_of(texts: DataFrame, policy: Policy, *kept: str) -> DataFrame:
+    """The ``kept`` columns of each text, with each distinct ``term`` and general form in it."""
+    forms = policy.forms(words("text", _TERM))
+    return _with_id(texts.select(*kept, F.explode(forms).alias("term")), "term")
 
-def _with_id(rows: DataFrame, name: str) -> DataFrame:
-    """Add the hash of an entity or a term. Joins use that, as it has a fixed size."""
-    return rows.withColumn(f"{name}_id", F.xxhash64(name))
 
+def _recurring_entities(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The entities that enough texts hold for any term to reveal them, their holders and texts.
 
-def _recurring_entities(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """The entities that enough texts hold for any term to reveal them, and all their mentions.
-
-    Most entities are in one text. The sieves spare those the search for terms and all shuffles; the
-    few mentions that slip through cannot make a pair recur.
+    Most entities are in one text; the sieves spare those the search for terms. Copies of a text are
+    merged into one row, with their number as ``docs``.
     """
     texts = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
-    named = F.array_distinct(identifier_spans(F.col("text"), policy.identifiers)["entity"])
-    held = _with_id(texts.select("key", F.explode(named).alias("entity")), "entity")
-    holders = materialize(held.drop("entity"))
-    per_text = holders.groupBy("entity_id", "key.text_hash").agg(F.count("*").alias("docs"))
-    entities = _in_enough_texts(per_text, ["entity_id"], policy)
-    telling = sift(texts, sift(holders, entities, ["entity_id"]), ["key"])
-    mentions = materialize(sift(_mentions(telling, policy), entities, ["entity_id"]))
-    return entities.withColumnRenamed("docs", "entity_docs"), mentions
-
-
-def _pairs(mentions: DataFrame) -> DataFrame:
-    """Each mention with each ``term`` around it."""
-    return _with_id(mentions.withColumn("term", F.explode("context")).drop("context"), "term")
+    texts = texts.withColumn("text_hash", F.col("key.text_hash"))
+    held = materialize(_entities_of(texts, policy, "key", "text_hash").drop("entity"))
+    entities = materialize(
+        held.groupBy("entity_id", "text_hash")
+        .count()
+        .groupBy("entity_id")
+        .agg(
+            F.sum("count").alias("entity_docs"),
+            F.count("*").alias("texts"),
+            F.bit_xor("text_hash").alias("texts_hash"),
+        )
+        .where(F.col("texts") >= policy.min_texts)
+    )
+    holders = materialize(sift(held, entities, ["entity_id"]))
+    telling = sift(texts, holders, ["text_hash"]).groupBy("text_hash", "text")
+    return entities, holders, materialize(telling.agg(F.count("*").alias("docs")))
 
 
-def _disclosures(
-    docs: DataFrame, entities: DataFrame, mentions: DataFrame, policy: Policy
+def _pairs(
+    docs: DataFrame, entities: DataFrame, holders: DataFrame, texts: DataFrame, policy: Policy
 ) -> DataFrame:
-    pair = ["entity_id", "term_id", "entity", "term"]
-    # Copies of a text have the same mentions, so they are merged before their terms are listed.
-    merged = mentions.groupBy("key.text_hash", "nth", "entity_id", "entity", "context").count()
-    per_text = _pairs(merged).groupBy(*pair, "text_hash").agg(F.max("count").alias("docs"))
-    together = _in_enough_texts(per_text, pair, policy).withColumnRenamed("docs", "joint_docs")
-    used = docs.select(F.explode(policy.forms(words("text", _TERM))).alias("term"))
+    """Each text with each pair of an entity and a term in it, and how many documents hold each."""
+    used = materialize(_terms_of(texts, policy, "text_hash", "docs").drop("term"))
+    recurring = used.groupBy("term_id").count().where(F.col("count") >= policy.min_texts)
     terms = (
-        sift(_with_id(used, "term"), together, ["term_id"])
+        sift(_terms_of(docs, policy), recurring, ["term_id"])
         .groupBy("term_id")
         .agg(F.count("*").alias("term_docs"))
     )
-    with_terms = materialize(join_lookup(together, terms, ["term_id"]))
-    counts = join_lookup(with_terms, entities, ["entity_id"])
-    information = F.log(docs.count() / F.col("entity_docs"))
-    revealed = information + F.log(F.col("joint_docs") / F.col("term_docs"))
-    disclosure = F.zeroifnull(F.try_divide(revealed, information)).alias("disclosure")
-    return counts.select("entity", "term", "entity_docs", "term_docs", "joint_docs", disclosure)
+    named = join_lookup(holders, entities.select("entity_id", "entity_docs"), ["entity_id"])
+    counted = materialize(join_lookup(used, terms, ["term_id"]))
+    return join_lookup(counted, named.drop("key").distinct(), ["text_hash"])
+
+
+def _disclosure(joint_docs: Column, corpus_docs: int) -> Column:
+    information = F.log(corpus_docs / F.col("entity_docs"))
+    revealed = information + F.log(joint_docs / F.col("term_docs"))
+    return F.zeroifnull(F.try_divide(revealed, information))
+
+
+def _scored(pairs: DataFrame, corpus_docs: int, policy: Policy) -> DataFrame:
+    """The counts and the ``disclosure`` of the pairs that are in enough unequal texts."""
+    return (
+        pairs.groupBy(*_PAIR, "entity_docs", "term_docs")
+        .agg(F.sum("docs").alias("joint_docs"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+        .drop("texts")
+        .withColumn("disclosure", _disclosure(F.col("joint_docs"), corpus_docs))
+    )
+
+
+def _sketch(text: Column | str) -> Column:
+    """The least hashes of a whole text's runs of terms (Broder, 1997)."""
+
+    def shingles(terms: Column) -> Column:
+        return F.transform(
+            terms, lambda _, i: F.hash(*(F.get(terms, i - back) for back in range(_SHINGLE_TERMS)))
+        )
+
+    return _least(F.array_distinct(bind(words(F.lower(text), _TERM), shingles)))
+
+
+def _least(hashes: Column) -> Column:
+    return F.slice(F.sort_array(hashes), 1, _SKETCH_SIZE)
+
+
+def _resemblance(first: str, second: str) -> Column:
+    """The Jaccard index of two sketched texts: exact for short ones, else within about 0.03."""
+    sample = _least(F.array_union(first, second))
+    return F.size(F.array_intersect(sample, F.array_intersect(first, second))) / F.size(sample)
+
+
+def _in_different_texts(pairs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+    """The pairs that are still in ``min_texts`` texts when near copies count as one.
+
+    Each step sets aside a pair's first text and its near copies. Texts are compared with that one
+    alone, so the work is linear in the size of a group of near copies.
+    """
+    sketches = materialize(texts.select("text_hash", _sketch("text").alias("sketch")))
+    first_sketches = sketches.toDF("first_hash", "first_sketch")
+    entries, compared = sketches.count() * _SKETCH_SIZE, ["text_hash", "first_hash"]
+    for _ in range(policy.min_texts - 1):
+        firsts = pairs.groupBy(*_PAIR).agg(F.min("text_hash").alias("first_hash"))
+        others = materialize(join_lookup(pairs, firsts, _PAIR).where("text_hash != first_hash"))
+        couples = others.select(*compared).distinct()
+        couples = join_counted(materialize(couples), sketches, entries, ["text_hash"])
+        couples = join_counted(materialize(couples), first_sketches, entries, ["first_hash"])
+        unlike = couples.where(_resemblance("sketch", "first_sketch") < policy.copies_from)
+        pairs = join_lookup(others, unlike.select(*compared), compared).drop("first_hash")
+    return pairs.select(*_PAIR).distinct()
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """How much each ``term`` or general form reveals of each ``entity`` that it occurs with.
 
-    The counts cover all documents. ``disclosure`` is 1 if the term occurs only with the entity, and
-    0 if they are independent or the entity is in every document.
+    The counts cover the whole of all documents. ``disclosure`` is 1 if the term occurs only with
+    the entity, and 0 if they are independent or the entity is in every document.
     """
-    return _disclosures(docs, *_recurring_entities(docs, policy), policy)
+    entities, holders, texts = _recurring_entities(docs, policy)
+    pairs = materialize(_pairs(docs, entities, holders, texts, policy))
+    attested = _in_different_texts(pairs.select(*_PAIR, "text_hash"), texts, policy)
+    found = join_lookup(_scored(pairs, docs.count(), policy), attested, _PAIR)
+    found = join_lookup(found, _entities_of(texts, policy).distinct(), ["entity_id"])
+    found = join_lookup(found, _terms_of(texts, policy).distinct(), ["term_id"])
+    return found.select("entity", "term", "entity_docs", "term_docs", "joint_docs", "disclosure")
+
+
+def _revealing_terms(docs: DataFrame, policy: Policy) -> DataFrame:
+    """``key, revealing, unsafe``: a document's terms to replace, and the forms not to put there."""
+    entities, holders, texts = _recurring_entities(docs, policy)
+    corpus_docs = docs.count()
+    # Entities that are in the very same texts are revealed by the same terms: one stands for all.
+    unlike = entities.groupBy("texts_hash", "entity_docs").agg(F.expr("min(entity_id) entity_id"))
+    # A pair is in no more documents than either of its parts, which rules out all common terms.
+    at_most = _disclosure(F.least("entity_docs", "term_docs"), corpus_docs)
+    pairs = _pairs(docs, unlike, holders, texts, policy)
+    pairs = materialize(pairs.where(at_most >= policy.max_disclosure))
+    over = _scored(pairs, corpus_docs, policy).where(F.col("disclosure") >= policy.max_disclosure)
+    unsafe = materialize(join_lookup(pairs.select(*_PAIR, "text_hash"), over.select(*_PAIR), _PAIR))
+    attested = _in_different_texts(unsafe, texts, policy).withColumn("attested", F.col("term_id"))
+    by_text = materialize(
+        join_lookup(unsafe, attested, _PAIR, "left")
+        .groupBy("text_hash")
+        .agg(
+            F.sort_array(F.collect_set("attested")).alias("revealing"),
+            F.sort_array(F.collect_set("term_id")).alias("unsafe"),
+        )
+        .where(F.size("revealing") > 0)
+    )
+    keys = holders.select("key", "text_hash").distinct()
+    return materialize(join_counted(keys, by_text, _entries(by_text), ["text_hash"]))
+
+
+def _entries(listed: DataFrame) -> int:
+    return listed.agg(F.zeroifnull(F.sum(F.size("revealing") + F.size("unsafe")))).first()[0]
 
 
-def _term_spans(text: Column, revealing: Column, policy: Policy) -> Column:
+def _term_spans(text: Column, revealing: Column, unsafe: Column, policy: Policy) -> Column:
     def described(match: Column) -> Column:
         general = policy.generalise(F.lower(match["value"]))
-        is_safe = general.isNotNull() & ~holds(revealing, F.xxhash64(general))
+        is_safe = general.isNotNull() & ~holds(unsafe, F.xxhash64(general))
         return _span(match, F.lit(TERM_KIND), F.when(is_safe, general).otherwise(REMOVED))
 
     def reveals(match: Column) -> Column:
@@ -167,33 +243,19 @@ def _span(extent: Column, kind: Column, replacement: Column) -> Column:
 
 def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     """Each document as its ``row`` and its ``spans``."""
-    entities, mentions = _recurring_entities(docs, policy)
-    too_revealing = materialize(
-        _disclosures(docs, entities, mentions, policy)
-        .where(F.col("disclosure") >= policy.max_disclosure)
-        .select(F.xxhash64("entity").alias("entity_id"), F.xxhash64("term").alias("term_id"))
-    )
-    telling = sift(docs.select(document_key().alias("key"), "text"), mentions, ["key"])
-    used = telling.select("key", F.explode(policy.forms(words("text", _TERM))).alias("term"))
-    suspects = sift(_with_id(used, "term").drop("term"), too_revealing, ["term_id"])
-    held = mentions.select("key", "entity_id").distinct()
-    by_document = materialize(
-        join_lookup(join_lookup(suspects, too_revealing, ["term_id"]), held, held.columns)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("term_id")).alias("revealing"))
-    )
-    entries = by_document.agg(F.zeroifnull(F.sum(F.size("revealing")))).first()[0]
+    by_document = _revealing_terms(docs, policy)
     text, revealing = or_empty("row.text"), F.col("revealing")
+    terms = _term_spans(text, revealing, F.col("unsafe"), policy)
 
     def with_terms(direct: Column) -> Column:
         masks = F.transform(
             direct, lambda s: _span(s, s["kind"], F.upper(F.format_string("[%s]", s["kind"])))
         )
-        both = F.sort_array(F.concat(masks, clear_of(_term_spans(text, revealing, policy), direct)))
+        both = F.sort_array(F.concat(masks, clear_of(terms, direct)))
         return F.when(revealing.isNull(), masks).otherwise(both)
 
     spans = bind(identifier_spans(text, policy.identifiers), with_terms)
-    joined = join_sparse(keyed(docs), by_document, entries, ["key"])
+    joined = join_sparse(keyed(docs), by_document, _entries(by_document), ["key"])
     return joined.select("row", spans.alias("spans"))
 
 

@@ -85,8 +85,8 @@ def test_counts_are_those_of_a_brute_force_search(corpus, min_texts):
     texts = rng.choices([tuple(rng.choices(terms, k=rng.randrange(12))) for _ in range(80)], k=200)
     docs, joint = Counter(term for text in texts for term in set(text)), defaultdict(set)
     for text in texts:
-        for place, entity in enumerate(text):
-            for term in text[max(place - 2, 0) : place + 3] if entity.startswith("id") else ():
+        for entity in text:
+            for term in text if entity.startswith("id") else ():
                 joint[entity, term].add(text)
     expected = sorted(
         (f"code:{entity}", term, docs[entity], docs[term], sum(map(texts.count, holders)))
@@ -94,7 +94,7 @@ def test_counts_are_those_of_a_brute_force_search(corpus, min_texts):
         if len(holders) >= min_texts
     )
     codes = [Identifier("code", "id[0-9]+")]
-    policy = Policy(codes, context_terms=2, min_texts=min_texts, generalise=F.lower)
+    policy = Policy(codes, min_texts=min_texts, generalise=F.lower)
     found = disclosures(corpus(numbered(map(" ".join, texts))), policy)
     assert expected and rows(found.drop("disclosure")) == expected
 
@@ -130,6 +130,25 @@ def test_a_revealing_term_goes_however_far_it_is_from_the_entity(corpus):
     assert [text.split()[0] for text in found] == ["qui*"] * 10
 
 
+def test_a_name_at_the_head_is_tied_to_the_address_in_the_signature(corpus):
+    letters = [f"Quillfeather {prose(n, 250)} q@example.org" for n in range(3)]
+    docs = corpus(numbered(letters + ["the quiet desk and the door"] * 50))
+    name = disclosures(docs).where("term = 'quillfeather'")
+    assert rows(name, "joint_docs", "term_docs", "disclosure") == [(3, 3, 1)]
+    assert rows(sanitise(docs).where("doc_id < 3"), "doc_id", "text") == [
+        (n, f"qui* {prose(n, 250)} [EMAIL]") for n in range(3)
+    ]
+
+
+def test_near_copies_count_as_one_text(corpus):
+    bodies = [prose(0, 600), f"{prose(0, 590)} {prose(1, 10)}", prose(2, 5)]
+    letters = [f"Quillfeather {body} q@example.org" for body in bodies]
+    docs = corpus(numbered(letters + ["the quiet desk and the door"] * 50))
+    assert rows(sanitise(docs).where("doc_id < 3"), "doc_id", "text") == [
+        (n, f"qui* {body} [EMAIL]") for n, body in enumerate(bodies)
+    ]
+
+
 def test_other_entities_and_a_taxonomy_can_be_given(corpus):
     policy = Policy(
         [Identifier("illness", r"(?i)\bdragonpox\b")],
