@@ -2,7 +2,8 @@
 
 The mix is a row of blocks, cut into shards. Each next block goes to the source with the highest
 quotient ``target / (2 * blocks won + 1)``, so every run of shards holds the sources in proportion.
-A source fills its quotas with blocks cut from its documents, shuffled by a seed.
+A source fills its quotas with blocks cut from its documents, shuffled by a seed. Its last block
+holds only the rest of its target, so every target is met to the word, whatever the size of a block.
 
 Texts are read to count their words and again to be repeated, by one rule per source. All ranks and
 offsets come from range partitions, so neither a huge source nor a huge number of sources meets in
@@ -111,6 +112,16 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     return materialize(attach(sources, level).withColumn("target", target))
 
 
+def _words_due() -> Column:
+    """A source's ``target`` in whole words."""
+    return F.round("target").cast("long")
+
+
+def _blocks_due(block_words: int) -> Column:
+    """How many blocks hold a source's ``target``, the last of them perhaps in part."""
+    return F.ceil(_words_due() / block_words)
+
+
 def _block_layout(targets: DataFrame, recipe: Recipe) -> tuple[int, int]:
     """The words per block and the number of blocks."""
     exact = F.col("target").cast("decimal(28, 6)")
@@ -119,21 +130,25 @@ def _block_layout(targets: DataFrame, recipe: Recipe) -> tuple[int, int]:
         return recipe.block_words, 0
     fine = max(int(least) // _BLOCKS_IN_LEAST_TARGET, ceil(wanted / _MOST_SHRUNK_BLOCKS))
     block_words = min(fine, recipe.block_words)
-    return block_words, round(wanted / block_words)
+    return block_words, targets.agg(F.sum(_blocks_due(block_words))).first()[0]
 
 
-def apportion(targets: DataFrame, blocks: int, blocks_per_shard: int) -> DataFrame:
+def apportion(
+    targets: DataFrame, blocks: int, blocks_per_shard: int, most: Column | None = None
+) -> DataFrame:
     """Deal out ``blocks`` among rows of ``source, target`` by highest Sainte-Laguë quotients.
 
     Returns each ``shard``'s quota of ``blocks`` for a ``source``, and the ``blocks_before`` that
     the source has in earlier shards. Equal quotients go to the first source by code point, null
-    last.
+    last. If ``most`` is given, a source drops out once it has won that many.
     """
-    rivals = targets.where("target > 0").select("source", "target")
-    votes, count = rivals.agg(F.sum("target"), F.count("*")).first()
-    # No source wins more than its rounded share of a house with half a seat more for each source.
-    most = F.floor(F.col("target") * ((blocks + count / 2) / (votes or 1)) + 0.5) + 1
-    claims = up_to(rivals.withColumn("most", most), "most", "won").select(
+    rivals = targets.where("target > 0")
+    if most is None:
+        votes, count = rivals.agg(F.sum("target"), F.count("*")).first()
+        # None wins more than its rounded share of a house with half a seat more for each source.
+        most = F.floor(F.col("target") * ((blocks + count / 2) / (votes or 1)) + 0.5) + 1
+    limited = rivals.select("source", "target", most.alias("most")).where("most > 0")
+    claims = up_to(limited, "most", "won").select(
         "source", "won", (F.col("target") / (2 * F.col("won") + 1)).alias("quotient")
     )
     seats = number_rows(claims, [], [F.desc("quotient"), F.asc_nulls_last("source")], "seat")
@@ -165,6 +180,7 @@ def _cut_into_blocks(sizes: DataFrame, block_words: int, recipe: Recipe) -> Data
             "block",
             "row_id",
             "key.doc_id",
+            f"greatest({first}, start) AS words_before",
             f"greatest({first} - start, 0) AS first_word",
             f"least({stop}, start + size) - greatest({first}, start) AS words",
         )
@@ -190,15 +206,23 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     )
     targets = _targets(sizes, weights, recipe)
     block_words, blocks = _block_layout(targets, recipe)
-    quotas = materialize(apportion(targets, blocks, recipe.blocks_per_shard))
-    chosen = quotas.select(
+    quotas = materialize(
+        apportion(targets, blocks, recipe.blocks_per_shard, _blocks_due(block_words))
+    )
+    dues = targets.select("source_id", _words_due().alias("due"))
+    owing = join_lookup(quotas.withColumn("source_id", _source_id("source")), dues, ["source_id"])
+    chosen = owing.select(
         "shard",
         "source",
-        _source_id("source").alias("source_id"),
+        "source_id",
+        "due",
         F.expr("explode(sequence(blocks_before, blocks_before + blocks - 1))").alias("block"),
     )
-    spans = _cut_into_blocks(sizes, block_words, recipe).join(
-        chosen.hint("merge"), ["source_id", "block"]
+    spans = (
+        _cut_into_blocks(sizes, block_words, recipe)
+        .join(chosen.hint("merge"), ["source_id", "block"])
+        .where("words_before < due")
+        .withColumn("words", F.expr("least(words, due - words_before)"))
     )
     taken = spans.groupBy("row_id").agg(F.sum("words").alias("taken"))
     documents = (

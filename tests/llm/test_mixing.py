@@ -42,6 +42,20 @@ def test_each_source_meets_its_target(spark, any_corpus, odd_corpus):
         assert_matches_sql(measured, duckdb_sql.DOCUMENT_AND_SOURCE_SIZES, any_corpus)
 
 
+def test_a_source_smaller_than_a_block_meets_its_target(corpus, spark, monkeypatch):
+    # Blocks keep their full size, as in a mix of billions of words.
+    monkeypatch.setattr("feedlens.llm.mixing._MOST_SHRUNK_BLOCKS", 1)
+    sources = ["big"] * 50 + ["small"]
+    docs = corpus([document(n, prose(n, 400), source=source) for n, source in enumerate(sources)])
+    weights = spark.createDataFrame([("big", 1), ("small", 1)], "source string, weight int")
+    mix = plan_mix(docs, weights)
+
+    assert rows(mix.documents.groupBy("source").sum("taken")) == [("big", 29_800), ("small", 800)]
+    blocks = rows(mix.spans.groupBy("source", "block").sum("words"))
+    assert blocks == [*(("big", n, 2048) for n in range(14)), ("big", 14, 1128), ("small", 0, 800)]
+    assert rows(mixed_documents(docs, mix).where("source = 'small'"), "doc_id") == [(50,)] * 2
+
+
 def test_quotas_are_those_of_dealing_block_by_block(spark):
     votes = {"a": 530.0, "b": 240.0, "c": 240.0, "d": 7.0, "e": 0.1, None: 80.0}
     won, expected = Counter(), Counter()
