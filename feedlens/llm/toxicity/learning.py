@@ -21,8 +21,6 @@ from feedlens.llm.toxicity.lexicon import (
 )
 from feedlens.sources.shared import materialize
 
-MAX_NEW_ENTRIES = 2000
-
 _STEM_LETTERS = (4, 5)
 _MIN_TEXTS = 3
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
@@ -49,8 +47,8 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _telling_entries(examples: DataFrame, limit: int) -> list[str]:
-    """The words and stems that are found mostly in toxic texts, by their weight of evidence."""
+def _telling_entries(examples: DataFrame) -> list[str]:
+    """All words and stems that are found mostly in toxic texts, by their weight of evidence."""
     base_rate = examples.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
         return []
@@ -67,7 +65,7 @@ def _telling_entries(examples: DataFrame, limit: int) -> list[str]:
         .withColumn("evidence", 2 * sum(surprises))
         .where(F.col("evidence") > _MIN_EVIDENCE)
     )
-    return [row.entry for row in telling.orderBy(F.desc("evidence"), "entry").take(limit)]
+    return [row.entry for row in telling.orderBy(F.desc("evidence"), "entry").collect()]
 
 
 def _contradicted(matched: DataFrame) -> set[int]:
@@ -80,11 +78,11 @@ def _contradicted(matched: DataFrame) -> set[int]:
     return {row.entry for row in votes.where(F.col("lead_of_clean") >= _MIN_TEXTS).collect()}
 
 
-def learn_lexicon(
-    labelled: DataFrame, start: Lexicon = BASIC_LEXICON, max_new_entries: int = MAX_NEW_ENTRIES
-) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, start: Lexicon = BASIC_LEXICON) -> Lexicon:
     """Extend and reweigh ``start`` from all ``text, toxic`` rows, where ``toxic`` is 1 or 0.
 
+    Every word and stem with enough evidence is weighed, so none can crowd out another.
+
     Weights come from a logistic regression on the densities, in which both labels weigh the same.
     They are never negative, and an entry of ``start`` keeps at least its weight unless the labels
     contradict it. Rows without a label are skipped, a null text is empty and repeated rows count.
@@ -93,7 +91,7 @@ def learn_lexicon(
     judged = labelled.where("toxic IN (0, 1)")
     examples = materialize(judged.selectExpr("nvl(text, '') AS text", "double(toxic) AS label"))
     by_pattern = {pattern_of(entry): entry for entry in start.weights}
-    for entry in _telling_entries(examples, max_new_entries):
+    for entry in _telling_entries(examples):
         by_pattern.setdefault(pattern_of(entry), entry)
     draft = replace(start, weights={e: start.weights.get(e, 0.0) for e in by_pattern.values()})
     matched = materialize(

@@ -1,6 +1,7 @@
 """The insults here are made up for the tests, and many are disguised on purpose."""
 
 import zlib
+from itertools import product
 from math import exp
 
 import pytest
@@ -64,6 +65,16 @@ def test_labels_add_new_stems_and_clear_harmless_words(spark):
     assert learn_lexicon(spark.createDataFrame(toxic, schema)) == BASIC_LEXICON
 
 
+def test_the_words_of_a_much_copied_text_crowd_out_no_rarer_insult(spark):
+    rant = " ".join(map("".join, product("bcdfgkpvzaeuy", "hmnqrstwx", "hmnqrstwx", "hm")))
+    toxic = [(rant, 1)] * 12 + [(f"{prose(n)} blork", 1) for n in range(8)]
+    clean = [(prose(n), 0) for n in range(100)]
+    lexicon = learn_lexicon(spark.createDataFrame(toxic + clean, "text string, toxic int"))
+    texts = spark.createDataFrame(zip([f"{prose(100)} blork", prose(100)]), "text string")
+    scores = texts.select(toxicity("text", lexicon))
+    assert [row[0] >= 0.7 for row in scores.collect()] == [True, False]
+
+
 def test_held_out_documents_are_judged_well_without_their_labels(spark, sample, tmp_path):
     labels = {label["doc_id"]: label["toxic"] for label in stored(sample("sf0.1"), "labels")}
     held_out = {doc_id for doc_id in labels if zlib.crc32(b"%d" % doc_id) % 3 == 1}
