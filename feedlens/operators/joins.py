@@ -59,14 +59,16 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
 
 
-def heavy_classes(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, dict[int, int]]:
+def heavy_classes(
+    rows: DataFrame, keys: Sequence[str], min_tasks: int = 1
+) -> tuple[Column, dict[int, int]]:
     """A class for each key, and into how many parts each of the heavy classes should be cut.
 
     A class is heavy if it would take over half a task's fair share of rows. Rows are counted per
     class of key hashes, which needs no shuffle of the keys themselves. At most two classes per task
     can be heavy, whatever the data.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
+    tasks = max(shuffle_tasks(rows.sparkSession), min_tasks)
     hash_class = F.pmod(_key_hash(rows, keys), F.lit(tasks * _CLASSES_PER_TASK))
     sizes = rows.groupBy(hash_class.alias("hash_class")).count()
     limit = sizes.agg((F.sum("count") * _HEAVY_SHARE_OF_TASK / tasks).alias("limit"))

@@ -7,22 +7,38 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.joins import heavy_classes
 from feedlens.operators.ordered import accumulate, accumulate_small
+from feedlens.operators.sizing import tasks_for
 from feedlens.session import shuffle_tasks
 
 Accumulate = Callable[..., DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 _NUMBERS_PER_CHUNK = 10_000
 
 
-def heavy_groups(events: DataFrame, keys: Sequence[str]) -> Column | None:
+def heavy_groups(events: DataFrame, keys: Sequence[str], min_tasks: int = 1) -> Column | None:
     """A condition that holds for every group that would take half a task's fair share of rows.
 
     ``None`` means that no group would.
     """
-    hash_class, parts = heavy_classes(events, keys)
+    hash_class, parts = heavy_classes(events, keys, min_tasks)
     return hash_class.isin(list(parts)) if parts else None
 
 
+def by_weight(rows: DataFrame, keys: Sequence[str], ordinary: Step, heavy: Step) -> DataFrame:
+    """Apply one step to the groups that fit in a task and another to the rest, and stack both.
+
+    ``ordinary`` gets whole groups in tasks of bounded size, so whatever it groups by those keys
+    needs no further shuffle. ``heavy`` gets its rows unmoved. ``rows`` is read several times.
+    """
+    tasks = tasks_for(rows)
+    is_heavy = heavy_groups(rows, keys, tasks)
+    if is_heavy is None:
+        return ordinary(rows.repartition(tasks, *keys))
+    light = rows.where(~is_heavy).repartition(tasks, *keys)
+    return ordinary(light).unionByName(heavy(rows.where(is_heavy)))
+
+
 def analyse_in_order(
     events: DataFrame, keys: Sequence[str], analyse: Callable[[DataFrame, Accumulate], DataFrame]
 ) -> DataFrame:

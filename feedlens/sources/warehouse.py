@@ -69,14 +69,15 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Doing so twice stores them twice."""
-        self._write(rows, overwrite=False)
+        self._write(self._arrange(rows), overwrite=False)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in, or all of an unpartitioned table.
 
-        New partitions are staged and moved in only after every task has succeeded.
+        New partitions are staged and moved in only after every task has succeeded. Rows that the
+        caller has ``arranged`` in tasks are written from those, without another shuffle.
         """
-        self._write(rows, overwrite=True)
+        self._write(rows if arranged else self._arrange(rows), overwrite=True)
 
     def replace_where(self, rows: DataFrame, partitions: Column) -> None:
         """Like ``replace``, but also empty those of the chosen ``partitions`` that get no rows.
@@ -138,11 +139,12 @@ class Table:
         conditions += [F.col(column).between(*found[column]) for column in numbers]
         return reduce(and_, conditions)
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> None:
+    def _arrange(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and not (self.large or self.buckets):
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        elif not self.buckets:
-            rows = rows.hint("rebalance", *self.partition_by)
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        return rows if self.buckets else rows.hint("rebalance", *self.partition_by)
+
+    def _write(self, rows: DataFrame, overwrite: bool) -> None:
         rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
         logger.info("wrote to %s at %s", self.name, self.location)
 

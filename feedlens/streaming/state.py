@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import totals
 from feedlens.operators.joins import join_selective
+from feedlens.operators.sizing import shares_of, spread
 from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Warehouse
 
@@ -105,12 +106,15 @@ class Counters:
         live = self._live(among(_DAY, days))
         new = [_next_segment(day, live[day]) for day in days]
         if swallowed := [old for one in new for old in live[one.day] if old.first >= one.first]:
-            rows = materialize(self.summed(rows, self._read(swallowed)))
+            both = rows.select(*self._keys, *self._counters).union(self._read(swallowed))
+            rows = materialize(self.summed(spread(both, self._keys)))
         places = ", ".join("{}, array({}, {}, {})".format(*segment) for segment in new)
         place = F.expr(f"map({places})[{_DAY}]")
         marks = {name: place[n] for n, name in enumerate(_Segment._fields[1:])}
         marks["batch"] = F.lit(self._batch_id)
-        self._table.replace(rows.withColumns(marks))
+        # A task sorts what it writes. Ranges of keys bound that, and give it few days to write.
+        ranges = rows.repartitionByRange(shares_of(rows), *self._keys)
+        self._table.replace(ranges.withColumns(marks), arranged=True)
 
     def _days_of(self, rows: DataFrame) -> list[int]:
         return rows.selectExpr(f"collect_set({_DAY})").first()[0]

@@ -4,13 +4,15 @@ Exact viewers would take four entries in Spark's state store for nearly every vi
 are counted once, per bucket, post and user, and windows are ranked from those when they close.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import is_view, totals
 from feedlens.functions.periods import BUCKET, HOUR, is_late, slot_number, start_of_slot, utc_date
 from feedlens.operators.ordered import top_k
 from feedlens.operators.series import each_of
+from feedlens.operators.sizing import spread
+from feedlens.operators.skew import by_weight
 from feedlens.sources.shared import materialize
 from feedlens.sources.warehouse import Table, Warehouse
 from feedlens.streaming.state import Counters
@@ -36,18 +38,32 @@ def ranking_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(name, f"{columns}, date date", ["date"])
 
 
-def _rankings(due: Due, k: int) -> DataFrame:
-    """The top posts of the due windows; a viewer counts by their first bucket in each."""
+def _window_counts(partials: DataFrame, is_due: Column) -> DataFrame:
+    """Viewers and views per due window and post; a viewer counts by their first bucket in each."""
     previous = F.lag("bucket").over(Window.partitionBy("post_id", "user_id").orderBy("bucket"))
     is_first = F.col("previous").isNull() | (F.col("previous") < F.col("end") - _LENGTH)
-    counts = (
-        due.partials.withColumn("previous", previous)
+    return (
+        partials.withColumn("previous", previous)
         .withColumn("ahead", each_of(range(1, _LENGTH + 1)))
         .withColumn("end", F.col("bucket") + F.col("ahead"))
-        .where(due.is_due)
+        .where(is_due)
         .groupBy(start_of_slot(F.col("end")).alias("window_end"), "post_id")
         .agg(F.count_if(is_first).alias("viewers"), *totals("views"))
     )
+
+
+def _rankings(due: Due, k: int) -> DataFrame:
+    """The top posts of the due windows.
+
+    An ordinary post is counted within one task, which passes on only its ``k`` best of each window.
+    The viewers of a heavy one are spread over many.
+    """
+    counts = by_weight(
+        due.partials,
+        ["post_id"],
+        ordinary=lambda rows: _window_counts(rows, due.is_due),
+        heavy=lambda rows: _window_counts(spread(rows, ["post_id", "user_id"]), due.is_due),
+    )
     ranked = top_k(counts, ["window_end"], [F.desc("viewers"), F.desc("views"), "post_id"], k)
     return ranked.withColumn("date", utc_date("window_end"))
 
@@ -58,7 +74,7 @@ def update_rankings(
     """Rank the windows that a batch of ``counted_views`` closes, and the closed ones it adds to."""
     keys = "bucket bigint, post_id bigint, user_id bigint"
     state = Counters(warehouse, f"{name}_views", keys, ["views"], batch_id)
-    added = materialize(state.summed(batch))
+    added = materialize(state.summed(spread(batch, ["bucket", "post_id", "user_id"])))
     ranked = _rankings(due_windows(state, added, _LENGTH), k)
     ranking_table(warehouse, name).upsert(ranked, ["window_end", "rank"])
     state.add(added)

@@ -46,3 +46,19 @@ def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
                 written = event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
                 by_batch[batch_of_stage.get(event["Stage ID"], -1)] += written
+
+
+@contextmanager
+def most_rows_in_a_task(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """The most rows that any task of the block ``read`` from shuffles, or ``made`` in one step."""
+    file, most = folder / unique_name(), Counter()
+    with _event_log(spark, file):
+        yield most
+    with file.open(encoding="utf-8") as lines:
+        for event in map(json.loads, lines):
+            if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
+                read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+                most["read"] = max(most["read"], read)
+                for metric in event["Task Info"]["Accumulables"]:
+                    if metric.get("Name") == "number of output rows":
+                        most["made"] = max(most["made"], int(metric["Update"]))
