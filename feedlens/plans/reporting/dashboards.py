@@ -19,6 +19,7 @@ from feedlens.functions.periods import (
 from feedlens.operators.events import user_days
 from feedlens.operators.ranges import on_days
 from feedlens.operators.series import bucket_grid, each_of
+from feedlens.operators.sizing import tasks_for
 
 
 _FEED_FIGURES = ("users", "views", "likes", "ctr", "ios", "android", "posts")
@@ -108,6 +109,7 @@ def audience_cube(feed: DataFrame) -> DataFrame:
 
     A user can show several profiles in a day, so users have to be told apart at each level. Keeping
     a user's day together does that without a shuffle of all eight levels, as ``cube`` would need.
+    Each profile becomes eight entries after that shuffle, so the log's size sets its tasks.
     """
     profiles = feed.groupBy(
         utc_date().alias("date"), "user_id", gender_label().alias("gender"), "os", "age"
@@ -117,7 +119,7 @@ def audience_cube(feed: DataFrame) -> DataFrame:
     }
     cell = ["date", "level", *_LEVEL_BITS]
     return (
-        profiles.repartition("date", "user_id")
+        profiles.repartition(tasks_for(feed), "date", "user_id")
         .withColumn("level", each_of(range(2 ** len(_LEVEL_BITS))))
         .withColumns(kept)
         .groupBy(*cell, "user_id")

@@ -5,6 +5,8 @@ from datetime import timedelta
 import pytest
 
 from feedlens.operators.sizing import TASK_ROWS_SETTING
+from feedlens.plans.reporting import duckdb_sql as reporting_sql
+from feedlens.plans.reporting import jobs as reporting
 from feedlens.sources.shared import materialize
 from feedlens.streaming import duckdb_sql as streaming_sql
 from feedlens.streaming import jobs as streaming
@@ -48,3 +50,10 @@ def test_segments_of_stream_state_are_merged_in_bounded_tasks(spark, warehouse,
         state(1).add(added.selectExpr("if(id < 2, n, -n) AS n", "id", "date"))
     assert rows(state(2).matching(added.select("date")), "id", "n") == [(0, 2), (1, 2)]
     assert 0 < most["read"] < 1.5 * TASK_ROWS
+
+
+def test_no_task_builds_the_cube_cells_of_all_users(spark, busy_dir, tmp_path):
+    with most_rows_in_a_task(spark, tmp_path) as most:
+        cube = reporting.audience_cube(spark, busy_dir)
+        assert_matches_sql(cube, reporting_sql.AUDIENCE_CUBE, busy_dir)
+    assert most["made"] == LOG_ROWS
