@@ -7,6 +7,7 @@ from feedlens.functions.metrics import ANDROID, IOS, LIKE, VIEW, sum_if, totals
 from feedlens.functions.periods import day_number, is_late, utc_date
 from feedlens.operators.joins import attach
 from feedlens.operators.runs import last_daily_runs
+from feedlens.operators.skew import by_weight
 
 LOAD_JOB = "slices_load"
 
@@ -14,14 +15,19 @@ LOAD_JOB = "slices_load"
 def log_quality(log: DataFrame) -> DataFrame:
     """Per day, a log's rows and how many are repeats, incomplete, oddly coded, late or early.
 
-    Rows are repeats when they agree in every column but ``loaded_at``.
+    Rows are repeats when they agree in every column but ``loaded_at``. Most rows are unique, so
+    they are compared only after the shuffle; those with very many repeats are merged before it.
     """
     content = [column for column in log.columns if column != "loaded_at"]
-    distinct_rows = log.groupBy(*content).agg(
-        F.count("*").alias("copies"),
-        F.count_if(is_late()).alias("late_rows"),
-        F.count_if(F.col("loaded_at") < F.col("time")).alias("early_rows"),
-    )
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*content).agg(
+            F.count("*").alias("copies"),
+            F.count_if(is_late()).alias("late_rows"),
+            F.count_if(F.col("loaded_at") < F.col("time")).alias("early_rows"),
+        )
+
+    distinct_rows = by_weight(log, content, ordinary=merged, heavy=merged)
     has_null = F.expr(" OR ".join(f"{column} IS NULL" for column in content))
     odd_action = ~F.col("action").isin(VIEW, LIKE) if "action" in content else F.lit(False)
     return distinct_rows.groupBy(utc_date().alias("date")).agg(

@@ -5,6 +5,8 @@ from datetime import timedelta
 import pytest
 
 from feedlens.operators.sizing import TASK_ROWS_SETTING
+from feedlens.plans.loading import duckdb_sql as loading_sql
+from feedlens.plans.loading import jobs as loading
 from feedlens.plans.reporting import duckdb_sql as reporting_sql
 from feedlens.plans.reporting import jobs as reporting
 from feedlens.sources.shared import materialize
@@ -57,3 +59,13 @@ def test_no_task_builds_the_cube_cells_of_all_users(spark, busy_dir, tmp_path):
         cube = reporting.audience_cube(spark, busy_dir)
         assert_matches_sql(cube, reporting_sql.AUDIENCE_CUBE, busy_dir)
     assert most["made"] == LOG_ROWS
+
+
+@pytest.mark.parametrize("repeats", [0, 5 * TASK_ROWS])
+def test_repeats_are_found_in_bounded_tasks(spark, tmp_path, repeats):
+    feed = [view(user, "04-01") for user in range(LOG_ROWS)] + [view(1, "04-01", os=None)] * repeats
+    data_dir = deliver(tmp_path, feed_actions=feed)
+    with most_rows_in_a_task(spark, tmp_path) as most:
+        audit = loading.log_quality_audit(spark, data_dir)
+    assert_matches_sql(audit, loading_sql.LOG_QUALITY, data_dir)
+    assert 0 < most["read"] < 1.5 * TASK_ROWS
