@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import is_like, sum_if
 from feedlens.functions.periods import DAY, as_utc, seconds_between
-from feedlens.operators.joins import attach, join_lookup
+from feedlens.operators.joins import attach, join_counted, join_lookup, join_selective
 from feedlens.operators.ordered import accumulate, greatest, number_rows, total
 from feedlens.operators.ranges import between
 from feedlens.plans.models.fitting import assign_clusters
@@ -25,6 +25,7 @@ TASTES = 10
 
 _AXES = [f"axis_{number}" for number in range(16)]
 _PAST_ALL_POSTS = 1 << 62
+_SPARE_POSITIONS = 100
 _HALF_LIFE = timedelta(hours=10)
 _ATTENTION_OF_A_VIEW = 0.2
 _WEIGHT_OF_EVERYONE = 0.3
@@ -52,7 +53,7 @@ def _averaged(likes: DataFrame, vectors: DataFrame, source: str, target: str) ->
 
 def _tastes(history: DataFrame, tastes: int, seed: int) -> DataFrame:
     """The ``taste`` of each user who has liked anything."""
-    likes = history.where("liked").select("user_id", "post_id")
+    likes = materialize(history.where("liked").select("user_id", "post_id"))
     # Whole numbers again, for sums that do not depend on the order of rows.
     drawn = (f"bigint(avg(xxhash64({seed}, '{n}', post_id) % 100000)) AS {n}" for n in _AXES)
     users = likes.groupBy("user_id").agg(*map(F.expr, drawn))
@@ -84,15 +85,31 @@ def _taste_scores(history: DataFrame, members: DataFrame, tastes: int) -> DataFr
     return posts.select("post_id", F.posexplode("scores").alias("taste", "score"))
 
 
-def best_unseen(members: DataFrame, scores: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """For each member of a ``taste``, the ``k`` posts with its best scores that they have not seen.
+def _offers_among(members: DataFrame, leaders: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """Each member's ``offers``: their first ``k`` unseen posts, at most, of a few ``leaders``."""
+    in_order = F.expr("sort_array(collect_list(struct(position, post_id))).post_id AS leaders")
+    known = (
+        join_selective(seen, leaders.select("post_id"), ["post_id"])
+        .groupBy("user_id")
+        .agg(F.collect_list("post_id").alias("known"))
+    )
+    offers = F.slice(F.array_except("leaders", F.coalesce("known", F.array())), 1, k)
+    return join_lookup(
+        members.join(known.hint("merge"), "user_id", "left"),
+        leaders.groupBy("taste").agg(in_order),
+        ["taste"],
+    ).select("user_id", "taste", offers.alias("offers"))
+
+
+def _first_gaps(members: DataFrame, ranking: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """Each member's first ``k`` unseen posts, however far down the materialized ``ranking``.
 
     What a user has seen marks positions in their taste's ranking, and the first ``k`` gaps between
     the marks are theirs. No candidate is ever made only to be dropped.
     """
-    ranking = materialize(number_rows(scores, ["taste"], [F.desc("score"), "post_id"], "position"))
-    own = materialize(join_lookup(seen.select("user_id", "post_id"), members, ["user_id"]))
-    marks = join_lookup(own, ranking.drop("score"), ["taste", "post_id"]).drop("post_id")
+    size = ranking.count()
+    own = materialize(join_lookup(seen, members, ["user_id"]))
+    marks = join_counted(own, ranking.drop("score"), size, ["taste", "post_id"]).drop("post_id")
     marks = marks.unionByName(members.withColumn("position", F.lit(_PAST_ALL_POSTS)))
     earlier = {"marks_before": total(F.lit(1)), "last_mark": greatest("position")}
     gaps = materialize(
@@ -103,10 +120,29 @@ def best_unseen(members: DataFrame, scores: DataFrame, seen: DataFrame, k: int)
         .withColumn("rank", F.expr("explode(sequence(int(first_rank), int(last_rank)))"))
         .selectExpr("user_id", "taste", "rank", "rank + marks_before - 1 AS position")
     )
-    best = join_lookup(gaps, ranking, ["taste", "position"])
+    best = join_counted(gaps, ranking, size, ["taste", "position"])
     return best.select("user_id", "rank", "post_id", "score")
 
 
+def best_unseen(members: DataFrame, scores: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """For each member of a ``taste``, the ``k`` posts with its best scores that they have not seen.
+
+    Nearly everyone finds them near the top of the ranking, and then nothing else that they have
+    seen needs a shuffle. For the others, the whole ranking is searched.
+    """
+    seen = seen.select("user_id", "post_id")
+    ranking = materialize(number_rows(scores, ["taste"], [F.desc("score"), "post_id"], "position"))
+    leaders = materialize(ranking.where(F.col("position") < k + _SPARE_POSITIONS))
+    offered = materialize(_offers_among(members, leaders, seen, k))
+    is_served = F.size("offers") == k
+    served = offered.where(is_served).select("*", F.posexplode("offers").alias("place", "post_id"))
+    best = join_lookup(served.drop("offers"), leaders, ["taste", "post_id"]).selectExpr(
+        "user_id", "place + 1 AS rank", "post_id", "score"
+    )
+    others = offered.where(~is_served).drop("offers")
+    return best if others.isEmpty() else best.unionByName(_first_gaps(others, ranking, seen, k))
+
+
 def recommend(history: DataFrame, k: int, tastes: int, seed: int) -> DataFrame:
     """``k`` ranked posts for each user with a like among the ``interactions``."""
     members = materialize(_tastes(history, tastes, seed))

@@ -22,6 +22,7 @@ from feedlens.plans.models.segments import ACTIVITY
 from tests.building import at, deliver, like, rough_tables, view
 from tests.comparing import assert_matches_sql, assert_same_rows, rows, sql_frame
 from tests.conftest import on_tables
+from tests.measuring import shuffled_rows
 
 # For each model, the statement of what it reports as observed, and the columns that it learns.
 OBSERVED = {
@@ -123,6 +124,23 @@ def test_someone_who_has_seen_nearly_everything_gets_what_is_left(spark):
     assert rows(best, "rank", "post_id") == [(1, 49), (2, 0), (3, 1)]
 
 
+def test_only_those_who_have_seen_the_leaders_have_their_history_shuffled(spark, tmp_path):
+    members = spark.range(103).selectExpr("id AS user_id", "0 AS taste")
+    scores = spark.range(1000).selectExpr("0 AS taste", "id AS post_id", "-id AS score")
+    history = {user: {user % 5, *range(500, 1000)} for user in range(99)}
+    history |= {99: set(), 100: set(range(100)), 101: set(range(101)), 102: set(range(1, 900))}
+    pairs = [(user, post) for user, posts in history.items() for post in posts]
+    seen = spark.createDataFrame(pairs, "user_id long, post_id long")
+    with shuffled_rows(spark, tmp_path) as shuffled:
+        best = rows(recommendations.best_unseen(members, scores, seen, k=3))
+    assert best == [
+        (user, rank, post, -post)
+        for user, posts in history.items()
+        for rank, post in enumerate(sorted(set(range(1000)) - posts)[:3], 1)
+    ]
+    assert shuffled.total() < len(pairs) / 4
+
+
 @on_tables("odd", "sf0.1")
 def test_segments_are_compact_and_settled(spark, warehouse, data_dir):
     users = jobs.user_segments(spark, data_dir, warehouse=warehouse).toPandas()
