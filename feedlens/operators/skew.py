@@ -50,14 +50,12 @@ def analyse_in_order(
     """
 
     def analyse_ordinary(rows: DataFrame) -> DataFrame:
-        single = rows.repartition(*keys).withColumn("copies", F.lit(1).cast("long"))
-        return analyse(single, accumulate_small)
+        return analyse(rows.withColumn("copies", F.lit(1).cast("long")), accumulate_small)
 
-    is_heavy = heavy_groups(events, keys)
-    if is_heavy is None:
-        return analyse_ordinary(events)
-    merged = events.where(is_heavy).groupBy(*events.columns).agg(F.count("*").alias("copies"))
-    return analyse_ordinary(events.where(~is_heavy)).unionByName(analyse(merged, accumulate))
+    def analyse_heavy(rows: DataFrame) -> DataFrame:
+        return analyse(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), accumulate)
+
+    return by_weight(events, keys, analyse_ordinary, analyse_heavy)
 
 
 def up_to(rows: DataFrame, limit: str, name: str) -> DataFrame:

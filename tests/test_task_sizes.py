@@ -5,6 +5,8 @@ from datetime import timedelta
 import pytest
 
 from feedlens.operators.sizing import TASK_ROWS_SETTING
+from feedlens.plans.engagement import duckdb_sql as engagement_sql
+from feedlens.plans.engagement import jobs as engagement
 from feedlens.plans.loading import duckdb_sql as loading_sql
 from feedlens.plans.loading import jobs as loading
 from feedlens.plans.reporting import duckdb_sql as reporting_sql
@@ -69,3 +71,11 @@ def test_repeats_are_found_in_bounded_tasks(spark, tmp_path, repeats):
         audit = loading.log_quality_audit(spark, data_dir)
     assert_matches_sql(audit, loading_sql.LOG_QUALITY, data_dir)
     assert 0 < most["read"] < 1.5 * TASK_ROWS
+
+
+def test_posts_are_put_in_time_order_in_bounded_tasks(spark, configure, busy_dir, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    with most_rows_in_a_task(spark, tmp_path) as most:
+        posts = engagement.post_performance(spark, busy_dir)
+        assert_matches_sql(posts, engagement_sql.POST_LIFETIMES, busy_dir)
+    assert 0 < most["read"] < 1.5 * TASK_ROWS
