@@ -11,6 +11,7 @@ from feedlens.functions.periods import DAY, slot_number, start_of_bucket
 from feedlens.operators.bands import BandRule, centred_bands, judge
 from feedlens.operators.ordered import top_k
 from feedlens.operators.series import by_metric
+from feedlens.operators.sizing import tasks_for
 from feedlens.plans.monitoring.buckets import METRICS
 from feedlens.sources import outbox
 from feedlens.sources.warehouse import Warehouse
@@ -69,7 +70,7 @@ def slice_series(feed: DataFrame, dims: Sequence[str] = PROFILE) -> DataFrame:
         start_of_bucket().alias("ts"), "user_id", gender_label().alias("gender"), "age", "os"
     ).agg(*action_counts())
     wide = (
-        profiles.repartition("ts", "user_id")
+        profiles.repartition(tasks_for(feed), "ts", "user_id")
         .withColumn("slice", F.explode(slice_labels(dims)))
         .groupBy("slice", "ts", "user_id")
         .agg(*totals("views", "likes"))

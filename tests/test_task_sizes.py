@@ -9,8 +9,10 @@ from feedlens.plans.engagement import duckdb_sql as engagement_sql
 from feedlens.plans.engagement import jobs as engagement
 from feedlens.plans.loading import duckdb_sql as loading_sql
 from feedlens.plans.loading import jobs as loading
+from feedlens.plans.monitoring.alerts import slice_series
 from feedlens.plans.reporting import duckdb_sql as reporting_sql
 from feedlens.plans.reporting import jobs as reporting
+from feedlens.sources.inputs import read_feed
 from feedlens.sources.shared import materialize
 from feedlens.streaming import duckdb_sql as streaming_sql
 from feedlens.streaming import jobs as streaming
@@ -79,3 +81,11 @@ def test_posts_are_put_in_time_order_in_bounded_tasks(spark, configure, busy_dir
         posts = engagement.post_performance(spark, busy_dir)
         assert_matches_sql(posts, engagement_sql.POST_LIFETIMES, busy_dir)
     assert 0 < most["read"] < 1.5 * TASK_ROWS
+
+
+def test_no_task_counts_the_slices_of_all_users(spark, busy_dir, tmp_path):
+    with most_rows_in_a_task(spark, tmp_path) as most:
+        series = slice_series(read_feed(spark, busy_dir))
+        users = rows(series.where("metric = 'dau_feed'").groupBy("slice").sum("value"))
+    assert users == [(name, LOG_ROWS) for name in ("age - 20", "gender - male", "os - iOS")]
+    assert most["made"] == LOG_ROWS
