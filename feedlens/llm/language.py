language_id: find words with a table of character kinds

Symptom: document_languages took 448 CPU seconds per GB of text, nearly all in Python.
Evidence: the word pattern, which makes a Python string per word, was 57% of learning and 41% of scoring in a profile.
Fix: look up letters and marks for a whole text at once, in a fixed 1 MB table built from the same Unicode classes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 656 -> 297 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4784 -> 2082 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 65 -> 28 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 289 -> 213 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,6 +4,7 @@ A profile lists the most frequent character n-grams of a language or a text, by
 A text gets the language from whose profile its own n-grams are the least out of place.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,20 +22,48 @@ PROFILE_SIZE = 1000
 # Every task holds all profiles. This is room for 5,000 languages, in about 100 MB.
 MAX_PROFILE_ROWS = 5_000_000
 
-_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+_OTHER, _LETTER, _MARK = range(3)
+_SPACE = ord(" ")
 _CODE_POINT_BITS = 21
 _SLICE_BYTES = 1 << 20
 
 
+def _character_kinds() -> np.ndarray:
+    """For each code point, whether it is a letter, a combining mark or something else."""
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    characters = str(np.arange(len(kinds), dtype="<u4"), "utf-32-le", "surrogatepass")
+    for kind, pattern in (_LETTER, r"\p{L}+"), (_MARK, r"\p{M}+"):
+        for run in regex.finditer(pattern, characters):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+_KINDS = _character_kinds()
+
+
+def _padded_words(text: str) -> np.ndarray:
+    """The code points of a text's lower-cased words, with one space around and between them.
+
+    A word is a letter with all the letters and combining marks that follow it.
+    """
+    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
+    kinds = _KINDS.take(points)
+    in_word = kinds == _LETTER
+    if len(marks := np.flatnonzero(kinds == _MARK)):
+        # A run of marks goes with the character before it.
+        bases = np.maximum.accumulate(np.where(kinds[marks - 1] == _MARK, 0, marks - 1))
+        in_word[marks] = in_word[bases]
+    kept = np.append(in_word[:-1] | in_word[1:], True)
+    return np.maximum(points * in_word, _SPACE)[kept].astype(np.int64)
+
+
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 1- to 3-grams of a text's lower-cased, space-padded words, and their counts.
 
     An n-gram is one integer that holds its code points; they come in ascending order.
     """
-    found = _WORD.findall(text.lower())
-    padded = f" {' '.join(found)} " if found else ""
-    points = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.int64)
-    in_word = points != ord(" ")
+    points = _padded_words(text)
+    in_word = points != _SPACE
     pairs = points[:-1] << _CODE_POINT_BITS | points[1:]
     triples = pairs[:-1] << _CODE_POINT_BITS | points[2:]
     ngrams = np.concatenate([points[in_word], pairs, triples[in_word[1:-1]]])

@@ -1,13 +1,16 @@
-import re
+import random
+import sys
+import tracemalloc
 import zlib
 from collections import Counter
 
 import pytest
+import regex
 
 from feedlens.llm import jobs
-from feedlens.llm.language import identify_language, learn_profiles
+from feedlens.llm.language import count_ngrams, identify_language, learn_profiles
 from tests.comparing import rows
-from tests.llm.building import document, numbered, stored, write_corpus
+from tests.llm.building import document, numbered, odd_documents, stored, write_corpus
 
 EXAMPLES = {
     "en": "The weather in the north of the country was worse than they thought.",
@@ -16,10 +19,15 @@ EXAMPLES = {
 }
 
 
-def plain_profile(text, size):
-    padded = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+def plain_counts(text):
+    padded = [f" {word} " for word in regex.findall(r"\p{L}[\p{L}\p{M}]*", text.lower())]
     counts = Counter(w[i : i + n] for w in padded for n in (1, 2, 3) for i in range(len(w) - n + 1))
     del counts[" "]
+    return counts
+
+
+def plain_profile(text, size):
+    counts = plain_counts(text)
     return sorted(counts, key=lambda ngram: (-counts[ngram], len(ngram), ngram))[:size]
 
 
@@ -27,6 +35,67 @@ def out_of_place(own, other, size):
     return sum(abs(other.index(g) - rank) if g in other else size for rank, g in enumerate(own))
 
 
+def plain_verdict(text, profiles, size):
+    if not (own := plain_profile(text or "", size)):
+        return "und", 0
+    distances = sorted((out_of_place(own, other, size), lang) for lang, other in profiles.items())
+    (best, lang), (second, _) = [*distances, (len(own) * size, None)][:2]
+    return lang, (second - best) / max(second, 1)
+
+
+def spelled(ngram):
+    return "".join(chr(ngram >> shift & 0x1FFFFF) for shift in (42, 21, 0)).lstrip("\0")
+
+
+def spelled_counts(text):
+    ngrams, counts = count_ngrams(text)
+    return dict(zip(map(spelled, ngrams.tolist()), counts.tolist()))
+
+
+def jumbles(count):
+    """Made-up texts of letters with special cases, stray marks, digits and separators."""
+    rng, characters = random.Random(1), "abAİΣßǅ猫𝒜क\u093f\u0301\u20dd  .'_7²🙂\0\n"
+    return ["".join(rng.choices(characters, k=rng.randrange(12))) for _ in range(count)]
+
+
+def peak_bytes(work):
+    """The most memory that a second call holds at once."""
+    work()
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_words_are_letters_with_their_marks_in_any_script():
+    every_character = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    for text in [every_character, "", "a", "\u0301a", "7\u0301\u0301", "ΟΔΟΣ", *jumbles(2000)]:
+        assert spelled_counts(text) == plain_counts(text)
+
+
+def test_counting_takes_little_memory_per_character():
+    text = "на юг " * 50_000
+    assert peak_bytes(lambda: count_ngrams(text)) < 75 * len(text)
+
+
+def test_odd_rows_are_learned_and_judged_by_the_same_rules(corpus):
+    size, records = 60, odd_documents() + numbered(jumbles(300))
+    docs = corpus(records)
+    profiles = {
+        lang: plain_profile(" ".join(d["text"] or "" for d in records if d["lang"] == lang), size)
+        for lang in ("de", "en")
+    }
+    learned = learn_profiles(docs, size)
+    assert {(lang, rank, spelled(ngram)) for lang, ngram, rank in learned.collect()} == {
+        (lang, *entry) for lang, profile in profiles.items() for entry in enumerate(profile)
+    }
+    found = docs.select(identify_language("text", learned, size)).collect()
+    expected = [plain_verdict(record["text"], profiles, size) for record in records]
+    assert [tuple(verdict) for (verdict,) in found] == expected
+
+
 def test_verdicts_are_those_of_the_out_of_place_distance(corpus):
     size, texts = 60, ["they went north", "WAS SIE DACHTEN", "на юге 42", "the Wetter", "猫"]
     examples = corpus([document(0, text, lang=lang) for lang, text in EXAMPLES.items()])
