language_id: count n-grams for a slice of texts at a time

Symptom: document_languages still took 228 CPU seconds per GB, most of it in scoring.
Evidence: counting sorted three values per character and made dozens of small NumPy calls per text; sorting less while still going text by text left the total at 228.
Fix: count and rank 64 KB of whole texts together, sort only their 3-grams, and read the shorter n-grams off that order.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 656 -> 297 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4784 -> 2082 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 65 -> 28 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 289 -> 213 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,7 +5,8 @@ A text gets the language from whose profile its own n-grams are the least out of
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.batches import in_slices, one_by_one
+from feedlens.llm.corpus import or_empty
 from feedlens.operators.ordered import top_k
 
 UNDETERMINED = "und"
@@ -25,7 +27,10 @@ MAX_PROFILE_ROWS = 5_000_000
 _OTHER, _LETTER, _MARK = range(3)
 _SPACE = ord(" ")
 _CODE_POINT_BITS = 21
+_CODE_POINT_MASK = (1 << _CODE_POINT_BITS) - 1
 _SLICE_BYTES = 1 << 20
+# Enough text to spread the cost of a NumPy call, and little enough for the processor's cache.
+_SCORING_SLICE_BYTES = 1 << 16
 
 
 def _character_kinds() -> np.ndarray:
@@ -41,20 +46,72 @@ def _character_kinds() -> np.ndarray:
 _KINDS = _character_kinds()
 
 
-def _padded_words(text: str) -> np.ndarray:
-    """The code points of a text's lower-cased words, with one space around and between them.
+def _padded_words(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all lower-cased words, and the bounds of each text among them.
 
-    A word is a letter with all the letters and combining marks that follow it.
+    A word is a letter with all the letters and combining marks that follow it. There is a space
+    before each word, and there are two after the last.
     """
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
+    lowered = [f" {text.lower()}" for text in texts]
+    points = np.frombuffer("".join([*lowered, "  "]).encode("utf-32-le"), "<u4")
     kinds = _KINDS.take(points)
     in_word = kinds == _LETTER
     if len(marks := np.flatnonzero(kinds == _MARK)):
         # A run of marks goes with the character before it.
         bases = np.maximum.accumulate(np.where(kinds[marks - 1] == _MARK, 0, marks - 1))
         in_word[marks] = in_word[bases]
-    kept = np.append(in_word[:-1] | in_word[1:], True)
-    return np.maximum(points * in_word, _SPACE)[kept].astype(np.int64)
+    kept = np.flatnonzero(np.append(in_word[:-2] | in_word[1:-1], [True, True]))
+    points = np.maximum(points * in_word, _SPACE)[kept]
+    return points.astype(np.int64), kept.searchsorted(np.cumsum([0, *map(len, lowered)]))
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """Natural numbers in the smallest type that holds them; NumPy sorts short types by radix."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    changes = np.ones(len(values) + 1, bool)
+    changes[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(changes)
+
+
+def _prefixes(ngrams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Drop the last character of sorted n-grams, and merge the runs of those that become equal."""
+    shorter = ngrams >> _CODE_POINT_BITS
+    merged = _run_bounds(shorter)
+    return shorter[merged[:-1]], bounds[merged]
+
+
+def _sorted_triples(points: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each text's windows of three characters; return the distinct ones and their runs."""
+    windows = (points[:-2] << _CODE_POINT_BITS | points[1:-1]) << _CODE_POINT_BITS | points[2:]
+    for first, stop in pairwise(text_bounds.tolist()):
+        windows[first:stop].sort()
+    # No run spans two texts: a text's first window starts with a space, and its last does not.
+    bounds = _run_bounds(windows)
+    return windows[bounds[:-1]], bounds
+
+
+def _counts_by_length(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The 3-, 2- and 1-grams in turn. The shorter are prefixes of the longer, so one sort does."""
+    points, text_bounds = _padded_words(texts)
+    owners = np.repeat(_narrow(np.arange(len(texts))), np.diff(text_bounds))
+    ngrams, bounds = _sorted_triples(points, text_bounds)
+    in_word = (ngrams >> _CODE_POINT_BITS & _CODE_POINT_MASK) != _SPACE
+    yield owners[bounds[:-1]][in_word], ngrams[in_word], np.diff(bounds)[in_word]
+    ngrams, bounds = _prefixes(ngrams, bounds)
+    yield owners[bounds[:-1]], ngrams, np.diff(bounds)
+    ngrams, bounds = _prefixes(ngrams, bounds)
+    in_word = ngrams != _SPACE
+    yield owners[bounds[:-1]][in_word], ngrams[in_word], np.diff(bounds)[in_word]
+
+
+def _count_by_text(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Columns of a text's index, an n-gram and its count there. Each text's n-grams ascend."""
+    triples, pairs, singles = _counts_by_length(texts)
+    return tuple(map(np.concatenate, zip(singles, pairs, triples)))
 
 
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -62,12 +119,8 @@ def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
 
     An n-gram is one integer that holds its code points; they come in ascending order.
     """
-    points = _padded_words(text)
-    in_word = points != _SPACE
-    pairs = points[:-1] << _CODE_POINT_BITS | points[1:]
-    triples = pairs[:-1] << _CODE_POINT_BITS | points[2:]
-    ngrams = np.concatenate([points[in_word], pairs, triples[in_word[1:-1]]])
-    return np.unique(ngrams, return_counts=True)
+    _, ngrams, counts = _count_by_text([text])
+    return ngrams, counts
 
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,12 +159,17 @@ class _Profiles:
         self._names, self._languages = np.unique(rows["lang"].to_numpy(), return_inverse=True)
         self._ngrams, self._ranks = rows["ngram"].to_numpy(), rows["rank"].to_numpy()
 
-    def nearest(self, text: str) -> tuple[str, float]:
-        """The language at the least distance from a text, and its lead over the next one."""
-        ngrams, counts = count_ngrams(text)
-        if not (len(ngrams) and len(self._names)):
+    def nearest(self, texts: Sequence[str]) -> Iterator[tuple[str, float]]:
+        """For each text, the language at the least distance, and its lead over the next one."""
+        owners, ngrams, counts = _count_by_text(texts)
+        ranked = np.lexsort((_narrow(counts.max(initial=0) - counts), owners))
+        stops = np.bincount(owners, minlength=len(texts)).cumsum()
+        for first, stop in pairwise([0, *stops.tolist()]):
+            yield self._verdict(ngrams[ranked[first:stop][: self._size]])
+
+    def _verdict(self, profile: np.ndarray) -> tuple[str, float]:
+        if not (len(profile) and len(self._names)):
             return UNDETERMINED, 0.0
-        profile = ngrams[np.argsort(-counts, kind="stable")[: self._size]]
         distances = self._distances(profile)
         best, runner_up = np.sort(np.append(distances, len(profile) * self._size))[:2]
         return self._names[distances.argmin()], float((runner_up - best) / max(runner_up, 1))
@@ -142,6 +200,9 @@ def identify_language(text: Column | str, profiles: DataFrame, size: int = PROFI
 
     @F.arrow_udf("lang_pred string, score double")
     def nearest_language(texts: pa.Array) -> pa.Array:
-        return pa.array([known.nearest(one or "") for one in one_by_one(texts)], verdict)
+        verdicts = []
+        for part in in_slices(pa.record_batch({"text": texts}), _SCORING_SLICE_BYTES):
+            verdicts += known.nearest(list(one_by_one(part["text"])))
+        return pa.array(verdicts, verdict)
 
-    return nearest_language(text)
+    return nearest_language(or_empty(text))

@@ -77,7 +77,7 @@ def test_words_are_letters_with_their_marks_in_any_script():
 
 def test_counting_takes_little_memory_per_character():
     text = "на юг " * 50_000
-    assert peak_bytes(lambda: count_ngrams(text)) < 75 * len(text)
+    assert peak_bytes(lambda: count_ngrams(text)) < 45 * len(text)
 
 
 def test_odd_rows_are_learned_and_judged_by_the_same_rules(corpus):
@@ -96,6 +96,18 @@ def test_odd_rows_are_learned_and_judged_by_the_same_rules(corpus):
     assert [tuple(verdict) for (verdict,) in found] == expected
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_a_verdict_does_not_depend_on_the_neighbouring_texts(corpus, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    texts = [None, "a", "a", "", "a", "\u0301a", "ΟΔΟΣ", "Σ", "a b " * 70_000 + "the " * 5000]
+    size, texts = 60, [*texts, *jumbles(300), "42", None]
+    examples = corpus([document(0, text, lang=lang) for lang, text in EXAMPLES.items()])
+    verdict = identify_language("text", learn_profiles(examples, size), size)
+    found = corpus(numbered(texts)).coalesce(1).select(verdict).collect()
+    profiles = {lang: plain_profile(text, size) for lang, text in EXAMPLES.items()}
+    assert [tuple(one) for (one,) in found] == [plain_verdict(t, profiles, size) for t in texts]
+
+
 def test_verdicts_are_those_of_the_out_of_place_distance(corpus):
     size, texts = 60, ["they went north", "WAS SIE DACHTEN", "на юге 42", "the Wetter", "猫"]
     examples = corpus([document(0, text, lang=lang) for lang, text in EXAMPLES.items()])
